@@ -22,6 +22,11 @@ def instant(value: datetime | str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def time_label(moment: datetime) -> str:
+    """An instant as compact ISO text that sorts by time and is safe in a file name."""
+    return f"{instant(moment):%Y%m%dT%H%M%SZ}"
+
+
 def time_column(time: Time) -> Column:
     """A column, a column name or a fixed instant, as a column."""
     if isinstance(time, datetime):
@@ -29,6 +34,11 @@ def time_column(time: Time) -> Column:
     return F.col(time) if isinstance(time, str) else time
 
 
+def time_after(time: Time, span: timedelta) -> Column:
+    """A time moved by an exact span. Adding an interval would follow the session's clock changes."""
+    return F.timestamp_micros(F.unix_micros(time_column(time)) + span // timedelta(microseconds=1))
+
+
 def period_number(time: Time, seconds: int) -> Column:
     """Whole periods of the given length since the epoch."""
     return F.floor(F.unix_seconds(time_column(time)) / seconds)
@@ -87,9 +97,7 @@ def happened_by(as_of: Time, time: str = "dt") -> Column:
 
 def within_lookback(as_of: Time, days: int, time: str = "dt") -> Column:
     """Whether a row lies in the `days` days up to `as_of`, both ends included."""
-    end = time_column(as_of)
-    start = F.timestamp_seconds(F.unix_seconds(end) - days * DAY_SECONDS)
-    return F.col(time).between(start, end)
+    return F.col(time).between(time_after(as_of, timedelta(days=-days)), time_column(as_of))
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,16 @@ from eventmart.operators.skew import HotKeys, sized_join
 from eventmart.operators.snapshots import Fold, fold_by
 from eventmart.rules import OrderRules
 from eventmart.scratch import checkpoint, measure
+from eventmart.sources.schemas import BIGINT, DATE, TIMESTAMP, schema
 
-POSITION_COLUMNS = ("item_id", "position_id", "status_id", "dt", "dt_start", "delivery_dt")
+POSITION_SCHEMA = schema(
+    item_id=BIGINT,
+    position_id=BIGINT,
+    status_id=BIGINT,
+    dt=TIMESTAMP,
+    dt_start=TIMESTAMP,
+    delivery_dt=DATE,
+)
 
 
 def marketplace_rows(order_details: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def is_active(rules: OrderRules) -> Column:
 def active(order_details: DataFrame, rules: OrderRules) -> DataFrame:
     """One row per active marketplace position."""
     states = fold_by(position_changes(order_details, rules), ["position_id"], position_fold())
-    return states.where(is_active(rules)).select(*POSITION_COLUMNS)
+    return states.where(is_active(rules)).select(*POSITION_SCHEMA.names)
 
 
 def shared_items(order_details: DataFrame) -> HotKeys:

@@ -36,17 +36,20 @@ def sequence_faults(turnstile: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def work_while_absent(operations: DataFrame, turnstile: DataFrame, as_of: datetime) -> DataFrame:
-    """The days on which work was booked under someone who had left or had never badged in."""
+def with_last_gate_event(operations: DataFrame, turnstile: DataFrame, as_of: datetime) -> DataFrame:
+    """Each employee's operations with `dt_gate` and `is_in` of their last badge read before it."""
     work = operations.where(F.col("employee_id").isNotNull() & happened_by(as_of))
     gates = (
         gate_events(turnstile)
         .where(happened_by(as_of))
         .select("employee_id", F.col("dt").alias("dt_gate"), "is_in")
     )
-    matched = asof_join(
-        work.select("employee_id", "dt"), Candidates(gates, "dt_gate"), by=["employee_id"], time="dt"
-    )
+    return asof_join(work, Candidates(gates, "dt_gate"), by=["employee_id"], time="dt")
+
+
+def work_while_absent(operations: DataFrame, turnstile: DataFrame, as_of: datetime) -> DataFrame:
+    """The days on which work was booked under someone who had left or had never badged in."""
+    matched = with_last_gate_event(operations.select("employee_id", "dt"), turnstile, as_of)
     days = matched.groupBy("employee_id", utc_day("dt").alias("work_day")).agg(
         F.count("*").alias("qty_opers"),
         F.count_if(F.col("is_in") == EXIT).alias("n_outside"),

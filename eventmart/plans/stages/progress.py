@@ -10,7 +10,7 @@ from eventmart.operators.funnel import follow_steps
 from eventmart.operators.snapshots import each_tick, replay
 from eventmart.plans.items.logs import dated_values, item_scans
 from eventmart.plans.orders.positions import (
-    POSITION_COLUMNS,
+    POSITION_SCHEMA,
     is_active,
     position_changes,
     position_fold,
@@ -33,7 +33,7 @@ def past_marts(inputs: StageInputs, runs: Ticks) -> DataFrame:
     rules = inputs.rules
     changes = position_changes(inputs.order_details, rules)
     states = replay(changes, ["position_id"], position_fold(), runs).where(is_active(rules))
-    positions = each_tick(states).select(*POSITION_COLUMNS, "tick")
+    positions = each_tick(states).select(*POSITION_SCHEMA.names, "tick")
     signals = replay(inputs.signals(), ["item_id"], signal_fold(rules), runs)
 
     hot_items = shared_items(inputs.order_details)

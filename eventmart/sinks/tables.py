@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.operators.sets import diff, stack
+from eventmart.operators.sets import stack
 from eventmart.operators.snapshots import latest_by
 from eventmart.sinks.versions import Version, VersionFolder
 from eventmart.sources.schemas import conform
@@ -143,9 +143,8 @@ class Table(StoredTable):
             all_changes = stack(self._load_changes(change_sets), changes)
             self.replace(self._apply(self._load(full), all_changes), tag)
 
-    def rewrite(self, old: DataFrame, new: DataFrame, tag: str | None = None) -> None:
-        """Put `new` in place of the stored rows `old`, writing only what differs."""
-        changes = diff(old, new.select(*self.schema.names), self.key)
+    def apply(self, changes: DataFrame, tag: str | None = None) -> None:
+        """Merge the result of a `diff` between some stored rows and their replacements."""
         is_gone = F.col("change_type") == "delete"
         self.merge(changes.select(*self.key, "change_type", "new.*"), is_gone, tag)
 
