@@ -9,66 +9,81 @@ from dataclasses import replace
 from datetime import datetime
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.catalog import JOBS, REPORTS, STREAMS, Task
 from eventmart.functions.times import instant
+from eventmart.scratch import working_tables
 from eventmart.session import build_session
 from eventmart.settings import Settings, SettingsError
 from eventmart.sinks.tables import Table
+from eventmart.sinks.versions import VersionFolder
 
 _log = logging.getLogger("eventmart")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Any failure is logged and gives exit status 1, for the scheduler to retry."""
+    """Run one command. A failure is logged and gives exit status 1, so it can be retried."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
     try:
-        settings = Settings.load(args.settings)
-        if args.as_of:
-            settings = replace(settings, as_of=args.as_of)
-        if args.kind != "report" and not (settings.output_dir or settings.targets):
-            raise SettingsError(f"{args.name} stores tables: set output_dir or targets")
-        spark = SparkSession.getActiveSession() or build_session(f"eventmart {args.name}")
-        args.run(spark, settings, args)
+        args.run(args)
     except Exception:
-        _log.exception("%s failed", args.name)
+        _log.exception("%s failed", getattr(args, "name", args.kind))
         return 1
     return 0
 
 
-def _run_job(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    job = JOBS[args.name]
-    result = job(spark, settings, **_option_values(job, args))
-    _log.info("%s finished with %d result rows", args.name, result.count())
-    if args.show:
-        result.show(args.show, truncate=False)
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
 
 
-def _run_report(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    report, target = REPORTS[args.name], settings.target(args.name)
-    if not (target or args.show):
-        raise SettingsError(f"nowhere to put {args.name}: set output_dir, or pass --show")
-    result = report(spark, settings, **_option_values(report, args))
-    if args.show:
+def _settings(args: argparse.Namespace, stores: bool = True) -> Settings:
+    settings = Settings.load(args.settings)
+    if stores and not (settings.output_dir or settings.targets):
+        raise SettingsError(
+            f"{args.name} has nowhere to store its result: set output_dir or targets"
+        )
+    return replace(settings, as_of=args.as_of or settings.as_of)
+
+
+def _run_job(args: argparse.Namespace) -> None:
+    job, settings = JOBS[args.name], _settings(args)
+    _summarize(job(_session(), settings, **_option_values(job, args)), args)
+
+
+@working_tables()
+def _run_report(args: argparse.Namespace) -> None:
+    report, settings = REPORTS[args.name], _settings(args, stores=not args.show)
+    target = None if args.show else settings.target(args.name)
+    result = report(_session(), settings, **_option_values(report, args))
+    if target is None:
         result.show(args.show, truncate=False)
         return
-    table = Table(spark, target, result.schema)
+    table = Table(result.sparkSession, target, result.schema)
     table.replace(result)
-    _log.info("%s stored %d rows in %s", args.name, table.read().count(), target)
+    _summarize(table.read(), args)
 
 
-def _run_stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
-    job = STREAMS[args.name](spark, settings)
+def _run_stream(args: argparse.Namespace) -> None:
+    settings = _settings(args)
+    job = STREAMS[args.name](_session(), settings)
     if args.every:
         job.follow(args.every)
-        return
-    result = job.catch_up()
-    _log.info("%s caught up with %d result rows", args.name, result.count())
+    else:
+        _summarize(job.catch_up(), args)
+
+
+def _list_obsolete(args: argparse.Namespace) -> None:
+    for path in VersionFolder(_session(), args.folder).obsolete():
+        print(path)
+
+
+def _summarize(stored: DataFrame, args: argparse.Namespace) -> None:
+    _log.info("%s finished with %d result rows", args.name, stored.count())
     if args.show:
-        result.show(args.show, truncate=False)
+        stored.show(args.show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -97,6 +112,12 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument("--every", help="keep running at this interval: '5 minutes'")
             else:
                 _add_options(command, task)
+
+    obsolete = kinds.add_parser(
+        "obsolete", help="list a stored table's folders that can be deleted"
+    )
+    obsolete.add_argument("folder", help="the location of the table")
+    obsolete.set_defaults(run=_list_obsolete)
     return parser
 
 

@@ -35,7 +35,7 @@ def time_column(time: Time) -> Column:
 
 
 def time_after(time: Time, span: timedelta) -> Column:
-    """A time moved by an exact span. Adding an interval would follow the session's clock changes."""
+    """A time moved by an exact span. An interval would follow the session's clock changes."""
     return F.timestamp_micros(F.unix_micros(time_column(time)) + span // timedelta(microseconds=1))
 
 

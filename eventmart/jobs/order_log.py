@@ -25,7 +25,9 @@ def position_version_upsert(spark: SparkSession, settings: SettingsOrFolder) ->
     """
     data = Warehouse(spark, settings)
     loads = split_by_time(data.order_details, [data.as_of - age for age in _LOAD_AGES])
-    table = Table(spark, data.target("position_versions"), LOGS["order_details"], key=["position_id"])
+    table = Table(
+        spark, data.target("position_versions"), LOGS["order_details"], key=["position_id"]
+    )
     for load in loads:
         upsert_newer(table, load, "log_id")
     return table.read()
@@ -33,7 +35,9 @@ def position_version_upsert(spark: SparkSession, settings: SettingsOrFolder) ->
 
 def split_by_time(log: DataFrame, boundaries: Sequence[datetime]) -> list[DataFrame]:
     """Cut a log at ascending times. Rows without a time go with the last part."""
-    passed = (F.coalesce(F.col("dt") >= boundary, F.lit(True)).cast("int") for boundary in boundaries)
+    passed = (
+        F.coalesce(F.col("dt") >= boundary, F.lit(True)).cast("int") for boundary in boundaries
+    )
     part = sum(passed, F.lit(0))
     return [log.where(part == number) for number in range(len(boundaries) + 1)]
 

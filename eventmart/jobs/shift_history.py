@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.times import Ticks, time_label
 from eventmart.plans.shifts.long_shifts import SNAPSHOT_SCHEMA, StaffTables, snapshots
-from eventmart.scratch import checkpoint
+from eventmart.scratch import materialize, working_tables
 from eventmart.sinks.tables import History
 from eventmart.warehouse import SettingsOrFolder, Warehouse
 
@@ -19,6 +19,7 @@ _PAST_THE_HOUR = timedelta(minutes=18)
 _RUNS_PER_DAY = 24
 
 
+@working_tables()
 def long_shift_report(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Add to the table `long_shifts` a snapshot of who has been at work too long, and return it.
 
@@ -32,6 +33,7 @@ def long_shift_report(spark: SparkSession, settings: SettingsOrFolder) -> DataFr
     return history.read_part(time_label(data.as_of))
 
 
+@working_tables()
 def long_shift_hourly_history(
     spark: SparkSession,
     settings: SettingsOrFolder,
@@ -60,7 +62,7 @@ def long_shift_hourly_history(
         day = [run for run in pending if run < pending[0] + _HOURLY * _RUNS_PER_DAY]
         _log.info("building %d of %d missing snapshots from %s", len(day), len(pending), day[0])
         ticks = Ticks.between(day[0], day[-1], _HOURLY)
-        rows = checkpoint(snapshots(turnstile, staff, ticks, data.shift_rules))
+        rows = materialize(snapshots(turnstile, staff, ticks, data.shift_rules))
         for run in day:
             history.put(time_label(run), rows.where(F.col("dt_last_load") == run))
         pending = pending[len(day) :]

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.sequence import Sequencer, min_after
 from eventmart.operators.sets import stack
+from eventmart.operators.sized import prefilter
+from eventmart.scratch import materialize, measure
 
 
 def follow_steps(
@@ -23,7 +25,8 @@ def follow_steps(
         step.select(key, time, F.lit(number).alias("_step"))
         for number, step in enumerate(steps, start=1)
     )
-    rows = stack(starts.withColumn("_step", F.lit(0)), *events)
+    started = measure(starts.withColumn("_step", F.lit(0)))
+    rows = stack(started.rows, materialize(prefilter(stack(*events), started, key)))
     sequencer = Sequencer.fit(rows, [key], time)
 
     step = F.col("_step")

@@ -1,6 +1,6 @@
 """Iterative graph algorithms over edge lists with the columns `src` and `dst`.
 
-Each iteration is a join and an aggregate whose result is checkpointed, so plans stay short and a
+Each iteration is a join and an aggregate whose result is materialized, so plans stay short and a
 lost executor costs at most one iteration.
 """
 
@@ -11,10 +11,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.aggregates import total_if
+from eventmart.functions.aggregates import total, total_if
 from eventmart.operators.sets import stack
-from eventmart.operators.skew import HotKeys, sized_join
-from eventmart.scratch import Measured, cached, checkpoint, measure
+from eventmart.operators.sized import sized_join
+from eventmart.operators.skew import HotKeys
+from eventmart.scratch import cached, materialize, measure
 
 
 @contextmanager
@@ -39,7 +40,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Edges have a positive `weight`. A node without outgoing edges shares its rank among all nodes.
     """
-    edges = checkpoint(edges)
+    edges = materialize(edges)
     degrees = stack(
         edges.select(F.col("src").alias("node"), F.col("weight").alias("weight_out")),
         edges.select(F.col("dst").alias("node"), F.col("weight").alias("weight_in")),
@@ -51,19 +52,17 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     even_share = 1 / max(nodes.count, 1)
     ranks = nodes.rows.withColumn("rank", F.lit(even_share))
     stranded = nodes.figures["dead_ends"] * even_share
+    passed = (F.col("rank") * F.col("weight") / F.col("weight_out")).alias("received")
+    receiver, receipts = F.col("dst").alias("node"), total("received").alias("received")
+    at_dead_ends = total_if(is_dead_end, "received")
     with edge_router(edges) as route:
         for _ in range(iterations):
-            passed = F.col("rank") * F.col("weight") / F.col("weight_out")
-            received = route(ranks).select(F.col("dst").alias("node"), passed.alias("received"))
+            received = stack(route(ranks).select(receiver, passed), nodes.rows)
+            step = measure(received.groupBy("node").agg(*weights, receipts), stuck=at_dead_ends)
             base = (1 - damping + damping * stranded) * even_share
-            step = measure(
-                stack(received, nodes.rows.withColumn("received", F.lit(0.0)))
-                .groupBy("node")
-                .agg(*weights, (base + damping * F.sum("received")).alias("rank")),
-                stranded=total_if(is_dead_end, "rank"),
-            )
-            ranks, stranded = step.rows, step.figures["stranded"]
-    return ranks
+            ranks = step.rows.withColumn("rank", base + damping * F.col("received"))
+            stranded = base * nodes.figures["dead_ends"] + damping * step.figures["stuck"]
+    return ranks.drop("received")
 
 
 def nearest_targets(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -93,49 +92,6 @@ def nearest_targets(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every `node` of an undirected graph a `component`, which is one of its members.
-
-    In each iteration every node joins the neighbour with the least hash, and the graph is
-    contracted accordingly (Boegeholz, Brand and Todor, "In-database connected component analysis",
-    2020). Even a long chain shrinks by a constant factor each time, and a hub is only ever
-    aggregated, never gathered.
-    """
-    ends = F.array(
-        F.struct(F.col("src").alias("node"), F.col("dst").alias("other")),
-        F.struct(F.col("dst").alias("node"), F.col("src").alias("other")),
-    )
-    contractions: list[Measured] = []
-    graph = measure(edges.select("src", "dst"))
-    while graph.count or not contractions:
-        seed = F.lit(len(contractions))
-        other_is_less = F.xxhash64(seed, "other") < F.xxhash64(seed, "node")
-        leader = F.when(other_is_less, F.col("other")).otherwise(F.col("node"))
-        leaders = measure(
-            graph.rows.select(F.inline(ends))
-            .groupBy("node")
-            .agg(F.min_by(leader, F.xxhash64(seed, leader)).alias("component"))
-        )
-        contractions.append(leaders)
-        contracted = _relabel(_relabel(graph.rows, "src", leaders), "dst", leaders)
-        graph = measure(
-            contracted.where(F.col("src") != F.col("dst"))
-            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-            .distinct()
-        )
-
-    labels = contractions.pop()
-    for earlier in reversed(contractions):
-        labels = measure(_relabel(earlier.rows, "component", labels))
-    return labels.rows
-
-
-def _relabel(df: DataFrame, column: str, labels: Measured) -> DataFrame:
-    """Replace the nodes in a column by their labels; a node without a label stays."""
-    joined = sized_join(df, labels.renamed(column, "_label"), column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*df.columns)
-
-
 def ancestor_closure(parents: DataFrame) -> DataFrame:
     """Every `node` with each `ancestor` and the least `distance` to it, itself at distance 0.
 

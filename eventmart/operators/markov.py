@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.graphs import edge_router
 from eventmart.operators.sets import stack
-from eventmart.scratch import checkpoint, measure
+from eventmart.scratch import materialize, measure
 
 MAX_LOCAL_TRANSITIONS = 100_000
 
@@ -56,11 +56,13 @@ def _by_joins(transitions: DataFrame, absorbing: Mapping[str, int], steps: int)
         F.explode(F.lit(list(absorbing.values())).cast("array<bigint>")).alias("node")
     )
     arrived = states.select(
-        "node", *((F.col("node") == state).cast("double").alias(n) for n, state in absorbing.items())
+        "node", *(
+            (F.col("node") == state).cast("double").alias(n) for n, state in absorbing.items()
+        )
     )
     # Each state's total weight joins the sum with a chance of 0, which saves a second join.
     totals = transitions.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("total"))
-    totals = checkpoint(totals.withColumns({name: F.lit(0.0) for name in absorbing}))
+    totals = materialize(totals.withColumns({name: F.lit(0.0) for name in absorbing}))
     chances = totals.drop("total")
     backwards = transitions.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     with edge_router(backwards) as route:
@@ -69,7 +71,7 @@ def _by_joins(transitions: DataFrame, absorbing: Mapping[str, int], steps: int)
                 F.col("dst").alias("node"),
                 *((F.col("weight") * F.col(name)).alias(name) for name in absorbing),
             )
-            chances = checkpoint(
+            chances = materialize(
                 stack(weighted, totals)
                 .groupBy("node")
                 .agg(*((F.sum(name) / F.sum("total")).alias(name) for name in absorbing))

@@ -23,20 +23,24 @@ def value_runs(df: DataFrame, sequencer: Sequencer, value: str, time: str = "dt"
     """
     one = F.lit(1)
     rows = sequencer.walk(
-        df, _previous=previous(value), _rows_before=sum_before(one), _rows=sum_overall(one)
+        df, _previous=previous(F.col(value)), _rows_before=sum_before(one), _rows=sum_overall(one)
     )
-    firsts = rows.where(~F.col("_previous")[value].eqNullSafe(F.col(value)))
+    firsts = rows.where(~F.col("_previous").eqNullSafe(F.col(value)))
     runs = sequencer.walk(
-        firsts, _runs_before=sum_before(one), _next=following(value, time, "_rows_before")
+        firsts,
+        _runs_before=sum_before(one),
+        _rows_before_next=following(F.col("_rows_before")),
+        dt_to=following(F.col(time)),
+        next_value=following(F.col(value)),
     )
     return runs.select(
         *sequencer.keys,
         (F.col("_runs_before") + 1).alias("run_no"),
         value,
-        (F.coalesce("_next._rows_before", "_rows") - F.col("_rows_before")).alias("n_rows"),
+        (F.coalesce("_rows_before_next", "_rows") - F.col("_rows_before")).alias("n_rows"),
         F.col(time).alias("dt_from"),
-        F.col("_next")[time].alias("dt_to"),
-        F.col("_next")[value].alias("next_value"),
+        "dt_to",
+        "next_value",
     )
 
 

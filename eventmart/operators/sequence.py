@@ -62,14 +62,14 @@ class Look:
     merge: Callable[[Column, Column], Column]
 
 
-def previous(*columns: Column | str) -> Look:
-    """The given columns of the row before, as a struct; null for the first row."""
-    return Look(F.struct(*columns), lambda v, w: F.lag(v).over(w.ordered), F.max_by, F.coalesce)
+def previous(value: Column) -> Look:
+    """The value in the row before; null for the first row. Put a nullable value in a struct."""
+    return Look(value, lambda v, w: F.lag(v).over(w.ordered), F.max_by, F.coalesce)
 
 
-def following(*columns: Column | str) -> Look:
-    """The given columns of the row after, as a struct; null for the last row."""
-    return Look(F.struct(*columns), lambda v, w: F.lead(v).over(w.ordered), F.min_by, F.coalesce)
+def following(value: Column) -> Look:
+    """The value in the row after; null for the last row. Put a nullable value in a struct."""
+    return Look(value, lambda v, w: F.lead(v).over(w.ordered), F.min_by, F.coalesce)
 
 
 def max_before(value: Column) -> Look:
@@ -179,8 +179,15 @@ class Sequencer:
         others = [name for name in df.columns if name not in (*self._partition, self.order)]
         return self.group(df, *others).agg(F.count("*").alias("copies"))
 
+    def thin(self, df: DataFrame) -> DataFrame:
+        """Like `distinct` where ties are heavy; otherwise every row stays, as its own one copy."""
+        return self.distinct(df) if self.tied_slices else df.withColumn("copies", F.lit(1))
+
     def walk(self, df: DataFrame, then_by: Sequence[str] = (), **looks: Look) -> DataFrame:
-        """Add a column per look to rows that are unique by key, order and `then_by`."""
+        """Add a column per look, taking rows one after another by order and `then_by`.
+
+        Rows that still tie must be exact copies. Apply `group`, `distinct` or `thin` first.
+        """
         rows = self._sliced(df)
         order = [F.col(name) for name in (self.order, *then_by)]
         seen = _with_looks(rows, looks, _Windows.over(self._partition, order, ties=False))

@@ -14,19 +14,18 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def expand_copies(df: DataFrame, copies: str = "copies", spread: bool = True) -> DataFrame:
+def expand_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
     """Turn counted rows back into that many rows, numbered from 1 in `copy_no`.
 
     A large count is first cut into bundles that are shuffled apart, so that no task has to produce
-    all copies of a row. Pass `spread=False` to save the shuffle when counts are known to be modest.
+    all copies of a row.
     """
     count = F.col(copies)
     bundle_size = F.greatest(F.lit(_COPIES_PER_BUNDLE), F.ceil(F.sqrt(count)))
     bundles = df.where(count > 0).withColumn(
         "_first_copy", F.explode(F.sequence(F.lit(1), count, bundle_size))
     )
-    if spread:
-        bundles = bundles.repartition(*bundles.columns)
+    bundles = bundles.repartition(*bundles.columns)
     last_copy = F.least(F.col("_first_copy") + bundle_size - 1, count)
     expanded = bundles.withColumn("copy_no", F.explode(F.sequence("_first_copy", last_copy)))
     return expanded.drop(copies, "_first_copy")

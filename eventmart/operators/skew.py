@@ -12,13 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.scratch import Measured, cached
+from eventmart.scratch import cached
+from eventmart.session import session_conf
 
 MIN_SLICE_ROWS = "spark.eventmart.minSliceRows"
-MAX_BROADCAST_ROWS = "spark.eventmart.maxBroadcastRows"
 
 _DEFAULT_MIN_SLICE_ROWS = 5_000
-_DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 32_768
 _HOT_SLICES = 4
@@ -63,7 +62,8 @@ def sample_hot_rows(df: DataFrame, keys: Sequence[str], *columns: Column) -> Hot
 
 
 def _uniform_rows(df: DataFrame, about: int) -> list[tuple]:
-    rows = df.take(about + 1)
+    with session_conf(df.sparkSession, {"spark.sql.limit.initialNumPartitions": "16"}):
+        rows = df.take(about + 1)
     if len(rows) > about:
         with cached(df):
             rows = df.sample(min(1.0, about / df.count()), seed=2).take(2 * about)
@@ -143,11 +143,3 @@ class HotKeys:
 def salted_join(many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a key whose hot values are found by sampling `many`."""
     return HotKeys.find(many, key).join(many, few, how)
-
-
-def sized_join(many: DataFrame, few: Measured, key: str, how: str = "inner") -> DataFrame:
-    """Join to a narrow, counted frame: by broadcast if it is small enough, else salted."""
-    limit = int(many.sparkSession.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_MAX_BROADCAST_ROWS)))
-    if few.count <= limit:
-        return many.join(F.broadcast(few.rows), key, how)
-    return salted_join(many, few.rows, key, how)

@@ -12,7 +12,7 @@ from eventmart.operators.joins import lookup
 from eventmart.operators.runs import value_runs
 from eventmart.operators.sequence import Sequencer
 from eventmart.plans.items.logs import item_scans
-from eventmart.scratch import checkpoint
+from eventmart.scratch import materialize
 
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -20,8 +20,8 @@ _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 def stays(item_locations: DataFrame, as_of: datetime) -> DataFrame:
     """The stretches during which an item lay at one place, each lasting until the next begins.
 
-    An item's last stay has no `dt_to`, `stay_seconds` or `next_mx`. Of several places scanned in one
-    second, the greatest counts.
+    An item's last stay has no `dt_to`, `stay_seconds` or `next_mx`. Of several places scanned in
+    one second, the greatest counts.
     """
     scans = item_scans(item_locations).where(happened_by(as_of))
     sequencer = Sequencer.fit(scans, ["item_id"], "dt")
@@ -63,7 +63,7 @@ def type_flows(stays: DataFrame, storage_places: DataFrame) -> DataFrame:
 def stay_quantiles(
     stays: DataFrame, storage_places: DataFrame, rank_error: float = 0.0005
 ) -> DataFrame:
-    """Quantiles of finished stays per type of place, from sketches that merge before the shuffle."""
+    """Quantiles of finished stays per type of place, from sketches merged before the shuffle."""
     sketch = F.percentile_approx("stay_seconds", list(_QUANTILES.values()), round(1 / rank_error))
     return (
         lookup(moves(stays), storage_places)
@@ -92,7 +92,7 @@ def flow_rank(stays: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 def hops_to_types(stays: DataFrame, storage_places: DataFrame, types: Sequence[int]) -> DataFrame:
     """The fewest moves from each place of the flow network to a place of one of the types."""
-    edges = checkpoint(routes(stays).drop("weight"))
+    edges = materialize(routes(stays).drop("weight"))
     places = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     nodes = lookup(places, storage_places, "node").select(
         "node", F.col("mx_type_id").isin(*types).alias("is_target")

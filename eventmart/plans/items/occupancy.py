@@ -66,7 +66,8 @@ def busiest_places(
             F.expr(f"approx_top_k_accumulate(mx, {tracked})").alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # An ungrouped aggregate would start an empty sketch per task, which Spark cannot serialize.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("scans").alias("total_scans"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

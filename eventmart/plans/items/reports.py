@@ -14,6 +14,13 @@ def item_latest_snapshot(spark: SparkSession, settings: SettingsOrFolder) -> Dat
     return _latest(Warehouse(spark, settings))
 
 
+def located_positions(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
+    """Where the item of each active position was last scanned, staged or not."""
+    data = Warehouse(spark, settings)
+    active = positions.active(data.order_details, data.order_rules)
+    return snapshot.locate(active, data.item_locations)
+
+
 def idle_stock(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Stored items that no active position wants and nobody has touched for two weeks."""
     data = Warehouse(spark, settings)
@@ -24,15 +31,14 @@ def idle_stock(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
 def operation_context_asof(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Every operation with the place and state that its item had just before."""
     data = Warehouse(spark, settings)
-    return snapshot.operation_context(data.operations, data.item_locations, data.item_states)
+    return snapshot.operation_context(*data.read_all("operations", "item_locations", "item_states"))
 
 
 def item_event_timeline(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """One numbered timeline per item, across the order, location, state and operation logs."""
     data = Warehouse(spark, settings)
-    return timeline.numbered_events(
-        data.order_details, data.item_locations, data.item_states, data.operations, data.as_of
-    )
+    logs = data.read_all("order_details", "item_locations", "item_states", "operations")
+    return timeline.numbered_events(*logs, data.as_of)
 
 
 def item_place_stays(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
@@ -80,7 +86,7 @@ def approx_busiest_places(spark: SparkSession, settings: SettingsOrFolder) -> Da
 
 def _latest(data: Warehouse) -> DataFrame:
     return snapshot.latest(
-        data.item_locations, data.item_states, data.operations, data.storage_places
+        *data.read_all("item_locations", "item_states", "operations", "storage_places")
     )
 
 

@@ -10,9 +10,12 @@ from eventmart.functions.times import hour_diff, time_is_set
 from eventmart.operators.asof import Candidates, asof_join
 from eventmart.operators.joins import lookup
 from eventmart.operators.sets import stack
+from eventmart.operators.sized import prefilter
+from eventmart.operators.skew import salted_join
 from eventmart.operators.snapshots import fold_by
 from eventmart.plans.items.logs import dated_values, item_scans, names_place
 from eventmart.rules import Evidence, OrderRules
+from eventmart.scratch import measure
 
 
 def latest(
@@ -49,6 +52,22 @@ def latest(
     )
 
 
+def locate(positions: DataFrame, item_locations: DataFrame) -> DataFrame:
+    """Positions with the latest place of their item, 0 if it has never been scanned at one."""
+    holders = measure(positions)
+    scans = prefilter(item_scans(item_locations), holders, "item_id")
+    places = scans.groupBy("item_id").agg(F.max(F.struct("dt", "mx")).alias("place"))
+    return salted_join(holders.rows, places, "item_id", "left").select(
+        "item_id",
+        "position_id",
+        "status_id",
+        or_zero("place.mx").alias("mx"),
+        "dt",
+        "dt_start",
+        "delivery_dt",
+    )
+
+
 def idle(
     items: DataFrame, positions: DataFrame, as_of: datetime, rules: OrderRules, days: int = 14
 ) -> DataFrame:

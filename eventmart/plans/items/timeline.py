@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.ids import has_item
 from eventmart.functions.times import happened_by, seconds_between
-from eventmart.operators.sequence import Sequencer, max_before, sum_before
+from eventmart.operators.sequence import Sequencer, previous, sum_before
 from eventmart.operators.sets import expand_copies, stack
 
 
@@ -20,13 +20,16 @@ def numbered_events(
 ) -> DataFrame:
     """Each item's events numbered by time, kind and code, with the gap to the one before.
 
-    Exact copies are numbered as one counted row and expanded afterwards, so that neither a hot item
-    nor a much-repeated row has to pass through a single task.
+    A row that is repeated very often is numbered as one counted row and expanded afterwards, so
+    that its copies do not have to pass through a single task.
     """
 
     def events(log: DataFrame, kind: str, code: str) -> DataFrame:
         return log.where(has_item() & happened_by(as_of)).select(
-            "item_id", "dt", F.lit(kind).alias("event_kind"), F.col(code).cast("string").alias("code")
+            "item_id",
+            "dt",
+            F.lit(kind).alias("event_kind"),
+            F.col(code).cast("string").alias("code"),
         )
 
     rows = stack(
@@ -37,13 +40,17 @@ def numbered_events(
     )
     sequencer = Sequencer.fit(rows, ["item_id"], "dt")
     counted = sequencer.walk(
-        sequencer.distinct(rows),
+        sequencer.thin(rows),
         then_by=["event_kind", "code"],
         events_before=sum_before(F.col("copies")),
-        dt_before=max_before(F.col("dt")),
+        dt_before=previous(F.col("dt")),
     )
+    if sequencer.tied_slices:
+        single = expand_copies(counted)
+    else:
+        single = counted.withColumn("copy_no", F.lit(1))
     gap = F.when(F.col("copy_no") == 1, seconds_between("dt_before", "dt")).otherwise(0)
-    return expand_copies(counted, spread=bool(sequencer.tied_slices)).select(
+    return single.select(
         "item_id",
         (F.col("events_before") + F.col("copy_no")).alias("seq"),
         "dt",

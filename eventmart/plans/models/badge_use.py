@@ -11,7 +11,7 @@ from eventmart.operators.joins import lookup
 from eventmart.operators.sets import stack
 from eventmart.plans.presence.faults import with_last_gate_event
 from eventmart.plans.shifts.sessions import EXIT, gate_events
-from eventmart.scratch import checkpoint
+from eventmart.scratch import materialize
 
 FACETS = ("hours", "office", "work", "absence")
 
@@ -24,12 +24,12 @@ def score_days(
 ) -> DataFrame:
     """One row per employee and active day, with how surprising it is and mainly why.
 
-    A day has traits in four facets: the times of day of its activity, the offices visited, the types
+    A day has traits in four facets: its times of activity, the offices visited, the types
     of work booked, and whether work was booked while the badge was outside. A trait's surprise is
     minus the logarithm of its chance for that employee, in bits. A facet counts its most surprising
     trait, and `score` adds up the facets, so a day stands out when several are odd at once.
     """
-    traits = checkpoint(lookup(_daily_traits(turnstile, operations, as_of), employees))
+    traits = materialize(lookup(_daily_traits(turnstile, operations, as_of), employees))
     surprises = {
         f"{facet}_surprise": or_zero(F.max(F.when(F.col("facet") == facet, F.col("surprise"))))
         for facet in FACETS
@@ -68,7 +68,7 @@ def _daily_traits(turnstile: DataFrame, operations: DataFrame, as_of: datetime)
 
 
 def _with_surprise(traits: DataFrame) -> DataFrame:
-    """Estimate each trait's chance from the employee's other days, smoothed with their department's.
+    """Estimate each trait's chance from the employee's other days, smoothed by their department.
 
     Leaving the day itself out keeps a one-off from vouching for itself. An employee has at most one
     row per day and trait, so the windows stay small even for a machine account.

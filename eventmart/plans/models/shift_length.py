@@ -19,7 +19,9 @@ from eventmart.scratch import measure
 _STANDARD_SHIFT_MINUTES = 8 * 60
 
 
-def predict(turnstile: DataFrame, cutoff: datetime, as_of: datetime, rules: ShiftRules) -> DataFrame:
+def predict(
+    turnstile: DataFrame, cutoff: datetime, as_of: datetime, rules: ShiftRules
+) -> DataFrame:
     """The actual and predicted length of each closed shift that started at or after `cutoff`.
 
     People keep to their rota, while missed reads make some shifts look days long, so the model is a

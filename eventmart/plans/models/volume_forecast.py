@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.ids import or_zero
 from eventmart.functions.times import HOUR_SECONDS, hour_number
 from eventmart.operators.joins import lookup
-from eventmart.scratch import checkpoint
+from eventmart.scratch import materialize
 
 
 def predict(
@@ -20,7 +20,7 @@ def predict(
     takes the group's own mean for the hour of the day, and scales it by how that hour of that
     weekday compares with other days across all groups. Actual counts are shown where known.
     """
-    counts = checkpoint(
+    counts = materialize(
         lookup(operations.where((F.col("dt") >= since) & (F.col("dt") < until)), prod_types)
         .groupBy("prodtypepart_id", hour_number("dt").alias("hour"))
         .agg(F.count("*").alias("actual_opers"))
@@ -28,13 +28,15 @@ def predict(
     hour = F.col("hour")
     is_training = hour < hour_number(cutoff)
     every_hour = F.explode(F.sequence(hour_number(since), hour_number(until) - 1))
-    calendar = counts.where(is_training).select("prodtypepart_id").distinct()
-    hours = calendar.withColumn("hour", every_hour).join(counts, ["prodtypepart_id", "hour"], "left")
+    groups = counts.where(is_training).select("prodtypepart_id").distinct()
+    hours = groups.withColumn("hour", every_hour).join(counts, ["prodtypepart_id", "hour"], "left")
 
     def past_mean(*within: Column | str) -> Column:
         return F.avg(F.when(is_training, or_zero("actual_opers"))).over(Window.partitionBy(*within))
 
-    weekday_factor = F.coalesce(F.try_divide(past_mean(hour % 168), past_mean(hour % 24)), F.lit(1.0))
+    weekday_factor = F.coalesce(
+        F.try_divide(past_mean(hour % 168), past_mean(hour % 24)), F.lit(1.0)
+    )
     forecast = or_zero(past_mean("prodtypepart_id", hour % 24)) * weekday_factor
     return (
         hours.withColumn("predicted_opers", forecast)

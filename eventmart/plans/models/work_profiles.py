@@ -49,8 +49,9 @@ def cluster(
     profiles = measure(_profiles(operations, prod_types, groups, min_operations))
     if profiles.count > 1:
         vectors = profiles.rows.withColumn("features", array_to_vector(F.col("profile")))
-        kmeans = KMeans(k=roles * _CELLS_PER_ROLE, maxIter=8, seed=seed, predictionCol="cell")
-        celled = kmeans.fit(vectors).transform(vectors)
+        # The default block solver fails when there are fewer distinct profiles than cells.
+        kmeans = KMeans(k=roles * _CELLS_PER_ROLE, maxIter=8, seed=seed, solver="row")
+        celled = kmeans.fit(vectors).transform(vectors).withColumnRenamed("prediction", "cell")
     else:
         celled = profiles.rows.withColumn("cell", F.lit(0))
 
@@ -62,7 +63,9 @@ def cluster(
     squares = F.zip_with("profile", mean, lambda share, usual: (share - usual) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     return celled.select(
-        "employee_id", "qty_opers", "main_group", number.alias("cluster_no"), distance.alias("distance")
+        "employee_id", "qty_opers", "main_group", number.alias(
+            "cluster_no"
+        ), distance.alias("distance")
     )
 
 

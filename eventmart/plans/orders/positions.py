@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from eventmart.functions.ids import has_item
 from eventmart.functions.times import seconds_between, time_is_set
 from eventmart.operators.asof import Candidates, asof_join
-from eventmart.operators.graphs import connected_components
+from eventmart.operators.components import connected_components
 from eventmart.operators.joins import first_match_join
-from eventmart.operators.skew import HotKeys, sized_join
+from eventmart.operators.sized import prefilter, sized_join
+from eventmart.operators.skew import HotKeys
 from eventmart.operators.snapshots import Fold, fold_by
 from eventmart.rules import OrderRules
-from eventmart.scratch import checkpoint, measure
+from eventmart.scratch import materialize, measure
 from eventmart.sources.schemas import BIGINT, DATE, TIMESTAMP, schema
 
 POSITION_SCHEMA = schema(
@@ -36,7 +37,7 @@ def start_rows(order_details: DataFrame, rules: OrderRules) -> DataFrame:
 
 
 def position_changes(order_details: DataFrame, rules: OrderRules) -> DataFrame:
-    """Each marketplace change as the state it would give its position alone; see `position_fold`."""
+    """Each marketplace change as a position state of its own, ready for `position_fold`."""
     return marketplace_rows(order_details).select(
         "position_id",
         "item_id",
@@ -99,15 +100,16 @@ def attribute_operations(
 
 def first_operation_after_start(positions: DataFrame, operations: DataFrame) -> DataFrame:
     """Each position with the first operation on its item after its start, and the wait for it."""
-    handled = operations.select(
+    starts = measure(positions.select("position_id", "item_id", "dt_start"))
+    handled = prefilter(operations.where(has_item()), starts, "item_id").select(
         "item_id", F.col("dt").alias("dt_operation"), "prodtype_id", "employee_id"
     )
     lowest_with_nulls_last = [
         part for name in ("prodtype_id", "employee_id") for part in (F.isnull(name), F.col(name))
     ]
     matched = asof_join(
-        positions.select("position_id", "item_id", "dt_start"),
-        Candidates(handled.where(has_item()), "dt_operation", lowest_with_nulls_last),
+        starts.rows,
+        Candidates(handled, "dt_operation", lowest_with_nulls_last),
         by=["item_id"],
         time="dt_start",
         direction="forward",
@@ -131,15 +133,15 @@ def clusters(order_details: DataFrame) -> DataFrame:
     """
     links = marketplace_rows(order_details).where(has_item()).select("position_id", "item_id")
     lowest_holders = links.groupBy("item_id").agg(F.min("position_id").alias("holder"))
-    held = checkpoint(shared_items(order_details).join(links.distinct(), lowest_holders))
+    held = materialize(shared_items(order_details).join(links.distinct(), lowest_holders))
 
     is_lowest = F.col("position_id") == F.col("holder")
     members = held.groupBy("position_id").agg(F.count_if(is_lowest).alias("own_items"))
-    components = connected_components(
-        held.where(~is_lowest).select(F.col("position_id").alias("src"), F.col("holder").alias("dst"))
-    )
+    edges = held.where(~is_lowest).select("position_id", "holder").toDF("src", "dst")
+    components = connected_components(edges)
     labelled = members.join(components.toDF("position_id", "component"), "position_id", "left")
-    sizes = labelled.dropna(subset=["component"]).groupBy("component").agg(
+    entangled = labelled.where(F.col("component").isNotNull())
+    sizes = entangled.groupBy("component").agg(
         F.min("position_id").alias("cluster_id"),
         F.count("*").alias("n_positions"),
         F.sum("own_items").alias("n_items"),

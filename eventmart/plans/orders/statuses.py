@@ -14,7 +14,7 @@ from eventmart.operators.sequence import Sequencer
 from eventmart.operators.snapshots import each_tick, headcounts, replay
 from eventmart.plans.orders.positions import marketplace_rows
 from eventmart.rules import OrderRules
-from eventmart.scratch import checkpoint
+from eventmart.scratch import materialize
 
 _PATH_SEPARATOR = ">"
 _SPELLS_PER_PIECE = 4096
@@ -57,13 +57,13 @@ def changes(spells: DataFrame) -> DataFrame:
 def transition_times(spells: DataFrame) -> DataFrame:
     """Per pair of statuses, how often the step is taken and exactly how long it takes."""
     pair = ["from_status", "to_status"]
-    steps = checkpoint(changes(spells))
+    steps = materialize(changes(spells))
     counts = steps.groupBy(*pair).agg(
         F.count("*").alias("n_changes"),
         F.count_distinct("position_id").alias("n_positions"),
         F.count_if(F.col("seconds") < 0).alias("n_backward"),
     )
-    durations = checkpoint(steps.where(F.col("seconds") >= 0).groupBy(*pair, "seconds").count())
+    durations = materialize(steps.where(F.col("seconds") >= 0).groupBy(*pair, "seconds").count())
     percents = {"p50_seconds": 50, "p90_seconds": 90}
     percentiles = exact_percentiles(durations, pair, "seconds", "count", percents)
     changes_out = F.sum("n_changes").over(Window.partitionBy("from_status"))
@@ -78,7 +78,7 @@ def transition_times(spells: DataFrame) -> DataFrame:
 
 
 def path_variants(spells: DataFrame, rules: OrderRules) -> DataFrame:
-    """The distinct routes through the statuses, such as `4>18>23`, and how many positions took each.
+    """The distinct routes through the statuses, such as `4>18>23`, and how common each is.
 
     A route is written in pieces of bounded length that are then joined, so a position with very
     many spells is held only as its finished text.
@@ -90,6 +90,7 @@ def path_variants(spells: DataFrame, rules: OrderRules) -> DataFrame:
         _joined(F.col("piece"), "piece_no").alias("status_path")
     )
     variants = paths.groupBy("status_path").agg(F.count("*").alias("n_positions"))
+    all_positions = variants.agg(F.sum("n_positions")).scalar()
     statuses = F.split("status_path", _PATH_SEPARATOR).cast("array<bigint>")
     return variants.select(
         "status_path",
@@ -97,7 +98,7 @@ def path_variants(spells: DataFrame, rules: OrderRules) -> DataFrame:
         (F.size(F.array_distinct(statuses)) < F.size(statuses)).alias("has_loop"),
         F.element_at(statuses, -1).isin(*rules.closing_statuses).alias("is_closed"),
         "n_positions",
-        (F.col("n_positions") / variants.agg(F.sum("n_positions")).scalar()).alias("position_share"),
+        (F.col("n_positions") / all_positions).alias("position_share"),
     )
 
 

@@ -44,10 +44,9 @@ def delivery_slips(order_details: DataFrame) -> DataFrame:
         .select("position_id", "log_id", "delivery_dt")
     )
     sequencer = Sequencer.fit(rows, ["position_id"], "log_id")
-    promised, before = F.col("delivery_dt"), F.col("before.delivery_dt")
-    moves = sequencer.walk(sequencer.distinct(rows), before=previous("delivery_dt")).where(
-        promised != before
-    )
+    promised, before = F.col("delivery_dt"), F.col("before")
+    paired = sequencer.walk(sequencer.thin(rows), before=previous(promised))
+    moves = paired.where(promised != before)
     slips = moves.groupBy("position_id").agg(
         F.min_by(before, "log_id").alias("first_delivery_dt"),
         F.max_by(promised, "log_id").alias("last_delivery_dt"),

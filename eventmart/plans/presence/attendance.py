@@ -20,11 +20,12 @@ def hourly_headcount(stretches: DataFrame) -> DataFrame:
     )
     arrival = F.struct(F.col("since").alias("second"), F.lit(1).alias("change"))
     departure = F.struct(F.col("until").alias("second"), F.lit(-1).alias("change"))
+    so_far = Window.partitionBy(*office_hour).orderBy("second")
     peaks = (
         pieces.select(*office_hour, F.inline(F.array(arrival, departure)))
         .groupBy(*office_hour, "second")
         .agg(F.sum("change").alias("change"))
-        .withColumn("inside", F.sum("change").over(Window.partitionBy(*office_hour).orderBy("second")))
+        .withColumn("inside", F.sum("change").over(so_far))
         .groupBy(*office_hour)
         .agg(F.max("inside").alias("peak_inside"))
     )
@@ -49,6 +50,7 @@ def timesheet(stretches: DataFrame) -> DataFrame:
     )
     day = F.col("period")
     by_day = Window.partitionBy("employee_id").orderBy(day)
+    week = by_day.rangeBetween(-6 * DAY_SECONDS, 0)
     follows_day_off = ~F.lag(day).over(by_day).eqNullSafe(day - DAY_SECONDS)
     marked = days.withColumn("streak_start", F.when(follows_day_off, day))
     streak_days = (day - F.max("streak_start").over(by_day)) / DAY_SECONDS + 1
@@ -57,7 +59,7 @@ def timesheet(stretches: DataFrame) -> DataFrame:
         utc_day(F.timestamp_seconds(day)).alias("work_day"),
         "inside_seconds",
         "n_intervals",
-        F.sum("inside_seconds").over(by_day.rangeBetween(-6 * DAY_SECONDS, 0)).alias("week_seconds"),
+        F.sum("inside_seconds").over(week).alias("week_seconds"),
         streak_days.cast("long").alias("streak_days"),
     )
 

@@ -23,7 +23,7 @@ def sequence_faults(turnstile: DataFrame, as_of: datetime) -> DataFrame:
     paired = sequencer.walk(
         sequencer.distinct(events),
         then_by=["is_in", "office_id"],
-        before=previous("dt", "is_in", "office_id"),
+        before=previous(F.struct("dt", "is_in", "office_id")),
     )
     is_entry, after_entry = F.col("is_in") == ENTRY, F.col("before.is_in") == ENTRY
     in_other_office = F.col("office_id") != F.col("before.office_id")

@@ -18,15 +18,14 @@ def passages(events: DataFrame, sequencer: Sequencer) -> DataFrame:
     """
     preferred = F.max(F.struct("is_in", or_zero("office_id").alias("office_id")))
     kept = sequencer.group(events).agg(preferred.alias("kept"))
-    walked = sequencer.walk(kept, before=previous("dt"), after=following("dt", "kept.is_in"))
-    return walked.select(
-        "employee_id",
-        "dt",
-        "kept.*",
-        F.col("before").isNull().alias("is_first"),
-        F.col("after.dt").alias("dt_next"),
-        F.col("after.is_in").alias("is_in_next"),
+    walked = sequencer.walk(
+        kept,
+        dt_before=previous(F.col("dt")),
+        dt_next=following(F.col("dt")),
+        is_in_next=following(F.col("kept.is_in")),
     )
+    is_first = F.col("dt_before").isNull().alias("is_first")
+    return walked.select("employee_id", "dt", "kept.*", is_first, "dt_next", "is_in_next")
 
 
 def stretches_inside(turnstile: DataFrame, as_of: datetime, days: int) -> DataFrame:
@@ -43,14 +42,15 @@ def stretches_inside(turnstile: DataFrame, as_of: datetime, days: int) -> DataFr
         .when(F.col("is_in_next") == ENTRY, "no_exit")
         .otherwise("still_inside")
     )
-    period_start, period_end = time_column(as_of - timedelta(days=days)), time_column(as_of)
+    period_start = time_column(as_of - timedelta(days=days))
+    next_or_period_end = F.coalesce("dt_next", time_column(as_of))
     return (
         passages(events, Sequencer.fit(events, ["employee_id"], "dt"))
         .where(is_entry | F.col("is_first"))
         .select(
             "employee_id",
             F.when(is_entry, F.col("dt")).otherwise(period_start).alias("dt_from"),
-            F.when(is_entry, F.coalesce("dt_next", period_end)).otherwise(F.col("dt")).alias("dt_to"),
+            F.when(is_entry, next_or_period_end).otherwise(F.col("dt")).alias("dt_to"),
             "office_id",
             kind.alias("interval_kind"),
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.plans.presence import attendance, faults, intervals
-from eventmart.scratch import checkpoint
+from eventmart.scratch import materialize
 from eventmart.warehouse import SettingsOrFolder, Warehouse
 
 
@@ -16,7 +16,7 @@ def presence_intervals(spark: SparkSession, settings: SettingsOrFolder) -> DataF
 def office_hourly_headcount(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Each office's hourly attendance and the peak number of people inside."""
     stretches = intervals.complete(presence_intervals(spark, settings))
-    return attendance.hourly_headcount(checkpoint(stretches))
+    return attendance.hourly_headcount(materialize(stretches))
 
 
 def daily_timesheet(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:

@@ -16,15 +16,16 @@ def profile_columns(df: DataFrame, table: str) -> DataFrame:
     distinct_rows = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
 
     def counts(column: T.StructField) -> Column:
-        value = F.col(column.name)
+        value, placeholder = F.col(column.name), F.lit(_PLACEHOLDERS.get(column.dataType, 0))
         return F.struct(
             F.lit(table).alias("table_name"),
             F.lit(column.name).alias("column_name"),
             total("copies").alias("n_rows"),
             total(F.col("copies") - 1).alias("n_repeats"),
             total_if(value.isNull(), "copies").alias("n_null"),
-            total_if(value == F.lit(_PLACEHOLDERS.get(column.dataType, 0)), "copies").alias("n_zero"),
+            total_if(value == placeholder, "copies").alias("n_zero"),
             F.count_distinct(value).alias("n_distinct"),
         )
 
-    return distinct_rows.agg(F.array(*map(counts, df.schema)).alias("rows")).select(F.inline("rows"))
+    profile = distinct_rows.agg(F.array(*map(counts, df.schema)).alias("columns"))
+    return profile.select(F.inline("columns"))

@@ -1,6 +1,6 @@
 """What happens within shifts: work, idle stretches and breaks.
 
-Each function takes `distinct_shifts` and reads them twice, so pass them checkpointed. Shifts can
+Each function takes `distinct_shifts` and reads them twice, so pass them materialized. Shifts can
 overlap, and whatever lies in two counts for both.
 """
 

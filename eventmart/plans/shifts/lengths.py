@@ -7,10 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.times import hour_diff, within_lookback
 from eventmart.operators.sequence import Sequencer
 from eventmart.operators.sets import stack
-from eventmart.plans.shifts.long_shifts import is_long
+from eventmart.plans.shifts.long_shifts import is_long, shift_age
 from eventmart.plans.shifts.sessions import (
     close_shifts,
     entries,
@@ -86,12 +85,10 @@ def gap_sensitivity(
         .select("*", each_pair)
         .where(starts_shift(*map(F.col, gaps)))
     )
-    reads = turnstile.where(within_lookback(as_of, rules.lookback_days))
-    age = hour_diff("dt_smena_start", reads.agg(F.max("dt")).scalar())
     shifts = close_shifts(starts, sequencer.within(*gaps)).select(
         *gaps,
         is_open().alias("is_open"),
-        (is_open() & is_long(age, rules)).alias("is_alert"),
+        (is_open() & is_long(shift_age(turnstile, as_of, rules), rules)).alias("is_alert"),
         length_h().alias("length_h"),
     )
     pairs_without_shifts = turnstile.sparkSession.range(1, numPartitions=1).select(each_pair)

@@ -1,6 +1,7 @@
 """Shifts that have been open too long, as seen at one or many run times."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from eventmart.functions.ids import or_zero
 from eventmart.functions.times import Ticks, hour_diff, within_lookback
 from eventmart.operators.joins import lookup
 from eventmart.operators.sets import expand_copies
-from eventmart.operators.skew import sized_join
+from eventmart.operators.sized import sized_join
 from eventmart.operators.snapshots import each_tick, replay
 from eventmart.plans.shifts.sessions import (
     ENTRY,
@@ -53,7 +54,7 @@ class StaffTables:
     @classmethod
     def read(cls, data: Warehouse) -> "StaffTables":
         """Open the configured tables, which checks the columns and types of each."""
-        return cls(data.operations, data.employees, data.departments, data.prod_types)
+        return cls(*data.read_all("operations", "employees", "departments", "prod_types"))
 
 
 def is_long(hours: Column, rules: ShiftRules) -> Column:
@@ -61,6 +62,12 @@ def is_long(hours: Column, rules: ShiftRules) -> Column:
     return hours.between(rules.long_from_h, rules.long_to_h)
 
 
+def shift_age(turnstile: DataFrame, as_of: datetime, rules: ShiftRules) -> Column:
+    """The clock hours from a shift's start to the newest read of any badge."""
+    reads = turnstile.where(within_lookback(as_of, rules.lookback_days))
+    return hour_diff("dt_smena_start", reads.agg(F.max("dt")).scalar())
+
+
 def suspects(turnstile: DataFrame, runs: Ticks, rules: ShiftRules) -> Measured:
     """`employee_id`, `tick` and `diff_h` where the last event is an entry of a reportable age.
 
@@ -118,7 +125,9 @@ def roster(
     return expand_copies(placed).select(*columns)
 
 
-def snapshots(turnstile: DataFrame, staff: StaffTables, runs: Ticks, rules: ShiftRules) -> DataFrame:
+def snapshots(
+    turnstile: DataFrame, staff: StaffTables, runs: Ticks, rules: ShiftRules
+) -> DataFrame:
     """The long-shift snapshot of every run, told apart by `dt_last_load`, from one plan.
 
     A snapshot has a row per long open shift and type of recent operation, or one row of zeros for

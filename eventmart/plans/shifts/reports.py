@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.functions.times import Ticks
-from eventmart.plans.shifts import activity, lengths, long_shifts, sessions
-from eventmart.scratch import checkpoint
+from eventmart.plans.shifts import activity, alert_review, lengths, long_shifts, sessions
+from eventmart.scratch import materialize
 from eventmart.warehouse import SettingsOrFolder, Warehouse
 
 
@@ -27,6 +27,18 @@ def long_open_shifts(spark: SparkSession, settings: SettingsOrFolder) -> DataFra
     )
 
 
+def long_shift_alert_outcomes(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
+    """Per office, how many long-shift alerts were real and how many came from missed reads."""
+    data = Warehouse(spark, settings)
+    return alert_review.outcomes(data.turnstile, data.as_of, data.shift_rules)
+
+
+def long_shifts_with_breaks(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
+    """People still inside after a long shift, whom the alert misses because they took a break."""
+    data = Warehouse(spark, settings)
+    return alert_review.overlooked(data.turnstile, data.as_of, data.shift_rules)
+
+
 def typical_shift_lengths(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Every employee's usual, shortest and longest shift."""
     data = Warehouse(spark, settings)
@@ -71,7 +83,7 @@ def _shifts(data: Warehouse) -> DataFrame:
 
 
 def _distinct_shifts(data: Warehouse) -> DataFrame:
-    return checkpoint(sessions.distinct_shifts(_shifts(data)))
+    return materialize(sessions.distinct_shifts(_shifts(data)))
 
 
 def _work(data: Warehouse) -> DataFrame:

@@ -91,7 +91,7 @@ def close_shifts(starts: DataFrame, sequencer: Sequencer) -> DataFrame:
     bounded = sequencer.scan(starts, dt_before_next=min_after(F.col("dt_prev")))
     own_last_event = F.coalesce("dt_before_next", "dt_last")
     followed = sequencer.scan(bounded, dt_next_last_event=min_after(own_last_event))
-    end = F.when(own_last_event > F.col("dt"), own_last_event).otherwise(F.col("dt_next_last_event"))
+    end = F.coalesce(F.when(own_last_event > F.col("dt"), own_last_event), "dt_next_last_event")
     return followed.withColumns({"dt_smena_start": F.col("dt"), "dt_smena_end": end})
 
 

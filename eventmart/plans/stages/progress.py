@@ -20,7 +20,6 @@ from eventmart.plans.orders.positions import (
 from eventmart.plans.stages.mart import MART_SCHEMA, StageInputs, assign_stages
 from eventmart.plans.stages.signals import signal_fold
 from eventmart.rules import Evidence, StageRule
-from eventmart.scratch import checkpoint
 
 
 def mart_runs(as_of: datetime, count: int) -> Ticks:
@@ -61,6 +60,23 @@ def trend(inputs: StageInputs, runs: Ticks) -> DataFrame:
     )
 
 
+def moves_between_runs(inputs: StageInputs, runs: Ticks) -> DataFrame:
+    """How often a position went from one stage to another, or out of the mart, by the next run.
+
+    Stages are numbered in the order of fulfilment, so a move to a lower one is a setback.
+    """
+    run_order = Window.partitionBy("position_id").orderBy("tick")
+    in_next_run = F.lead("tick").over(run_order) == F.col("tick") + 1
+    return (
+        past_marts(inputs, runs)
+        .withColumn("to_stage", F.when(in_next_run, F.lead("stage").over(run_order)))
+        .where((F.col("tick") < runs.count - 1) & ~F.col("to_stage").eqNullSafe(F.col("stage")))
+        .groupBy(F.col("stage").alias("from_stage"), "to_stage")
+        .agg(F.count("*").alias("n_moves"))
+        .withColumn("is_setback", F.coalesce(F.col("to_stage") < F.col("from_stage"), F.lit(False)))
+    )
+
+
 def cohort_funnel(inputs: StageInputs, as_of: datetime) -> DataFrame:
     """Per day of first start, how many positions' items passed each milestone in order."""
     past = inputs.where(happened_by(as_of))
@@ -77,7 +93,7 @@ def cohort_funnel(inputs: StageInputs, as_of: datetime) -> DataFrame:
         for number, rule in enumerate(milestones, start=1)
     )
     return (
-        follow_steps(checkpoint(starts), steps, "item_id")
+        follow_steps(starts, steps, "item_id")
         .groupBy(utc_day("dt").alias("start_day"))
         .agg(
             F.count("*").alias("n_started"),

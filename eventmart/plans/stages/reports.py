@@ -45,6 +45,13 @@ def order_stage_trend(spark: SparkSession, settings: SettingsOrFolder) -> DataFr
     return progress.trend(StageInputs.read(data), progress.mart_runs(data.as_of, _RUNS_PER_WEEK))
 
 
+def stage_moves(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
+    """The moves between stages over the last week of mart rebuilds, setbacks included."""
+    data = Warehouse(spark, settings)
+    runs = progress.mart_runs(data.as_of, _RUNS_PER_WEEK)
+    return progress.moves_between_runs(StageInputs.read(data), runs)
+
+
 def start_cohort_funnel(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Each day's started positions followed through the item milestones."""
     data = Warehouse(spark, settings)

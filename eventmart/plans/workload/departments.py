@@ -12,7 +12,7 @@ from eventmart.operators.graphs import ancestor_closure
 from eventmart.operators.joins import lookup, lookup_chain
 from eventmart.operators.sequence import Sequencer, previous
 from eventmart.operators.sets import stack
-from eventmart.operators.skew import sized_join
+from eventmart.operators.sized import sized_join
 from eventmart.scratch import measure
 
 DEPARTMENT_LEVELS = ("dept_id", "parent_dept_id", "parent2_dept_id")
@@ -70,27 +70,21 @@ def subtree_workload(
 
 
 def handoffs(operations: DataFrame, employees: DataFrame, as_of: datetime) -> DataFrame:
-    """Per pair of departments, how often an item changed hands between their staff, and its wait."""
+    """Per pair of departments, how often an item changed hands between them, and its wait."""
     touches = operations.where(
         has_item() & F.col("employee_id").isNotNull() & happened_by(as_of)
     ).select("item_id", "dt", "employee_id")
     sequencer = Sequencer.fit(touches, ["item_id"], "dt")
-    passed_on = (
-        sequencer.walk(
-            sequencer.distinct(touches), then_by=["employee_id"], before=previous("dt", "employee_id")
-        )
-        .where(F.col("employee_id") != F.col("before.employee_id"))
-        .select(
-            "item_id",
-            F.col("before.employee_id").alias("giver"),
-            F.col("employee_id").alias("taker"),
-            seconds_between("before.dt", "dt").alias("wait_seconds"),
-        )
-    )
+    passed_on = sequencer.walk(
+        sequencer.thin(touches),
+        then_by=["employee_id"],
+        giver=previous(F.col("employee_id")),
+        dt_given=previous(F.col("dt")),
+    ).where(F.col("employee_id") != F.col("giver"))
     placed = lookup(passed_on, employees, "giver", "from_dept_id")
-    placed = lookup(placed, employees, "taker", "to_dept_id")
+    placed = lookup(placed, employees, "employee_id", "to_dept_id")
     return placed.groupBy("from_dept_id", "to_dept_id").agg(
         F.count("*").alias("n_handoffs"),
         F.count_distinct("item_id").alias("n_items"),
-        F.avg("wait_seconds").alias("avg_wait_seconds"),
+        F.avg(seconds_between("dt_given", "dt")).alias("avg_wait_seconds"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.aggregates import total
 from eventmart.functions.times import happened_by, utc_day
 from eventmart.operators.sets import stack
-from eventmart.operators.skew import sized_join
+from eventmart.operators.sized import sized_join
 from eventmart.scratch import Measured, measure
 
 

@@ -70,10 +70,10 @@ def rolling_reach(operations: DataFrame, prod_types: DataFrame, as_of: datetime)
             F.hll_sketch_agg("employee_id", _SKETCH_PRECISION).alias("employees"),
         )
     )
-    week = Window.partitionBy("prodtypepart_id").orderBy(F.unix_date("work_day")).rangeBetween(-6, 0)
+    by_day = Window.partitionBy("prodtypepart_id").orderBy(F.unix_date("work_day"))
 
     def over_week(sketch: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketch).over(week))
+        return F.hll_sketch_estimate(F.hll_union_agg(sketch).over(by_day.rangeBetween(-6, 0)))
 
     return daily.select(
         "prodtypepart_id",

@@ -1,4 +1,4 @@
-"""Intermediate results kept in the cluster's shared folder, where they outlive any executor."""
+"""Working tables in the cluster's shared folder, where they outlive any executor."""
 
 import atexit
 import shutil
@@ -6,18 +6,24 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.files import NewFolder
+from eventmart.functions.aggregates import named
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_to_clear: ContextVar[list[NewFolder]] = ContextVar("working_tables")
+
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed frame with its exact row count and any figures taken while writing it."""
+    """A working table with its exact row count and any figures taken while writing it."""
 
     rows: DataFrame
     count: int
@@ -36,7 +42,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(spark))
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(spark)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -45,21 +52,43 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a frame now and cut its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame now and cut its lineage, by writing it to a working table.
+
+    Unlike `DataFrame.checkpoint`, a Parquet table can be read by column and tells the optimizer its
+    true size. A checkpoint inherits an estimate, which joins in a loop inflate without bound.
+    """
+    spark = df.sparkSession
+    folder = NewFolder(spark, f"{shared_folder(spark)}/working")
+    folder.write(df)
+    _to_clear.get([]).append(folder)
+    return spark.read.schema(df.schema).parquet(folder.path)
 
 
 def measure(df: DataFrame, **figures: Column) -> Measured:
-    """Checkpoint a frame, taking its row count and the given aggregates in the same pass."""
+    """Materialize a frame, taking its row count and the given aggregates in the same pass."""
     observation = Observation()
-    named = [figure.alias(name) for name, figure in figures.items()]
-    rows = checkpoint(df.observe(observation, F.count(F.lit(1)).alias("_count"), *named))
+    rows = materialize(df.observe(observation, *named({"_count": F.count("*"), **figures})))
     seen = dict(observation.get)
     return Measured(rows, seen.pop("_count"), seen)
 
 
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Delete the working tables of a block when it ends, in success or failure.
+
+    Whatever has to outlast the block must have been stored by then.
+    """
+    folders: list[NewFolder] = []
+    token = _to_clear.set(folders)
+    try:
+        yield
+    finally:
+        _to_clear.reset(token)
+        for folder in folders:
+            folder.delete()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in the executors' cache for the length of a block."""

@@ -73,9 +73,11 @@ class Settings:
         return Source(path=f"{self.data_dir}/{table}.parquet")
 
     def target(self, table: str) -> str | None:
-        """Where a stored table lives, if the settings say."""
+        """Where a stored table lives; None in a dry run."""
         if table in self.targets:
             return self.targets[table]
+        if self.targets and not self.output_dir:
+            raise SettingsError(f"no target for {table}: set output_dir or targets.{table}")
         return f"{self.output_dir}/{table}" if self.output_dir else None
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import types as T
 
 from eventmart.operators.sets import stack
 from eventmart.operators.snapshots import latest_by
-from eventmart.sinks.versions import Version, VersionFolder
+from eventmart.sinks.versions import Kind, Version, VersionFolder
 from eventmart.sources.schemas import conform
 
-_FULL = "full"
-_CHANGES = "changes"
+_CHANGE_MARKS = (
+    T.StructField("_deleted", T.BooleanType()),
+    T.StructField("_change_set", T.IntegerType()),
+)
 
 
 class StoredTable(ABC):
@@ -40,25 +42,9 @@ class StoredTable(ABC):
     def read(self) -> DataFrame:
         """The rows as of this call."""
 
-    @abstractmethod
-    def _live(self, published: Sequence[Version]) -> list[Version]:
-        """The versions that make up the table, oldest first."""
-
     def exists(self) -> bool:
         """Whether anything, even an empty frame, has been published."""
-        return bool(self._folder.published())
-
-    def obsolete(self) -> list[str]:
-        """Folders that later writes have made useless, for the operator's retention policy."""
-        live = self._live(self._folder.published())
-        older = (version for version in self._folder.attempted() if live and version < live[-1])
-        return [version.path for version in older if version not in live]
-
-    def _publish(self, df: DataFrame, label: str) -> None:
-        """Publish a version. What it supersedes stays one write longer, for readers under way."""
-        before = self._folder.published()
-        self._folder.publish(df, label)
-        self._folder.discard(set(before) - set(self._live(before)))
+        return bool(self._folder.live())
 
     def _arranged(self, df: DataFrame) -> DataFrame:
         rows = conform(df, self.schema, self.path)
@@ -103,34 +89,31 @@ class Table(StoredTable):
         self._max_change_sets = max_change_sets
 
     def read(self) -> DataFrame:
-        live = self._live(self._folder.published())
-        full, change_sets = self._split(live)
+        full, change_sets = self._layers()
         if not change_sets:
             return self._load(full)
-        return self._apply(self._load(full), self._load_changes(change_sets))
+        return self._overlaid(self._load(full), self._load(change_sets, *_CHANGE_MARKS))
 
     def version(self) -> int:
         """A number that rises with every write; 0 before the first."""
-        return max((version.number for version in self._folder.published()), default=0)
+        return max((version.number for version in self._folder.live()), default=0)
 
-    def last_tag(self) -> str | None:
+    def last_tag(self) -> str:
         """The tag of the newest write, by which a job can tell that a step is already done."""
-        published = self._folder.published()
-        return (published[-1].label.partition("-")[2] or None) if published else None
+        live = self._folder.live()
+        return live[-1].label if live else ""
 
-    def replace(self, df: DataFrame, tag: str | None = None) -> None:
+    def replace(self, df: DataFrame, tag: str = "") -> None:
         """Make `df` the whole table. It may be derived from the table itself."""
-        self._publish(self._arranged(df), _label(_FULL, tag))
+        self._folder.publish(self._arranged(df), Kind.FULL, tag)
 
-    def merge(self, df: DataFrame, delete_if: Column | None = None, tag: str | None = None) -> None:
+    def merge(self, df: DataFrame, delete_if: Column | None = None, tag: str = "") -> None:
         """Insert or update the rows of `df`, which has one row per non-null key.
 
         The keys of the rows that meet `delete_if` are deleted instead.
         """
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to merge by")
-        live = self._live(self._folder.published())
-        full, change_sets = self._split(live)
+        self._require_key()
+        full, change_sets = self._layers()
         marks = {
             "_deleted": F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False)),
             "_change_set": F.lit(len(change_sets)),
@@ -138,42 +121,42 @@ class Table(StoredTable):
         declared = T.StructType([*self.schema, *_CHANGE_MARKS])
         changes = conform(df.withColumns(marks), declared, self.path)
         if len(change_sets) < self._max_change_sets:
-            self._publish(changes, _label(_CHANGES, tag))
+            self._folder.publish(changes, Kind.CHANGES, tag)
         else:
-            all_changes = stack(self._load_changes(change_sets), changes)
-            self.replace(self._apply(self._load(full), all_changes), tag)
+            all_changes = stack(self._load(change_sets, *_CHANGE_MARKS), changes)
+            self.replace(self._overlaid(self._load(full), all_changes), tag)
 
-    def apply(self, changes: DataFrame, tag: str | None = None) -> None:
+    def apply(self, changes: DataFrame, tag: str = "") -> None:
         """Merge the result of a `diff` between some stored rows and their replacements."""
         is_gone = F.col("change_type") == "delete"
         self.merge(changes.select(*self.key, "change_type", "new.*"), is_gone, tag)
 
     def register(self, name: str) -> None:
         """Point a catalog table at the current rows, for SQL users. Call again after a write."""
-        if [_kind(version) for version in self._live(self._folder.published())] != [_FULL]:
+        if [version.kind for version in self._folder.live()] != [Kind.FULL]:
             self.replace(self.read(), self.last_tag())
-        location = self._folder.published()[-1].path
+        location = self._folder.live()[-1].path
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
+            statement = "ALTER TABLE IDENTIFIER(:name) SET LOCATION :location"
+            self.spark.sql(statement, {"name": name, "location": location})
         else:
             self.spark.catalog.createTable(name, location, "parquet", self.schema)
 
-    def _live(self, published: Sequence[Version]) -> list[Version]:
-        fulls = [index for index, version in enumerate(published) if _kind(version) == _FULL]
-        return list(published[max(fulls, default=0) :])
+    def _layers(self) -> tuple[list[Version], list[Version]]:
+        live = self._folder.live()
+        full = [version for version in live if version.kind == Kind.FULL]
+        return full, live[len(full) :]
 
-    def _split(self, live: Sequence[Version]) -> tuple[list[Version], list[Version]]:
-        full = [version for version in live if _kind(version) == _FULL]
-        return full, list(live[len(full) :])
-
-    def _load_changes(self, change_sets: Iterable[Version]) -> DataFrame:
-        return self._load(change_sets, *_CHANGE_MARKS)
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        self._require_key()
         untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
         upserts = latest_by(changes, self.key, "_change_set").where(~F.col("_deleted"))
         return stack(untouched, upserts).select(*self.schema.names)
 
+    def _require_key(self) -> None:
+        if not self.key:
+            raise ValueError(f"changes to {self.path} need a key")
+
 
 class History(StoredTable):
     """Rows appended in named parts, such as one per run or per batch.
@@ -182,35 +165,16 @@ class History(StoredTable):
     """
 
     def read(self, excluding: str | None = None) -> DataFrame:
-        live = self._live(self._folder.published())
-        return self._load(version for version in live if version.label != excluding)
+        return self._load(version for version in self._folder.live() if version.label != excluding)
 
     def read_part(self, part: str) -> DataFrame:
         """The rows of one part."""
-        live = self._live(self._folder.published())
-        return self._load(version for version in live if version.label == part)
+        return self._load(self._folder.live(part))
 
     def parts(self) -> set[str]:
         """The names of the parts that have been written."""
-        return {version.label for version in self._folder.published()}
+        return {version.label for version in self._folder.live()}
 
     def put(self, part: str, df: DataFrame) -> None:
         """Add a part, or replace it if it is there."""
-        self._publish(self._arranged(df), part)
-
-    def _live(self, published: Sequence[Version]) -> list[Version]:
-        return sorted({version.label: version for version in published}.values())
-
-
-_CHANGE_MARKS = (
-    T.StructField("_deleted", T.BooleanType()),
-    T.StructField("_change_set", T.IntegerType()),
-)
-
-
-def _label(kind: str, tag: str | None) -> str:
-    return f"{kind}-{tag}" if tag else kind
-
-
-def _kind(version: Version) -> str:
-    return version.label.partition("-")[0]
+        self._folder.publish(self._arranged(df), Kind.PART, part)

@@ -2,23 +2,30 @@
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, so a failed job loses
 the table. Here each write goes to a new numbered subfolder, which counts as published once Spark
-has put its `_SUCCESS` marker there.
+has put its success marker there. A `full` write supersedes all before it, `changes` apply on top of
+them, and a `part` supersedes the earlier part with the same label.
 """
 
 import re
-import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from enum import StrEnum
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.session import session_conf
+from eventmart.files import SUCCESS_MARKER, NewFolder, glob_descending
 
-# Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
-PARQUET_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_LABEL = r"[\w-]*"
+_FOLDER_NAME = re.compile(rf"v(\d+)\.(full|changes|part)-?({_LABEL})\.[0-9a-f]+")
 
-_LABEL = r"[\w-]+"
-_FOLDER_NAME = re.compile(rf"v(?P<number>\d+)\.(?P<label>{_LABEL})\.[0-9a-f]{{8}}")
+
+class Kind(StrEnum):
+    """What a write means for the writes before it."""
+
+    FULL = "full"
+    CHANGES = "changes"
+    PART = "part"
 
 
 @dataclass(frozen=True, order=True)
@@ -26,60 +33,61 @@ class Version:
     """One write: its place in the order of writes, what it holds, and its folder."""
 
     number: int
+    kind: Kind
     label: str
     path: str
 
 
 class VersionFolder:
-    """The writes made under one location on any Hadoop file system. It has one writer at a time."""
+    """The writes made under one location, which has one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path.rstrip("/")
-        self._written_here: set[str] = set()
-
-    def published(self) -> list[Version]:
-        """The complete writes, oldest first."""
-        return self._versions(marker.getParent() for marker in self._glob("v*/_SUCCESS"))
-
-    def attempted(self) -> list[Version]:
-        """All writes, also those under way and those that a killed process left unfinished."""
-        return self._versions(self._glob("v*"))
-
-    def publish(self, df: DataFrame, label: str) -> None:
-        """Write a frame as the next version. A failed write takes its folder away again."""
+        self._written_here: dict[Version, NewFolder] = {}
+
+    def live(self, part: str | None = None) -> list[Version]:
+        """The versions that make up the table, or one part of it, oldest first."""
+        folders = "v*" if part is None else f"v*.{Kind.PART}-{part}.*"
+        markers = glob_descending(self._spark, f"{self._path}/{folders}/{SUCCESS_MARKER}")
+        return _not_superseded(self._versions(map(dirname, markers)))
+
+    def obsolete(self) -> list[str]:
+        """Superseded folders, and unfinished ones that a later write has overtaken."""
+        live = set(self.live())
+        newest = max((version.number for version in live), default=0)
+        overtaken = {version for version in self._attempted() if version.number < newest}
+        return [version.path for version in sorted(overtaken - live)]
+
+    def publish(self, df: DataFrame, kind: Kind, label: str = "") -> None:
+        """Write a frame as the next version.
+
+        Superseded folders are deleted only if this very object wrote them, and only one write
+        later, so that a reader under way can finish.
+        """
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label has only letters, digits, '_' and '-', got {label!r}")
-        number = max((version.number for version in self.attempted()), default=0) + 1
-        path = f"{self._path}/v{number:08d}.{label}.{uuid.uuid4().hex[:8]}"
-        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        self._written_here.add(path)
-        try:
-            with session_conf(df.sparkSession, PARQUET_CONF):
-                writer.parquet(path)
-        except Exception:
-            self.discard([Version(number, label, path)])
-            raise
-
-    def discard(self, versions: Iterable[Version]) -> None:
-        """Delete those of the versions that this very object wrote; other runs' files stay."""
-        for path in self._written_here & {version.path for version in versions}:
-            file_system, folder = self._open(path)
-            file_system.delete(folder, True)
-            self._written_here.remove(path)
-
-    def _versions(self, folders: Iterable) -> list[Version]:
-        matches = (_FOLDER_NAME.fullmatch(folder.getName()) for folder in folders)
-        return sorted(
-            Version(int(match["number"]), match["label"], f"{self._path}/{match[0]}")
-            for match in matches
-            if match
-        )
-
-    def _glob(self, pattern: str) -> list:
-        file_system, path = self._open(f"{self._path}/{pattern}")
-        return [status.getPath() for status in file_system.globStatus(path) or []]
-
-    def _open(self, path: str) -> tuple:
-        hadoop_path = self._spark._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self._spark._jsc.hadoopConfiguration()), hadoop_path
+        number = next((version.number for version in self._attempted()), 0) + 1
+        name = f"v{number:08d}.{kind}-{label}".removesuffix("-")
+        folder = NewFolder(self._spark, f"{self._path}/{name}")
+        folder.write(df)
+        for spent in self._written_here.keys() - _not_superseded(reversed(self._written_here)):
+            self._written_here.pop(spent).delete()
+        self._written_here[Version(number, kind, label, folder.path)] = folder
+
+    def _attempted(self) -> Iterator[Version]:
+        return self._versions(glob_descending(self._spark, f"{self._path}/v*"))
+
+    def _versions(self, folders: Iterable[str]) -> Iterator[Version]:
+        for folder in folders:
+            if match := _FOLDER_NAME.fullmatch(basename(folder)):
+                yield Version(int(match[1]), Kind(match[2]), match[3], f"{self._path}/{match[0]}")
+
+
+def _not_superseded(newest_first: Iterable[Version]) -> list[Version]:
+    current: dict[int | str, Version] = {}
+    for version in newest_first:
+        current.setdefault(version.label if version.kind == Kind.PART else version.number, version)
+        if version.kind == Kind.FULL:
+            break
+    return sorted(current.values())

@@ -62,6 +62,8 @@ def conform(df: DataFrame, declared: T.StructType, table: str) -> DataFrame:
     Only conversions that keep the value are made: between whole-number types, where an overflow
     fails the job, and from a time without a zone, which is taken to be in UTC.
     """
+    if df.schema.toNullable() == declared:
+        return df
     require_columns(df.columns, declared, table)
     found = {column.name.lower(): column for column in df.schema}
     return df.select(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventmart.sinks.tables import Table
 from eventmart.sources.schemas import STRING, conform, require_columns
 
 # Spark's own defaults turn a malformed value into null, cut records at line feeds and read an
@@ -29,8 +30,8 @@ class Source:
     """Where and how to read one table.
 
     Attributes:
-        format: A Spark data source such as `parquet`, `orc`, `csv`, `json` or `jdbc`, or `table`
-            for a table of the session's catalog.
+        format: A Spark data source such as `parquet`, `orc`, `csv`, `json` or `jdbc`; `table`
+            for a table of the session's catalog; or `stored` for one that an import job wrote.
         path: The location, or the catalog name of a `table`.
         options: Reader options. They may hold credentials, so they are never printed.
     """
@@ -44,6 +45,8 @@ class Source:
         reader = spark.read.options(**self._options())
         if self.format == "table":
             rows = reader.table(self.path)
+        elif self.format == "stored":
+            rows = self._read_stored(spark, declared)
         elif self.format == "csv":
             rows = self._read_csv(reader, declared, table)
         elif self.format == "json":
@@ -60,6 +63,12 @@ class Source:
     def _options(self) -> dict[str, str]:
         return {**_FORMAT_OPTIONS.get(self.format, {}), **self.options}
 
+    def _read_stored(self, spark: SparkSession, declared: T.StructType) -> DataFrame:
+        stored = Table(spark, self.path, declared)
+        if not stored.exists():
+            raise FileNotFoundError(f"no table is stored in {self.path}")
+        return stored.read()
+
     def _read_csv(self, reader: DataFrameReader, declared: T.StructType, table: str) -> DataFrame:
         # Spark binds a CSV schema by position, so the declared types follow the header's order.
         header = reader.csv(self.path).columns

@@ -26,7 +26,8 @@ class ItemLocations(StreamJob):
 
     def prepare(self, item_locations: DataFrame) -> DataFrame:
         newest = F.max(F.struct("dt", "mx")).alias("place")
-        return item_scans(item_locations).groupBy("item_id").agg(newest).select("item_id", "place.*")
+        places = item_scans(item_locations).groupBy("item_id").agg(newest)
+        return places.select("item_id", "place.*")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.places.merge(lookup(batch, self.current_inputs().storage_places))

@@ -9,9 +9,9 @@ from eventmart.operators.joins import lookup
 from eventmart.operators.runs import label_chains
 from eventmart.operators.sequence import Sequencer
 from eventmart.operators.sets import diff, stack
-from eventmart.operators.skew import sized_join
+from eventmart.operators.sized import sized_join
 from eventmart.operators.snapshots import fold_by
-from eventmart.scratch import checkpoint, measure
+from eventmart.scratch import materialize, measure
 from eventmart.sinks.tables import Table
 from eventmart.sources.schemas import BIGINT, TIMESTAMP, schema
 from eventmart.streaming.job import StreamJob, batch_label
@@ -46,7 +46,9 @@ class OperationThroughput(StreamJob):
         return (
             lookup(operations.where(happened_by(self.now())), self.data.prod_types)
             .groupBy(F.window("dt", "1 hour", "15 minutes"), "prodtypepart_id")
-            .agg(F.count("*").alias("qty_opers"), F.count_if(real_item().isNull()).alias("n_no_item"))
+            .agg(
+                F.count("*").alias("qty_opers"), F.count_if(real_item().isNull()).alias("n_no_item")
+            )
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
 
@@ -60,8 +62,8 @@ class OperationThroughput(StreamJob):
 class WorkBursts(StreamJob):
     """Group each employee's operations into bursts of uninterrupted work.
 
-    Without a watermark, `session_window` would re-emit every burst in every batch and keep a machine
-    account in one task. The job instead merges a batch into just the stored bursts that it can reach.
+    Without a watermark, `session_window` would re-emit every burst in every batch and keep a
+    machine account in one task. The job instead merges a batch into the stored bursts it can reach.
     """
 
     name = "work_bursts"
@@ -72,7 +74,9 @@ class WorkBursts(StreamJob):
     ) -> None:
         super().__init__(spark, settings)
         self.max_gap_seconds = max_gap_seconds
-        self.bursts = Table(spark, self.path("bursts"), BURST_SCHEMA, key=["employee_id", "dt_first"])
+        self.bursts = Table(
+            spark, self.path("bursts"), BURST_SCHEMA, key=["employee_id", "dt_first"]
+        )
 
     def prepare(self, operations: DataFrame) -> DataFrame:
         return operations.where(F.col("employee_id").isNotNull() & happened_by(self.now())).select(
@@ -86,14 +90,18 @@ class WorkBursts(StreamJob):
         label, gap = batch_label(batch_id), self.max_gap_seconds
         if self.bursts.last_tag() == label:
             return
-        merged = {"dt_first": F.min("dt_first"), "dt_last": F.max("dt_last"), "qty_opers": F.sum("qty_opers")}
+        merged = {
+            "dt_first": F.min("dt_first"),
+            "dt_last": F.max("dt_last"),
+            "qty_opers": F.sum("qty_opers"),
+        }
 
         # Operations within one gap-sized period are in one burst, so they merge before the shuffle.
         periods = batch.withColumn("period", period_number("dt_first", gap))
-        pieces = checkpoint(fold_by(periods, ["employee_id", "period"], merged).drop("period"))
+        pieces = materialize(fold_by(periods, ["employee_id", "period"], merged).drop("period"))
         reach = F.timestamp_seconds(F.unix_seconds(F.min("dt_first")) - gap)
         touched = measure(pieces.groupBy("employee_id").agg(reach.alias("dt_reach")))
-        before = checkpoint(
+        before = materialize(
             sized_join(self.bursts.read(), touched, "employee_id")
             .where(F.col("dt_last") >= F.col("dt_reach"))
             .drop("dt_reach")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from eventmart.functions.times import time_after
 from eventmart.operators.asof import Candidates, asof_join
 from eventmart.operators.sets import stack
-from eventmart.operators.skew import sized_join
+from eventmart.operators.sized import sized_join
 from eventmart.plans.items.logs import dated_values
 from eventmart.plans.orders.positions import start_rows
 from eventmart.rules import Evidence
-from eventmart.scratch import checkpoint, measure
+from eventmart.scratch import materialize, measure
 from eventmart.sinks.tables import History, Table
 from eventmart.sources.schemas import BIGINT, LOGS, TIMESTAMP, schema
 from eventmart.streaming.job import StreamJob, batch_label
@@ -42,7 +42,8 @@ class OrderLogIngest(StreamJob):
         part = batch_label(batch_id)
         low, high = batch.agg(F.min("log_id"), F.max("log_id")).first()
         seen = self.history.read(excluding=part).where(F.col("log_id").between(low, high))
-        self.history.put(part, batch.dropDuplicates(_CHANGE_KEY).join(seen, _CHANGE_KEY, "left_anti"))
+        unseen = batch.dropDuplicates(_CHANGE_KEY).join(seen, _CHANGE_KEY, "left_anti")
+        self.history.put(part, unseen)
 
     def read(self) -> DataFrame:
         return self.history.read()
@@ -66,7 +67,9 @@ class StartTimeouts(StreamJob):
     ) -> None:
         super().__init__(spark, settings)
         self.allowance = allowance
-        self.operations = History(spark, self.path("operations"), schema(item_id=BIGINT, dt=TIMESTAMP))
+        self.operations = History(
+            spark, self.path("operations"), schema(item_id=BIGINT, dt=TIMESTAMP)
+        )
         self.unserved = Table(
             spark,
             self.path("unserved"),
@@ -93,7 +96,7 @@ class StartTimeouts(StreamJob):
             earliest=F.min(F.unix_micros("first_start")),
         )
 
-        # Older operations have already been tried on the stored starts, so only new starts need them.
+        # Older operations were already tried on the stored starts, so only new starts need them.
         earliest_new_start = F.timestamp_micros(F.lit(touched.figures["earliest"]).cast("long"))
         operations = stack(
             self.operations.read_part(part),
@@ -104,13 +107,14 @@ class StartTimeouts(StreamJob):
             batch.where(is_start).drop("dt"),
         )
         examined = asof_join(
-            checkpoint(starts.distinct()),
+            materialize(starts.distinct()),
             Candidates(sized_join(operations, touched, "item_id", "left_semi"), "dt"),
             by=["item_id"],
             time="dt_start",
             direction="forward",
         )
-        self.unserved.merge(examined, delete_if=F.col("dt") <= time_after("dt_start", self.allowance))
+        is_served = F.col("dt") <= time_after("dt_start", self.allowance)
+        self.unserved.merge(examined, delete_if=is_served)
 
     def read(self) -> DataFrame:
         due = self.unserved.read().withColumn("dt_deadline", time_after("dt_start", self.allowance))

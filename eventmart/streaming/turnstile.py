@@ -10,7 +10,7 @@ from eventmart.functions.ids import or_zero
 from eventmart.functions.times import EPOCH, Ticks, happened_by, hour_diff, instant, time_label
 from eventmart.operators.ranking import top_k
 from eventmart.operators.sets import diff
-from eventmart.operators.skew import sized_join
+from eventmart.operators.sized import sized_join
 from eventmart.plans.shifts.long_shifts import SNAPSHOT_SCHEMA, StaffTables, is_long, snapshots
 from eventmart.plans.shifts.sessions import ENTRY, SHIFT_KEY, gate_events, recent_events, sessionize
 from eventmart.scratch import Measured, measure
@@ -28,8 +28,8 @@ SHIFT_SCHEMA = schema(
 class LongShiftMonitor(StreamJob):
     """Store a long-shift snapshot at every trigger, over the badge reads received so far.
 
-    A late read can split or join old shifts, and ages depend on everyone's newest read, so reads are
-    landed in a table and each snapshot is computed from its look-back window.
+    A late read can split or join old shifts, and ages depend on everyone's newest read, so reads
+    are landed in a table and each snapshot is computed from its look-back window.
 
     Args:
         clock: Gives a batch its run time; by default the configured time or the wall clock.

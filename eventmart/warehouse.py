@@ -6,6 +6,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.scratch import scratch_path
+from eventmart.session import side_by_side
 from eventmart.settings import Settings, SettingsError
 from eventmart.sources.schemas import INPUTS
 
@@ -62,6 +63,10 @@ class Warehouse:
             self._tables[table] = self.settings.source(table).read(self.spark, INPUTS[table], table)
         return self._tables[table]
 
+    def read_all(self, *tables: str) -> list[DataFrame]:
+        """Several input tables, whose files are listed and checked side by side."""
+        return side_by_side(self.spark, self.read, tables)
+
     def stream(self, table: str) -> DataFrame:
         """An input log as a stream with its declared schema."""
         source = self.settings.streams.get(table) or self.settings.source(table)
