@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.functions.ids import or_zero
+from eventmart.operators.sets import expand_copies, stack
 from eventmart.operators.skew import HotKeys, key_hash, sample_hot_rows
 
 _LEAST_LONG = -(2**63)
 _CARRIED = "_carried"
-_SPREAD = "_spread"
+_PLACE = "struct<key_hash: bigint, order_value: bigint>"
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ def sum_before(value: Column) -> Look:
         value,
         lambda v, w: or_zero(F.sum(v).over(w.before)),
         lambda v, _: F.sum(v),
-        lambda own, others: own + or_zero(others),
+        lambda own, others: or_zero(own) + or_zero(others),
     )
 
 
@@ -180,8 +181,19 @@ class Sequencer:
         return self.group(df, *others).agg(F.count("*").alias("copies"))
 
     def thin(self, df: DataFrame) -> DataFrame:
-        """Like `distinct` where ties are heavy; otherwise every row stays, as its own one copy."""
-        return self.distinct(df) if self.tied_slices else df.withColumn("copies", F.lit(1))
+        """Collapse exact copies among heavy ties only. Other rows stay, each with `copies` 1."""
+        rows = self._sliced(df)
+        single = rows.withColumn("copies", F.lit(1).cast("long"))
+        if not self.tied_slices:
+            return single
+        return stack(single.where(~self._is_tied()), self.distinct(rows.where(self._is_tied())))
+
+    def restore(self, df: DataFrame) -> DataFrame:
+        """Undo `thin`, numbering the rows that each row stood for in `copy_no`."""
+        single = df.drop("copies").withColumn("copy_no", F.lit(1).cast("long"))
+        if not self.tied_slices:
+            return single
+        return stack(single.where(~self._is_tied()), expand_copies(df.where(self._is_tied())))
 
     def walk(self, df: DataFrame, then_by: Sequence[str] = (), **looks: Look) -> DataFrame:
         """Add a column per look, taking rows one after another by order and `then_by`.
@@ -200,14 +212,17 @@ class Sequencer:
         """
         rows = self._sliced(df)
         order = [ordinal(df, self.order)]
-        spread, partition = rows, self._partition
+        windows = _Windows.over(self._partition, order, ties=True)
         if self.tied_slices:
-            # Tied rows need nothing from each other, so they can stay as far apart as they are.
-            is_tied = F.col(self.slice_column).isin(*self.tied_slices)
-            spread = rows.withColumn(_SPREAD, F.when(is_tied, F.spark_partition_id()))
-            partition = [*partition, _SPREAD]
-        seen = _with_looks(spread, looks, _Windows.over(partition, order, ties=True))
-        return self._with_other_slices(seen.drop(_SPREAD), rows, order, looks)
+            # Heavy ties learn everything from the other slices, so they skip shuffle and window.
+            untied = _with_looks(rows.where(~self._is_tied()), looks, windows)
+            seen = stack(untied, rows.where(self._is_tied()).drop(*looks))
+        else:
+            seen = _with_looks(rows, looks, windows)
+        return self._with_other_slices(seen, rows, order, looks)
+
+    def _is_tied(self) -> Column:
+        return F.col(self.slice_column).isin(*self.tied_slices)
 
     @property
     def _groups(self) -> list[str]:
@@ -218,26 +233,14 @@ class Sequencer:
         return [*self._groups, self.slice_column] if self.cuts else self._groups
 
     def _sliced(self, df: DataFrame) -> DataFrame:
-        """Number each row's slice: the count of cuts up to it, by an unrolled binary search."""
+        """Number the slice of each row of a hot key: the count of cuts up to the row."""
         if not self.cuts or self.slice_column in df.columns:
             return df
         hashes, values = (_long_array(part) for part in zip(*self.cuts))
-        own_hash, own_value = F.col("_own_hash"), F.col("_own_value")
-        number = F.col(self.slice_column)
-        searching = df.withColumns(
-            {
-                "_own_hash": key_hash(self.keys),
-                "_own_value": _nulls_first(df, self.order),
-                self.slice_column: F.lit(0),
-            }
-        )
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            probe = number + (2**bit - 1)
-            cut_hash, cut_value = F.get(hashes, probe), F.get(values, probe)
-            passed = (cut_hash < own_hash) | ((cut_hash == own_hash) & (cut_value <= own_value))
-            step = F.when(passed, 2**bit).otherwise(0)
-            searching = searching.withColumn(self.slice_column, number + step)
-        return searching.drop("_own_hash", "_own_value")
+        cuts = F.arrays_zip(hashes, values).cast(f"array<{_PLACE}>")
+        place = F.struct(key_hash(self.keys), _nulls_first(df, self.order)).cast(_PLACE)
+        number = _count_up_to(place, cuts, len(self.cuts))
+        return df.withColumn(self.slice_column, or_zero(F.when(self.hot_keys.is_hot(), number)))
 
     def _with_other_slices(
         self, seen: DataFrame, rows: DataFrame, order: Sequence[Column], looks: Mapping[str, Look]
@@ -260,7 +263,7 @@ class Sequencer:
         """
         place = F.struct(*order)
         summaries = (
-            rows.where(key_hash(self.keys).isin(*self.hot_keys.hashes))
+            rows.where(self.hot_keys.is_hot())
             .groupBy(*self._partition)
             .agg(*(look.summary(look.value, place).alias(name) for name, look in looks.items()))
         )
@@ -280,6 +283,19 @@ def _nulls_first(df: DataFrame, order: str) -> Column:
     return F.coalesce(ordinal(df, order), F.lit(_LEAST_LONG))
 
 
+def _count_up_to(value: Column, ascending: Column, size: int) -> Column:
+    """Binary search, as one expression whose size does not depend on the array's."""
+    steps = F.lit([2**bit for bit in reversed(range(size.bit_length()))])
+
+    def search(sought: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            return count + F.when(F.get(ascending, count + step - 1) <= sought, step).otherwise(0)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return F.transform(F.array(value), search)[0]
+
+
 def _long_array(numbers: Sequence[int]) -> Column:
     """A constant array that reaches the JVM in one call rather than one per element."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")

@@ -22,7 +22,7 @@ _SLICES_PER_TASK = 8
 _MAX_SLICES = 32_768
 _HOT_SLICES = 4
 _SAMPLED_PER_SLICE = 12
-_SMALL_SAMPLE = 20_000
+_SMALL_SAMPLE = 60_000
 _SHARD = "_shard"
 
 
@@ -100,7 +100,7 @@ class HotKeys:
     def shard_of(self, *spread_by: Column | str) -> Column:
         """A shard number derived from the given columns for hot keys, and 0 for the rest."""
         shard = F.pmod(F.xxhash64(*spread_by), F.lit(self.shards)).cast("int")
-        return F.when(self._is_hot(), shard).otherwise(0)
+        return F.when(self.is_hot(), shard).otherwise(0)
 
     def scatter(self, df: DataFrame) -> DataFrame:
         """Send each row of a hot key to one shard.
@@ -116,7 +116,7 @@ class HotKeys:
         """Send each row of a hot key to every shard."""
         if not self:
             return df
-        last_shard = F.when(self._is_hot(), self.shards - 1).otherwise(0)
+        last_shard = F.when(self.is_hot(), self.shards - 1).otherwise(0)
         return df.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), last_shard)))
 
     def join(
@@ -136,7 +136,8 @@ class HotKeys:
         joined = self.scatter(many).join(self.replicate(few).withColumnsRenamed(twins), on, how)
         return joined.drop(_SHARD, *twins.values())
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
         return key_hash(self.keys).isin(*self.hashes)
 
 

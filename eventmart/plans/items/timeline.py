@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.ids import has_item
 from eventmart.functions.times import happened_by, seconds_between
 from eventmart.operators.sequence import Sequencer, previous, sum_before
-from eventmart.operators.sets import expand_copies, stack
+from eventmart.operators.sets import stack
 
 
 def numbered_events(
@@ -45,12 +45,8 @@ def numbered_events(
         events_before=sum_before(F.col("copies")),
         dt_before=previous(F.col("dt")),
     )
-    if sequencer.tied_slices:
-        single = expand_copies(counted)
-    else:
-        single = counted.withColumn("copy_no", F.lit(1))
     gap = F.when(F.col("copy_no") == 1, seconds_between("dt_before", "dt")).otherwise(0)
-    return single.select(
+    return sequencer.restore(counted).select(
         "item_id",
         (F.col("events_before") + F.col("copy_no")).alias("seq"),
         "dt",

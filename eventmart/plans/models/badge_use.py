@@ -1,19 +1,22 @@
-"""Days on which a badge or login was used unlike its owner uses it."""
+"""Days on which a badge or login was used unlike its owner uses it, or unlike anyone could."""
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmart.functions.aggregates import named
 from eventmart.functions.ids import or_zero
 from eventmart.functions.times import happened_by, hour_of_day, utc_day
 from eventmart.operators.joins import lookup
 from eventmart.operators.sets import stack
+from eventmart.operators.sized import sized_join
 from eventmart.plans.presence.faults import with_last_gate_event
 from eventmart.plans.shifts.sessions import EXIT, gate_events
-from eventmart.scratch import materialize
+from eventmart.scratch import materialize, measure
 
-FACETS = ("hours", "office", "work", "absence")
+HABITS = ("hours", "office", "work")
+CONFLICTS = ("absence", "overlap")
 
 _HOURS_PER_BLOCK = 3
 _PEER_WEIGHT_DAYS = 1.0
@@ -24,32 +27,35 @@ def score_days(
 ) -> DataFrame:
     """One row per employee and active day, with how surprising it is and mainly why.
 
-    A day has traits in four facets: its times of activity, the offices visited, the types
-    of work booked, and whether work was booked while the badge was outside. A trait's surprise is
-    minus the logarithm of its chance for that employee, in bits. A facet counts its most surprising
-    trait, and `score` adds up the facets, so a day stands out when several are odd at once.
+    A day has traits in five facets. Three are habits, judged against the employee's own past: the
+    times of activity, the offices and the types of work. Two are conflicts, judged against everyone
+    so that a badge that is always shared never becomes normal: work booked while the badge was
+    outside, and reads at several offices within one hour.
+
+    A trait's surprise is minus the logarithm of its chance, in bits. A facet counts its most
+    surprising trait, and `score` adds up the facets.
     """
     traits = materialize(lookup(_daily_traits(turnstile, operations, as_of), employees))
+    facet, surprise = F.col("trait.facet"), F.col("surprise")
     surprises = {
-        f"{facet}_surprise": or_zero(F.max(F.when(F.col("facet") == facet, F.col("surprise"))))
-        for facet in FACETS
+        f"{name}_surprise": or_zero(F.max(F.when(facet == name, surprise)))
+        for name in (*HABITS, *CONFLICTS)
     }
-    days = (
-        _with_surprise(traits)
-        .groupBy("employee_id", "work_day", "department_id")
-        .agg(
-            *(surprise.alias(name) for name, surprise in surprises.items()),
-            F.max(F.struct("surprise", "facet"))["facet"].alias("main_reason"),
-        )
+    days = _with_surprise(traits).groupBy("employee_id", "work_day", "department_id")
+    reasons = (
+        F.struct(F.col(f"{name}_surprise").alias("bits"), F.lit(name).alias("facet"))
+        for name in (*HABITS, *CONFLICTS)
+    )
+    return days.agg(*named(surprises)).withColumns(
+        {"main_reason": F.greatest(*reasons)["facet"], "score": sum(map(F.col, surprises))}
     )
-    return days.withColumn("score", sum(map(F.col, surprises)))
 
 
 def _daily_traits(turnstile: DataFrame, operations: DataFrame, as_of: datetime) -> DataFrame:
     def traits(log: DataFrame, **facets: Column) -> DataFrame:
         pairs = (
-            F.struct(F.lit(facet).alias("facet"), trait.cast("long").alias("trait"))
-            for facet, trait in facets.items()
+            F.struct(F.lit(facet).alias("facet"), value.cast("long").alias("value"))
+            for facet, value in facets.items()
         )
         return log.select("employee_id", utc_day("dt").alias("work_day"), F.inline(F.array(*pairs)))
 
@@ -57,40 +63,48 @@ def _daily_traits(turnstile: DataFrame, operations: DataFrame, as_of: datetime)
     reads = gate_events(turnstile).where(happened_by(as_of))
     work = with_last_gate_event(operations.drop("item_id"), turnstile, as_of)
     while_outside = F.when(F.col("is_in") == EXIT, 1)
+    overlaps = (
+        reads.groupBy("employee_id", utc_day("dt"), hour_of_day("dt"))
+        .agg(F.min("dt").alias("dt"), F.count_distinct("office_id").alias("offices"))
+        .where(F.col("offices") > 1)
+    )
     return (
         stack(
             traits(reads, hours=hours, office=F.col("office_id")),
             traits(work, hours=hours, work=F.col("prodtype_id"), absence=while_outside),
+            traits(overlaps, overlap=F.col("offices")),
         )
-        .dropna(subset=["trait"])
+        .dropna(subset=["value"])
         .distinct()
+        .select("employee_id", "work_day", F.struct("facet", "value").alias("trait"))
     )
 
 
 def _with_surprise(traits: DataFrame) -> DataFrame:
-    """Estimate each trait's chance from the employee's other days, smoothed by their department.
+    """Estimate each habit's chance from the employee's other days, smoothed by their department.
 
     Leaving the day itself out keeps a one-off from vouching for itself. An employee has at most one
     row per day and trait, so the windows stay small even for a machine account.
     """
-    trait = ["facet", "trait"]
-    by_day = Window.partitionBy("employee_id").orderBy("work_day")
-    is_days_first_row = ~F.lag("work_day").over(by_day).eqNullSafe(F.col("work_day"))
-    own = traits.withColumn("is_new_day", is_days_first_row).withColumns(
-        {
-            "own_days": F.count_if("is_new_day").over(Window.partitionBy("employee_id")),
-            "own_hits": F.count("*").over(Window.partitionBy("employee_id", *trait)),
-        }
-    )
-    peer_days = traits.groupBy("department_id").agg(
-        F.count_distinct("employee_id", "work_day").alias("peer_days")
-    )
-    peers = (
-        traits.groupBy("department_id", *trait)
+    is_habit = F.col("trait.facet").isin(*HABITS)
+    peer_trait = F.struct(F.when(is_habit, F.col("department_id")).alias("peers"), "trait")
+    traits = traits.withColumn("peer_trait", peer_trait)
+    days = traits.select("department_id", "employee_id", "work_day").distinct()
+    peer_days = days.rollup("department_id").agg(F.count("*").alias("peer_days"))
+    peer_rates = (
+        traits.groupBy("peer_trait")
         .count()
-        .join(peer_days, "department_id")
-        .select("department_id", *trait, (F.col("count") / F.col("peer_days")).alias("peer_rate"))
+        .join(peer_days, F.col("peer_trait.peers").eqNullSafe(F.col("department_id")))
+        .select("peer_trait", (F.col("count") / F.col("peer_days")).alias("peer_rate"))
+    )
+
+    own = Window.partitionBy("employee_id")
+    numbered = sized_join(traits, measure(peer_rates), "peer_trait").withColumn(
+        "day_no", F.dense_rank().over(own.orderBy("work_day"))
     )
-    hits = F.col("own_hits") - 1 + _PEER_WEIGHT_DAYS * F.col("peer_rate")
-    days = F.col("own_days") - 1 + _PEER_WEIGHT_DAYS
-    return own.join(peers, ["department_id", *trait]).withColumn("surprise", F.log2(days / hits))
+    other_days = F.max("day_no").over(own) - 1
+    other_hits = F.count("*").over(Window.partitionBy("employee_id", "trait")) - 1
+    peer_rate = F.col("peer_rate")
+    own_rate = (other_hits + _PEER_WEIGHT_DAYS * peer_rate) / (other_days + _PEER_WEIGHT_DAYS)
+    chance = F.when(is_habit, own_rate).otherwise(peer_rate)
+    return numbered.withColumn("surprise", F.log2(1 / chance))

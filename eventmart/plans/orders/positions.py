@@ -75,11 +75,6 @@ def active(order_details: DataFrame, rules: OrderRules) -> DataFrame:
     return states.where(is_active(rules)).select(*POSITION_SCHEMA.names)
 
 
-def shared_items(order_details: DataFrame) -> HotKeys:
-    """The items that may stand on very many positions, such as a service barcode."""
-    return HotKeys.find(order_details.where(has_item()), "item_id")
-
-
 def attribute_operations(
     operations: DataFrame, order_details: DataFrame, rules: OrderRules
 ) -> DataFrame:
@@ -133,7 +128,7 @@ def clusters(order_details: DataFrame) -> DataFrame:
     """
     links = marketplace_rows(order_details).where(has_item()).select("position_id", "item_id")
     lowest_holders = links.groupBy("item_id").agg(F.min("position_id").alias("holder"))
-    held = materialize(shared_items(order_details).join(links.distinct(), lowest_holders))
+    held = materialize(HotKeys.find(links, "item_id").join(links.distinct(), lowest_holders))
 
     is_lowest = F.col("position_id") == F.col("holder")
     members = held.groupBy("position_id").agg(F.count_if(is_lowest).alias("own_items"))

@@ -1,31 +1,62 @@
-"""Nulls, placeholders and repeated rows in a table."""
+"""Nulls, placeholders and repeated rows in tables."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventmart.functions.aggregates import total, total_if
-from eventmart.functions.times import EPOCH
+from eventmart.operators.sequence import ordinal
+from eventmart.operators.sets import stack
+from eventmart.sources.schemas import STRING
 
-# What the logs write in place of a missing value; for numbers it is 0.
-_PLACEHOLDERS = {T.StringType(): "", T.DateType(): EPOCH.date(), T.TimestampType(): EPOCH}
 
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row of exact counts per column, from a single scan of each table.
+
+    Distinct rows are melted into narrow cells and counted by value, which is much lighter than one
+    distinct aggregate per column. Times and dates become offsets from the epoch, so the placeholder
+    for a missing value is always 0 or the empty text.
+    """
+    columns = [(table, name) for table, df in tables.items() for name in df.columns]
+    cells = stack(
+        *(_cells(df, columns.index((table, df.columns[0]))) for table, df in tables.items())
+    )
+    values = cells.groupBy("column_no", "number", "text").agg(
+        F.sum("copies").alias("rows"), F.sum(F.col("copies") - 1).alias("repeats")
+    )
+    every_column = cells.sparkSession.range(len(columns), numPartitions=1).toDF("column_no")
+
+    has_value = F.col("number").isNotNull() | F.col("text").isNotNull()
+    is_placeholder = (F.col("number") == 0) | (F.col("text") == "")
+    table_names, column_names = (F.lit(list(names)) for names in zip(*columns))
+    counts = (
+        stack(values, every_column)
+        .groupBy(F.col("column_no").cast("int").alias("column_no"))
+        .agg(
+            total("rows").alias("n_rows"),
+            total("repeats").alias("n_repeats"),
+            total_if(~has_value, "rows").alias("n_null"),
+            total_if(is_placeholder, "rows").alias("n_zero"),
+            F.count_if(has_value).alias("n_distinct"),
+        )
+    )
+    return counts.select(
+        F.get(table_names, "column_no").alias("table_name"),
+        F.get(column_names, "column_no").alias("column_name"),
+        *counts.columns[1:],
+    )
 
-def profile_columns(df: DataFrame, table: str) -> DataFrame:
-    """One row of exact counts per column, from a single scan of the table."""
-    distinct_rows = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
 
-    def counts(column: T.StructField) -> Column:
-        value, placeholder = F.col(column.name), F.lit(_PLACEHOLDERS.get(column.dataType, 0))
+def _cells(df: DataFrame, first_column_no: int) -> DataFrame:
+    def cell(column_no: int, name: str) -> Column:
+        is_text = df.schema[name].dataType == STRING
         return F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column.name).alias("column_name"),
-            total("copies").alias("n_rows"),
-            total(F.col("copies") - 1).alias("n_repeats"),
-            total_if(value.isNull(), "copies").alias("n_null"),
-            total_if(value == placeholder, "copies").alias("n_zero"),
-            F.count_distinct(value).alias("n_distinct"),
+            F.lit(column_no).alias("column_no"),
+            (F.lit(None) if is_text else ordinal(df, name)).cast("long").alias("number"),
+            (F.col(name) if is_text else F.lit(None)).cast("string").alias("text"),
         )
 
-    profile = distinct_rows.agg(F.array(*map(counts, df.schema)).alias("columns"))
-    return profile.select(F.inline("columns"))
+    cells = (cell(*numbered) for numbered in enumerate(df.columns, first_column_no))
+    distinct_rows = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    return distinct_rows.select(F.inline(F.array(*cells)), "copies")

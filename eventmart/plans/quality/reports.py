@@ -12,13 +12,13 @@ from eventmart.warehouse import SettingsOrFolder, Warehouse
 def log_quality_profile(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Nulls, zero placeholders, distinct values and repeated rows in every column of the logs."""
     data = Warehouse(spark, settings)
-    return stack(*(profile_columns(data.read(log), log) for log in LOGS))
+    return profile_columns(dict(zip(LOGS, data.read_all(*LOGS))))
 
 
 def dictionary_miss_audit(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """How often each lookup silently falls back to its default. Fails on a broken dictionary."""
     data = Warehouse(spark, settings)
-    check_keys({name: data.read(name) for name in DICTIONARIES})
+    check_keys(dict(zip(DICTIONARIES, data.read_all(*DICTIONARIES))))
     return stack(
         *(
             lookup_misses(data.read(table), column, data.read(dictionary), f"{table}.{column}")

@@ -116,7 +116,11 @@ def open_shifts(
 
 
 def roster(
-    turnstile: DataFrame, employees: DataFrame, departments: DataFrame, run: Ticks, rules: ShiftRules
+    turnstile: DataFrame,
+    employees: DataFrame,
+    departments: DataFrame,
+    run: Ticks,
+    rules: ShiftRules,
 ) -> DataFrame:
     """All long open shifts with three department levels, newcomers' shifts included."""
     shifts = open_shifts(turnstile, suspects(turnstile, run, rules), run, rules)

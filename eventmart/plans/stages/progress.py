@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.times import Ticks, happened_by, seconds_between, utc_day
 from eventmart.operators.funnel import follow_steps
+from eventmart.operators.sized import prefilter
+from eventmart.operators.skew import HotKeys
 from eventmart.operators.snapshots import each_tick, replay
 from eventmart.plans.items.logs import dated_values, item_scans
 from eventmart.plans.orders.positions import (
@@ -14,12 +16,12 @@ from eventmart.plans.orders.positions import (
     is_active,
     position_changes,
     position_fold,
-    shared_items,
     start_rows,
 )
 from eventmart.plans.stages.mart import MART_SCHEMA, StageInputs, assign_stages
 from eventmart.plans.stages.signals import signal_fold
 from eventmart.rules import Evidence, StageRule
+from eventmart.scratch import measure
 
 
 def mart_runs(as_of: datetime, count: int) -> Ticks:
@@ -32,10 +34,12 @@ def past_marts(inputs: StageInputs, runs: Ticks) -> DataFrame:
     rules = inputs.rules
     changes = position_changes(inputs.order_details, rules)
     states = replay(changes, ["position_id"], position_fold(), runs).where(is_active(rules))
-    positions = each_tick(states).select(*POSITION_SCHEMA.names, "tick")
-    signals = replay(inputs.signals(), ["item_id"], signal_fold(rules), runs)
+    spans = measure(states.select(*POSITION_SCHEMA.names, "from_tick", "to_tick"))
+    relevant = prefilter(inputs.signals(), spans, "item_id")
+    signals = replay(relevant, ["item_id"], signal_fold(rules), runs)
 
-    hot_items = shared_items(inputs.order_details)
+    positions = each_tick(spans.rows)
+    hot_items = HotKeys.find(positions, "item_id")
     in_force = F.col("tick").between(F.col("from_tick"), F.col("to_tick"))
     pool = hot_items.join(positions, signals, "left", condition=in_force)
     staged = assign_stages(pool, inputs.storage_places, rules, hot_items, within=["tick"])

@@ -173,8 +173,12 @@ class History(StoredTable):
 
     def parts(self) -> set[str]:
         """The names of the parts that have been written."""
-        return {version.label for version in self._folder.live()}
+        return {version.label for version in self._folder.live() if version.kind == Kind.PART}
 
     def put(self, part: str, df: DataFrame) -> None:
         """Add a part, or replace it if it is there."""
         self._folder.publish(self._arranged(df), Kind.PART, part)
+
+    def trim(self, keep: Column) -> None:
+        """Fold the parts so far into one nameless base, with only the rows that meet `keep`."""
+        self._folder.publish(self._arranged(self.read().where(keep)), Kind.FULL)

@@ -33,6 +33,7 @@ class LongShiftMonitor(StreamJob):
 
     Args:
         clock: Gives a batch its run time; by default the configured time or the wall clock.
+        batches_per_trim: How often the reads that have left the window are cleared out.
     """
 
     name = "long_shift_monitor"
@@ -43,11 +44,13 @@ class LongShiftMonitor(StreamJob):
         spark: SparkSession,
         settings: SettingsOrFolder,
         clock: Callable[[int], datetime] | None = None,
+        batches_per_trim: int = 100,
     ) -> None:
         super().__init__(spark, settings)
         self.reads = History(spark, self.path("reads"), LOGS["turnstile"])
         self.snapshots = History(spark, self.path("snapshots"), SNAPSHOT_SCHEMA)
         self._clock = clock or (lambda batch_id: self.data.now())
+        self._batches_per_trim = batches_per_trim
 
     def prepare(self, turnstile: DataFrame) -> DataFrame:
         return turnstile
@@ -64,13 +67,15 @@ class LongShiftMonitor(StreamJob):
 
     def _land(self, batch: DataFrame, batch_id: int) -> datetime:
         """Store a batch under a name that records its run time, which a replay then finds again."""
-        prefix = f"{batch_label(batch_id)}-"
-        for part in self.reads.parts():
+        prefix, landed = f"{batch_label(batch_id)}-", self.reads.parts()
+        for part in landed:
             if part.startswith(prefix):
                 return instant(part.removeprefix(prefix))
         run_time = self._clock(batch_id)
-        window_start = run_time - timedelta(days=self.data.shift_rules.lookback_days)
-        self.reads.put(prefix + time_label(run_time), batch.where(F.col("dt") >= window_start))
+        is_needed = F.col("dt") >= run_time - timedelta(days=self.data.shift_rules.lookback_days)
+        if len(landed) >= self._batches_per_trim:
+            self.reads.trim(is_needed)
+        self.reads.put(prefix + time_label(run_time), batch.where(is_needed))
         return run_time
 
 

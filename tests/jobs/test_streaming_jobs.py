@@ -171,7 +171,7 @@ def test_without_a_run_time_a_job_follows_the_wall_clock(feed):
 
 def test_a_replayed_trigger_keeps_its_run_time_and_counts_its_reads_once(feed):
     run_times = iter([jan(30, "23:00"), jan(31), jan(31, "01:00")])
-    monitor = partial(LongShiftMonitor, clock=lambda batch_id: next(run_times))
+    monitor = partial(LongShiftMonitor, clock=lambda batch_id: next(run_times), batches_per_trim=1)
     entry, other_badge = (1, 3, jan(30, "06:00"), 1), (None, 3, jan(30, "22:30"), 0)
     far_future = (2, 3, jan(31) + timedelta(days=300), 1)
     assert feed.deliver(monitor, turnstile=[entry, other_badge, far_future]).isEmpty()

@@ -57,12 +57,12 @@ def test_walk_finds_neighbours_across_slices(spark, as_if_huge, data):
 
 
 def test_without_keys_all_rows_are_one_sequence_even_in_a_thousand_slices(spark, as_if_huge):
-    df = spark.range(3000)
+    df = spark.range(3000).withColumn("t", F.least("id", F.lit(2900)))
     with session_conf(spark, {"spark.sql.shuffle.partitions": "200"}):
-        sequencer = Sequencer.fit(df, [], "id")
-    assert len(sequencer.cuts) > 1000
+        sequencer = Sequencer.fit(df, [], "t")
+    assert len(sequencer.cuts) > 1000 and sequencer.tied_slices
     counted = sequencer.scan(df, before=sum_before(F.lit(1)))
-    assert_same_rows(counted.select("id", "before"), [(n, n) for n in range(3000)])
+    assert_same_rows(counted.select("id", "before"), [(n, min(n, 2900)) for n in range(3000)])
 
 
 @pytest.mark.parametrize("hot_time", ["id", "0L"], ids=["hot key", "repeated row"])
@@ -87,6 +87,15 @@ def test_successive_calls_share_one_shuffle(spark, as_if_huge):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_heavy_ties_add_no_shuffle_to_successive_scans(spark, as_if_huge):
+    df = spark.range(500).selectExpr("id % 2 AS k", "greatest(id, 300) AS t")
+    sequencer = Sequencer.fit(df, ["k"], "t")
+    assert sequencer.tied_slices
+    once = sequencer.scan(df, a=max_before(F.col("t")))
+    twice = sequencer.scan(once, b=max_before(F.col("a")))
+    assert physical_plan(twice).count("Exchange hashpartitioning") == 1
+
+
 def test_without_hot_keys_the_plan_is_a_plain_window(spark):
     df = spark.range(100_000).selectExpr("id % 1000 AS k", "id AS t")
     scanned = Sequencer.fit(df, ["k"], "t").scan(df, seen=max_before(F.col("t")))

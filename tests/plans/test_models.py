@@ -141,14 +141,20 @@ def test_planted_misuse_outscores_habits_that_only_look_odd(spark, tmp_path):
         work_day(4, jan(day, "08:00"), badged=day != 11)
         work_day(5, jan(day, "08:00"), prodtype=30001 if day == 12 else 1004)
         work_day(6, jan(day, "00:10" if day == 13 else "08:00"))
+    for day in (20, 21, 22):
+        work_day(9, jan(day, "08:00"))
+        work_day(9, jan(day, "08:05"), office=7)
     turnstile += [(None, 1, jan(3), 1), (1, None, None, 1), turnstile[0]]
     employees = [(employee, 100) for employee in range(1, 7)]
     write_tables(tmp_path, turnstile=turnstile, operations=operations, employees=employees)
 
     days = reports.unusual_badge_use(spark, tmp_path).toArrow().to_pylist()
-    assert len(days) == 6 * 28
-    assert {
+    assert len(days) == 6 * 28 + 3
+    flagged = {
         (day["employee_id"], day["work_day"].day, day["main_reason"])
         for day in days
         if day["score"] > 3
-    } == {(3, 10, "office"), (4, 11, "absence"), (5, 12, "work"), (6, 13, "hours")}
+    }
+    one_offs = {(3, 10, "office"), (4, 11, "absence"), (5, 12, "work"), (6, 13, "hours")}
+    always_shared = {(9, day, "overlap") for day in (20, 21, 22)}
+    assert flagged == one_offs | always_shared
