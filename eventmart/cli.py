@@ -28,17 +28,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
     try:
-        args.run(args)
+        args.run(SparkSession.getActiveSession() or build_session(), args)
     except Exception:
         _log.exception("%s failed", getattr(args, "name", args.kind))
         return 1
     return 0
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
-
-
 def _settings(args: argparse.Namespace, stores: bool = True) -> Settings:
     settings = Settings.load(args.settings)
     if stores and not (settings.output_dir or settings.targets):
@@ -48,35 +44,35 @@ def _settings(args: argparse.Namespace, stores: bool = True) -> Settings:
     return replace(settings, as_of=args.as_of or settings.as_of)
 
 
-def _run_job(args: argparse.Namespace) -> None:
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job, settings = JOBS[args.name], _settings(args)
-    _summarize(job(_session(), settings, **_option_values(job, args)), args)
+    _summarize(job(spark, settings, **_option_values(job, args)), args)
 
 
 @working_tables()
-def _run_report(args: argparse.Namespace) -> None:
+def _run_report(spark: SparkSession, args: argparse.Namespace) -> None:
     report, settings = REPORTS[args.name], _settings(args, stores=not args.show)
     target = None if args.show else settings.target(args.name)
-    result = report(_session(), settings, **_option_values(report, args))
+    result = report(spark, settings, **_option_values(report, args))
     if target is None:
         result.show(args.show, truncate=False)
         return
-    table = Table(result.sparkSession, target, result.schema)
+    table = Table(spark, target, result.schema)
     table.replace(result)
     _summarize(table.read(), args)
 
 
-def _run_stream(args: argparse.Namespace) -> None:
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = _settings(args)
-    job = STREAMS[args.name](_session(), settings)
+    job = STREAMS[args.name](spark, settings)
     if args.every:
         job.follow(args.every)
     else:
         _summarize(job.catch_up(), args)
 
 
-def _list_obsolete(args: argparse.Namespace) -> None:
-    for path in VersionFolder(_session(), args.folder).obsolete():
+def _list_obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path in VersionFolder(spark, args.folder).obsolete():
         print(path)
 
 
@@ -88,7 +84,7 @@ def _summarize(stored: DataFrame, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--settings", required=True, metavar="FILE", help="JSON settings file")
+    common.add_argument("--settings", required=True, metavar="FILE", help="JSON file, local or URI")
     common.add_argument("--as-of", type=instant, metavar="TIME", help="run time; UTC if no zone")
     common.add_argument("--show", type=int, metavar="ROWS", help="print this many result rows")
 

@@ -2,6 +2,9 @@
 
 import uuid
 from collections.abc import Iterator
+from os import PathLike, fspath
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +38,13 @@ class NewFolder:
         file_system.delete(folder, True)
 
 
+def read_text(location: str | PathLike) -> str:
+    """A small configuration file: a local path, or a URI that the active session can read."""
+    if not urlparse(fspath(location)).scheme:
+        return Path(location).read_text(encoding="utf-8")
+    return SparkSession.active().read.text(fspath(location), wholetext=True).first()["value"]
+
+
 def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a pattern, greatest first. Each costs a call into the JVM when taken."""
     file_system, path = _open(spark, pattern)

@@ -19,7 +19,8 @@ _MISSING_COUNTS = {
 def operations_sorted_store(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Rebuild `operations_by_time`, from which a look-back reads only the few files it needs.
 
-    Returns a day-by-day account of the stored table.
+    Any earlier table gives way to a new one with the declared types, sorted within and across its
+    files. Returns a day-by-day account of the stored table.
     """
     data = Warehouse(spark, settings)
     rows = without_nulls(data.operations)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.aggregates import last_known
-from eventmart.operators.skew import salted_join
+from eventmart.operators.sized import sized_join
 from eventmart.operators.snapshots import latest_by
 from eventmart.rules import OrderRules
+from eventmart.scratch import measure, working_tables
 from eventmart.sinks.tables import Table
 from eventmart.sources.schemas import LOGS
 from eventmart.warehouse import SettingsOrFolder, Warehouse
@@ -49,6 +50,7 @@ def upsert_newer(table: Table, load: DataFrame, version: str) -> None:
     table.merge(offered.where(F.coalesce(F.col(version) > F.col("_stored_version"), F.lit(True))))
 
 
+@working_tables()
 def closed_position_purge(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Delete all rows of closed positions from `open_order_log`, a stored copy of the change log.
 
@@ -63,10 +65,11 @@ def closed_position_purge(spark: SparkSession, settings: SettingsOrFolder) -> Da
 
 
 def without_closed_positions(order_details: DataFrame, rules: OrderRules) -> DataFrame:
-    """The rows of positions, marketplace or not, whose last known status does not close them."""
-    closed = (
-        order_details.groupBy("position_id")
-        .agg(last_known("status_id", "log_id").alias("status_id"))
-        .where(F.col("status_id").isin(*rules.closing_statuses))
-    )
-    return salted_join(order_details, closed.select("position_id"), "position_id", "left_anti")
+    """The rows of positions, marketplace or not, whose last known status does not close them.
+
+    Most positions close, so the join is to the few that stay, which seldom needs a shuffle.
+    """
+    is_closed = last_known("status_id", "log_id").isin(*rules.closing_statuses)
+    positions = order_details.groupBy("position_id").agg(is_closed.alias("is_closed"))
+    staying = positions.where(~F.col("is_closed").eqNullSafe(True)).select("position_id")
+    return sized_join(order_details, measure(staying), "position_id", "left_semi")

@@ -27,7 +27,7 @@ def long_shift_report(spark: SparkSession, settings: SettingsOrFolder) -> DataFr
     run time is replaced.
     """
     data = Warehouse(spark, settings)
-    rows = snapshots(data.turnstile, StaffTables.read(data), Ticks(data.as_of), data.shift_rules)
+    rows = snapshots(*_inputs(data, data.as_of), Ticks(data.as_of), data.shift_rules)
     history = _history(data)
     history.put(time_label(data.as_of), rows)
     return history.read_part(time_label(data.as_of))
@@ -54,7 +54,8 @@ def long_shift_hourly_history(
     data = Warehouse(spark, settings)
     last_run = last_run or Ticks.trailing(data.as_of, _HOURLY, 1, _PAST_THE_HOUR).last
     runs = Ticks.between(first_run or last_run - _HOURLY * (_RUNS_PER_DAY - 1), last_run, _HOURLY)
-    turnstile, staff, history = data.turnstile, StaffTables.read(data), _history(data)
+    turnstile, staff = _inputs(data, runs.first)
+    history = _history(data)
 
     stored = set() if redo else history.parts()
     pending = [run for run in runs.times if time_label(run) not in stored]
@@ -69,5 +70,10 @@ def long_shift_hourly_history(
     return history.read()
 
 
+def _inputs(data: Warehouse, first_run: datetime) -> tuple[DataFrame, StaffTables]:
+    data.looking_back(first_run, turnstile=data.shift_rules.lookback_days)
+    return data.turnstile, StaffTables.read(data, first_run)
+
+
 def _history(data: Warehouse) -> History:
     return History(data.spark, data.target("long_shifts"), SNAPSHOT_SCHEMA)

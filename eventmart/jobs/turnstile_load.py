@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from eventmart.functions.times import time_is_set
 from eventmart.operators.sets import expand_copies, stack
 from eventmart.plans.shifts.sessions import ENTRY, EXIT
-from eventmart.scratch import cached
+from eventmart.scratch import cached, working_tables
 from eventmart.sinks.tables import Table
 from eventmart.sources.schemas import LOGS, STRING
 from eventmart.warehouse import SettingsOrFolder, Warehouse
@@ -17,6 +17,7 @@ from eventmart.warehouse import SettingsOrFolder, Warehouse
 QUARANTINE_SCHEMA = T.StructType([*LOGS["turnstile"], T.StructField("verdict", STRING)])
 
 
+@working_tables()
 def turnstile_validated_load(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Split the turnstile log into `turnstile_clean` and `turnstile_quarantine`.
 

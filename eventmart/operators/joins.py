@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.times import DAY_SECONDS, period_number
-from eventmart.operators.skew import HotKeys, salted_join
+from eventmart.operators.sized import sized_join
+from eventmart.operators.skew import HotKeys
+from eventmart.scratch import measure
 
 
 def lookup(
@@ -54,7 +56,7 @@ def first_match_join(
     firsts = right.groupBy(key).agg(
         F.min(F.struct(first_by, *others)).alias("_first"), F.count("*").alias(count_into)
     )
-    return salted_join(left, firsts.select(key, "_first.*", count_into), key)
+    return sized_join(left, measure(firsts.select(key, "_first.*", count_into)), key)
 
 
 def interval_join(

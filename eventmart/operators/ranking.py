@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.operators.sequence import Sequencer, sum_before, sum_overall
+from eventmart.session import shuffle_tasks
 
 
 def top_k(
@@ -16,14 +17,13 @@ def top_k(
     Every task keeps its own first `k` before the shuffle. Spark does that by itself up to a
     threshold; beyond it the rows are narrowed down in shards first.
     """
-    conf = df.sparkSession.conf
 
     def first_k(rows: DataFrame, partition: Sequence[Column | str]) -> DataFrame:
         number = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return rows.withColumn(rank, number).where(F.col(rank) <= k)
 
-    if k > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        shards = int(conf.get("spark.sql.shuffle.partitions"))
+    if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shards = shuffle_tasks(df.sparkSession)
         df = first_k(df, [*group, F.pmod(F.xxhash64(*df.columns), F.lit(shards))])
     return first_k(df, group)
 

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.functions.aggregates import total_if
+from eventmart.scratch import measure
+from eventmart.session import shuffle_tasks
+
 _COPIES_PER_BUNDLE = 10_000
 
 
@@ -21,11 +25,17 @@ def expand_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
     all copies of a row.
     """
     count = F.col(copies)
+    counted = measure(df.where(count > 0), in_bulk=total_if(count > _COPIES_PER_BUNDLE, copies))
     bundle_size = F.greatest(F.lit(_COPIES_PER_BUNDLE), F.ceil(F.sqrt(count)))
-    bundles = df.where(count > 0).withColumn(
-        "_first_copy", F.explode(F.sequence(F.lit(1), count, bundle_size))
-    )
-    bundles = bundles.repartition(*bundles.columns)
+    first_copies = F.explode(F.sequence(F.lit(1), count, bundle_size))
+    bundles = counted.rows.withColumn("_first_copy", first_copies)
+    tasks = min(counted.figures["in_bulk"] // _COPIES_PER_BUNDLE, shuffle_tasks(df.sparkSession))
+    if tasks > 1:
+        # Bundles look tiny, so without a stated number Spark would merge them into one partition.
+        bundles = stack(
+            bundles.where(count <= _COPIES_PER_BUNDLE),
+            bundles.where(count > _COPIES_PER_BUNDLE).repartition(tasks, *bundles.columns),
+        )
     last_copy = F.least(F.col("_first_copy") + bundle_size - 1, count)
     expanded = bundles.withColumn("copy_no", F.explode(F.sequence("_first_copy", last_copy)))
     return expanded.drop(copies, "_first_copy")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.scratch import cached
-from eventmart.session import session_conf
+from eventmart.session import session_conf, shuffle_tasks
 
 MIN_SLICE_ROWS = "spark.eventmart.minSliceRows"
 
@@ -49,9 +49,8 @@ def sample_hot_rows(df: DataFrame, keys: Sequence[str], *columns: Column) -> Hot
     This scans the frame once. What it collects is bounded by the number of shuffle partitions,
     not by the size of the data.
     """
-    conf = df.sparkSession.conf
-    min_rows = int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    slices = min(_SLICES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
+    min_rows = int(df.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    slices = min(_SLICES_PER_TASK * shuffle_tasks(df.sparkSession), _MAX_SLICES)
     least_per_slice = min(_SAMPLED_PER_SLICE, min_rows)
 
     thinned = df.sample(least_per_slice / min_rows, seed=1).select(key_hash(keys), *columns)

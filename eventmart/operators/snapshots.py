@@ -43,6 +43,8 @@ def replay(
         [*keys, "from_tick"],
         fold,
     )
+    if ticks.count == 1:
+        return steps.withColumn("to_tick", F.col("from_tick"))
     in_order = Window.partitionBy(*keys).orderBy("from_tick")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return steps.select(

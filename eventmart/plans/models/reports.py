@@ -41,6 +41,7 @@ def shift_length_prediction(
     """
     data = Warehouse(spark, settings)
     cutoff = data.as_of - timedelta(days=holdout_days)
+    data.looking_back(turnstile=data.shift_rules.lookback_days)
     return shift_length.predict(data.turnstile, cutoff, data.as_of, data.shift_rules)
 
 
@@ -54,6 +55,7 @@ def operation_volume_forecast(
         horizon_days: The number of days that are forecast.
     """
     data = Warehouse(spark, settings)
+    data.looking_back(operations=data.settings.history_days)
     since = data.as_of - timedelta(days=data.settings.history_days)
     cutoff = data.as_of - timedelta(days=holdout_days)
     until = cutoff + timedelta(days=horizon_days)

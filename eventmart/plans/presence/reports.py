@@ -10,6 +10,7 @@ from eventmart.warehouse import SettingsOrFolder, Warehouse
 def presence_intervals(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """The stretches that each employee spent inside."""
     data = Warehouse(spark, settings)
+    data.looking_back(turnstile=data.settings.history_days)
     return intervals.stretches_inside(data.turnstile, data.as_of, data.settings.history_days)
 
 

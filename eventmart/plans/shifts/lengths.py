@@ -23,7 +23,7 @@ from eventmart.rules import ShiftRules
 
 
 def per_employee(shifts: DataFrame, rules: ShiftRules) -> DataFrame:
-    """The number and lengths of each employee's closed shifts. The mean rounds halves to even."""
+    """Number and lengths of each employee's closed shifts. The mean is whole, halves to even."""
     return (
         shifts.where(~is_open())
         .groupBy("employee_id")

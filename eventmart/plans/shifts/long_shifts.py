@@ -52,8 +52,9 @@ class StaffTables:
     prod_types: DataFrame
 
     @classmethod
-    def read(cls, data: Warehouse) -> "StaffTables":
+    def read(cls, data: Warehouse, first_run: datetime) -> "StaffTables":
         """Open the configured tables, which checks the columns and types of each."""
+        data.looking_back(first_run, operations=data.shift_rules.recent_work_days)
         return cls(*data.read_all("operations", "employees", "departments", "prod_types"))
 
 

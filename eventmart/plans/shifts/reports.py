@@ -21,7 +21,7 @@ def entry_previous_event(spark: SparkSession, settings: SettingsOrFolder) -> Dat
 
 def long_open_shifts(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """All shifts that have been open too long, also those of people without an earlier shift."""
-    data = Warehouse(spark, settings)
+    data = _shift_window(spark, settings)
     return long_shifts.roster(
         data.turnstile, data.employees, data.departments, Ticks(data.as_of), data.shift_rules
     )
@@ -35,19 +35,19 @@ def long_shift_alert_outcomes(spark: SparkSession, settings: SettingsOrFolder) -
 
 def long_shifts_with_breaks(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """People still inside after a long shift, whom the alert misses because they took a break."""
-    data = Warehouse(spark, settings)
+    data = _shift_window(spark, settings)
     return alert_review.overlooked(data.turnstile, data.as_of, data.shift_rules)
 
 
 def typical_shift_lengths(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Every employee's usual, shortest and longest shift."""
-    data = Warehouse(spark, settings)
+    data = _shift_window(spark, settings)
     return lengths.per_employee(_shifts(data), data.shift_rules).drop("total_h")
 
 
 def department_shift_rollup(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Shift counts, long shifts and mean length through three department levels."""
-    data = Warehouse(spark, settings)
+    data = _shift_window(spark, settings)
     return lengths.department_rollup(
         _shifts(data), data.employees, data.departments, data.shift_rules
     )
@@ -55,29 +55,36 @@ def department_shift_rollup(spark: SparkSession, settings: SettingsOrFolder) ->
 
 def shift_gap_sensitivity(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """How other gap thresholds would change the shifts found and the alerts raised."""
-    data = Warehouse(spark, settings)
+    data = _shift_window(spark, settings)
     return lengths.gap_sensitivity(data.turnstile, data.as_of, data.shift_rules)
 
 
 def shift_operation_totals(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """The work done in each shift, and its longest idle stretch."""
-    data = Warehouse(spark, settings)
+    data = _shift_window(spark, settings)
     return activity.work_totals(_distinct_shifts(data), _work(data), data.as_of)
 
 
 def output_by_shift_hour(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """How output per shift changes with every further hour at work."""
-    data = Warehouse(spark, settings)
+    data = _shift_window(spark, settings)
     return activity.output_by_hour(_distinct_shifts(data), _work(data))
 
 
 def shift_breaks_and_rest(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Each closed shift's breaks and the rest after it, to spot work without pause."""
-    data = Warehouse(spark, settings)
+    data = _shift_window(spark, settings)
     events = sessions.recent_events(data.turnstile, data.as_of, data.shift_rules)
     return activity.breaks_and_rest(_distinct_shifts(data), events)
 
 
+def _shift_window(spark: SparkSession, settings: SettingsOrFolder) -> Warehouse:
+    data = Warehouse(spark, settings)
+    days = data.shift_rules.lookback_days
+    data.looking_back(turnstile=days, operations=days)
+    return data
+
+
 def _shifts(data: Warehouse) -> DataFrame:
     return sessions.shifts(data.turnstile, data.as_of, data.shift_rules)
 

@@ -10,6 +10,7 @@ def recent_operation_counts(spark: SparkSession, settings: SettingsOrFolder) ->
     """Every employee's operations of the last five days, by type and type group."""
     data = Warehouse(spark, settings)
     days = data.shift_rules.recent_work_days
+    data.looking_back(operations=days)
     return volumes.recent_counts(data.operations, data.prod_types, data.as_of, days)
 
 

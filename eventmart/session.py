@@ -43,6 +43,12 @@ def build_session(
     return spark
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions into which a shuffle divides its rows."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

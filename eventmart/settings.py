@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from os import PathLike, fspath
-from pathlib import Path
 from typing import Any
 
+from eventmart.files import read_text
 from eventmart.functions.times import instant
 from eventmart.rules import Evidence, OrderRules, ShiftRules, StageRule
 from eventmart.sources.source import Source
@@ -54,7 +54,7 @@ class Settings:
     def load(cls, path: str | PathLike) -> "Settings":
         """Read a JSON file whose keys are this class's attributes. Unknown keys are errors."""
         try:
-            document = json.loads(Path(path).read_text(encoding="utf-8"))
+            document = json.loads(read_text(path))
             parsed = {
                 key: _PARSERS[key](value) if key in _PARSERS else value
                 for key, value in document.items()

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +35,22 @@ class Source:
             for a table of the session's catalog; or `stored` for one that an import job wrote.
         path: The location, or the catalog name of a `table`.
         options: Reader options. They may hold credentials, so they are never printed.
+        day_partition: The partition column, if any, that holds the UTC day of a log's `dt`. Jobs
+            that look back a few days then leave the older partitions unopened.
     """
 
     format: str = "parquet"
     path: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    day_partition: str | None = None
 
-    def read(self, spark: SparkSession, declared: T.StructType, table: str) -> DataFrame:
-        """Read the declared columns, refusing a source that lacks one or has the wrong type."""
+    def read(
+        self, spark: SparkSession, declared: T.StructType, table: str, from_day: date | None = None
+    ) -> DataFrame:
+        """Read the declared columns, refusing a source that lacks one or has the wrong type.
+
+        Rows dated before `from_day` may be left out.
+        """
         reader = spark.read.options(**self._options())
         if self.format == "table":
             rows = reader.table(self.path)
@@ -53,6 +62,8 @@ class Source:
             rows = self._read_json(reader, declared, table)
         else:
             rows = reader.format(self.format).load(self.path)
+        if from_day and self.day_partition:
+            rows = rows.where(F.col(self.day_partition) >= from_day)
         return conform(rows, declared, table)
 
     def stream(self, spark: SparkSession, declared: T.StructType) -> DataFrame:

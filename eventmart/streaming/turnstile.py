@@ -57,7 +57,7 @@ class LongShiftMonitor(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         run_time = self._land(batch, batch_id)
-        staff = StaffTables.read(self.current_inputs())
+        staff = StaffTables.read(self.current_inputs(), run_time)
         rows = snapshots(self.reads.read(), staff, Ticks(run_time), self.data.shift_rules)
         self.snapshots.put(time_label(run_time), rows)
 

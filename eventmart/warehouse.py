@@ -1,10 +1,11 @@
 """The warehouse's five logs and four dictionaries, as one run sees them."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmart.functions.times import instant
 from eventmart.scratch import scratch_path
 from eventmart.session import side_by_side
 from eventmart.settings import Settings, SettingsError
@@ -51,16 +52,27 @@ class Warehouse:
         self.shift_rules = settings.shift_rules
         self.as_of = self.now()
         self._tables: dict[str, DataFrame] = {}
+        self._from_day: dict[str, date] = {}
         self._targets: dict[str, str] = {}
 
     def now(self) -> datetime:
         """The configured run time, or else the wall clock, which moves on unlike `as_of`."""
-        return self.settings.as_of or datetime.now(UTC).replace(microsecond=0)
+        return instant(self.settings.as_of or datetime.now(UTC)).replace(microsecond=0)
+
+    def looking_back(self, since: datetime | None = None, **days: int) -> None:
+        """Declare, before reading them, how many days of the named logs the run needs.
+
+        Days count back from `since`, by default the run time. This only spares the reading of old
+        day partitions; the reports still filter by time themselves.
+        """
+        for log, span in days.items():
+            self._from_day[log] = (instant(since or self.as_of) - timedelta(days=span)).date()
 
     def read(self, table: str) -> DataFrame:
         """An input table, with its columns and types checked."""
         if table not in self._tables:
-            self._tables[table] = self.settings.source(table).read(self.spark, INPUTS[table], table)
+            source, from_day = self.settings.source(table), self._from_day.get(table)
+            self._tables[table] = source.read(self.spark, INPUTS[table], table, from_day)
         return self._tables[table]
 
     def read_all(self, *tables: str) -> list[DataFrame]:

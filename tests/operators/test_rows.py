@@ -10,7 +10,7 @@ from eventmart.operators.funnel import follow_steps
 from eventmart.operators.ranking import exact_percentiles, top_k
 from eventmart.operators.sets import diff, expand_copies
 from eventmart.operators.snapshots import each_tick, latest_by, replay
-from tests.support import assert_same_rows, frame, jan, physical_plan
+from tests.support import assert_same_rows, frame, jan, physical_plan, rows_of
 
 
 def test_copies_are_numbered_without_gaps_across_bundles(spark):
@@ -22,6 +22,12 @@ def test_copies_are_numbered_without_gaps_across_bundles(spark):
     )
 
 
+def test_many_copies_of_one_row_are_produced_by_many_tasks(spark):
+    expanded = expand_copies(frame(spark, "k bigint, copies bigint", [(1, 2_000_000)]))
+    loads = rows_of(expanded.groupBy(F.spark_partition_id()).count())
+    assert max(size for _, size in loads) < 2_000_000 / 4
+
+
 def test_diff_tells_a_null_value_from_a_missing_row(spark):
     old = frame(spark, "k bigint, v bigint", [(1, None), (2, None), (3, None), (5, 5)])
     new = frame(spark, "k bigint, v bigint", [(1, None), (2, 0), (4, None), (5, 5)])

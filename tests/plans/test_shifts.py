@@ -3,17 +3,19 @@ from datetime import datetime
 
 import pytest
 
-from eventmart import Settings, ShiftRules
+from eventmart import Settings, ShiftRules, Warehouse
+from eventmart.functions.times import utc_day
 from eventmart.jobs.shift_history import long_shift_report
 from eventmart.plans.shifts.reports import long_open_shifts, shift_sessions
 from eventmart.session import session_conf
+from eventmart.sources.source import Source
 from tests.support import assert_same_rows, jan, physical_plan, write_tables
 
 AS_OF = jan(15, "12:00")
 
 # Employee: their entries (I) and exits (O) as day/time, and the shifts that these make.
 EMPLOYEES = {
-    # 14 h 31 min crosses 15 boundaries, and a mean of 8.5 rounds to 8.
+    # 14 h 31 min crosses 15 boundaries, and a mean of 8.5 gives 8.
     1: (
         "I10/08:00 O10/16:00 I11/08:00 O11/17:00 I14/20:59",
         "10/08:00-10/16:00 11/08:00-11/17:00 14/20:59-",
@@ -96,6 +98,19 @@ def test_snapshot_adds_recent_work_and_usual_length(spark, worked_example):
     )
 
 
+def test_day_partitions_before_the_window_stay_unopened(spark, worked_example, tmp_path):
+    log = Warehouse(spark, worked_example).turnstile.withColumn("day", utc_day("dt"))
+    log.write.partitionBy("day").parquet(str(tmp_path / "log"))
+    log.limit(0).drop("day").write.parquet(str(tmp_path / "log" / "day=2023-12-31"))
+    # Made-up junk that would fail any job that opened it.
+    (tmp_path / "log" / "day=2023-12-31" / "unreadable.parquet").write_text("junk")
+
+    source = Source(path=str(tmp_path / "log"), day_partition="day")
+    partitioned = replace(worked_example, sources={"turnstile": source})
+    for task in (shift_sessions, long_shift_report):
+        assert_same_rows(task(spark, partitioned), task(spark, worked_example))
+
+
 def test_thresholds_can_be_configured(spark, worked_example):
     wider = replace(worked_example, shift_rules=ShiftRules(long_from_h=23, long_to_h=30))
     assert_same_rows(long_open_shifts(spark, wider).select("employee_id", "diff_h"), [(7, 23)])
