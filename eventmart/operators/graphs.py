@@ -1,7 +1,7 @@
 """Iterative graph algorithms over edge lists with the columns `src` and `dst`.
 
-Each iteration is a join and an aggregate whose result is materialized, so plans stay short and a
-lost executor costs at most one iteration.
+Each iteration is a join and an aggregate. Results are materialized as they go, so plans stay short
+and a lost executor costs a few iterations at most.
 """
 
 import itertools
@@ -11,12 +11,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.aggregates import total, total_if
+from eventmart.functions.aggregates import total
+from eventmart.functions.ids import or_zero
 from eventmart.operators.sets import stack
 from eventmart.operators.sized import sized_join
 from eventmart.operators.skew import HotKeys
 from eventmart.scratch import cached, materialize, measure
 
+_STEPS_PER_TABLE = 5
+
 
 @contextmanager
 def edge_router(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
@@ -35,34 +38,54 @@ def edge_router(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield route
 
 
+def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:
+    """Repeatedly give each `node` the sum of its predecessors' values, times each edge's `share`.
+
+    Every other column of `values` is one such value. A node that receives nothing has no row.
+    """
+    receiver = F.col("dst").alias("node")
+    sums = [F.sum(F.col(name) * F.col("share")).alias(name) for name in values.drop("node").columns]
+    with edge_router(edges) as route:
+        for step in range(1, steps + 1):
+            values = route(values).groupBy(receiver).agg(*sums)
+            if step % _STEPS_PER_TABLE == 0 or step == steps:
+                values = materialize(values)
+    return values
+
+
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank from a uniform start: `node`, `weight_in`, `weight_out` and `rank`.
 
-    Edges have a positive `weight`. A node without outgoing edges shares its rank among all nodes.
+    Edges have a positive `weight`. Rank that does not follow an edge, by damping or at a dead end,
+    is due to all nodes alike. It is kept in one extra pool node, whose own edges lead wherever an
+    even spread would go next. So an iteration is a single join, with no global sum to wait for.
     """
     edges = materialize(edges)
     degrees = stack(
         edges.select(F.col("src").alias("node"), F.col("weight").alias("weight_out")),
         edges.select(F.col("dst").alias("node"), F.col("weight").alias("weight_in")),
-    ).fillna(0)
-    weights = [F.sum(name).alias(name) for name in ("weight_in", "weight_out")]
-    is_dead_end = F.col("weight_out") == 0
-    nodes = measure(degrees.groupBy("node").agg(*weights), dead_ends=F.count_if(is_dead_end))
-
-    even_share = 1 / max(nodes.count, 1)
-    ranks = nodes.rows.withColumn("rank", F.lit(even_share))
-    stranded = nodes.figures["dead_ends"] * even_share
-    passed = (F.col("rank") * F.col("weight") / F.col("weight_out")).alias("received")
-    receiver, receipts = F.col("dst").alias("node"), total("received").alias("received")
-    at_dead_ends = total_if(is_dead_end, "received")
-    with edge_router(edges) as route:
-        for _ in range(iterations):
-            received = stack(route(ranks).select(receiver, passed), nodes.rows)
-            step = measure(received.groupBy("node").agg(*weights, receipts), stuck=at_dead_ends)
-            base = (1 - damping + damping * stranded) * even_share
-            ranks = step.rows.withColumn("rank", base + damping * F.col("received"))
-            stranded = base * nodes.figures["dead_ends"] + damping * step.figures["stuck"]
-    return ranks.drop("received")
+    )
+    weights = (total(name).alias(name) for name in ("weight_in", "weight_out"))
+    nodes = measure(degrees.groupBy("node").agg(*weights), least=F.min("node"))
+    size, pool = max(nodes.count, 1), F.lit((nodes.figures["least"] or 0) - 1).cast("long")
+
+    senders = nodes.renamed("src", "weight_in", "weight_out")
+    followed = sized_join(edges, senders, "src").select(
+        "src", "dst", (damping * F.col("weight") / F.col("weight_out")).alias("share")
+    )
+    unfollowed = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
+    shares = stack(
+        followed, senders.rows.select("src", pool.alias("dst"), unfollowed.alias("share"))
+    )
+    from_pool = shares.groupBy("dst").agg(pool.alias("src"), (F.sum("share") / size).alias("share"))
+
+    start = edges.sparkSession.range(
+        1, numPartitions=1
+    ).select(pool, F.lit(1.0)).toDF("node", "held")
+    held = propagate(materialize(stack(shares, from_pool)), start, iterations)
+    in_pool = held.where(F.col("node") == pool).select("held").scalar()
+    ranked = nodes.rows.join(held, "node", "left")
+    return ranked.withColumn("rank", or_zero("held") + in_pool / size).drop("held")
 
 
 def nearest_targets(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.operators.graphs import edge_router
-from eventmart.operators.sets import stack
+from eventmart.operators.graphs import propagate
+from eventmart.operators.skew import salted_join
 from eventmart.scratch import materialize, measure
 
 MAX_LOCAL_TRANSITIONS = 100_000
@@ -52,28 +52,16 @@ def _in_memory(transitions: DataFrame, absorbing: Mapping[str, int], steps: int)
 
 
 def _by_joins(transitions: DataFrame, absorbing: Mapping[str, int], steps: int) -> DataFrame:
-    states = transitions.sparkSession.range(1).select(
-        F.explode(F.lit(list(absorbing.values())).cast("array<bigint>")).alias("node")
+    """Chances flow backwards from the absorbing states, each of which keeps its own."""
+    totals = transitions.groupBy("src").agg(F.sum("weight").alias("total"))
+    backwards = salted_join(transitions, totals, "src").select(
+        "dst", "src", F.col("weight") / F.col("total")
     )
-    arrived = states.select(
-        "node", *(
-            (F.col("node") == state).cast("double").alias(n) for n, state in absorbing.items()
-        )
+    node = F.col("node")
+    ends = transitions.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(absorbing.values())).cast("array<bigint>")).alias("node")
     )
-    # Each state's total weight joins the sum with a chance of 0, which saves a second join.
-    totals = transitions.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("total"))
-    totals = materialize(totals.withColumns({name: F.lit(0.0) for name in absorbing}))
-    chances = totals.drop("total")
-    backwards = transitions.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    with edge_router(backwards) as route:
-        for _ in range(steps):
-            weighted = route(stack(chances, arrived)).select(
-                F.col("dst").alias("node"),
-                *((F.col("weight") * F.col(name)).alias(name) for name in absorbing),
-            )
-            chances = materialize(
-                stack(weighted, totals)
-                .groupBy("node")
-                .agg(*((F.sum(name) / F.sum("total")).alias(name) for name in absorbing))
-            )
-    return chances
+    edges = backwards.union(ends.select(node, node, F.lit(1.0))).toDF("src", "dst", "share")
+    certain = {name: (node == state).cast("double") for name, state in absorbing.items()}
+    chances = propagate(materialize(edges), ends.withColumns(certain), steps)
+    return totals.select(F.col("src").alias("node")).join(chances, "node", "left").fillna(0.0)

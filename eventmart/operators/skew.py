@@ -47,7 +47,7 @@ def sample_hot_rows(df: DataFrame, keys: Sequence[str], *columns: Column) -> Hot
     """Sample the keys that hold more than half a task's fair share of a frame.
 
     This scans the frame once. What it collects is bounded by the number of shuffle partitions,
-    not by the size of the data.
+    not by the size of the data. Without keys, the whole frame is one hot key.
     """
     min_rows = int(df.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
     slices = min(_SLICES_PER_TASK * shuffle_tasks(df.sparkSession), _MAX_SLICES)
@@ -57,7 +57,8 @@ def sample_hot_rows(df: DataFrame, keys: Sequence[str], *columns: Column) -> Hot
     rows = _uniform_rows(thinned, max(_SMALL_SAMPLE, _SAMPLED_PER_SLICE * slices))
     per_slice = max(least_per_slice, math.ceil(len(rows) / slices))
     sizes = Counter(row[0] for row in rows)
-    return HotSample([row for row in rows if sizes[row[0]] > _HOT_SLICES * per_slice], per_slice)
+    hot_above = _HOT_SLICES * per_slice if keys else 0
+    return HotSample([row for row in rows if sizes[row[0]] > hot_above], per_slice)
 
 
 def _uniform_rows(df: DataFrame, about: int) -> list[tuple]:

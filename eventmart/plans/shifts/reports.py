@@ -10,7 +10,7 @@ from eventmart.warehouse import SettingsOrFolder, Warehouse
 
 def shift_sessions(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Every employee's shifts of the last two weeks."""
-    return _shifts(Warehouse(spark, settings))
+    return _shifts(_shift_window(spark, settings))
 
 
 def entry_previous_event(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:

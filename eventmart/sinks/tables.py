@@ -1,7 +1,7 @@
 """The two kinds of stored table: one that holds a current state, and one that keeps a history."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,18 @@ from eventmart.operators.snapshots import latest_by
 from eventmart.sinks.versions import Kind, Version, VersionFolder
 from eventmart.sources.schemas import conform
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 _CHANGE_MARKS = (
     T.StructField("_deleted", T.BooleanType()),
     T.StructField("_change_set", T.IntegerType()),
 )
 
 
+def _all_rows(df: DataFrame) -> DataFrame:
+    return df
+
+
 class StoredTable(ABC):
     """A typed Parquet table at a location. It reads as empty until something is written.
 
@@ -88,11 +94,16 @@ class Table(StoredTable):
         self.key = list(key)
         self._max_change_sets = max_change_sets
 
-    def read(self) -> DataFrame:
+    def read(self, only: Narrowing = _all_rows) -> DataFrame:
+        """The current rows.
+
+        `only` picks rows one by one, as a filter or a semi join does. It is applied before changes
+        are laid over the full version, so that the rest of a large table is never shuffled.
+        """
         full, change_sets = self._layers()
         if not change_sets:
-            return self._load(full)
-        return self._overlaid(self._load(full), self._load(change_sets, *_CHANGE_MARKS))
+            return only(self._load(full))
+        return self._overlaid(full, self._load(change_sets, *_CHANGE_MARKS), only)
 
     def version(self) -> int:
         """A number that rises with every write; 0 before the first."""
@@ -124,7 +135,7 @@ class Table(StoredTable):
             self._folder.publish(changes, Kind.CHANGES, tag)
         else:
             all_changes = stack(self._load(change_sets, *_CHANGE_MARKS), changes)
-            self.replace(self._overlaid(self._load(full), all_changes), tag)
+            self.replace(self._overlaid(full, all_changes), tag)
 
     def apply(self, changes: DataFrame, tag: str = "") -> None:
         """Merge the result of a `diff` between some stored rows and their replacements."""
@@ -147,11 +158,16 @@ class Table(StoredTable):
         full = [version for version in live if version.kind == Kind.FULL]
         return full, live[len(full) :]
 
-    def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _overlaid(
+        self, full: Sequence[Version], changes: DataFrame, only: Narrowing = _all_rows
+    ) -> DataFrame:
         self._require_key()
-        untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-        upserts = latest_by(changes, self.key, "_change_set").where(~F.col("_deleted"))
-        return stack(untouched, upserts).select(*self.schema.names)
+        newest = latest_by(changes, self.key, "_change_set")
+        upserts = only(newest.where(~F.col("_deleted")).select(*self.schema.names))
+        if not full:
+            return upserts
+        untouched = only(self._load(full)).join(changes.select(*self.key), self.key, "left_anti")
+        return upserts.unionByName(untouched)
 
     def _require_key(self) -> None:
         if not self.key:

@@ -101,12 +101,12 @@ class WorkBursts(StreamJob):
         pieces = materialize(fold_by(periods, ["employee_id", "period"], merged).drop("period"))
         reach = F.timestamp_seconds(F.unix_seconds(F.min("dt_first")) - gap)
         touched = measure(pieces.groupBy("employee_id").agg(reach.alias("dt_reach")))
-        before = materialize(
-            sized_join(self.bursts.read(), touched, "employee_id")
-            .where(F.col("dt_last") >= F.col("dt_reach"))
-            .drop("dt_reach")
-        )
 
+        def within_reach(bursts: DataFrame) -> DataFrame:
+            theirs = sized_join(bursts, touched, "employee_id")
+            return theirs.where(F.col("dt_last") >= F.col("dt_reach")).drop("dt_reach")
+
+        before = materialize(self.bursts.read(only=within_reach))
         spans = stack(before, pieces)
         sequencer = Sequencer.fit(spans, ["employee_id"], "dt_first")
         chained = label_chains(spans, sequencer, "dt_last", gap, into="burst")

@@ -1,6 +1,7 @@
 """Streaming jobs on the order change log."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,13 +103,11 @@ class StartTimeouts(StreamJob):
             self.operations.read_part(part),
             self.operations.read(excluding=part).where(F.col("dt") > earliest_new_start),
         )
-        starts = stack(
-            sized_join(self.unserved.read(), touched, "item_id", "left_semi"),
-            batch.where(is_start).drop("dt"),
-        )
+        of_touched = partial(sized_join, few=touched, key="item_id", how="left_semi")
+        starts = stack(self.unserved.read(only=of_touched), batch.where(is_start).drop("dt"))
         examined = asof_join(
             materialize(starts.distinct()),
-            Candidates(sized_join(operations, touched, "item_id", "left_semi"), "dt"),
+            Candidates(of_touched(operations), "dt"),
             by=["item_id"],
             time="dt_start",
             direction="forward",

@@ -2,15 +2,16 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.ids import or_zero
 from eventmart.functions.times import EPOCH, Ticks, happened_by, hour_diff, instant, time_label
 from eventmart.operators.ranking import top_k
 from eventmart.operators.sets import diff
-from eventmart.operators.sized import sized_join
+from eventmart.operators.sized import prefilter, sized_join
 from eventmart.plans.shifts.long_shifts import SNAPSHOT_SCHEMA, StaffTables, is_long, snapshots
 from eventmart.plans.shifts.sessions import ENTRY, SHIFT_KEY, gate_events, recent_events, sessionize
 from eventmart.scratch import Measured, measure
@@ -67,17 +68,19 @@ class LongShiftMonitor(StreamJob):
 
     def _land(self, batch: DataFrame, batch_id: int) -> datetime:
         """Store a batch under a name that records its run time, which a replay then finds again."""
-        prefix, landed = f"{batch_label(batch_id)}-", self.reads.parts()
-        for part in landed:
-            if part.startswith(prefix):
-                return instant(part.removeprefix(prefix))
+        label = batch_label(batch_id)
+        run_times = dict(part.split("-") for part in self.reads.parts())
+        if label in run_times:
+            return instant(run_times[label])
+        if len(run_times) >= self._batches_per_trim:
+            self.reads.trim(self._needed_from(instant(max(run_times.values()))))
         run_time = self._clock(batch_id)
-        is_needed = F.col("dt") >= run_time - timedelta(days=self.data.shift_rules.lookback_days)
-        if len(landed) >= self._batches_per_trim:
-            self.reads.trim(is_needed)
-        self.reads.put(prefix + time_label(run_time), batch.where(is_needed))
+        self.reads.put(f"{label}-{time_label(run_time)}", batch.where(self._needed_from(run_time)))
         return run_time
 
+    def _needed_from(self, run_time: datetime) -> Column:
+        return F.col("dt") >= run_time - timedelta(days=self.data.shift_rules.lookback_days)
+
 
 class ShiftSessions(StreamJob):
     """Maintain a table of shifts in which late reads split, join or close earlier shifts."""
@@ -105,7 +108,7 @@ class ShiftSessions(StreamJob):
             joined = sized_join(df.where(F.col(time) >= earliest), affected, "employee_id")
             return joined.where(F.col(time) >= F.col("dt_redo")).drop("dt_redo")
 
-        before = from_then_on(self.shifts.read(), "dt_smena_start")
+        before = self.shifts.read(only=partial(from_then_on, time="dt_smena_start"))
         after = (
             sessionize(from_then_on(self.events.read(), "dt"), self.data.shift_rules)
             .groupBy(*SHIFT_KEY)
@@ -123,10 +126,11 @@ class ShiftSessions(StreamJob):
         and of the one before, which may have borrowed that end. So work resumes at the second start
         before the first new event, or from the beginning if there is none.
         """
-        firsts = arrived.groupBy("employee_id").agg(F.min("dt").alias("dt_new"))
-        earlier = self.shifts.read().join(firsts, "employee_id").where("dt_smena_start < dt_new")
+        firsts = measure(arrived.groupBy("employee_id").agg(F.min("dt").alias("dt_new")))
+        stored = self.shifts.read(only=partial(prefilter, few=firsts, key="employee_id"))
+        earlier = stored.join(firsts.rows, "employee_id").where("dt_smena_start < dt_new")
         recent = top_k(earlier, ["employee_id"], [F.desc("dt_smena_start")], 2, "back")
-        resume = firsts.join(recent.where(F.col("back") == 2), "employee_id", "left").select(
+        resume = firsts.rows.join(recent.where(F.col("back") == 2), "employee_id", "left").select(
             "employee_id", F.coalesce("dt_smena_start", F.lit(EPOCH)).alias("dt_redo")
         )
         return measure(resume, earliest=F.min(F.unix_micros("dt_redo")))

@@ -177,6 +177,6 @@ def test_a_replayed_trigger_keeps_its_run_time_and_counts_its_reads_once(feed):
     assert feed.deliver(monitor, turnstile=[entry, other_badge, far_future]).isEmpty()
 
     earlier_shift = [(1, 3, jan(17), 1), (1, 3, jan(17, "09:00"), 0)]
-    snapshot = feed.deliver(monitor, [1, 1], turnstile=earlier_shift)
+    snapshot = feed.deliver(monitor, [1, 1, 1], turnstile=earlier_shift)
     assert_same_rows(snapshot, [(1, 3, entry[2], 0, 0, 16, 9.0, 0, 0, jan(31))])
     assert len(monitor(feed.spark, feed.settings).snapshots.parts()) == 2
