@@ -1,34 +1,53 @@
 """Every report and job that has a plain SQL statement returns exactly its rows and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from eventmart.catalog import JOBS, REPORTS
 from eventmart.plain_sql import plain_sql, statements
-from tests.support import assert_matches_sql, physical_plan, run_sql
+from eventmart.session import session_conf
+from tests.support import AS_IF_HUGE, assert_matches_sql, physical_plan
 
 TASKS = REPORTS | JOBS
 STATED = sorted(set(TASKS) & set(statements()))
+UNSTATED = sorted(set(TASKS) - {*STATED, "import_table", "extract_database"})
+
+
+@pytest.fixture(scope="module")
+def folders(data_root, awkward_dir, empty_dir):
+    return {"realistic": data_root / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}
+
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders):
+    """The plan and rows of each selected case, computed side by side since planning dominates."""
 
+    def run(name, tables):
+        session = spark.newSession()
+        with session_conf(session, AS_IF_HUGE if tables == "awkward" else {}):
+            result = TASKS[name](session, folders[tables])
+            return physical_plan(result), result.toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, data_root, name):
-    folder = data_root / "sf0.01"
-    result = TASKS[name](spark, folder)
+def test_rows_equal_the_plain_sql(outcomes, folders, name, tables):
+    plan, rows = outcomes[name, tables].result()
+    assert_matches_sql(rows, folders[tables], plain_sql(name))
+    assert rows.num_rows > 0 or tables == "empty"
     for slow_path in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_path not in physical_plan(result)
-    assert_matches_sql(result, folder, plain_sql(name))
+        assert slow_path not in plan
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, as_if_huge, name):
-    assert run_sql(awkward_dir, plain_sql(name)).num_rows > 0
-    assert_matches_sql(TASKS[name](spark, awkward_dir), awkward_dir, plain_sql(name))
-
-
-@pytest.mark.parametrize("name", sorted(set(TASKS) - {"import_table", "extract_database"}))
-def test_on_empty_tables(spark, empty_dir, name):
-    result = TASKS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, empty_dir, plain_sql(name))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_no_input_gives_no_rows(outcomes, name, tables):
+    _, rows = outcomes[name, tables].result()
+    assert rows.num_rows == 0

@@ -85,8 +85,9 @@ def assert_same_rows(actual, expected) -> None:
         assert len(one) == len(other) and all(map(_same_value, one, other)), f"{one} != {other}"
 
 
-def assert_matches_sql(actual: DataFrame, folder: Path, statement: str) -> None:
-    found, wanted = actual.toArrow(), run_sql(folder, statement)
+def assert_matches_sql(actual: DataFrame | pa.Table, folder: Path, statement: str) -> None:
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    wanted = run_sql(folder, statement)
     assert found.column_names == wanted.column_names
     assert found.schema.types == wanted.schema.types, f"{found.schema} != {wanted.schema}"
     assert_same_rows(found, wanted)
