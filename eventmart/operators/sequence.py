@@ -23,7 +23,6 @@ from eventmart.operators.skew import HotKeys, key_hash, sample_hot_rows
 
 _LEAST_LONG = -(2**63)
 _CARRIED = "_carried"
-_PLACE = "struct<key_hash: bigint, order_value: bigint>"
 
 
 @dataclass(frozen=True)
@@ -233,14 +232,28 @@ class Sequencer:
         return [*self._groups, self.slice_column] if self.cuts else self._groups
 
     def _sliced(self, df: DataFrame) -> DataFrame:
-        """Number the slice of each row of a hot key: the count of cuts up to the row."""
+        """Number the slice of each row of a hot key, which is the count of cuts up to the row.
+
+        This is a binary search with one projection per step, so that it runs as generated code.
+        """
         if not self.cuts or self.slice_column in df.columns:
             return df
-        hashes, values = (_long_array(part) for part in zip(*self.cuts))
-        cuts = F.arrays_zip(hashes, values).cast(f"array<{_PLACE}>")
-        place = F.struct(key_hash(self.keys), _nulls_first(df, self.order)).cast(_PLACE)
-        number = _count_up_to(place, cuts, len(self.cuts))
-        return df.withColumn(self.slice_column, or_zero(F.when(self.hot_keys.is_hot(), number)))
+        cut_keys, cut_values = (_long_array(part) for part in zip(*self.cuts))
+        key, value, count = F.col("_key"), F.col("_value"), F.col("_count")
+        searching = df.select(
+            "*",
+            key_hash(self.keys).alias("_key"),
+            _nulls_first(df, self.order).alias("_value"),
+            F.when(self.hot_keys.is_hot(), 0).alias("_count"),
+        )
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            probe = count + (2**bit - 1)
+            cut_key, cut_value = F.get(cut_keys, probe), F.get(cut_values, probe)
+            passed = F.when(cut_key == key, cut_value <= value).otherwise(cut_key < key)
+            searching = searching.withColumn("_count", F.when(passed, probe + 1).otherwise(count))
+        # No filter is pushed through an explode. Inlining the steps would take exponential space.
+        number = F.explode(F.array(or_zero(count)))
+        return searching.select(*df.columns, number.alias(self.slice_column))
 
     def _with_other_slices(
         self, seen: DataFrame, rows: DataFrame, order: Sequence[Column], looks: Mapping[str, Look]
@@ -283,19 +296,6 @@ def _nulls_first(df: DataFrame, order: str) -> Column:
     return F.coalesce(ordinal(df, order), F.lit(_LEAST_LONG))
 
 
-def _count_up_to(value: Column, ascending: Column, size: int) -> Column:
-    """Binary search, as one expression whose size does not depend on the array's."""
-    steps = F.lit([2**bit for bit in reversed(range(size.bit_length()))])
-
-    def search(sought: Column) -> Column:
-        def advance(count: Column, step: Column) -> Column:
-            return count + F.when(F.get(ascending, count + step - 1) <= sought, step).otherwise(0)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    return F.transform(F.array(value), search)[0]
-
-
 def _long_array(numbers: Sequence[int]) -> Column:
     """A constant array that reaches the JVM in one call rather than one per element."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")

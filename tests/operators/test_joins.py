@@ -6,10 +6,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventmart.operators.asof import Candidates, asof_join
-from eventmart.operators.joins import first_match_join, interval_join, lookup_chain
+from eventmart.operators.joins import first_match_join, interval_join, lookup, lookup_chain
 from eventmart.operators.sized import prefilter, sized_join
 from eventmart.operators.skew import HotKeys, salted_join
 from eventmart.scratch import measure
+from eventmart.session import session_conf
 from tests.support import assert_same_rows, frame, jan, physical_plan
 
 keys = st.sampled_from([None, 1, 1, 1, 2])
@@ -83,6 +84,22 @@ def test_bloom_prefilter_keeps_every_match_and_few_other_rows(spark, as_if_huge)
     assert kept.count() < 4000 + 96_000 * 0.03
 
 
+def test_a_hot_key_is_split_when_the_dictionary_is_too_large_to_broadcast(spark, as_if_huge):
+    size = 200_000
+    rows = spark.range(size, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
+    dictionary = spark.range(size).selectExpr("id + 0 AS k", "id AS v")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_conf(spark, scaled_down):
+        found = lookup(rows, dictionary)
+        loads = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect()
+    assert max(row[1] for row in loads) < size / 10
+
+
 def test_lookup_chain_goes_on_from_the_default_and_follows_loops(spark):
     parents = frame(spark, "node bigint, parent bigint", [(0, 7), (1, 2), (2, 1), (3, None)])
     start = frame(spark, "own bigint", [(1,), (3,), (4,), (None,)])

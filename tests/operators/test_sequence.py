@@ -79,12 +79,13 @@ def test_no_task_gets_the_third_of_the_rows_that_one_key_holds(spark, hot_time):
     assert max(row[1] for row in loads) < size / 7
 
 
-def test_successive_calls_share_one_shuffle(spark, as_if_huge):
+def test_successive_calls_share_one_shuffle_and_constant_cuts(spark, as_if_huge):
     df = spark.range(500).selectExpr("id % 2 AS k", "id AS dt", "id div 7 AS v")
     sequencer = Sequencer.fit(df, ["k"], "dt")
     assert sequencer.cuts
     plan = physical_plan(value_runs(sequencer.distinct(df), sequencer, "v"))
     assert plan.count("Exchange hashpartitioning") == 1
+    assert "split(" not in plan
 
 
 def test_heavy_ties_add_no_shuffle_to_successive_scans(spark, as_if_huge):
