@@ -18,6 +18,7 @@ from eventmart.session import build_session
 from eventmart.settings import Settings, SettingsError
 from eventmart.sinks.tables import Table
 from eventmart.sinks.versions import VersionFolder
+from eventmart.warehouse import Warehouse
 
 _log = logging.getLogger("eventmart")
 
@@ -52,13 +53,15 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 @working_tables()
 def _run_report(spark: SparkSession, args: argparse.Namespace) -> None:
     report, settings = REPORTS[args.name], _settings(args, stores=not args.show)
-    target = None if args.show else settings.target(args.name)
+    data = Warehouse(spark, settings)
+    target = None if args.show else data.target(args.name)
     result = report(spark, settings, **_option_values(report, args))
     if target is None:
         result.show(args.show, truncate=False)
         return
     table = Table(spark, target, result.schema)
     table.replace(result)
+    data.expose(table)
     _summarize(table.read(), args)
 
 

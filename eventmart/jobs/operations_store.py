@@ -26,6 +26,7 @@ def operations_sorted_store(spark: SparkSession, settings: SettingsOrFolder) ->
     rows = without_nulls(data.operations)
     table = Table(spark, data.target("operations_by_time"), LOGS["operations"], sort_by=["dt"])
     table.replace(rows)
+    data.expose(table)
     return daily_account(table.read())
 
 

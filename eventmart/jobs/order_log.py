@@ -31,6 +31,7 @@ def position_version_upsert(spark: SparkSession, settings: SettingsOrFolder) ->
     )
     for load in loads:
         upsert_newer(table, load, "log_id")
+    data.expose(table)
     return table.read()
 
 
@@ -61,6 +62,7 @@ def closed_position_purge(spark: SparkSession, settings: SettingsOrFolder) -> Da
     if not table.exists():
         table.replace(data.order_details)
     table.replace(without_closed_positions(table.read(), data.order_rules))
+    data.expose(table)
     return table.read()
 
 

@@ -30,6 +30,7 @@ def long_shift_report(spark: SparkSession, settings: SettingsOrFolder) -> DataFr
     rows = snapshots(*_inputs(data, data.as_of), Ticks(data.as_of), data.shift_rules)
     history = _history(data)
     history.put(time_label(data.as_of), rows)
+    data.expose(history)
     return history.read_part(time_label(data.as_of))
 
 
@@ -67,6 +68,7 @@ def long_shift_hourly_history(
         for run in day:
             history.put(time_label(run), rows.where(F.col("dt_last_load") == run))
         pending = pending[len(day) :]
+    data.expose(history)
     return history.read()
 
 

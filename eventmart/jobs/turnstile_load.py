@@ -29,6 +29,8 @@ def turnstile_validated_load(spark: SparkSession, settings: SettingsOrFolder) ->
         quarantine.replace(rejected(reads))
         clean = Table(spark, data.target("turnstile_clean"), LOGS["turnstile"])
         clean.replace(reads.where(F.col("fault").isNull()))
+    data.expose(clean)
+    data.expose(quarantine)
     return stack(clean.read().withColumn("verdict", F.lit("accepted")), quarantine.read())
 
 

@@ -21,7 +21,7 @@ from eventmart.warehouse import SettingsOrFolder, Warehouse
 def late_closing_risk(
     spark: SparkSession, settings: SettingsOrFolder, holdout_days: int = 16
 ) -> DataFrame:
-    """The chance, judged at its start, that a position misses its promised delivery day.
+    """The chance, estimated at its start, that a position misses its promised delivery day.
 
     Args:
         holdout_days: Positions started within this many days are scored rather than learned from.

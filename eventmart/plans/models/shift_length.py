@@ -1,4 +1,4 @@
-"""How long a shift will last, judged at its start."""
+"""How long a shift will last, estimated at its start."""
 
 from datetime import datetime
 

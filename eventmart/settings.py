@@ -31,6 +31,7 @@ class Settings:
         output_dir: Folder of stored tables without an entry in `targets`. Without either, a job
             writes to a fresh scratch folder, which makes it a dry run.
         targets: Locations of individual stored tables.
+        catalog: Catalog names under which batch jobs and reports offer their tables to SQL users.
         as_of: The run time. Leave it out to follow the wall clock.
         history_days: How far back the day-by-day reports reach.
     """
@@ -40,6 +41,7 @@ class Settings:
     streams: Mapping[str, Source] = field(default_factory=dict)
     output_dir: str | None = None
     targets: Mapping[str, str] = field(default_factory=dict)
+    catalog: Mapping[str, str] = field(default_factory=dict)
     as_of: datetime | None = None
     history_days: int = 42
     order_rules: OrderRules = OrderRules()

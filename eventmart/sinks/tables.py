@@ -14,6 +14,7 @@ from eventmart.sources.schemas import conform
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
+_REGISTERED = "eventmart.version"
 _CHANGE_MARKS = (
     T.StructField("_deleted", T.BooleanType()),
     T.StructField("_change_set", T.IntegerType()),
@@ -48,6 +49,10 @@ class StoredTable(ABC):
     def read(self) -> DataFrame:
         """The rows as of this call."""
 
+    @abstractmethod
+    def register(self, name: str) -> None:
+        """Point a catalog table at the current rows, for SQL users. Call again after a write."""
+
     def exists(self) -> bool:
         """Whether anything, even an empty frame, has been published."""
         return bool(self._folder.live())
@@ -143,7 +148,7 @@ class Table(StoredTable):
         self.merge(changes.select(*self.key, "change_type", "new.*"), is_gone, tag)
 
     def register(self, name: str) -> None:
-        """Point a catalog table at the current rows, for SQL users. Call again after a write."""
+        """A catalog table is one plain folder, so pending changes are folded in first."""
         if [version.kind for version in self._folder.live()] != [Kind.FULL]:
             self.replace(self.read(), self.last_tag())
         location = self._folder.live()[-1].path
@@ -195,6 +200,29 @@ class History(StoredTable):
         """Add a part, or replace it if it is there."""
         self._folder.publish(self._arranged(df), Kind.PART, part)
 
+    def register(self, name: str) -> None:
+        """Each part becomes a partition. The catalog remembers how far it has been brought."""
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(
+                f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}, part STRING) "
+                "USING parquet PARTITIONED BY (part) LOCATION :path",
+                {"name": name, "path": self.path},
+            )
+
+        def alter(action: str, **values: str) -> None:
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) {action}", {"name": name, **values})
+
+        properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name})
+        registered = int(dict(properties.collect()).get(_REGISTERED, 0))
+        for version in self._folder.live():
+            if version.kind != Kind.PART:
+                raise ValueError(f"{self.path} has been trimmed, so its parts are gone")
+            if version.number > registered:
+                partition = f"PARTITION (part = '{version.label}')"
+                alter(f"ADD IF NOT EXISTS {partition} LOCATION :path", path=version.path)
+                alter(f"{partition} SET LOCATION :path", path=version.path)
+                alter(f"SET TBLPROPERTIES ('{_REGISTERED}' = '{version.number}')")
+
     def trim(self, keep: Column) -> None:
         """Fold the parts so far into one nameless base, with only the rows that meet `keep`."""
         self._folder.publish(self._arranged(self.read().where(keep)), Kind.FULL)

@@ -9,6 +9,7 @@ from eventmart.functions.times import instant
 from eventmart.scratch import scratch_path
 from eventmart.session import side_by_side
 from eventmart.settings import Settings, SettingsError
+from eventmart.sinks.tables import StoredTable
 from eventmart.sources.schemas import INPUTS
 
 SettingsOrFolder = Settings | str | PathLike
@@ -89,3 +90,9 @@ class Warehouse:
         if table not in self._targets:
             self._targets[table] = self.settings.target(table) or scratch_path(self.spark, table)
         return self._targets[table]
+
+    def expose(self, stored: StoredTable) -> None:
+        """Bring a target's catalog table up to date, if the settings name one."""
+        for table, name in self.settings.catalog.items():
+            if self._targets.get(table) == stored.path:
+                stored.register(name)

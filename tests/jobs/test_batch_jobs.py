@@ -152,6 +152,19 @@ def test_redoing_a_run_replaces_only_its_snapshot_even_with_nothing(
     assert_same_rows(history, snapshot_by_sql(awkward_dir, first))
 
 
+def test_sql_users_see_one_copy_of_each_snapshot_and_the_merged_mart(spark, awkward_dir, tmp_path):
+    catalog = {"long_shifts": "default.alerts", "order_stages": "stages"}
+    first, second = jan(30, "22:18"), jan(30, "23:18")
+    for run in (first, second, first):
+        long_shift_report(spark, storing(awkward_dir, tmp_path, as_of=run, catalog=catalog))
+    expected = snapshot_by_sql(awkward_dir, first) + snapshot_by_sql(awkward_dir, second)
+    assert_same_rows(spark.table("alerts").drop("part"), expected)
+    assert not any("v00000001" in file for file in spark.table("alerts").inputFiles())
+
+    stage_mart.order_stage_merge(spark, storing(awkward_dir, tmp_path, catalog=catalog))
+    assert_matches_sql(spark.table("stages"), awkward_dir, plain_sql("order_stage_report"))
+
+
 def test_loads_can_be_upserted_in_any_order(spark, awkward_dir, tmp_path):
     table = Table(spark, str(tmp_path), LOGS["order_details"], key=["position_id"])
     loads = split_by_time(Warehouse(spark, awkward_dir).order_details, [jan(18), jan(25)])
