@@ -74,6 +74,9 @@ class Source:
     def _options(self) -> dict[str, str]:
         return {**_FORMAT_OPTIONS.get(self.format, {}), **self.options}
 
+    def _is_on(self, option: str) -> bool:
+        return str(self._options().get(option)).lower() == "true"
+
     def _read_stored(self, spark: SparkSession, declared: T.StructType) -> DataFrame:
         stored = Table(spark, self.path, declared)
         if not stored.exists():
@@ -81,6 +84,8 @@ class Source:
         return stored.read()
 
     def _read_csv(self, reader: DataFrameReader, declared: T.StructType, table: str) -> DataFrame:
+        if not self._is_on("header"):
+            return reader.schema(declared).csv(self.path)
         # Spark binds a CSV schema by position, so the declared types follow the header's order.
         header = reader.csv(self.path).columns
         require_columns(header, declared, table)
@@ -89,7 +94,11 @@ class Source:
         return reader.schema(T.StructType(columns)).csv(self.path)
 
     def _read_json(self, reader: DataFrameReader, declared: T.StructType, table: str) -> DataFrame:
-        require_columns(_json_fields(reader.text(self.path), declared.names), declared, table)
+        if self._is_on("multiLine"):
+            fields = reader.json(self.path).columns
+        else:
+            fields = _json_fields(reader.text(self.path), declared.names)
+        require_columns(fields, declared, table)
         return reader.schema(declared).json(self.path)
 
 

@@ -1,6 +1,8 @@
 """Each job gets its rows in several deliveries, and a new instance picks up every delivery."""
 
 import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -16,7 +18,15 @@ from eventmart.streaming.operations import OperationThroughput, WorkBursts
 from eventmart.streaming.orders import OrderLogIngest, StartTimeouts
 from eventmart.streaming.stages import OrderStages, StageChangeFeed
 from eventmart.streaming.turnstile import LongShiftMonitor, OfficePresence, ShiftSessions
-from tests.support import arrow_table, assert_same_rows, interrupt, jan, storing, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    interrupt,
+    jan,
+    rows_of,
+    storing,
+    write_tables,
+)
 
 
 class Feed:
@@ -33,9 +43,9 @@ class Feed:
     def land(self, **logs):
         for log, rows in logs.items():
             (self.folder / log).mkdir(exist_ok=True)
-            pq.write_table(
-                arrow_table(LOGS[log], rows), self.folder / log / f"{next(self.files)}.parquet"
-            )
+            hidden = self.folder / log / ".landing"
+            pq.write_table(arrow_table(LOGS[log], rows), hidden)
+            hidden.rename(hidden.with_name(f"{next(self.files)}.parquet"))
 
     def deliver(self, job, crash_after_writes=(), **logs):
         """Land rows and catch up with them, after crashing once per given number of writes."""
@@ -53,8 +63,8 @@ def feed(spark, tmp_path, monkeypatch):
     return Feed(spark, tmp_path, monkeypatch)
 
 
-def change(position, log_id, item, status, time):
-    return position, log_id, item, status, time, None, 1
+def change(position, log_id, item, status, dt):
+    return position, log_id, item, status, dt, None, 1
 
 
 def test_ingest_stores_each_change_once_however_far_apart_its_copies_come(feed):
@@ -78,6 +88,27 @@ def test_stages_follow_closing_reopening_late_changes_and_the_item_logs(feed):
     assert_same_rows(scanned, [(7, 1, 6, 8, jan(6), None)])
 
 
+def test_a_running_job_refreshes_the_stages_while_no_order_changes(feed):
+    feed.land(order_details=[change(1, 5, 7, 18, jan(2))])
+    job = OrderStages(feed.spark, feed.settings, max_age=timedelta(seconds=1))
+
+    def await_stage(stage):
+        deadline = time.monotonic() + 120
+        while rows_of(job.read().select("stage")) != [(stage,)]:
+            assert time.monotonic() < deadline and not following.done()
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(job.follow, "1 second")
+        try:
+            await_stage(2)
+            feed.land(item_states=[(7, "FIS", jan(3))])
+            await_stage(9)
+        finally:
+            for query in feed.spark.streams.active:
+                query.stop()
+
+
 def test_the_feed_reports_a_sibling_that_inherits_a_stage(feed):
     starts = [change(1, 1, 7, 18, jan(1)), change(2, 2, 7, 18, jan(2))]
     feed.deliver(StageChangeFeed, order_details=starts, item_states=[(7, "FTC", jan(3))])
@@ -122,7 +153,7 @@ def test_a_very_late_operation_is_counted_once_in_each_of_its_windows(feed):
         OperationThroughput, operations=[(1, 1, 1004, jan(2, "01:00")), (1, 1, None, jan(30))]
     )
     counts = feed.deliver(OperationThroughput, [1], operations=[(0, 1, 1004, jan(2, "01:14"))])
-    starts = [jan(2, time) for time in ("00:15", "00:30", "00:45", "01:00")]
+    starts = [jan(2, clock) for clock in ("00:15", "00:30", "00:45", "01:00")]
     assert counts.count() == 8
     assert_same_rows(
         counts.where("prodtypepart_id = 2"),
@@ -132,7 +163,7 @@ def test_a_very_late_operation_is_counted_once_in_each_of_its_windows(feed):
 
 def test_a_late_operation_joins_two_bursts(feed):
     def at(*times):
-        return [(1, 1, 1004, jan(2, time)) for time in times]
+        return [(1, 1, 1004, jan(2, clock)) for clock in times]
 
     assert feed.deliver(WorkBursts, operations=at("08:00", "08:10", "08:15:01")).count() == 3
     assert_same_rows(

@@ -46,6 +46,15 @@ def test_csv_binds_by_header_and_keeps_every_value(spark, tmp_path, as_if_huge):
     )
 
 
+def test_csv_without_a_header_and_json_arrays_can_be_read(spark, tmp_path):
+    array = '[\n{"item_id": 1, "state_id": "FTC",\n"dt": "2024-01-05"}\n]'
+    for source in (
+        text_source(tmp_path, "csv", "1,FTC,2024-01-05\n", header=False),
+        text_source(tmp_path, "json", array, multiLine="true"),
+    ):
+        assert_same_rows(read_states(spark, source), [(1, "FTC", jan(5))])
+
+
 def test_json_fields_may_first_appear_in_later_records(spark, tmp_path):
     text = '{}\n{"item_id": 1}\n{"state_id": "", "dt": null}\n'
     assert_same_rows(
