@@ -49,6 +49,13 @@ def test_nearest_target_follows_direction_and_prefers_fewer_hops_then_the_lower_
     assert_same_rows(found.select("node", "hops", "target"), reached + unreached)
 
 
+def test_nearest_target_has_no_limit_on_depth(spark):
+    chain = spark.range(25).selectExpr("id + 1 AS src", "id AS dst")
+    nodes = spark.range(26).selectExpr("id AS node", "id = 0 AS is_target")
+    found = nearest_targets(chain, nodes).select("node", "hops", "target")
+    assert_same_rows(found, [(node, node, 0) for node in range(26)])
+
+
 def test_ancestors_of_a_deep_chain_that_runs_into_a_ring(spark):
     parents = {n: n + 1 for n in range(40)} | {40: 35, 50: 50, 60: 61, 70: None}
     expected = []
