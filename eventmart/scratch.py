@@ -4,9 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 
@@ -89,6 +89,13 @@ def working_tables() -> Iterator[None]:
             folder.delete()
 
 
+def distill(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and delete the working tables that it made on the way."""
+    caller = copy_context()
+    with working_tables():
+        return caller.run(materialize, build())
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in the executors' cache for the length of a block."""
