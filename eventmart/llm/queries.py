@@ -1,15 +1,24 @@
 """Each operator with its production parameters, over the `documents` table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm.documents import read_documents
 from eventmart.llm.jaccard import jaccard_components
 from eventmart.llm.language import fit_language_filter, identify_language
+from eventmart.llm.licenses import scan_licenses
 from eventmart.llm.lines import drop_repeated_lines
+from eventmart.llm.packing import cut_pieces, pack_pieces
+from eventmart.llm.pieces import encode_pieces
+from eventmart.llm.pii import find_pii, fit_pii_detector
+from eventmart.llm.pii_examples import invented_examples
 from eventmart.llm.quality import assess_quality
+from eventmart.llm.segments import vocabulary_file
 from eventmart.llm.substrings import remove_repeated_substrings
 
+PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's family of near copies, linked at a Jaccard of 0.85 on 4-word shingles."""
@@ -51,6 +60,12 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", fold.eqNullSafe(2).alias("held_out"), "lang_pred", "score")
 
 
+def detected_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document is, or has a notice of, and the most demanding of them."""
+    found = scan_licenses(read_documents(spark, folder))
+    return found.withColumn("license_ids", F.array_join("license_ids", ","))
+
+
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each text lies in repeats of 400 bytes or more, and a digest of the rest."""
     removed = F.aggregate(
@@ -63,3 +78,34 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base rules' spans."""
+    found = find_pii(read_documents(spark, folder), fit_pii_detector(invented_examples(spark)))
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column | str) -> Column:
+        named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(named, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    return encode_pieces(read_documents(spark, folder), vocabulary_file(PIECE_MODEL))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2,048 tokens."""
+    docs, tokenizer = read_documents(spark, folder), vocabulary_file(PACKING_TOKENIZER)
+    return pack_pieces(cut_pieces(docs, tokenizer, with_ids=False))
