@@ -117,8 +117,10 @@ FEATURES = {
     + " END",
     "announced_as_other": _announced_by(_OTHER_CUES),
     "assigned": r"""before RLIKE '[=:] ?["\']?$'""",
-    "continues_left": r"before RLIKE '([\\p{L}\\p{N}/_+]|[\\p{L}\\p{N}][-.,]|[0-9)] )$'",
-    "continues_right": r"after RLIKE '^([\\p{L}\\p{N}_]|[-.,:/ ][0-9])'",
+    "continues_left": r"before RLIKE '([\\p{L}\\p{N}/_+]|[\\p{L}\\p{N}][-.,])\\z'",
+    "continues_right": r"after RLIKE '^([\\p{L}\\p{N}_]|[-.,:/][0-9])'",
+    "number_before": r"before RLIKE '[0-9)] \\z'",
+    "number_after": "after RLIKE '^ [0-9]'",
 }
 
 

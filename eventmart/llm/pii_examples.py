@@ -47,7 +47,7 @@ _FAMILIES = (
         "phone",
         ("", "call ", "Tel.: "),
         ("(###) ###-####", "###-###-####", "###.###.####", "+1 (###) ###-####", "1-###-###-####",
-         "0# ## ## ## ##", "+## ## #### ####", "0### ### ####", "0##/#######"),
+         "0# ## ## ## ##", "+## ## #### ####", "+# ### ### ####", "0### ### ####", "0##/#######"),
     ),
     ("phone", ("phone ", "mobile: ", "fax "), ("#" * 10, "#### ####", "0" + "#" * 10)),
     (
@@ -79,8 +79,8 @@ _FAMILIES = (
          "~~~~~~_~~~~~~~~_v#_~~~~~"),
     ),
 )
-_WORDS = ("the", "of", "and", "it is", "in", "note", "und", "de la", "here.\n", "with", "(", "key")
-_ENDINGS = ("", " and so on", ". Then", ", or", "\n", '" as', "!!", ") for")
+_WORDS = ("the", "of", "and", "it is", "in", "note", "und", "de la", "here.\n", "with", "(", "2030")
+_ENDINGS = ("", " and so on", ". Then", ", or", "\n", '" as', "!!", ") for", " 24 hours", " 180.5 km")
 
 
 def invented_examples(spark: SparkSession, count: int = 6_000) -> DataFrame:
