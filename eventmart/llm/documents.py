@@ -43,10 +43,11 @@ def attach(docs: DataFrame, findings: DataFrame, key: Column | None = None) -> D
     """Add the columns of `findings`, which has at most one row per `doc_key`, to every document.
 
     They are null where there is no finding, and replace input columns of the same name. A row that
-    is repeated very often is spread over several tasks.
+    is repeated very often is spread over several tasks. Findings hold lists whose size in memory
+    their compressed files do not bound, so they are never broadcast.
     """
     keyed = docs.select(doc_key() if key is None else key, F.struct("*").alias("_doc"))
-    joined = HotKeys.find(keyed, "doc_key").join(keyed, findings, "left")
+    joined = HotKeys.find(keyed, "doc_key").join(keyed, findings.hint("merge"), "left")
     added = [name for name in findings.columns if name != "doc_key"]
     own = [F.col("_doc")[name].alias(name) for name in docs.drop(*added).columns]
     return joined.select(*own, *added)
