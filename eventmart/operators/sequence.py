@@ -4,7 +4,8 @@
 that hold a large share of all rows: a service barcode, a sorter's account, a guest badge. A
 `Sequencer` cuts the order of such keys into slices of similar size and runs the window per slice.
 What a slice needs to know about the others, such as the last value before it or the sum so far,
-is one row per slice and is joined back. Without hot keys the plan is the plain window.
+is one row per slice, derived from the window's own shuffle and joined back. So a log is read twice:
+for the sample and for the shuffle. Without hot keys the plan is the plain window.
 """
 
 import itertools
@@ -163,6 +164,10 @@ class Sequencer:
         """The same sequencer with each key subdivided by columns that have a few fixed values."""
         return replace(self, variants=variants)
 
+    def sparse(self) -> "Sequencer":
+        """The sequencer for a selection in which even a hot key has few distinct order values."""
+        return self if self.tied_slices else replace(self, cuts=())
+
     def group(self, df: DataFrame, *columns: str) -> GroupedData:
         """Group by key, order and the given columns, to make rows unique before a `walk`.
 
@@ -170,7 +175,7 @@ class Sequencer:
         Where the sample shows heavy ties, they are combined before they are shuffled.
         """
         sliced = self._sliced(df)
-        if self._partition and not self.tied_slices:
+        if self._partition and not self.cuts:
             sliced = sliced.repartition(*self._partition)
         return sliced.groupBy(*self._partition, self.order, *columns)
 
@@ -253,7 +258,8 @@ class Sequencer:
             searching = searching.withColumn("_count", F.when(passed, probe + 1).otherwise(count))
         # No filter is pushed through an explode. Inlining the steps would take exponential space.
         number = F.explode(F.array(or_zero(count)))
-        return searching.select(*df.columns, number.alias(self.slice_column))
+        sliced = searching.select(*df.columns, number.alias(self.slice_column))
+        return sliced if self.tied_slices else _shuffled_once(sliced, self._partition)
 
     def _with_other_slices(
         self, seen: DataFrame, rows: DataFrame, order: Sequence[Column], looks: Mapping[str, Look]
@@ -271,8 +277,8 @@ class Sequencer:
     ) -> DataFrame:
         """What each slice of a hot key learns from the key's other slices.
 
-        This is at most two rows per cut and variant, however large the data. It is computed at
-        once, or else every further call on the sequencer would double the size of the plan.
+        This is at most two rows per cut and variant, however large the data. Heavy ties bypass the
+        shuffle, so with them there is none to share and the rows are computed at once.
         """
         place = F.struct(*order)
         summaries = (
@@ -283,11 +289,23 @@ class Sequencer:
         slices = _Windows.over(self._groups, [F.col(self.slice_column)], ties=False)
         learned = (look.window(F.col(name), slices).alias(name) for name, look in looks.items())
         carried = summaries.select(F.struct(*self._partition, *learned).alias(_CARRIED))
+        if not self.tied_slices:
+            return carried
         nullable = carried.schema[_CARRIED].dataType.toNullable()
         table = carried.select(F.col(_CARRIED).cast(nullable)).toArrow()
         return rows.sparkSession.createDataFrame(table)
 
 
+def _shuffled_once(df: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """Repartition a frame so that all its uses in one query read the same shuffle.
+
+    Spark reuses only identical shuffles. It moves neither filters nor column pruning below a test
+    that depends on the task and names every column. This one always holds.
+    """
+    always = (F.spark_partition_id() >= 0) | (F.struct("*").cast("string") == "")
+    return df.repartition(*partition).where(always)
+
+
 def _with_looks(df: DataFrame, looks: Mapping[str, Look], windows: _Windows) -> DataFrame:
     return df.withColumns({name: look.window(look.value, windows) for name, look in looks.items()})
 

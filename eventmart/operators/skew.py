@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.scratch import cached
@@ -43,13 +43,18 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
+def may_be_hot(spark: SparkSession, rows: int) -> bool:
+    """Whether a key with this many rows could be worth splitting."""
+    return rows > _HOT_SLICES * _min_slice_rows(spark)
+
+
 def sample_hot_rows(df: DataFrame, keys: Sequence[str], *columns: Column) -> HotSample:
     """Sample the keys that hold more than half a task's fair share of a frame.
 
     This scans the frame once. What it collects is bounded by the number of shuffle partitions,
     not by the size of the data. Without keys, the whole frame is one hot key.
     """
-    min_rows = int(df.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    min_rows = _min_slice_rows(df.sparkSession)
     slices = min(_SLICES_PER_TASK * shuffle_tasks(df.sparkSession), _MAX_SLICES)
     least_per_slice = min(_SAMPLED_PER_SLICE, min_rows)
 
@@ -61,6 +66,10 @@ def sample_hot_rows(df: DataFrame, keys: Sequence[str], *columns: Column) -> Hot
     return HotSample([row for row in rows if sizes[row[0]] > hot_above], per_slice)
 
 
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+
+
 def _uniform_rows(df: DataFrame, about: int) -> list[tuple]:
     with session_conf(df.sparkSession, {"spark.sql.limit.initialNumPartitions": "16"}):
         rows = df.take(about + 1)

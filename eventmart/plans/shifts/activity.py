@@ -1,6 +1,6 @@
 """What happens within shifts: work, idle stretches and breaks.
 
-Each function takes `distinct_shifts` and reads them twice, so pass them materialized. Shifts can
+A function that takes `distinct_shifts` reads them twice, so pass them materialized. Shifts can
 overlap, and whatever lies in two counts for both.
 """
 
@@ -17,8 +17,17 @@ from eventmart.operators.sequence import Sequencer, max_before
 from eventmart.operators.sets import stack
 from eventmart.operators.skew import HotKeys
 from eventmart.plans.presence.intervals import passages
-from eventmart.plans.shifts.sessions import ENTRY, EXIT, SHIFT_KEY, is_open, length_h
+from eventmart.plans.shifts.sessions import (
+    ENTRY,
+    EXIT,
+    SHIFT_KEY,
+    distinct_shifts,
+    is_open,
+    length_h,
+    sessionize,
+)
 from eventmart.rules import ShiftRules
+from eventmart.scratch import materialize
 
 _SHIFT_ID = ["employee_id", "dt_smena_start"]
 _START_TO_END = ("dt_smena_start", "dt_smena_end")
@@ -82,9 +91,10 @@ def output_by_hour(shifts: DataFrame, work: DataFrame) -> DataFrame:
     )
 
 
-def breaks_and_rest(shifts: DataFrame, events: DataFrame) -> DataFrame:
+def breaks_and_rest(events: DataFrame, rules: ShiftRules) -> DataFrame:
     """Each closed shift's breaks, and the clock hours from its end to the next start."""
     sequencer = Sequencer.fit(events, ["employee_id"], "dt")
+    shifts = materialize(distinct_shifts(sessionize(events, rules, sequencer)))
     absences = (
         passages(events, sequencer)
         .where((F.col("is_in") == EXIT) & (F.col("is_in_next") == ENTRY))

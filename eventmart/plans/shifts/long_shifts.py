@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from eventmart.functions.ids import or_zero
 from eventmart.functions.times import Ticks, hour_diff, within_lookback
 from eventmart.operators.joins import lookup
+from eventmart.operators.sequence import Sequencer
 from eventmart.operators.sets import expand_copies
 from eventmart.operators.sized import sized_join
+from eventmart.operators.skew import may_be_hot
 from eventmart.operators.snapshots import each_tick, replay
 from eventmart.plans.shifts.sessions import (
     ENTRY,
     event_mark,
     gate_events,
+    is_gate_event,
     is_open,
     length_h,
     mark_direction,
@@ -24,7 +27,7 @@ from eventmart.plans.shifts.sessions import (
 )
 from eventmart.plans.workload.departments import DEPARTMENT_LEVELS, with_departments
 from eventmart.rules import ShiftRules
-from eventmart.scratch import Measured, measure
+from eventmart.scratch import Measured, materialize, measure
 from eventmart.sources.schemas import BIGINT, DOUBLE, TIMESTAMP, schema
 from eventmart.warehouse import Warehouse
 
@@ -40,6 +43,7 @@ SNAPSHOT_SCHEMA = schema(
     qty_opers=BIGINT,
     dt_last_load=TIMESTAMP,
 )
+STAFF_DICTIONARIES = ("employees", "departments", "prod_types")
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,7 @@ class StaffTables:
     def read(cls, data: Warehouse, first_run: datetime) -> "StaffTables":
         """Open the configured tables, which checks the columns and types of each."""
         data.looking_back(first_run, operations=data.shift_rules.recent_work_days)
-        return cls(*data.read_all("operations", "employees", "departments", "prod_types"))
+        return cls(*data.read_all("operations", *STAFF_DICTIONARIES))
 
 
 def is_long(hours: Column, rules: ShiftRules) -> Column:
@@ -73,21 +77,24 @@ def suspects(turnstile: DataFrame, runs: Ticks, rules: ShiftRules) -> Measured:
     """`employee_id`, `tick` and `diff_h` where the last event is an entry of a reportable age.
 
     An open shift starts with its employee's last event, so nobody else can have one. This cheap
-    aggregate spares all other employees' events and operations the shuffle.
+    aggregate spares all other employees' events and operations the shuffle. It also counts each
+    badge's `n_reads`, so that no sample is needed to rule out a hot one.
 
     Age is measured against the newest read of any badge, not against the run time, so that a
     stalled turnstile feed does not make every shift look long.
     """
-    reads = turnstile.where(runs.any_within_lookback(rules.lookback_days))
-    clocks = replay(reads, [], {"dt": F.max("dt")}, runs).withColumnRenamed("dt", "dt_clock")
-    marks = gate_events(reads).withColumn("mark", event_mark())
-    last_events = replay(marks, ["employee_id"], {"mark": F.max("mark")}, runs)
-    inside = each_tick(last_events.where(mark_direction("mark") == ENTRY))
+    reads = turnstile.where(runs.any_within_lookback(rules.lookback_days)).withColumns(
+        {"mark": F.when(is_gate_event(), event_mark()), "n_reads": F.lit(1)}
+    )
+    fold = {"mark": F.max("mark"), "dt": F.max("dt"), "n_reads": F.sum("n_reads")}
+    badges = materialize(replay(reads, ["employee_id"], fold, runs))
+    clocks = replay(badges, [], {"dt": F.max("dt")}, runs).withColumnRenamed("dt", "dt_clock")
+    inside = each_tick(badges.where(mark_direction("mark") == ENTRY))
     one_clock_per_run = F.broadcast(each_tick(clocks))
     aged = inside.join(one_clock_per_run, "tick").select(
-        "employee_id", "tick", hour_diff(mark_time("mark"), "dt_clock").alias("diff_h")
+        "employee_id", "tick", hour_diff(mark_time("mark"), "dt_clock").alias("diff_h"), "n_reads"
     )
-    return measure(aged.where(is_long(F.col("diff_h"), rules)))
+    return measure(aged.where(is_long(F.col("diff_h"), rules)), most_reads=F.max("n_reads"))
 
 
 def open_shifts(
@@ -99,8 +106,12 @@ def open_shifts(
     """
     per_run = ["employee_id", "tick", "diff_h"]
     events = _as_seen_by_runs(gate_events(turnstile), suspects, runs, rules.lookback_days)
+    sequencer = Sequencer(tuple(per_run), "dt")
+    if _any_hot(suspects):
+        events = materialize(events)
+        sequencer = Sequencer.fit(events, per_run, "dt")
     grouped = (
-        sessionize(events, rules, per_run)
+        sessionize(events, rules, sequencer)
         .groupBy(
             *per_run,
             F.when(is_open(), F.col("office_id")).alias("office_id"),
@@ -124,10 +135,11 @@ def roster(
     rules: ShiftRules,
 ) -> DataFrame:
     """All long open shifts with three department levels, newcomers' shifts included."""
-    shifts = open_shifts(turnstile, suspects(turnstile, run, rules), run, rules)
+    flagged = suspects(turnstile, run, rules)
+    shifts = open_shifts(turnstile, flagged, run, rules)
     columns = ["employee_id", "office_id", "dt_smena_start", "diff_h", *DEPARTMENT_LEVELS]
     placed = with_departments(shifts, employees, departments).select(*columns, "copies")
-    return expand_copies(placed).select(*columns)
+    return _each_copy(placed, flagged)
 
 
 def snapshots(
@@ -151,7 +163,18 @@ def snapshots(
         .fillna(0, subset=["prodtype_id", "prodtypepart_id", "qty_opers"])
         .withColumn("dt_last_load", runs.time_of("tick"))
     )
-    return expand_copies(rows.select(*SNAPSHOT_SCHEMA.names, "copies")).drop("copy_no")
+    return _each_copy(rows.select(*SNAPSHOT_SCHEMA.names, "copies"), flagged)
+
+
+def _any_hot(suspects: Measured) -> bool:
+    return may_be_hot(suspects.rows.sparkSession, suspects.figures["most_reads"] or 0)
+
+
+def _each_copy(counted: DataFrame, suspects: Measured) -> DataFrame:
+    """A row per repeated entry. Only a hot badge can have more of them than one task should make."""
+    if _any_hot(suspects):
+        return expand_copies(counted).drop("copy_no")
+    return counted.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
 def _as_seen_by_runs(log: DataFrame, suspects: Measured, runs: Ticks, days: int) -> DataFrame:

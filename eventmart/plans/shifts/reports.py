@@ -75,7 +75,7 @@ def shift_breaks_and_rest(spark: SparkSession, settings: SettingsOrFolder) -> Da
     """Each closed shift's breaks and the rest after it, to spot work without pause."""
     data = _shift_window(spark, settings)
     events = sessions.recent_events(data.turnstile, data.as_of, data.shift_rules)
-    return activity.breaks_and_rest(_distinct_shifts(data), events)
+    return activity.breaks_and_rest(events, data.shift_rules)
 
 
 def _shift_window(spark: SparkSession, settings: SettingsOrFolder) -> Warehouse:

@@ -4,7 +4,6 @@ Spark's `session_window` does not fit: only an entry can start a shift, the gap
 depends on the event before, and gaps are counted in clock hours.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +17,14 @@ ENTRY, EXIT = 1, 0
 SHIFT_KEY = ("employee_id", "dt_smena_start", "dt_smena_end")
 
 
+def is_gate_event() -> Column:
+    """Whether a badge read has an employee and a direction."""
+    return F.col("employee_id").isNotNull() & F.col("is_in").isin(ENTRY, EXIT)
+
+
 def gate_events(turnstile: DataFrame) -> DataFrame:
     """The badge reads that have an employee and a direction."""
-    return turnstile.where(F.col("employee_id").isNotNull() & F.col("is_in").isin(ENTRY, EXIT))
+    return turnstile.where(is_gate_event())
 
 
 def recent_events(turnstile: DataFrame, as_of: Time, rules: ShiftRules) -> DataFrame:
@@ -49,17 +53,17 @@ def shifts(turnstile: DataFrame, as_of: datetime, rules: ShiftRules) -> DataFram
 
 
 def sessionize(
-    events: DataFrame, rules: ShiftRules, keys: Sequence[str] = ("employee_id",)
+    events: DataFrame, rules: ShiftRules, sequencer: Sequencer | None = None
 ) -> DataFrame:
     """One row per entry that starts a shift, repeated entries included.
 
     A shift ends at its last event before the next start. It is open, with a null end, only if
     nothing at all follows its start; someone who is back from a break counts as closed.
     """
-    sequencer = Sequencer.fit(events, keys, "dt")
+    sequencer = sequencer or Sequencer.fit(events, ["employee_id"], "dt")
     starts = entries(events, sequencer).where(starts_shift(rules.exit_gap_h, rules.entry_gap_h))
     return close_shifts(starts, sequencer).select(
-        *keys, "office_id", "dt_smena_start", "dt_smena_end"
+        *sequencer.keys, "office_id", "dt_smena_start", "dt_smena_end"
     )
 
 
@@ -87,7 +91,9 @@ def close_shifts(starts: DataFrame, sequencer: Sequencer) -> DataFrame:
     """Add `dt_smena_start` and `dt_smena_end` to the rows of `entries` that start a shift.
 
     A shift that consists of its entry alone missed its exit, and takes the end of the next shift.
+    Starts lie hours apart, so even a shared badge has few of them.
     """
+    sequencer = sequencer.sparse()
     bounded = sequencer.scan(starts, dt_before_next=min_after(F.col("dt_prev")))
     own_last_event = F.coalesce("dt_before_next", "dt_last")
     followed = sequencer.scan(bounded, dt_next_last_event=min_after(own_last_event))

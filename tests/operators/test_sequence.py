@@ -15,7 +15,7 @@ from eventmart.operators.sequence import (
     sum_overall,
 )
 from eventmart.session import session_conf
-from tests.support import assert_same_rows, frame, jan, physical_plan
+from tests.support import assert_same_rows, frame, jan, measured_work, physical_plan
 
 ROW = "k bigint, t bigint, v bigint"
 keys = st.sampled_from([None, 1, 1, 1, 2, 3])
@@ -80,12 +80,15 @@ def test_no_task_gets_the_third_of_the_rows_that_one_key_holds(spark, hot_time):
 
 
 def test_successive_calls_share_one_shuffle_and_constant_cuts(spark, as_if_huge):
-    df = spark.range(500).selectExpr("id % 2 AS k", "id AS dt", "id div 7 AS v")
+    df = spark.range(50_000).selectExpr("id % 2 AS k", "id AS dt", "id div 7 AS v")
     sequencer = Sequencer.fit(df, ["k"], "dt")
     assert sequencer.cuts
-    plan = physical_plan(value_runs(sequencer.distinct(df), sequencer, "v"))
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "split(" not in plan
+    with measured_work(spark) as work:
+        runs = value_runs(sequencer.distinct(df), sequencer, "v")
+        runs.toArrow()
+    assert work.scanned == 50_000
+    assert work.shuffled <= 50_000 + 3 * len(sequencer.cuts)
+    assert "split(" not in physical_plan(runs)
 
 
 def test_heavy_ties_add_no_shuffle_to_successive_scans(spark, as_if_huge):

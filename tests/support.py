@@ -1,8 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
 import itertools
+import json
 import math
-from collections.abc import Iterable, Sequence
+import os
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -97,6 +101,34 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@dataclass
+class Work:
+    """The rows that tasks read from files and wrote to shuffles, and what each read of a shuffle."""
+
+    scanned: int = 0
+    shuffled: int = 0
+    loads: list[int] = field(default_factory=list)
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Work]:
+    """Add up, from Spark's event log, the work of the tasks that run within a block."""
+    work = Work()
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    flush()
+    with log.open() as events:
+        events.seek(0, os.SEEK_END)
+        yield work
+        flush()
+        for line in events:
+            if line.startswith('{"Event":"SparkListenerTaskEnd"'):
+                metrics = json.loads(line)["Task Metrics"]
+                work.scanned += metrics["Input Metrics"]["Records Read"]
+                work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.loads.append(metrics["Shuffle Read Metrics"]["Total Records Read"])
+
+
 def _sort_key(value) -> tuple:
     return (value is not None, round(value, 6) if isinstance(value, float) else value)
 
