@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.times import Ticks, time_label
-from eventmart.plans.shifts.long_shifts import SNAPSHOT_SCHEMA, StaffTables, snapshots
+from eventmart.plans.quality.dictionaries import check_keys, checking_keys
+from eventmart.plans.shifts.long_shifts import (
+    SNAPSHOT_SCHEMA,
+    STAFF_DICTIONARIES,
+    StaffTables,
+    snapshots,
+)
 from eventmart.scratch import materialize, working_tables
 from eventmart.sinks.tables import History
 from eventmart.warehouse import SettingsOrFolder, Warehouse
@@ -27,7 +33,9 @@ def long_shift_report(spark: SparkSession, settings: SettingsOrFolder) -> DataFr
     run time is replaced.
     """
     data = Warehouse(spark, settings)
-    rows = snapshots(*_inputs(data, data.as_of), Ticks(data.as_of), data.shift_rules)
+    turnstile, staff = _inputs(data, data.as_of)
+    with checking_keys(data, *STAFF_DICTIONARIES):
+        rows = snapshots(turnstile, staff, Ticks(data.as_of), data.shift_rules)
     history = _history(data)
     history.put(time_label(data.as_of), rows)
     data.expose(history)
@@ -56,6 +64,7 @@ def long_shift_hourly_history(
     last_run = last_run or Ticks.trailing(data.as_of, _HOURLY, 1, _PAST_THE_HOUR).last
     runs = Ticks.between(first_run or last_run - _HOURLY * (_RUNS_PER_DAY - 1), last_run, _HOURLY)
     turnstile, staff = _inputs(data, runs.first)
+    check_keys({name: data.read(name) for name in STAFF_DICTIONARIES})
     history = _history(data)
 
     stored = set() if redo else history.parts()

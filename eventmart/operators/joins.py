@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.times import DAY_SECONDS, period_number
-from eventmart.operators.sized import sized_join
+from eventmart.operators.sized import dictionary_join, sized_join
 from eventmart.operators.skew import HotKeys
 from eventmart.scratch import measure
 
@@ -20,8 +20,8 @@ def lookup(
 ) -> DataFrame:
     """Add a dictionary's attribute, or `default` where the key or the attribute is missing.
 
-    Dictionaries grow with the warehouse, so there is no broadcast hint. Spark broadcasts one whose
-    files are under its size threshold, and otherwise shuffles and splits skewed partitions.
+    Dictionaries grow with the warehouse, so one is broadcast only after a check of its size.
+    Beyond that the hot keys, such as a sorter belt, are salted.
 
     Args:
         df: The rows to extend.
@@ -32,7 +32,7 @@ def lookup(
     """
     key, attribute = dictionary.columns
     entries = dictionary.toDF("_key", "_attribute")
-    found = df.join(entries, F.col(on or key) == F.col("_key"), "left")
+    found = dictionary_join(df.withColumn("_key", F.col(on or key)), entries, "_key", "left")
     return found.select(
         *df.columns, F.coalesce("_attribute", F.lit(default)).alias(into or attribute)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.operators.skew import salted_join
-from eventmart.scratch import Measured
+from eventmart.scratch import Measured, materialize
 
 MAX_BROADCAST_ROWS = "spark.eventmart.maxBroadcastRows"
 
@@ -26,6 +26,18 @@ def sized_join(many: DataFrame, few: Measured, key: str, how: str = "inner") ->
     return salted_join(many, few.rows, key, how)
 
 
+def dictionary_join(many: DataFrame, dictionary: DataFrame, key: str, how: str) -> DataFrame:
+    """Join to a narrow table of unknown size, without leaving a hot key to one task.
+
+    A table whose files are under Spark's threshold is broadcast. Any other has its rows counted.
+    """
+    threshold = many.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if dictionary._jdf.queryExecution().analyzed().stats().sizeInBytes() <= threshold:
+        return many.join(F.broadcast(dictionary), key, how)
+    counted = Measured(dictionary, dictionary.count(), {})
+    return sized_join(many if _fits_broadcast(counted) else materialize(many), counted, key, how)
+
+
 def prefilter(many: DataFrame, few: Measured, key: str) -> DataFrame:
     """Drop, without a shuffle, rows whose key is not in `few`. Some such rows may be kept.
 

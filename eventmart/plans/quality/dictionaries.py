@@ -1,12 +1,17 @@
 """Whether the dictionaries are sound, and how often lookups in them fall back to a default."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.aggregates import total, total_if
+from eventmart.operators.joins import lookup
 from eventmart.operators.sets import stack
+from eventmart.warehouse import Warehouse
 
 # Every column that is looked up, with its dictionary.
 LOOKUPS = (
@@ -48,6 +53,23 @@ def check_keys(dictionaries: Mapping[str, DataFrame]) -> None:
         )
 
 
+@contextmanager
+def checking_keys(data: Warehouse, *dictionaries: str) -> Iterator[None]:
+    """Run `check_keys` beside a block that prepares a result, and fail at its end if need be."""
+    check = inheritable_thread_target(data.spark)(check_keys)
+    with ThreadPoolExecutor(1) as pool:
+        checked = pool.submit(check, {name: data.read(name) for name in dictionaries})
+        yield
+        checked.result()
+
+
+def lookup_counts(df: DataFrame, column: str, dictionary: DataFrame, name: str) -> DataFrame:
+    """Per `key_id` in a column, the rows that a lookup gives. An unsound dictionary is refused."""
+    check_keys({name: dictionary})
+    found = lookup(df.select(F.col(column).alias("key_id")), dictionary, "key_id", "attribute_id")
+    return found.groupBy("key_id", "attribute_id").agg(F.count("*").alias("n_lookups"))
+
+
 def lookup_misses(df: DataFrame, column: str, dictionary: DataFrame, label: str) -> DataFrame:
     """One row that counts a column's values, those not listed, and those without an attribute."""
     values = df.where(F.col(column) != 0).groupBy(F.col(column).alias("value")).count()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.times import Ticks, happened_by, seconds_between, utc_day
 from eventmart.operators.funnel import follow_steps
-from eventmart.operators.sized import prefilter
+from eventmart.operators.sized import dictionary_join, prefilter
 from eventmart.operators.skew import HotKeys
 from eventmart.operators.snapshots import each_tick, replay
 from eventmart.plans.items.logs import dated_values, item_scans
@@ -18,7 +18,7 @@ from eventmart.plans.orders.positions import (
     position_fold,
     start_rows,
 )
-from eventmart.plans.stages.mart import MART_SCHEMA, StageInputs, assign_stages
+from eventmart.plans.stages.mart import MART_SCHEMA, StageInputs, assign_stages, with_place_type
 from eventmart.plans.stages.signals import signal_fold
 from eventmart.rules import Evidence, StageRule
 from eventmart.scratch import measure
@@ -41,8 +41,9 @@ def past_marts(inputs: StageInputs, runs: Ticks) -> DataFrame:
     positions = each_tick(spans.rows)
     hot_items = HotKeys.find(positions, "item_id")
     in_force = F.col("tick").between(F.col("from_tick"), F.col("to_tick"))
-    pool = hot_items.join(positions, signals, "left", condition=in_force)
-    staged = assign_stages(pool, inputs.storage_places, rules, hot_items, within=["tick"])
+    typed = with_place_type(signals, inputs.storage_places, rules)
+    pool = hot_items.join(positions, typed, "left", condition=in_force)
+    staged = assign_stages(pool, rules, hot_items, within=["tick"])
     return staged.where(F.col("stage").isNotNull()).select("tick", *MART_SCHEMA.names)
 
 
@@ -110,7 +111,7 @@ def cohort_funnel(inputs: StageInputs, as_of: datetime) -> DataFrame:
 def _milestone_events(inputs: StageInputs, rule: StageRule) -> DataFrame:
     if rule.evidence == Evidence.PLACE_TYPE:
         places = inputs.storage_places.where(F.col("mx_type_id").isin(*rule.codes))
-        return item_scans(inputs.item_locations).join(places, "mx", "left_semi")
+        return dictionary_join(item_scans(inputs.item_locations), places, "mx", "left_semi")
     is_state = rule.evidence == Evidence.STATE
     log, code = (inputs.item_states, "state_id") if is_state else (inputs.operations, "prodtype_id")
     return dated_values(log, code).where(F.col(code).isin(*rule.codes))

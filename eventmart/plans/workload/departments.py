@@ -12,7 +12,7 @@ from eventmart.operators.graphs import ancestor_closure
 from eventmart.operators.joins import lookup, lookup_chain
 from eventmart.operators.sequence import Sequencer, previous
 from eventmart.operators.sets import stack
-from eventmart.operators.sized import sized_join
+from eventmart.operators.sized import dictionary_join, sized_join
 from eventmart.scratch import measure
 
 DEPARTMENT_LEVELS = ("dept_id", "parent_dept_id", "parent2_dept_id")
@@ -48,7 +48,7 @@ def subtree_workload(
     each ancestor, rather than one per operation.
     """
     work = (
-        operations.join(employees, "employee_id")
+        dictionary_join(operations.drop("prodtype_id", "dt"), employees, "employee_id", "inner")
         .groupBy("department_id", real_item().alias("item_id"))
         .agg(F.count("*").alias("qty_opers"))
     )
