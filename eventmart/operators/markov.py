@@ -2,66 +2,45 @@
 
 from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.operators.graphs import propagate
-from eventmart.operators.skew import salted_join
-from eventmart.scratch import materialize, measure
-
-MAX_LOCAL_TRANSITIONS = 100_000
+from eventmart.operators.sized import sized_join
+from eventmart.scratch import Measured, materialize, measure
 
 
 def absorption_chances(
-    transitions: DataFrame,
-    absorbing: Mapping[str, int],
-    steps: int,
-    max_local_transitions: int = MAX_LOCAL_TRANSITIONS,
+    transitions: DataFrame, absorbing: Mapping[str, int], steps: int
 ) -> DataFrame:
     """For each `node` that can be left, its chance of being in each absorbing state after `steps`.
 
+    The matrix is squared repeatedly, so the number of joins grows with the logarithm of `steps`.
+
     Args:
         transitions: `src`, `dst` and `weight`, the number of times that step was seen.
         absorbing: Result column names, each with a state that is never left.
-        steps: The number of steps taken.
-        max_local_transitions: A chain with up to this many transitions is multiplied out in
-            memory; a larger one takes a join per step.
+        steps: The number of steps taken, at least one.
     """
-    chain = measure(transitions.where(~F.col("src").isin(*absorbing.values())))
-    solve = _in_memory if chain.count <= max_local_transitions else _by_joins
-    return solve(chain.rows, absorbing, steps)
-
-
-def _in_memory(transitions: DataFrame, absorbing: Mapping[str, int], steps: int) -> DataFrame:
-    table = transitions.toArrow()
-    sources, targets, weights = (table[name].to_numpy() for name in ("src", "dst", "weight"))
-    states = np.union1d(sources, targets)
-    src, dst = np.searchsorted(states, sources), np.searchsorted(states, targets)
-    shares = weights / np.bincount(src, weights)[src]
-    movable = np.unique(src)
-
-    result = {"node": states[movable]}
-    for name, state in absorbing.items():
-        arrived = chance = (states == state).astype(float)
-        for _ in range(steps):
-            chance = arrived + np.bincount(src, shares * chance[dst], minlength=len(states))
-        result[name] = chance[movable]
-    return transitions.sparkSession.createDataFrame(pa.table(result))
-
-
-def _by_joins(transitions: DataFrame, absorbing: Mapping[str, int], steps: int) -> DataFrame:
-    """Chances flow backwards from the absorbing states, each of which keeps its own."""
-    totals = transitions.groupBy("src").agg(F.sum("weight").alias("total"))
-    backwards = salted_join(transitions, totals, "src").select(
-        "dst", "src", F.col("weight") / F.col("total")
-    )
-    node = F.col("node")
-    ends = transitions.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(absorbing.values())).cast("array<bigint>")).alias("node")
-    )
-    edges = backwards.union(ends.select(node, node, F.lit(1.0))).toDF("src", "dst", "share")
-    certain = {name: (node == state).cast("double") for name, state in absorbing.items()}
-    chances = propagate(materialize(edges), ends.withColumns(certain), steps)
-    return totals.select(F.col("src").alias("node")).join(chances, "node", "left").fillna(0.0)
+    if steps < 1:
+        raise ValueError("a chain takes at least one step")
+    src, dst, ends = F.col("src"), F.col("dst"), list(absorbing.values())
+    moves = materialize(transitions.where(~src.isin(ends)))
+    totals = measure(moves.groupBy("src").agg(F.sum("weight").alias("total")))
+    share = (F.col("weight") / F.col("total")).alias("share")
+    stays = moves.where(dst.isin(ends)).select(dst.alias("src"), dst, F.lit(1.0)).distinct()
+    one_step = measure(sized_join(moves, totals, "src").select(src, dst, share).union(stays))
+
+    power = one_step
+    for bit in f"{steps:b}"[1:]:
+        power = _product(power, power)
+        if bit == "1":
+            power = _product(power, one_step)
+    chances = (F.sum(F.when(dst == end, F.col("share"))).alias(n) for n, end in absorbing.items())
+    reached = power.rows.groupBy("src").agg(*chances)
+    nodes = totals.rows.select("src").join(reached, "src", "left")
+    return nodes.fillna(0.0).withColumnRenamed("src", "node")
+
+
+def _product(first: Measured, then: Measured) -> Measured:
+    paths = sized_join(first.rows.toDF("src", "via", "a"), then.renamed("via", "dst", "b"), "via")
+    return measure(paths.groupBy("src", "dst").agg(F.sum(F.col("a") * F.col("b")).alias("share")))

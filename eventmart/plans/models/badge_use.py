@@ -27,10 +27,10 @@ def score_days(
 ) -> DataFrame:
     """One row per employee and active day, with how surprising it is and mainly why.
 
-    A day has traits in five facets. Three are habits, compared with the employee's own past: the
-    times of activity, the offices and the types of work. Two are conflicts, compared with everyone
-    so that a badge that is always shared never becomes normal: work booked while the badge was
-    outside, and reads at several offices within one hour.
+    A day has traits in five facets. Three are habits, compared with the employee's other days:
+    the times of activity, the offices and the types of work. Two are conflicts, compared with
+    everyone so that a badge that is always shared never becomes normal: work booked while the badge
+    was outside, and reads at several offices within one hour.
 
     A trait's surprise is minus the logarithm of its chance, in bits. A facet counts its most
     surprising trait, and `score` adds up the facets.

@@ -20,16 +20,14 @@ from eventmart.plans.orders.timing import lifetimes
 from eventmart.rules import OrderRules
 from eventmart.scratch import measure
 
-_MIN_EXAMPLES_PER_OUTCOME = 5
-
 
 def predict(
     order_details: DataFrame, cutoff: datetime, as_of: datetime, rules: OrderRules
 ) -> DataFrame:
     """Score the positions started since `cutoff` whose promised day has passed.
 
-    A logistic regression learns from the positions whose outcome was settled before `cutoff`. With
-    too few of either outcome, every position gets the smoothed share of late ones.
+    A logistic regression learns from the positions whose outcome was settled before `cutoff`. If
+    they all went the same way there is nothing to tell apart, and all get the smoothed late share.
     """
     is_training = (F.col("dt_start") < cutoff) & (F.col("delivery_dt") < utc_day(cutoff))
     is_scored = (F.col("dt_start") >= cutoff) & (F.col("delivery_dt") < utc_day(as_of))
@@ -39,10 +37,10 @@ def predict(
         timely=F.count_if(is_training & ~F.col("is_late")),
     )
     late, timely = cases.figures["late"], cases.figures["timely"]
-    if min(late, timely) < _MIN_EXAMPLES_PER_OUTCOME:
-        chance = F.lit((late + 1) / (late + timely + 2))
-    else:
+    if late and timely:
         chance = _learn_chance(cases.rows.where(is_training))
+    else:
+        chance = F.lit((late + 1) / (late + timely + 2))
     return cases.rows.where(is_scored).select(
         "position_id", "dt_start", "delivery_dt", "is_late", chance.alias("p_late")
     )

@@ -5,13 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.times import HOUR_SECONDS, hour_diff, hour_of_day, seconds_between
+from eventmart.functions.times import HOUR_SECONDS, hour_of_day, seconds_between
+from eventmart.operators.sequence import Sequencer
 from eventmart.plans.shifts.sessions import (
+    close_shifts,
     distinct_shifts,
+    entries,
     is_open,
     length_h,
     recent_events,
     sessionize,
+    starts_shift,
 )
 from eventmart.rules import ShiftRules
 from eventmart.scratch import measure
@@ -29,7 +33,8 @@ def predict(
     everyone's. Lengths are whole minutes, which bounds what an exact median has to hold.
     """
     events = recent_events(turnstile, as_of, rules)
-    history = measure(_finished_before(events, cutoff, rules), minutes=F.median("minutes"))
+    sequencer = Sequencer.fit(events, ["employee_id"], "dt")
+    history = measure(settled_shifts(events, cutoff, rules, sequencer), minutes=F.median("minutes"))
     by_employee = history.rows.groupBy("employee_id").agg(F.median("minutes").alias("own"))
     by_hour = history.rows.groupBy("start_hour").agg(F.median("minutes").alias("peers"))
     overall = history.figures["minutes"] or _STANDARD_SHIFT_MINUTES
@@ -38,7 +43,7 @@ def predict(
     into_hour = F.unix_seconds("dt_smena_start") % HOUR_SECONDS / HOUR_SECONDS
     boundaries = into_hour + F.coalesce("own", "peers", F.lit(overall)) / 60 - 0.5
     return (
-        distinct_shifts(sessionize(events, rules))
+        distinct_shifts(sessionize(events, rules, sequencer))
         .where(~is_open() & (F.col("dt_smena_start") >= cutoff))
         .withColumn("start_hour", hour_of_day("dt_smena_start"))
         .join(by_employee, "employee_id", "left")
@@ -52,11 +57,17 @@ def predict(
     )
 
 
-def _finished_before(events: DataFrame, cutoff: datetime, rules: ShiftRules) -> DataFrame:
-    """The plausible shifts as they were known at the cutoff, less those that might yet go on."""
-    known = distinct_shifts(sessionize(events.where(F.col("dt") < cutoff), rules))
-    is_over = hour_diff("dt_smena_end", cutoff) > rules.exit_gap_h
-    return known.where(is_over & (length_h() <= rules.long_to_h)).select(
+def settled_shifts(
+    events: DataFrame, cutoff: datetime, rules: ShiftRules, sequencer: Sequencer
+) -> DataFrame:
+    """All shifts whose end no event from `cutoff` on can move, with their length in `minutes`.
+
+    A stray exit extends the latest shift after any pause, so an end is final only once a later
+    shift has started.
+    """
+    known = entries(events.where(F.col("dt") < cutoff), sequencer)
+    shifts = close_shifts(known.where(starts_shift(rules.exit_gap_h, rules.entry_gap_h)), sequencer)
+    return distinct_shifts(shifts.where(F.col("dt_smena_end") < F.col("dt_last"))).select(
         "employee_id",
         hour_of_day("dt_smena_start").alias("start_hour"),
         F.round(seconds_between("dt_smena_start", "dt_smena_end") / 60).alias("minutes"),

@@ -9,10 +9,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.functions.ids import or_zero
 from eventmart.operators.joins import lookup
-from eventmart.scratch import measure
+from eventmart.operators.sized import sized_join
+from eventmart.scratch import materialize, measure
 
-_MAX_TYPE_GROUPS = 1000
+_GROUP = "prodtypepart_id"
+_EMPLOYEE = ("employee_id", "qty_opers", "main_group")
+_SKETCH_WIDTH = 64
 _CELLS_PER_ROLE = 4
 
 
@@ -45,61 +49,67 @@ def cluster(
     One run of k-means easily merges two roles and splits a third. So it cuts the profiles into
     several times as many cells as there are roles, and the few cells are then joined bottom-up.
     """
-    groups = _type_groups(prod_types)
-    profiles = measure(_profiles(operations, prod_types, groups, min_operations))
-    if profiles.count > 1:
-        vectors = profiles.rows.withColumn("features", array_to_vector(F.col("profile")))
+    counts = materialize(
+        lookup(operations.dropna(subset=["employee_id"]), prod_types)
+        .groupBy("employee_id", _GROUP)
+        .count()
+    )
+    sketches = measure(_sketches(counts).where(F.col("qty_opers") >= min_operations))
+    if sketches.count > 1:
+        vectors = sketches.rows.withColumn("features", array_to_vector(F.col("sketch")))
         # The default block solver fails when there are fewer distinct profiles than cells.
         kmeans = KMeans(k=roles * _CELLS_PER_ROLE, maxIter=8, seed=seed, solver="row")
         celled = kmeans.fit(vectors).transform(vectors).withColumnRenamed("prediction", "cell")
     else:
-        celled = profiles.rows.withColumn("cell", F.lit(0))
+        celled = sketches.rows.withColumn("cell", F.lit(0))
 
-    number, mean = F.lit(None).cast("int"), F.lit(None).cast("array<double>")
-    for role_no, role in enumerate(_join_cells(celled, len(groups), roles)):
+    number = size = F.lit(None).cast("int")
+    for role_no, role in enumerate(_join_cells(celled, roles)):
         is_member = F.col("cell").isin(*role.cells)
         number = F.when(is_member, role_no).otherwise(number)
-        mean = F.when(is_member, F.lit(role.mean.tolist())).otherwise(mean)
-    squares = F.zip_with("profile", mean, lambda share, usual: (share - usual) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return celled.select(
-        "employee_id", "qty_opers", "main_group", number.alias(
-            "cluster_no"
-        ), distance.alias("distance")
-    )
+        size = F.when(is_member, role.size).otherwise(size)
+    members = celled.select(*_EMPLOYEE, number.alias("cluster_no"), size.alias("n_members"))
+    return _distances(materialize(counts.join(members, "employee_id")))
+
 
+def _sketches(counts: DataFrame) -> DataFrame:
+    """Per employee, their profile projected onto a fixed number of random directions.
 
-def _type_groups(prod_types: DataFrame) -> list[int]:
-    rows = prod_types.select("prodtypepart_id").dropna().distinct().take(_MAX_TYPE_GROUPS + 1)
-    if len(rows) > _MAX_TYPE_GROUPS:
-        raise ValueError(f"work profiles support at most {_MAX_TYPE_GROUPS} type groups")
-    return sorted({0, *(row[0] for row in rows)})
+    That roughly keeps distances, however many groups there are. The sums are whole numbers, so
+    equal profiles get exactly equal sketches.
+    """
+    signs = (f"1 - 2 * bit_get(xxhash64({_GROUP}), {bit})" for bit in range(_SKETCH_WIDTH))
+    projected = ", ".join(f"sum(`count` * ({sign})) / sum(`count`)" for sign in signs)
+    return counts.groupBy("employee_id").agg(
+        F.sum("count").alias("qty_opers"),
+        F.min(F.struct(-F.col("count"), _GROUP))[_GROUP].alias("main_group"),
+        F.expr(f"array({projected})").alias("sketch"),
+    )
 
 
-def _profiles(
-    operations: DataFrame, prod_types: DataFrame, groups: list[int], min_operations: int
-) -> DataFrame:
-    """Per employee, the share of their operations in each of the sorted groups."""
-    per_group = F.array(*(F.count_if(F.col("prodtypepart_id") == group) for group in groups))
-    counted = (
-        lookup(operations.dropna(subset=["employee_id"]), prod_types)
-        .groupBy("employee_id")
-        .agg(F.count("*").alias("qty_opers"), per_group.alias("counts"))
+def _distances(profiles: DataFrame) -> DataFrame:
+    """Exact distances to the cluster's mean, from one row per employee and group that they use."""
+    share, usual = F.col("count") / F.col("qty_opers"), F.col("usual")
+    profiles = profiles.withColumn("entry", F.struct("cluster_no", _GROUP))
+    means = measure(profiles.groupBy("entry").agg(F.sum(share / F.col("n_members")).alias("usual")))
+    one_row_per_cluster = means.rows.groupBy("entry.cluster_no").agg(
+        F.sum(usual**2).alias("all_squares"), F.count("*").alias("n_groups")
     )
-    busiest = F.array_position("counts", F.array_max("counts")).cast("int")
-    return counted.where(F.col("qty_opers") >= min_operations).select(
-        "employee_id",
-        "qty_opers",
-        F.element_at(F.lit(groups), busiest).cast("long").alias("main_group"),
-        F.transform("counts", lambda count: count / F.col("qty_opers")).alias("profile"),
+    unused = F.greatest(F.max("all_squares") - F.sum(usual**2), F.lit(0.0))
+    squares = F.sum((share - usual) ** 2) + or_zero(F.when(F.count("*") < F.max("n_groups"), unused))
+    return (
+        sized_join(profiles, means, "entry")
+        .join(F.broadcast(one_row_per_cluster), "cluster_no")
+        .groupBy(*_EMPLOYEE, "cluster_no")
+        .agg(F.sqrt(squares).alias("distance"))
     )
 
 
-def _join_cells(celled: DataFrame, width: int, roles: int) -> list[_Role]:
+def _join_cells(celled: DataFrame, roles: int) -> list[_Role]:
     """Join the cheapest two cells until `roles` are left. There is one collected row per cell."""
-    mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(width)))
+    mean = F.array(*(F.avg(F.col("sketch")[index]) for index in range(_SKETCH_WIDTH)))
     cells = celled.groupBy("cell").agg(F.count("*"), mean).collect()
-    found = [_Role((cell,), size, np.array(shares)) for cell, size, shares in sorted(cells)]
+    found = [_Role((cell,), size, np.array(sketch)) for cell, size, sketch in sorted(cells)]
     while len(found) > roles:
         one, other = min(combinations(found, 2), key=lambda pair: pair[0].cost_of_joining(pair[1]))
         found = [role for role in found if role not in (one, other)] + [one.joined(other)]

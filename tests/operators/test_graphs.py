@@ -68,10 +68,13 @@ def test_ancestors_of_a_deep_chain_that_runs_into_a_ring(spark):
     assert_same_rows(closure, expected)
 
 
-@pytest.mark.parametrize("max_local_transitions", [0, 100], ids=["by joins", "in memory"])
-def test_absorption_after_three_steps(spark, max_local_transitions):
+def test_absorption_after_three_steps(spark):
     transitions = [(4, 5, 1), (4, 1, 1), (5, 4, 2), (5, 8, 1), (5, 99, 1), (1, 4, 7)]
-    chances = absorption_chances(
-        frame(spark, WEIGHTED, transitions), {"a": 1, "b": 8, "c": 14}, 3, max_local_transitions
-    )
+    chances = absorption_chances(frame(spark, WEIGHTED, transitions), {"a": 1, "b": 8, "c": 14}, 3)
     assert_same_rows(chances, [(4, 0.625, 0.125, 0.0), (5, 0.25, 0.3125, 0.0)])
+
+
+@pytest.mark.parametrize("steps", [1, 8, 30])
+def test_a_state_that_is_left_one_time_in_ten_empties_geometrically(spark, steps):
+    chances = absorption_chances(frame(spark, WEIGHTED, [(4, 4, 9), (4, 1, 1)]), {"a": 1}, steps)
+    assert_same_rows(chances, [(4, 1 - 0.9**steps)])

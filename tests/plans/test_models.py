@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart import Warehouse
+from eventmart.operators.sequence import Sequencer
 from eventmart.plain_sql import with_dependencies
 from eventmart.plans.models import late_closing, reports, shift_length, volume_forecast
 from tests.support import assert_same_rows, jan, rows_of, run_sql, write_tables
@@ -158,3 +159,35 @@ def test_planted_misuse_outscores_habits_that_only_look_odd(spark, tmp_path):
     one_offs = {(3, 10, "office"), (4, 11, "absence"), (5, 12, "work"), (6, 13, "hours")}
     always_shared = {(9, day, "overlap") for day in (20, 21, 22)}
     assert flagged == one_offs | always_shared
+
+
+def test_roles_are_found_among_two_thousand_type_groups(spark, tmp_path):
+    operations = [
+        (1, employee, employee % 6 * 300 if n < 24 else employee * 6 + n, jan(2))
+        for employee in range(300)
+        for n in range(30)
+    ]
+    write_tables(tmp_path, operations=operations, prod_types=[(n, n) for n in range(2000)])
+    result = checked_result(spark, "work_profile_clusters", tmp_path)
+    assert len(set(zip(result.employee_id % 6, result.cluster_no))) == result.cluster_no.nunique() == 6
+
+
+def test_all_and_only_settled_shifts_are_learned_from(spark, tmp_path):
+    day_and_a_half = [(1, 3, jan(18, "08:00"), 1), (1, 3, jan(19, "20:00"), 0)]
+    back_from_a_break = [(1, 3, jan(26, f"{hour:02d}:00"), hour % 2) for hour in (7, 10, 11)]
+    write_tables(tmp_path, turnstile=day_and_a_half + back_from_a_break)
+    data, sequencer = Warehouse(spark, tmp_path), Sequencer(("employee_id",), "dt")
+    settled = shift_length.settled_shifts(data.turnstile, jan(27), data.shift_rules, sequencer)
+    assert_same_rows(settled, [(1, 8, 36 * 60.0)])
+
+
+def test_two_examples_of_each_outcome_are_enough_to_rank_risks(spark, tmp_path):
+    changes = []
+    for position, (start, promised) in enumerate([(2, 2), (3, 3), (2, 9), (3, 11), (20, 20), (20, 28)]):
+        changes.append((position, 1, 7, 18, jan(start), jan(promised).date(), 1))
+        changes.append((position, 2, 7, 14, jan(start + 3), None, 1))
+    write_tables(tmp_path, order_details=changes)
+    (_, tight), (_, ample) = rows_of(
+        reports.late_closing_risk(spark, tmp_path).select("position_id", "p_late")
+    )
+    assert tight > 0.5 > ample
