@@ -28,8 +28,8 @@ from eventmart.rules import ShiftRules
 def outcomes(turnstile: DataFrame, as_of: datetime, rules: ShiftRules) -> DataFrame:
     """Per office, the shifts of the whole log that stayed open long enough, by what came next.
 
-    An exit within the reported range confirms a long shift. A later exit or another entry shows
-    that reads were missed. The rest are still open.
+    An exit within the reported range confirms a long shift. A later exit, another entry, or silence
+    beyond that range shows that reads were missed. The rest are still open.
     """
     events = gate_events(turnstile).where(happened_by(as_of))
     sequencer = Sequencer.fit(events, ["employee_id"], "dt")
@@ -41,11 +41,12 @@ def outcomes(turnstile: DataFrame, as_of: datetime, rules: ShiftRules) -> DataFr
         .distinct()
     )
     is_confirmed = (mark_direction("next_mark") == EXIT) & is_long(open_h, rules)
+    is_pending = F.col("next_mark").isNull() & is_long(open_h, rules)
     return alerts.groupBy("office_id").agg(
         F.count("*").alias("n_alerts"),
         F.count_if(is_confirmed).alias("n_confirmed"),
-        (F.count("next_mark") - F.count_if(is_confirmed)).alias("n_missed_reads"),
-        F.count_if(F.col("next_mark").isNull()).alias("n_still_open"),
+        (F.count("*") - F.count_if(is_confirmed | is_pending)).alias("n_missed_reads"),
+        F.count_if(is_pending).alias("n_still_open"),
     )
 
 

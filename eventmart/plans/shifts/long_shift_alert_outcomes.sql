@@ -12,8 +12,8 @@ WITH starts AS (
 )
 SELECT office_id, count(*) AS n_alerts,
        count(*) FILTER (is_in = 0 AND open_h <= 22) AS n_confirmed,
-       count(*) FILTER (is_in = 1 OR is_in = 0 AND open_h > 22) AS n_missed_reads,
-       count(*) FILTER (is_in IS NULL) AS n_still_open
+       count(*) FILTER (is_in = 1 OR open_h > 22) AS n_missed_reads,
+       count(*) FILTER (is_in IS NULL AND open_h <= 22) AS n_still_open
 FROM followed
 WHERE open_h >= 15
 GROUP BY office_id
