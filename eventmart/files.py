@@ -1,7 +1,7 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Sequence
 from os import PathLike, fspath
 from pathlib import Path
 from urllib.parse import urlparse
@@ -22,12 +22,12 @@ class NewFolder:
         self._spark = spark
         self.path = f"{prefix}.{uuid.uuid4().hex[:12]}"
 
-    def write(self, df: DataFrame) -> None:
+    def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create the folder, ending with its success marker. A failed write leaves nothing."""
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         try:
             with session_conf(df.sparkSession, PARQUET_CONF):
-                writer.parquet(self.path)
+                writer.parquet(self.path, partitionBy=list(partition_by) or None)
         except Exception:
             self.delete()
             raise
@@ -45,11 +45,15 @@ def read_text(location: str | PathLike) -> str:
     return SparkSession.active().read.text(fspath(location), wholetext=True).first()["value"]
 
 
-def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match a pattern, greatest first. Each costs a call into the JVM when taken."""
+def glob_descending(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, greatest first, fetched from the JVM in one piece."""
     file_system, path = _open(spark, pattern)
-    for status in reversed(file_system.globStatus(path) or []):
-        yield status.getPath().toString()
+    found = file_system.globStatus(path)
+    if not found:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    lines = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(lines.split("\n"), reverse=True)
 
 
 def _open(spark: SparkSession, path: str) -> tuple:

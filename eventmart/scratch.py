@@ -4,12 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from eventmart.functions.aggregates import named
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _to_clear: ContextVar[list[NewFolder]] = ContextVar("working_tables")
+_outside_any_block: list[NewFolder] = []
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,10 @@ class Measured:
     count: int
     figures: dict[str, Any]
 
+    def time(self, figure: str) -> Column:
+        """A figure in epoch microseconds as a constant time, which a scan can use to skip files."""
+        return F.timestamp_micros(F.lit(self.figures[figure]).cast("long"))
+
     def renamed(self, *columns: str) -> "Measured":
         """The same rows with new column names."""
         return Measured(self.rows.toDF(*columns), self.count, self.figures)
@@ -52,7 +58,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame now and cut its lineage, by writing it to a working table.
 
     Unlike `DataFrame.checkpoint`, a Parquet table can be read by column and tells the optimizer its
@@ -60,8 +66,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = NewFolder(spark, f"{shared_folder(spark)}/working")
-    folder.write(df)
-    _to_clear.get([]).append(folder)
+    folder.write(df, partition_by)
+    _to_clear.get(_outside_any_block).append(folder)
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
@@ -106,6 +112,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@atexit.register
+def _clear_at_exit() -> None:
+    """Working tables made outside `working_tables` last as long as the process that made them."""
+    with suppress(Py4JError, ConnectionError):
+        for folder in _outside_any_block:
+            folder.delete()
+
+
 def _local_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")

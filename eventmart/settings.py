@@ -74,6 +74,10 @@ class Settings:
             raise SettingsError(f"no source for {table}: set data_dir or sources.{table}")
         return Source(path=f"{self.data_dir}/{table}.parquet")
 
+    def stream(self, log: str) -> Source:
+        """Where the new files of a log land."""
+        return self.streams.get(log) or self.source(log)
+
     def target(self, table: str) -> str | None:
         """Where a stored table lives; None in a dry run."""
         if table in self.targets:

@@ -57,6 +57,10 @@ class StoredTable(ABC):
         """Whether anything, even an empty frame, has been published."""
         return bool(self._folder.live())
 
+    def free_own_superseded(self) -> None:
+        """Delete at once what this object wrote and then replaced. Other runs' files stay."""
+        self._folder.free_own_superseded()
+
     def _arranged(self, df: DataFrame) -> DataFrame:
         rows = conform(df, self.schema, self.path)
         if not self._sort_by:
@@ -145,7 +149,11 @@ class Table(StoredTable):
     def apply(self, changes: DataFrame, tag: str = "") -> None:
         """Merge the result of a `diff` between some stored rows and their replacements."""
         is_gone = F.col("change_type") == "delete"
-        self.merge(changes.select(*self.key, "change_type", "new.*"), is_gone, tag)
+        rows = changes.select(*self.key, "change_type", "new.*")
+        if self.exists():
+            self.merge(rows, is_gone, tag)
+        else:
+            self.replace(rows, tag)
 
     def register(self, name: str) -> None:
         """A catalog table is one plain folder, so pending changes are folded in first."""
@@ -223,6 +231,7 @@ class History(StoredTable):
                 alter(f"{partition} SET LOCATION :path", path=version.path)
                 alter(f"SET TBLPROPERTIES ('{_REGISTERED}' = '{version.number}')")
 
-    def trim(self, keep: Column) -> None:
-        """Fold the parts so far into one nameless base, with only the rows that meet `keep`."""
-        self._folder.publish(self._arranged(self.read().where(keep)), Kind.FULL)
+    def trim(self, from_parts: int, keep: Column | str = "true") -> None:
+        """Once there are so many parts, fold them into one base of the rows that meet `keep`."""
+        if len(self.parts()) >= from_parts:
+            self._folder.publish(self._arranged(self.read().where(keep)), Kind.FULL)

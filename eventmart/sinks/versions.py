@@ -71,9 +71,13 @@ class VersionFolder:
         name = f"v{number:08d}.{kind}-{label}".removesuffix("-")
         folder = NewFolder(self._spark, f"{self._path}/{name}")
         folder.write(df)
+        self.free_own_superseded()
+        self._written_here[Version(number, kind, label, folder.path)] = folder
+
+    def free_own_superseded(self) -> None:
+        """Delete the folders that this very object wrote and has since superseded."""
         for spent in self._written_here.keys() - _not_superseded(reversed(self._written_here)):
             self._written_here.pop(spent).delete()
-        self._written_here[Version(number, kind, label, folder.path)] = folder
 
     def _attempted(self) -> Iterator[Version]:
         return self._versions(glob_descending(self._spark, f"{self._path}/v*"))

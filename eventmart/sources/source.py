@@ -9,7 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.sinks.tables import Table
-from eventmart.sources.schemas import STRING, conform, require_columns
+from eventmart.sources.schemas import (
+    BIGINT,
+    DATE,
+    INT,
+    STRING,
+    TIMESTAMP,
+    conform,
+    require_columns,
+    schema,
+)
+
+FILE_SCHEMA = schema(file=STRING, size=BIGINT, modified=TIMESTAMP)
+
+_FILE_FORMATS = ("parquet", "orc", "csv", "json")
+
+# Spark fills a column that a file lacks with the column's default. These values occur in no log,
+# so unlike null they give such a file away.
+_ABSENT = {
+    BIGINT: "-9223372036854775783L",
+    INT: "-2147483629",
+    STRING: "'<this file lacks the column>'",
+    TIMESTAMP: "TIMESTAMP '1901-02-03 04:05:06.789012Z'",
+    DATE: "DATE '1601-02-03'",
+}
 
 # Spark's own defaults turn a malformed value into null, cut records at line feeds and read an
 # empty string as null. These keep every value; a source's options override them.
@@ -66,10 +89,37 @@ class Source:
             rows = rows.where(F.col(self.day_partition) >= from_day)
         return conform(rows, declared, table)
 
-    def stream(self, spark: SparkSession, declared: T.StructType) -> DataFrame:
-        """Read the files that land in the location as a stream."""
+    def stream(self, spark: SparkSession, declared: T.StructType, table: str) -> DataFrame:
+        """Read the files that land in the location as a stream.
+
+        A Parquet, ORC or CSV file that lacks a column fails its batch. JSON records may leave null
+        fields out, so there the folder as a whole is checked when the stream starts.
+        """
         reader = spark.readStream.format(self.format).options(**self._options())
-        return reader.schema(declared).load(self.path).select(*declared.names)
+        if self.format == "json" and not self.files(spark).isEmpty():
+            self.read(spark, declared, table)
+        if self.format not in ("parquet", "orc"):
+            return reader.schema(declared).load(self.path).select(*declared.names)
+
+        marks = {column.name: _ABSENT[column.dataType] for column in declared}
+        filled = [
+            T.StructField(column.name, column.dataType, True, {"EXISTS_DEFAULT": marks[column.name]})
+            for column in declared
+        ]
+        lacking = F.concat_ws(", ", *(F.when(F.col(n) == F.expr(mark), n) for n, mark in marks.items()))
+        complaint = F.concat(F.lit(f"{table} lacks required columns: "), lacking)
+        rows = reader.schema(T.StructType(filled)).load(self.path)
+        checked = rows.where(F.assert_true(lacking == "", complaint).isNull())
+        return checked.select(*(F.col(name).alias(name, metadata={}) for name in declared.names))
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The source's files in `FILE_SCHEMA`. A source without files always appears just changed."""
+        if self.format not in _FILE_FORMATS:
+            listing = spark.range(1).select(F.lit(self.format), "id", F.current_timestamp())
+        else:
+            found = spark.read.format("binaryFile").options(**self.options).load(self.path)
+            listing = found.select("_metadata.file_path", "length", "modificationTime")
+        return listing.toDF(*FILE_SCHEMA.names)
 
     def _options(self) -> dict[str, str]:
         return {**_FORMAT_OPTIONS.get(self.format, {}), **self.options}

@@ -1,10 +1,12 @@
 """Streaming jobs on the operations log."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.ids import real_item
-from eventmart.functions.times import happened_by, period_number
+from eventmart.functions.times import period_number, time_after
 from eventmart.operators.joins import lookup
 from eventmart.operators.runs import label_chains
 from eventmart.operators.sequence import Sequencer
@@ -14,7 +16,7 @@ from eventmart.operators.snapshots import fold_by
 from eventmart.scratch import materialize, measure
 from eventmart.sinks.tables import Table
 from eventmart.sources.schemas import BIGINT, TIMESTAMP, schema
-from eventmart.streaming.job import StreamJob, batch_label
+from eventmart.streaming.job import ClockedJob
 from eventmart.warehouse import SettingsOrFolder
 
 THROUGHPUT_SCHEMA = schema(
@@ -27,39 +29,37 @@ THROUGHPUT_SCHEMA = schema(
 BURST_SCHEMA = schema(employee_id=BIGINT, dt_first=TIMESTAMP, dt_last=TIMESTAMP, qty_opers=BIGINT)
 
 
-class OperationThroughput(StreamJob):
-    """Count operations per type group in one-hour windows that slide by a quarter of an hour.
-
-    The state is one row per window and group, so it grows with time but not with traffic.
-    """
+class OperationThroughput(ClockedJob):
+    """Count operations per type group in one-hour windows that slide by a quarter of an hour."""
 
     name = "operation_throughput"
     logs = ("operations",)
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, settings: SettingsOrFolder) -> None:
         super().__init__(spark, settings)
         key = ["window_start", "prodtypepart_id"]
-        self.counts = Table(spark, self.path("counts"), THROUGHPUT_SCHEMA, key=key)
+        self.result = Table(spark, self.path("counts"), THROUGHPUT_SCHEMA, key[:1], key)
 
-    def prepare(self, operations: DataFrame) -> DataFrame:
-        return (
-            lookup(operations.where(happened_by(self.now())), self.data.prod_types)
+    def admit(self, rows: DataFrame, run_time: datetime, tag: str) -> None:
+        start, window = F.col("window_start"), F.col("window")
+        counted = measure(
+            lookup(rows, self.current_inputs().prod_types)
             .groupBy(F.window("dt", "1 hour", "15 minutes"), "prodtypepart_id")
             .agg(
                 F.count("*").alias("qty_opers"), F.count_if(real_item().isNull()).alias("n_no_item")
             )
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .withColumns({"window_start": window["start"], "window_end": window["end"]}),
+            first=F.min(F.unix_micros(start)),
+            last=F.max(F.unix_micros(start)),
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.merge(batch)
-
-    def read(self) -> DataFrame:
-        return self.counts.read()
+        in_span = start.between(counted.time("first"), counted.time("last"))
+        before = self.result.read(only=lambda counts: counts.where(in_span))
+        added = {name: F.sum(name) for name in ("qty_opers", "n_no_item")}
+        after = fold_by(stack(before, counted.rows), [*self.result.key, "window_end"], added)
+        self.result.apply(diff(before, after, self.result.key), tag)
 
 
-class WorkBursts(StreamJob):
+class WorkBursts(ClockedJob):
     """Group each employee's operations into bursts of uninterrupted work.
 
     Without a watermark, `session_window` would re-emit every burst in every batch and keep a
@@ -74,22 +74,12 @@ class WorkBursts(StreamJob):
     ) -> None:
         super().__init__(spark, settings)
         self.max_gap_seconds = max_gap_seconds
-        self.bursts = Table(
-            spark, self.path("bursts"), BURST_SCHEMA, key=["employee_id", "dt_first"]
-        )
-
-    def prepare(self, operations: DataFrame) -> DataFrame:
-        return operations.where(F.col("employee_id").isNotNull() & happened_by(self.now())).select(
-            "employee_id",
-            F.col("dt").alias("dt_first"),
-            F.col("dt").alias("dt_last"),
-            F.lit(1).alias("qty_opers"),
+        self.result = Table(
+            spark, self.path("bursts"), BURST_SCHEMA, ["dt_last"], key=["employee_id", "dt_first"]
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        label, gap = batch_label(batch_id), self.max_gap_seconds
-        if self.bursts.last_tag() == label:
-            return
+    def admit(self, rows: DataFrame, run_time: datetime, tag: str) -> None:
+        gap = self.max_gap_seconds
         merged = {
             "dt_first": F.min("dt_first"),
             "dt_last": F.max("dt_last"),
@@ -97,21 +87,27 @@ class WorkBursts(StreamJob):
         }
 
         # Operations within one gap-sized period are in one burst, so they merge before the shuffle.
-        periods = batch.withColumn("period", period_number("dt_first", gap))
+        periods = rows.dropna(subset=["employee_id"]).select(
+            "employee_id",
+            period_number("dt", gap).alias("period"),
+            F.col("dt").alias("dt_first"),
+            F.col("dt").alias("dt_last"),
+            F.lit(1).alias("qty_opers"),
+        )
         pieces = materialize(fold_by(periods, ["employee_id", "period"], merged).drop("period"))
-        reach = F.timestamp_seconds(F.unix_seconds(F.min("dt_first")) - gap)
-        touched = measure(pieces.groupBy("employee_id").agg(reach.alias("dt_reach")))
+        reach = time_after(F.min("dt_first"), timedelta(seconds=-gap)).alias("dt_reach")
+        touched = measure(
+            pieces.groupBy("employee_id").agg(reach), earliest=F.min(F.unix_micros("dt_reach"))
+        )
 
         def within_reach(bursts: DataFrame) -> DataFrame:
-            theirs = sized_join(bursts, touched, "employee_id")
+            recent = bursts.where(F.col("dt_last") >= touched.time("earliest"))
+            theirs = sized_join(recent, touched, "employee_id")
             return theirs.where(F.col("dt_last") >= F.col("dt_reach")).drop("dt_reach")
 
-        before = materialize(self.bursts.read(only=within_reach))
+        before = materialize(self.result.read(only=within_reach))
         spans = stack(before, pieces)
         sequencer = Sequencer.fit(spans, ["employee_id"], "dt_first")
         chained = label_chains(spans, sequencer, "dt_last", gap, into="burst")
         after = fold_by(chained, ["employee_id", "burst"], merged).drop("burst")
-        self.bursts.apply(diff(before, after, self.bursts.key), label)
-
-    def read(self) -> DataFrame:
-        return self.bursts.read()
+        self.result.apply(diff(before, after, self.result.key), tag)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.times import time_after
 from eventmart.operators.asof import Candidates, asof_join
-from eventmart.operators.sets import stack
+from eventmart.operators.sets import diff, stack
 from eventmart.operators.sized import sized_join
 from eventmart.plans.items.logs import dated_values
 from eventmart.plans.orders.positions import start_rows
@@ -16,7 +16,7 @@ from eventmart.rules import Evidence
 from eventmart.scratch import materialize, measure
 from eventmart.sinks.tables import History, Table
 from eventmart.sources.schemas import BIGINT, LOGS, TIMESTAMP, schema
-from eventmart.streaming.job import StreamJob, batch_label
+from eventmart.streaming.job import BATCHES_PER_TRIM, StreamJob, batch_label
 from eventmart.warehouse import SettingsOrFolder
 
 _CHANGE_KEY = ["position_id", "log_id"]
@@ -32,17 +32,26 @@ class OrderLogIngest(StreamJob):
     name = "order_log_ingest"
     logs = ("order_details",)
 
-    def __init__(self, spark: SparkSession, settings: SettingsOrFolder) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: SettingsOrFolder,
+        batches_per_trim: int = BATCHES_PER_TRIM,
+    ) -> None:
         super().__init__(spark, settings)
         self.history = History(spark, self.path("changes"), LOGS["order_details"], ["log_id"])
+        self._batches_per_trim = batches_per_trim
 
     def prepare(self, order_details: DataFrame) -> DataFrame:
         return order_details
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         part = batch_label(batch_id)
+        if part in self.history.parts():
+            return
+        self.history.trim(self._batches_per_trim)
         low, high = batch.agg(F.min("log_id"), F.max("log_id")).first()
-        seen = self.history.read(excluding=part).where(F.col("log_id").between(low, high))
+        seen = self.history.read().where(F.col("log_id").between(low, high))
         unseen = batch.dropDuplicates(_CHANGE_KEY).join(seen, _CHANGE_KEY, "left_anti")
         self.history.put(part, unseen)
 
@@ -69,12 +78,13 @@ class StartTimeouts(StreamJob):
         super().__init__(spark, settings)
         self.allowance = allowance
         self.operations = History(
-            spark, self.path("operations"), schema(item_id=BIGINT, dt=TIMESTAMP)
+            spark, self.path("operations"), schema(item_id=BIGINT, dt=TIMESTAMP), ["dt"]
         )
         self.unserved = Table(
             spark,
             self.path("unserved"),
             schema(position_id=BIGINT, log_id=BIGINT, item_id=BIGINT, dt_start=TIMESTAMP),
+            sort_by=["dt_start"],
             key=_CHANGE_KEY,
         )
 
@@ -91,30 +101,43 @@ class StartTimeouts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         part, is_start = batch_label(batch_id), F.col("dt_start").isNotNull()
+        self.operations.trim(BATCHES_PER_TRIM)
         self.operations.put(part, batch.where(~is_start))
+        spans = {
+            "first_start": (F.min, "dt_start"),
+            "last_start": (F.max, "dt_start"),
+            "first_work": (F.min, "dt"),
+            "last_work": (F.max, "dt"),
+        }
+        per_item = (fold(F.unix_micros(time)).alias(name) for name, (fold, time) in spans.items())
         touched = measure(
-            batch.groupBy("item_id").agg(F.min("dt_start").alias("first_start")),
-            earliest=F.min(F.unix_micros("first_start")),
+            batch.groupBy("item_id").agg(*per_item),
+            **{name: fold(name) for name, (fold, _) in spans.items()},
         )
 
-        # Older operations were already tried on the stored starts, so only new starts need them.
-        earliest_new_start = F.timestamp_micros(F.lit(touched.figures["earliest"]).cast("long"))
-        operations = stack(
-            self.operations.read_part(part),
-            self.operations.read(excluding=part).where(F.col("dt") > earliest_new_start),
+        # Stored starts and stored operations have met before, so each only meets the new ones.
+        may_serve = F.col("dt").between(
+            touched.time("first_start"), time_after(touched.time("last_start"), self.allowance)
+        )
+        may_be_served = F.col("dt_start").between(
+            time_after(touched.time("first_work"), -self.allowance), touched.time("last_work")
         )
         of_touched = partial(sized_join, few=touched, key="item_id", how="left_semi")
-        starts = stack(self.unserved.read(only=of_touched), batch.where(is_start).drop("dt"))
+        operations = stack(
+            self.operations.read_part(part), self.operations.read(excluding=part).where(may_serve)
+        )
+        before = materialize(self.unserved.read(lambda df: of_touched(df.where(may_be_served))))
         examined = asof_join(
-            materialize(starts.distinct()),
+            stack(before, batch.where(is_start).drop("dt")).distinct(),
             Candidates(of_touched(operations), "dt"),
             by=["item_id"],
             time="dt_start",
             direction="forward",
         )
         is_served = F.col("dt") <= time_after("dt_start", self.allowance)
-        self.unserved.merge(examined, delete_if=is_served)
+        after = examined.where(~is_served.eqNullSafe(True)).drop("dt")
+        self.unserved.apply(diff(before, after, _CHANGE_KEY))
 
     def read(self) -> DataFrame:
         due = self.unserved.read().withColumn("dt_deadline", time_after("dt_start", self.allowance))
-        return due.where(F.col("dt_deadline") <= self.now())
+        return due.where(F.col("dt_deadline") <= self.data.now())

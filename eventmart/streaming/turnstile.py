@@ -2,22 +2,32 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventmart.functions.ids import or_zero
-from eventmart.functions.times import EPOCH, Ticks, happened_by, hour_diff, instant, time_label
-from eventmart.operators.ranking import top_k
-from eventmart.operators.sets import diff
-from eventmart.operators.sized import prefilter, sized_join
+from eventmart.functions.times import EPOCH, Ticks, hour_diff, instant, time_after, time_label
+from eventmart.operators.sequence import Sequencer
+from eventmart.operators.sets import diff, stack
+from eventmart.operators.sized import sized_join
 from eventmart.plans.shifts.long_shifts import SNAPSHOT_SCHEMA, StaffTables, is_long, snapshots
-from eventmart.plans.shifts.sessions import ENTRY, SHIFT_KEY, gate_events, recent_events, sessionize
-from eventmart.scratch import Measured, measure
+from eventmart.plans.shifts.sessions import (
+    ENTRY,
+    EXIT,
+    SHIFT_KEY,
+    close_shifts,
+    entries,
+    gate_events,
+    recent_events,
+    starts_shift,
+)
+from eventmart.scratch import Measured, materialize, measure
 from eventmart.sinks.tables import History, Table
 from eventmart.sources.schemas import BIGINT, LOGS, TIMESTAMP, schema
-from eventmart.streaming.job import StreamJob, batch_label
+from eventmart.streaming.job import BATCHES_PER_TRIM, ClockedJob, StreamJob, batch_label
 from eventmart.warehouse import SettingsOrFolder
 
 BOARD_SCHEMA = schema(office_id=BIGINT, n_inside=BIGINT, n_long=BIGINT, oldest_entry=TIMESTAMP)
@@ -25,6 +35,8 @@ SHIFT_SCHEMA = schema(
     employee_id=BIGINT, dt_smena_start=TIMESTAMP, dt_smena_end=TIMESTAMP, office_id=BIGINT
 )
 
+_SECOND, _HOUR = timedelta(seconds=1), timedelta(hours=1)
+
 
 class LongShiftMonitor(StreamJob):
     """Store a long-shift snapshot at every trigger, over the badge reads received so far.
@@ -32,8 +44,12 @@ class LongShiftMonitor(StreamJob):
     A late read can split or join old shifts, and ages depend on everyone's newest read, so reads
     are landed in a table and each snapshot is computed from its look-back window.
 
+    Every trigger has its own run time, at least a second after the one before. A configured run
+    time goes to the trigger that completes the backlog; the others precede it by a second for each
+    file still to come.
+
     Args:
-        clock: Gives a batch its run time; by default the configured time or the wall clock.
+        clock: Gives a batch its run time, in place of the configured time or the wall clock.
         batches_per_trim: How often the reads that have left the window are cleared out.
     """
 
@@ -45,16 +61,16 @@ class LongShiftMonitor(StreamJob):
         spark: SparkSession,
         settings: SettingsOrFolder,
         clock: Callable[[int], datetime] | None = None,
-        batches_per_trim: int = 100,
+        batches_per_trim: int = BATCHES_PER_TRIM,
     ) -> None:
         super().__init__(spark, settings)
         self.reads = History(spark, self.path("reads"), LOGS["turnstile"])
         self.snapshots = History(spark, self.path("snapshots"), SNAPSHOT_SCHEMA)
-        self._clock = clock or (lambda batch_id: self.data.now())
+        self._clock = clock
         self._batches_per_trim = batches_per_trim
 
     def prepare(self, turnstile: DataFrame) -> DataFrame:
-        return turnstile
+        return turnstile.withColumn("file", F.input_file_name())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         run_time = self._land(batch, batch_id)
@@ -69,100 +85,150 @@ class LongShiftMonitor(StreamJob):
     def _land(self, batch: DataFrame, batch_id: int) -> datetime:
         """Store a batch under a name that records its run time, which a replay then finds again."""
         label = batch_label(batch_id)
-        run_times = dict(part.split("-") for part in self.reads.parts())
-        if label in run_times:
-            return instant(run_times[label])
-        if len(run_times) >= self._batches_per_trim:
-            self.reads.trim(self._needed_from(instant(max(run_times.values()))))
-        run_time = self._clock(batch_id)
-        self.reads.put(f"{label}-{time_label(run_time)}", batch.where(self._needed_from(run_time)))
+        landed = {
+            name: (instant(time), int(files))
+            for name, time, files in (part.split("-") for part in self.reads.parts())
+        }
+        if label in landed:
+            return landed[label][0]
+        previous, files = max(landed.values(), default=(EPOCH, 0))
+        self.reads.trim(self._batches_per_trim, self._needed_from(previous))
+        run_time = self._clock(batch_id) if self._clock else self.data.now()
+        if self.data.settings.as_of and not self._clock:
+            files += batch.select("file").distinct().count()
+            run_time -= max(self._backlog_files - files, 0) * _SECOND
+        taken = map(instant, self.snapshots.parts())
+        run_time = max(run_time, max(taken, default=EPOCH) + _SECOND)
+        part = f"{label}-{time_label(run_time)}-{files}"
+        self.reads.put(part, batch.where(self._needed_from(run_time)))
         return run_time
 
+    @cached_property
+    def _backlog_files(self) -> int:
+        source = self.data.settings.stream("turnstile")
+        reads = source.read(self.spark, LOGS["turnstile"], "turnstile")
+        return reads.select(F.input_file_name()).distinct().count()
+
     def _needed_from(self, run_time: datetime) -> Column:
         return F.col("dt") >= run_time - timedelta(days=self.data.shift_rules.lookback_days)
 
 
-class ShiftSessions(StreamJob):
-    """Maintain a table of shifts in which late reads split, join or close earlier shifts."""
+class ShiftSessions(ClockedJob):
+    """Maintain a table of shifts in which late reads split, join or close earlier shifts.
+
+    A read cannot undo an earlier start. It can move the end of the shift that it falls into, and of
+    the one before, which may have borrowed that end. So each shift is stored with `dt_settled`, the
+    start after next, and a batch reads only the shifts that are not settled before its reads. Of
+    the stored events it needs those within the longest gap before them, and those of a shift that a
+    late read falls into.
+    """
 
     name = "shift_sessions_live"
     logs = ("turnstile",)
 
-    def __init__(self, spark: SparkSession, settings: SettingsOrFolder) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: SettingsOrFolder,
+        batches_per_trim: int = BATCHES_PER_TRIM,
+    ) -> None:
         super().__init__(spark, settings)
-        self.events = History(spark, self.path("events"), LOGS["turnstile"])
-        self.shifts = Table(
-            spark, self.path("shifts"), SHIFT_SCHEMA, key=["employee_id", "dt_smena_start"]
+        self.events = History(spark, self.path("events"), LOGS["turnstile"], ["dt"])
+        self.result = Table(
+            spark,
+            self.path("shifts"),
+            T.StructType([*SHIFT_SCHEMA, T.StructField("dt_settled", TIMESTAMP)]),
+            sort_by=["dt_settled"],
+            key=["employee_id", "dt_smena_start"],
         )
+        self._batches_per_trim = batches_per_trim
 
-    def prepare(self, turnstile: DataFrame) -> DataFrame:
-        return recent_events(turnstile, self.now(), self.data.shift_rules)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        self.events.put(label, batch)
-        affected = self._affected(self.events.read_part(label))
-
-        def from_then_on(df: DataFrame, time: str) -> DataFrame:
-            earliest = F.timestamp_micros(F.lit(affected.figures["earliest"]).cast("long"))
-            joined = sized_join(df.where(F.col(time) >= earliest), affected, "employee_id")
-            return joined.where(F.col(time) >= F.col("dt_redo")).drop("dt_redo")
+    def admit(self, rows: DataFrame, run_time: datetime, tag: str) -> None:
+        rules = self.data.shift_rules
+        reach = timedelta(hours=max(rules.exit_gap_h, rules.entry_gap_h) + 1)
+        needed_from = run_time - timedelta(days=rules.lookback_days) - reach
+        arrived = recent_events(rows, run_time, rules)
+        self.events.trim(self._batches_per_trim, F.col("dt") >= needed_from)
+        self.events.put(tag, arrived)
+        touched = _earliest(arrived.groupBy("employee_id").agg(F.min("dt").alias("dt_new")))
+
+        def unsettled(shifts: DataFrame) -> DataFrame:
+            return _since(shifts, "dt_settled", touched).drop("dt_new")
+
+        before = materialize(self.result.read(only=unsettled))
+        standing = before.join(touched.rows, "employee_id").where("dt_smena_start < dt_new")
+        cut_into = F.when(F.col("dt_smena_end") >= F.col("dt_new"), F.col("dt_smena_start"))
+        rereads = (
+            stack(touched.rows, standing)
+            .groupBy("employee_id", "dt_new")
+            .agg(F.least(time_after("dt_new", -reach), F.min(cut_into)).alias("dt_reread"))
+        )
+        events = _since(self.events.read(), "dt", _earliest(rereads))
+        after = self._shifts(stack(events, _outline(standing)))
+        self.result.apply(diff(before, after, self.result.key), tag)
 
-        before = self.shifts.read(only=partial(from_then_on, time="dt_smena_start"))
-        after = (
-            sessionize(from_then_on(self.events.read(), "dt"), self.data.shift_rules)
+    def read(self) -> DataFrame:
+        return self.result.read().select(*SHIFT_SCHEMA.names)
+
+    def _shifts(self, events: DataFrame) -> DataFrame:
+        rules = self.data.shift_rules
+        sequencer = Sequencer.fit(events, ["employee_id"], "dt")
+        is_new = F.col("dt") >= F.col("dt_new")
+        starts = entries(events, sequencer).where(
+            F.col("is_start") | (is_new & starts_shift(rules.exit_gap_h, rules.entry_gap_h))
+        )
+        in_order = Window.partitionBy("employee_id").orderBy("dt_smena_start")
+        return (
+            close_shifts(starts, sequencer)
             .groupBy(*SHIFT_KEY)
             .agg(F.max("office_id").alias("office_id"))
+            .withColumn("dt_settled", F.lead("dt_smena_start", 2).over(in_order))
         )
-        self.shifts.apply(diff(before, after, self.shifts.key))
 
-    def read(self) -> DataFrame:
-        return self.shifts.read()
-
-    def _affected(self, arrived: DataFrame) -> Measured:
-        """Per employee with new events, the time `dt_redo` from which their shifts may change.
-
-        An event cannot undo an earlier start. It can move the end of the shift that it falls into,
-        and of the one before, which may have borrowed that end. So work resumes at the second start
-        before the first new event, or from the beginning if there is none.
-        """
-        firsts = measure(arrived.groupBy("employee_id").agg(F.min("dt").alias("dt_new")))
-        stored = self.shifts.read(only=partial(prefilter, few=firsts, key="employee_id"))
-        earlier = stored.join(firsts.rows, "employee_id").where("dt_smena_start < dt_new")
-        recent = top_k(earlier, ["employee_id"], [F.desc("dt_smena_start")], 2, "back")
-        resume = firsts.rows.join(recent.where(F.col("back") == 2), "employee_id", "left").select(
-            "employee_id", F.coalesce("dt_smena_start", F.lit(EPOCH)).alias("dt_redo")
-        )
-        return measure(resume, earliest=F.min(F.unix_micros("dt_redo")))
 
+def _earliest(bounds: DataFrame) -> Measured:
+    """Store a row per employee whose last column is a time, noting the `earliest` of those."""
+    return measure(bounds, earliest=F.min(F.unix_micros(bounds.columns[-1])))
+
+
+def _since(df: DataFrame, time: str, bounds: Measured) -> DataFrame:
+    """The rows whose time is null or not before their employee's bound; old files are skipped."""
+
+    def reaches(bound: Column) -> Column:
+        return F.isnull(time) | (F.col(time) >= bound)
+
+    theirs = sized_join(df.where(reaches(bounds.time("earliest"))), bounds, "employee_id")
+    return theirs.where(reaches(F.col(bounds.rows.columns[-1])))
+
+
+def _outline(shifts: DataFrame) -> DataFrame:
+    """The two events by which a stored shift stands in for all of its own."""
+    starts = shifts.withColumns(
+        {"dt": F.col("dt_smena_start"), "is_in": F.lit(ENTRY), "is_start": F.lit(True)}
+    )
+    ends = shifts.withColumns({"dt": F.col("dt_smena_end"), "is_in": F.lit(EXIT)})
+    return stack(starts, ends.dropna(subset=["dt"])).drop(*SHIFT_KEY[1:], "dt_settled")
 
-class OfficePresence(StreamJob):
+
+class OfficePresence(ClockedJob):
     """Keep a board of how many people are inside each office, and how many for too long."""
 
     name = "office_presence"
     logs = ("turnstile",)
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, settings: SettingsOrFolder) -> None:
         super().__init__(spark, settings)
-        self.inside = Table(spark, self.path("inside"), LOGS["turnstile"], key=["employee_id"])
-        self.board = Table(spark, self.path("board"), BOARD_SCHEMA)
-
-    def prepare(self, turnstile: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("dt", "is_in", or_zero("office_id").alias("office_id")))
-        return (
-            gate_events(turnstile)
-            .where(happened_by(self.now()))
-            .groupBy("employee_id")
-            .agg(latest.alias("latest"))
-            .select("employee_id", "latest.*")
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.inside.merge(batch, delete_if=F.col("is_in") != ENTRY)
-        stayed_long = is_long(hour_diff("dt", self.now()), self.data.shift_rules)
-        self.board.replace(
-            self.inside.read()
+        self.latest = Table(spark, self.path("latest"), LOGS["turnstile"], key=["employee_id"])
+        self.result = Table(spark, self.path("board"), BOARD_SCHEMA)
+
+    def admit(self, rows: DataFrame, run_time: datetime, tag: str) -> None:
+        arrived = measure(_latest_events(gate_events(rows)))
+        theirs = partial(sized_join, few=arrived, key="employee_id", how="left_semi")
+        before = self.latest.read(only=theirs)
+        self.latest.apply(diff(before, _latest_events(stack(before, arrived.rows)), self.latest.key))
+        stayed_long = is_long(hour_diff("dt", run_time), self.data.shift_rules)
+        board = (
+            self.latest.read(only=lambda events: events.where(F.col("is_in") == ENTRY))
             .groupBy("office_id")
             .agg(
                 F.count("*").alias("n_inside"),
@@ -170,6 +236,13 @@ class OfficePresence(StreamJob):
                 F.min("dt").alias("oldest_entry"),
             )
         )
+        self.result.replace(board, tag)
 
-    def read(self) -> DataFrame:
-        return self.board.read()
+    def ages_between(self, earlier: datetime, later: datetime) -> bool:
+        """Stays are counted in clock hours."""
+        return (earlier - EPOCH) // _HOUR != (later - EPOCH) // _HOUR
+
+
+def _latest_events(events: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("dt", "is_in", or_zero("office_id").alias("office_id")))
+    return events.groupBy("employee_id").agg(latest.alias("latest")).select("employee_id", "latest.*")

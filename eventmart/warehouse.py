@@ -81,9 +81,8 @@ class Warehouse:
         return side_by_side(self.spark, self.read, tables)
 
     def stream(self, table: str) -> DataFrame:
-        """An input log as a stream with its declared schema."""
-        source = self.settings.streams.get(table) or self.settings.source(table)
-        return source.stream(self.spark, INPUTS[table])
+        """An input log as a stream with its declared schema, which arriving files must have."""
+        return self.settings.stream(table).stream(self.spark, INPUTS[table], table)
 
     def target(self, table: str) -> str:
         """The location of a stored table: the configured one, or a scratch folder."""

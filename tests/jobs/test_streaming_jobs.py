@@ -1,6 +1,7 @@
 """Each job gets its rows in several deliveries, and a new instance picks up every delivery."""
 
 import itertools
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -11,6 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from eventmart.plans.shifts.reports import shift_sessions
+from eventmart.session import session_conf
 from eventmart.sources.schemas import LOGS
 from eventmart.sources.source import Source
 from eventmart.streaming.items import ItemLocations
@@ -19,10 +22,12 @@ from eventmart.streaming.orders import OrderLogIngest, StartTimeouts
 from eventmart.streaming.stages import OrderStages, StageChangeFeed
 from eventmart.streaming.turnstile import LongShiftMonitor, OfficePresence, ShiftSessions
 from tests.support import (
+    Interrupted,
     arrow_table,
     assert_same_rows,
     interrupt,
     jan,
+    measured_work,
     rows_of,
     storing,
     write_tables,
@@ -211,3 +216,123 @@ def test_a_replayed_trigger_keeps_its_run_time_and_counts_its_reads_once(feed):
     snapshot = feed.deliver(monitor, [1, 1, 1], turnstile=earlier_shift)
     assert_same_rows(snapshot, [(1, 3, entry[2], 0, 0, 16, 9.0, 0, 0, jan(31))])
     assert len(monitor(feed.spark, feed.settings).snapshots.parts()) == 2
+
+
+def test_every_trigger_of_the_monitor_has_a_run_time_of_its_own(feed):
+    one_by_one = Source(path=str(feed.folder / "turnstile"), options={"maxFilesPerTrigger": "1"})
+    (feed.folder / "turnstile" / "4.parquet").unlink()
+    feed.settings = replace(feed.settings, streams={"turnstile": one_by_one})
+    feed.land(turnstile=[(1, 3, jan(29), 1)])
+    for employee in (2, 3):
+        feed.deliver(LongShiftMonitor, turnstile=[(employee, 3, jan(29), 1)])
+    snapshots = LongShiftMonitor(feed.spark, feed.settings).snapshots
+    assert snapshots.parts() == {"20240130T235959Z", "20240131T000000Z", "20240131T000001Z"}
+
+
+EARLY, NOON = jan(30, "12:00:05"), jan(30, "12:00")
+READS = {"turnstile": [(1, 3, jan(30, "08:00"), 1), (1, 3, EARLY, 0)]}
+WORK = {"operations": [(1, 1, 1004, NOON), (1, 1, 1004, EARLY), (1, 1, 1004, EARLY)]}
+
+
+@pytest.mark.parametrize(
+    ("job", "rows", "figure", "at_noon", "afterwards"),
+    [
+        (OfficePresence, READS, "sum(n_inside)", 1, None),
+        (ShiftSessions, READS, "count(dt_smena_end)", 0, 1),
+        (OperationThroughput, WORK, "sum(qty_opers)", 4, 12),
+        (WorkBursts, WORK, "sum(qty_opers)", 1, 3),
+    ],
+)
+def test_a_row_ahead_of_the_clock_counts_once_when_its_time_has_come(
+    feed, job, rows, figure, at_noon, afterwards
+):
+    def run_at(time, **logs):
+        feed.settings = replace(feed.settings, as_of=time)
+        return feed.deliver(job, **logs).selectExpr(figure).first()[0]
+
+    assert run_at(NOON, **rows) == at_noon
+    for _ in range(2):
+        with feed.monkeypatch.context() as patch, pytest.raises(Interrupted):
+            interrupt(patch, at_write=1)
+            run_at(jan(30, "12:01"))
+    assert run_at(jan(30, "12:02")) == run_at(jan(31)) == afterwards
+
+
+def test_the_board_ages_without_new_reads(feed):
+    feed.settings = replace(feed.settings, as_of=NOON)
+    assert feed.deliver(OfficePresence, turnstile=READS["turnstile"][:1]).first().n_long == 0
+    feed.settings = replace(feed.settings, as_of=jan(31))
+    assert feed.deliver(OfficePresence).first().n_long == 1
+
+
+def test_a_file_without_a_column_fails_before_its_batch_is_committed(feed):
+    file, reads = feed.folder / "turnstile" / "renamed.parquet", READS["turnstile"][:1]
+    table = arrow_table(LOGS["turnstile"], reads)
+    pq.write_table(table.rename_columns({"is_in": "direction"}), file)
+    with pytest.raises(StreamingQueryException, match="turnstile lacks required columns: is_in"):
+        feed.deliver(OfficePresence)
+    pq.write_table(table, file)
+    assert feed.deliver(OfficePresence).first().n_inside == 1
+
+
+def test_shifts_from_reads_in_any_order_equal_the_batch_report(feed):
+    chance = random.Random(1)
+    reads = [
+        (employee, 3, jan(17) + timedelta(hours=chance.randrange(330)), chance.randrange(2))
+        for employee in range(60)
+        for _ in range(employee)
+    ]
+    reads.sort(key=lambda read: read[2] + timedelta(hours=chance.expovariate(1 / 20)))
+    for first in range(0, len(reads), 450):
+        job = partial(ShiftSessions, batches_per_trim=2)
+        shifts = feed.deliver(job, turnstile=reads[first : first + 450])
+    expected = shift_sessions(feed.spark, feed.settings).select(*shifts.columns).distinct()
+    assert_same_rows(shifts, expected)
+
+
+def test_ingest_folds_its_parts_and_still_knows_every_change(feed):
+    job = partial(OrderLogIngest, batches_per_trim=2)
+    changes = [change(1, log_id, 7, 4, jan(1)) for log_id in range(3)]
+    for count in (1, 2, 3):
+        history = feed.deliver(job, [1], order_details=changes[:count])
+    assert_same_rows(history, changes)
+    assert len(job(feed.spark, feed.settings).history.parts()) == 1
+
+
+def test_a_rewritten_item_log_is_read_anew(feed):
+    feed.deliver(
+        OrderStages, order_details=[change(1, 5, 7, 18, jan(2))], item_states=[(7, "FTC", jan(3))]
+    )
+    newest = max((feed.folder / "item_states").iterdir())
+    pq.write_table(arrow_table(LOGS["item_states"], [(7, "other", jan(2))]), newest)
+    assert feed.deliver(OrderStages).first().stage == 2
+
+
+def long_history(number: int) -> dict:
+    """The n-th row of each log. Badges work a shift a day, and positions close at once."""
+    time = jan(17) + timedelta(seconds=25 * number)
+    shift = jan(17, "08:00") + timedelta(days=number // 3000, hours=number % 2 * 8)
+    return {
+        "order_details": change(number, number, number, 14, time),
+        "item_states": (number, "FTC", time),
+        "operations": (number, number % 100, 1004, time),
+        "turnstile": (number % 3000 // 2, 3, shift, 1 - number % 2),
+    }
+
+
+@pytest.mark.parametrize(
+    ("job", "files"),
+    [(OrderStages, 2), (OrderLogIngest, 1), (StartTimeouts, 1), (WorkBursts, 1), (ShiftSessions, 5)],
+)
+def test_a_small_batch_reads_only_a_few_files_of_a_long_history(feed, job, files):
+    history = [long_history(number) for number in range(36_000)]
+    with session_conf(feed.spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+        feed.deliver(job, **{log: [rows[log] for rows in history] for log in history[0]})
+    with measured_work(feed.spark) as work:
+        feed.deliver(
+            job,
+            order_details=[change(10**6, 10**6, 35_999, 18, jan(30))],
+            operations=[(35_999, 1, 1004, jan(30, "01:00"))],
+            turnstile=[(1, 3, jan(30, "08:00"), 1), (10**6, 3, jan(30, "08:00"), 1)],
+        )
+    assert work.scanned // 1000 <= files
