@@ -7,7 +7,9 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from eventmart.jobs import (
+    dictionary_load,
     imports,
+    log_copy,
     operations_store,
     order_log,
     shift_history,
@@ -54,6 +56,8 @@ JOBS: dict[str, Task] = {
         order_log.closed_position_purge,
         turnstile_load.turnstile_validated_load,
         operations_store.operations_sorted_store,
+        dictionary_load.refresh_dictionaries,
+        log_copy.reconcile_log_copy,
         imports.import_table,
         imports.extract_database,
     )

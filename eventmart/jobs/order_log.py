@@ -37,11 +37,11 @@ def position_version_upsert(spark: SparkSession, settings: SettingsOrFolder) ->
 
 def split_by_time(log: DataFrame, boundaries: Sequence[datetime]) -> list[DataFrame]:
     """Cut a log at ascending times. Rows without a time go with the last part."""
-    passed = (
-        F.coalesce(F.col("dt") >= boundary, F.lit(True)).cast("int") for boundary in boundaries
-    )
-    part = sum(passed, F.lit(0))
-    return [log.where(part == number) for number in range(len(boundaries) + 1)]
+    time, parts = F.col("dt"), []
+    for boundary in boundaries:
+        parts.append(log.where(time < boundary))
+        log = log.where((time >= boundary) | time.isNull())
+    return [*parts, log]
 
 
 def upsert_newer(table: Table, load: DataFrame, version: str) -> None:
@@ -55,14 +55,15 @@ def upsert_newer(table: Table, load: DataFrame, version: str) -> None:
 def closed_position_purge(spark: SparkSession, settings: SettingsOrFolder) -> DataFrame:
     """Delete all rows of closed positions from `open_order_log`, a stored copy of the change log.
 
-    The copy is made first if it is missing. The source is never changed. Returns the stored rows.
+    Every run first brings the copy up to date, and frees that full copy once the purged one is
+    published. The source is never changed. Returns the stored rows.
     """
     data = Warehouse(spark, settings)
     table = Table(spark, data.target("open_order_log"), LOGS["order_details"])
-    if not table.exists():
-        table.replace(data.order_details)
+    table.replace(data.order_details)
     table.replace(without_closed_positions(table.read(), data.order_rules))
     data.expose(table)
+    table.free_own_superseded()
     return table.read()
 
 

@@ -1,4 +1,4 @@
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from eventmart import Warehouse
 from eventmart.jobs import stage_mart
+from eventmart.jobs.dictionary_load import refresh_dictionaries
+from eventmart.jobs.log_copy import daily_copy, reconcile_log_copy
 from eventmart.jobs.operations_store import operations_sorted_store
 from eventmart.jobs.order_log import (
     closed_position_purge,
@@ -18,11 +20,12 @@ from eventmart.jobs.order_log import (
 from eventmart.jobs.shift_history import long_shift_hourly_history, long_shift_report
 from eventmart.jobs.turnstile_load import turnstile_validated_load
 from eventmart.plain_sql import plain_sql
+from eventmart.plans.quality.dictionaries import DictionaryError
 from eventmart.scratch import shared_folder
 from eventmart.session import session_conf
 from eventmart.settings import EXTRACT_AS_OF
 from eventmart.sinks.tables import Table
-from eventmart.sources.schemas import LOGS, SchemaError
+from eventmart.sources.schemas import DICTIONARIES, LOGS, SchemaError
 from eventmart.sources.source import Source
 from tests.support import (
     Interrupted,
@@ -32,9 +35,11 @@ from tests.support import (
     folders_in,
     interrupt,
     jan,
+    physical_plan,
     rows_of,
     run_sql,
     storing,
+    write_tables,
 )
 
 SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -182,3 +187,68 @@ def test_stored_operations_are_in_time_order_with_statistics(spark, awkward_dir,
     assert times == sorted(times)
     for file in tmp_path.rglob("*.parquet"):
         assert pq.read_metadata(file).row_group(0).column(3).statistics.has_min_max
+
+
+def test_every_load_pushes_its_time_bounds_into_the_scan(spark, awkward_dir):
+    for load in split_by_time(Warehouse(spark, awkward_dir).order_details, [jan(18), jan(25)]):
+        assert "(dt" in physical_plan(load).split("PushedFilters: [")[1].split("ReadSchema")[0]
+
+
+@pytest.mark.parametrize(
+    ("job", "dictionary"),
+    [(stage_mart.order_stage_report, "storage_places"), (long_shift_report, "departments")],
+)
+def test_nothing_is_written_when_a_dictionary_repeats_a_key(spark, tmp_path, job, dictionary):
+    inputs = write_tables(tmp_path / "inputs", **{dictionary: [(5, 1), (5, 2)]})
+    with pytest.raises(DictionaryError, match=dictionary):
+        job(spark, storing(inputs, tmp_path))
+    assert folders_in(tmp_path) == ["inputs"]
+
+
+def test_a_second_purge_follows_a_grown_source_and_frees_its_full_copy(spark, tmp_path):
+    started, closed = (1, 1, 7, 18, jan(1), None, 1), (1, 2, 7, 14, jan(2), None, 1)
+    other = (2, 3, 8, 4, jan(3), None, 0)
+    for log, left in [([started], [started]), ([started, closed, other], [other])]:
+        inputs = write_tables(tmp_path / "inputs", order_details=log)
+        assert_same_rows(closed_position_purge(spark, storing(inputs, tmp_path)), left)
+    on_disk = (tmp_path / "open_order_log").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in on_disk) == 2
+
+
+def test_only_keys_whose_rows_agree_reach_a_dictionary(spark, tmp_path):
+    sound, faulty = [(1, 5), (1, 5), (2, None), (2, None)], [(3, 5), (3, 5), (3, None), (None, 4)]
+    settings = storing(write_tables(tmp_path / "inputs", employees=sound + faulty), tmp_path)
+    for _ in range(2):
+        verdicts = refresh_dictionaries(spark, settings).drop("dictionary_name")
+    assert_same_rows(
+        verdicts, [(1, 2, "accepted"), (2, 2, "accepted"), (3, 3, "conflict"), (None, 1, "conflict")]
+    )
+    for name, rows in [("employees", set(sound)), ("employees_quarantine", faulty)]:
+        assert_same_rows(Table(spark, str(tmp_path / name), DICTIONARIES["employees"]).read(), rows)
+
+
+def test_only_the_days_that_differ_are_reloaded_even_across_a_stop(spark, tmp_path, monkeypatch):
+    def reconcile(*operations):
+        write_tables(tmp_path / "inputs", operations=operations)
+        return reconcile_log_copy(spark, settings)
+
+    settings = storing(tmp_path / "inputs", tmp_path)
+    same, vanished = [(1, None, 4, None), (1, 2, 4, jan(1))] * 2, (1, 2, 4, jan(4))
+    reconcile(*same, (1, 2, 4, jan(2)), (1, None, 4, jan(3)), vanished)
+    source = [*same, *[(1, 2, 4, jan(2))] * 2, (1, 0, 4, jan(3))]
+    interrupt(monkeypatch, at_write=1)
+    with pytest.raises(Interrupted):
+        reconcile(*source)
+    assert_same_rows(
+        reconcile(*source),
+        [
+            (date(1970, 1, 1), 2, 2, 0, 0, False, 2),
+            (date(2024, 1, 1), 2, 2, 0, 0, False, 2),
+            (date(2024, 1, 2), 2, 2, 0, 0, False, 2),
+            (date(2024, 1, 3), 1, 1, 1, 1, True, 1),
+            (date(2024, 1, 4), 0, 1, 0, 1, True, 0),
+        ],
+    )
+    assert reconcile(*source).where("is_reloaded").isEmpty()
+    assert_same_rows(daily_copy(Warehouse(spark, settings), "operations").read(), source)
+    assert len(folders_in(tmp_path / "operations_copy")) == 5 + 3
