@@ -72,9 +72,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         .distinct(),
         longest=F.max("n"),
     )
-    parts = docs.select(
-        doc_key(), F.inline_outer(_parts(text_or_empty(), digests.figures["longest"] or 0))
-    )
+    listed = _parts(text_or_empty(), digests.figures["longest"] or 0).alias("parts")
+    parts = docs.select(doc_key(), listed).select("doc_key", F.inline_outer("parts"))
     leniency = F.array_position(F.lit(list(reversed(CATEGORIES))), F.col("category"))
     breadth = F.array_position(F.lit(["text", "paragraph", "line"]), F.col("scope"))
     findings = (
