@@ -139,6 +139,7 @@ def _replies(requests: pa.Table) -> pa.Table:
 
 def _counts(slots: np.ndarray, replies: pa.Table) -> np.ndarray:
     keys, sizes = unnest(replies["keys"])
-    repeated = np.repeat(np.asarray(replies["bucket"], np.int64), sizes) << 32 | keys.view(np.uint32)
+    buckets = np.repeat(np.asarray(replies["bucket"], np.int64), sizes)
+    repeated = buckets << 32 | keys.view(np.uint32)
     found = pc.index_in(pa.array(slots), pa.array(repeated)).fill_null(len(repeated))
     return np.append(unnest(replies["counts"])[0], np.int32(1))[found.to_numpy()]

@@ -28,8 +28,8 @@ def with_totals(df: DataFrame, key: str, spread_by: Sequence[str], **totals: Tot
         *(fold(value).alias(name) for name, (fold, value) in totals.items())
     )
     shards = Window.partitionBy(key)
-    whole = partial.withColumns({name: fold(name).over(shards) for name, (fold, _) in totals.items()})
-    return sharded.join(whole, [key, _SHARD]).drop(_SHARD)
+    whole = {name: fold(name).over(shards) for name, (fold, _) in totals.items()}
+    return sharded.join(partial.withColumns(whole), [key, _SHARD]).drop(_SHARD)
 
 
 def spread_join(many: DataFrame, few: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:

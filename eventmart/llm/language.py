@@ -58,7 +58,9 @@ def fit_language_filter(
     with very many languages they get fuller, which the correction allows for.
     """
     texts = labelled.where(F.isnotnull("lang")).select("lang", _text())
-    counted = texts.mapInArrow(lambda rows: _count_grams(rows, orders), "lang string, gram int, n long")
+    counted = texts.mapInArrow(
+        lambda batches: _count_grams(batches, orders), "lang string, gram int, n long"
+    )
     with working_tables():
         counts = store(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))).rows
         totals = store(counts.groupBy("lang").agg(F.sum("n").alias("total")))

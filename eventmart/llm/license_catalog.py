@@ -107,8 +107,8 @@ _GNU_HEADER = """This program is free software: you can redistribute it and/or m
 terms of the {name} as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version."""
 
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 http://mozilla.org/MPL/2.0/."""
 
 # What may stand before a licence's name in a one-line notice.
@@ -124,7 +124,8 @@ def license_names() -> list[tuple[str, str, str]]:
     licenses = list(_NAMED)
     for stem, category, name, versions in _VERSIONED:
         for version in versions:
-            forms = product((name, stem), ("version", "v", ""), {version, version.removesuffix(".0")})
+            numbers = (version, version.removesuffix(".0"))
+            forms = product((name, stem), ("version", "v", ""), numbers)
             licenses.append((f"{stem}-{version}", category, [" ".join(form) for form in forms]))
     for (short, category, name), version in product(_CREATIVE_COMMONS, ("3.0", "4.0")):
         endings = ("", "License", "International License")

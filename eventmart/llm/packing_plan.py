@@ -95,7 +95,8 @@ class _Stock:
         parts = next((k for k in range(1, _MOST_PARTS + 1) if self._ways[k, gap]), 0)
         if not parts:
             return 0
-        options = np.flatnonzero((self._counts[: gap + 1] > 0) & (self._ways[parts - 1, gap::-1] > 0))
+        rest_is_a_sum = self._ways[parts - 1, gap::-1] > 0
+        options = np.flatnonzero((self._counts[: gap + 1] > 0) & rest_is_a_sum)
         for length in options[np.argsort(abs(options * parts - gap), kind="stable")].tolist():
             self.add(length, -1)
             completes = self._ways[parts - 1, gap - length] > 0

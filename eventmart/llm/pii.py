@@ -2,8 +2,8 @@
 
 Strict base rules find well-formed e-mail addresses, IPv4 addresses, card and phone numbers. Loose
 generators propose much more, trees score each proposal by its format and context, and a threshold
-per kind, calibrated on held-out examples, selects. The trees are fitted by Spark ML and then written
-as one SQL expression, so detection uses built-in functions only.
+per kind, calibrated on held-out examples, selects. The trees are fitted by Spark ML and then
+written as one SQL expression, so detection uses built-in functions only.
 """
 
 import re
@@ -53,7 +53,8 @@ def fit_pii_detector(
     """
     with working_tables():
         keyed = examples.select(text_key().alias("doc_key"), "text", "spans")
-        sample = store(keyed.dropDuplicates(["doc_key"]).orderBy("doc_key").limit(max_examples)).rows
+        shuffled = keyed.dropDuplicates(["doc_key"]).orderBy("doc_key")
+        sample = store(shuffled.limit(max_examples)).rows
         proposals = candidates(sample, F.col("doc_key")).where(~F.col("is_base"))
         is_right = F.exists(
             "spans",
@@ -163,7 +164,8 @@ def _boost(training: DataFrame, n_trees: int, depth: int) -> tuple[str, ...]:
     booster = GBTClassifier(
         maxIter=n_trees, maxDepth=depth, stepSize=0.4, maxBins=64, checkpointInterval=-1, seed=1
     )
-    model = booster.fit(training.select("label", array_to_vector(F.array(*FEATURES)).alias("features")))
+    vectors = array_to_vector(F.array(*FEATURES)).alias("features")
+    model = booster.fit(training.select("label", vectors))
     return tuple(
         f"{weight}D * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]))}"
         for tree, weight in zip(model.trees, model.treeWeights)

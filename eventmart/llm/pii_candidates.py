@@ -42,7 +42,10 @@ _DOT = r"(?:\.| ?[\[(](?i:dot)[\])] ?)"
 # on very long runs of digits or letters.
 GENERATORS = (
     Generator(
-        "email", _AT, rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "true"
+        "email",
+        _AT,
+        rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        "true",
     ),
     Generator("ip", _DIGIT, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _OCTETS),
     Generator(
@@ -81,8 +84,8 @@ _CUES = {
     "secret": "token|key|secret|passw|bearer",
 }
 _OTHER_CUES = (
-    "(order|invoice|isbn|version|release|commit|sha|hash|checksum|tracking|serial|part|timestamp|id)"
-    "(?![a-z])"
+    "(order|invoice|isbn|version|release|commit|sha|hash|checksum|tracking|serial|part"
+    "|timestamp|id)(?![a-z])"
 )
 
 

@@ -1,7 +1,7 @@
 """Invented sentences with labelled spans, to train the detector where no labels are at hand.
 
-Each sets a random value of some format among ordinary words, with or without words that announce it.
-Half of the formats are personal data, and the rest are the codes and numbers that resemble it.
+Each sets a random value of some format among ordinary words, with or without words that announce
+it. Half of the formats are personal data, and the rest are codes and numbers that resemble it.
 """
 
 import string
@@ -23,22 +23,28 @@ _FAMILIES = (
     (
         "email",
         ("", "e-mail: ", "write to "),
-        ("~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~(at)~~~~~.org", "~~é~.##@~~~~#.~~~~~~~.com",
-         "~~~~ @ ~~~~~.net", "~~~~##@~~~ü~~.de"),
+        (
+            "~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~(at)~~~~~.org", "~~é~.##@~~~~#.~~~~~~~.com",
+            "~~~~ @ ~~~~~.net", "~~~~##@~~~ü~~.de",
+        ),
     ),
     ("", ("", "see ", "install "), ("~~~~~@#.##.#", "~~~ @ ##", "~~~~@#x", "~~~~ (at) ~~~~")),
     (
         "ip",
         ("", "client ", "IP address "),
-        ("2001:%%%:%%%%:%%%%:%%%%:%%%%:%%%:%%%%", "fe80::%%%%:%%%%:%%%%:%%%%",
-         "2a0%:%%%%:%%::%%", "1##[.]##[.]#[.]1##", "##.1##.##[.]##"),
+        (
+            "2001:%%%:%%%%:%%%%:%%%%:%%%%:%%%:%%%%", "fe80::%%%%:%%%%:%%%%:%%%%",
+            "2a0%:%%%%:%%::%%", "1##[.]##[.]#[.]1##", "##.1##.##[.]##",
+        ),
     ),
     ("", ("", "at ", "version "), ("##:##:##", "#:##:##", "##.#.4##.###", "7##.###.###.###")),
     (
         "card",
         ("", "", "card number ", "Visa: "),
-        ("#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####",
-         "3### ###### #####"),
+        (
+            "#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####",
+            "3### ###### #####",
+        ),
     ),
     ("card", ("card ", "charge to ", "Amex "), ("3" + "#" * 14, "4" + "#" * 12, "#" * 19)),
     ("", ("order ", "tracking no. ", "serial: ", "id=", "0.", "/items/"), ("#" * 16, "#" * 15)),
@@ -46,15 +52,19 @@ _FAMILIES = (
     (
         "phone",
         ("", "call ", "Tel.: "),
-        ("(###) ###-####", "###-###-####", "###.###.####", "+1 (###) ###-####", "1-###-###-####",
-         "0# ## ## ## ##", "+## ## #### ####", "+# ### ### ####", "0### ### ####", "0##/#######"),
+        (
+            "(###) ###-####", "###-###-####", "###.###.####", "+1 (###) ###-####", "1-###-###-####",
+            "0# ## ## ## ##", "+## ## #### ####", "+# ### ### ####", "0### ### ####", "0##/#######",
+        ),
     ),
     ("phone", ("phone ", "mobile: ", "fax "), ("#" * 10, "#### ####", "0" + "#" * 10)),
     (
         "",
         ("", "on ", "about "),
-        ("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "1# ### ###", "2#.###.###",
-         "20##-0#-1# 1#:##", "#.########", "4#.######", "## ## ## ## ## ##", "(19##) ###-###"),
+        (
+            "20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "1# ### ###", "2#.###.###",
+            "20##-0#-1# 1#:##", "#.########", "4#.######", "## ## ## ## ## ##", "(19##) ###-###",
+        ),
     ),
     ("", ("", "invoice ", "part "), ("1" + "#" * 9, "2" + "#" * 8, "20######", "5####-####")),
     ("ssn", ("", "SSN ", "social security number "), ("###-##-####",)),
@@ -75,12 +85,14 @@ _FAMILIES = (
     (
         "",
         ("", "/posts/", "id: "),
-        ("%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~~~~~-~~~-~~~~~~~-~~~~-20##",
-         "~~~~~~_~~~~~~~~_v#_~~~~~"),
+        (
+            "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~~~~~-~~~-~~~~~~~-~~~~-20##",
+            "~~~~~~_~~~~~~~~_v#_~~~~~",
+        ),
     ),
 )
 _WORDS = ("the", "of", "and", "it is", "in", "note", "und", "de la", "here.\n", "with", "(", "2030")
-_ENDINGS = ("", " and so on", ". Then", ", or", "\n", '" as', "!!", ") for", " 24 hours", " 180.5 km")
+_ENDINGS = ("", " and so on", ". Then", ", or", "\n", '" as', "!!", ") for", " 24 h", " 180.5 km")
 
 
 def invented_examples(spark: SparkSession, count: int = 6_000) -> DataFrame:

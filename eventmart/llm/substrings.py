@@ -101,7 +101,8 @@ def _repeats(blocks: TextBlocks, width: int, max_crowd: int) -> DataFrame:
 def _copied_texts(rows: DataFrame, width: int) -> DataFrame:
     """A text that several rows have is sorted once, and is a repeat from end to end."""
     copies = rows.where(F.col("n_bytes") >= width).groupBy("text_key", "n_bytes").count()
-    return copies.where(F.col("count") > 1).withColumns({"start": F.lit(0), "end": F.col("n_bytes")})
+    whole = {"start": F.lit(0), "end": F.col("n_bytes")}
+    return copies.where(F.col("count") > 1).withColumns(whole)
 
 
 def _with_twins(runs: DataFrame) -> DataFrame:
@@ -130,6 +131,7 @@ def _divide(runs: DataFrame, width: int, stride: int) -> DataFrame:
     highest = F.least(lead, band * stride + stride - 1)
     length = highest - F.greatest(last_lead, band * stride) + width
     start = F.col("start") + lead - highest
+    context = F.substring("context", (lead - highest + 1).cast("int"), length.cast("int"))
     core = F.substring("context", (lead - band * stride + 1).cast("int"), width - stride + 1)
     bands = F.sequence(F.floor(last_lead / stride), F.floor(lead / stride))
     parts = runs.withColumn("band", F.explode(bands)).select(
@@ -138,7 +140,7 @@ def _divide(runs: DataFrame, width: int, stride: int) -> DataFrame:
         (start + length).alias("end"),
         F.xxhash64("anchor", "band", core).alias("anchor"),
         highest.alias("lead"),
-        F.substring("context", (lead - highest + 1).cast("int"), length.cast("int")).alias("context"),
+        context.alias("context"),
     )
     return with_totals(parts, "anchor", ["text_key", "start"], crowd=(F.sum, F.lit(1)))
 
@@ -180,7 +182,8 @@ def _shared_runs(block: pa.Table, runs: _Runs, crowds: np.ndarray) -> pa.Table:
     shared = np.flatnonzero(crowds > 1)
     start, end, raw = runs.start[shared], runs.end[shared], data.tobytes()
     contexts: dict[bytes, int] = {}
-    same = np.fromiter((contexts.setdefault(raw[a:b], len(contexts)) for a, b in zip(start, end)), int)
+    numbers = (contexts.setdefault(raw[a:b], len(contexts)) for a, b in zip(start, end))
+    same = np.fromiter(numbers, int)
     _, sent, copies = np.unique(same, return_index=True, return_counts=True)
 
     text, twin = _piece_at(offsets, start), copies[same] > 1

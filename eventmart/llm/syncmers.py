@@ -130,17 +130,16 @@ def shared_passages(
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, _CHUNK_BYTES):
             text, position, hashes = syncmers.anchors(chunk["text"].to_pylist())
-            yield pa.record_batch(
-                {"doc_id": chunk["doc_id"].take(text), "at": position, "hash": hashes.view(np.int64)}
-            )
+            doc_id = chunk["doc_id"].take(text)
+            yield pa.record_batch({"doc_id": doc_id, "at": position, "hash": hashes.view(np.int64)})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     anchors = texts.dropna().mapInArrow(list_anchors, "doc_id long, at long, hash long")
-    first = (F.min, F.struct("doc_id", "at"))
+    first, shift = (F.min, F.struct("doc_id", "at")), F.col("at") - F.col("first.at")
     return (
         with_totals(store(anchors.distinct()).rows, "hash", ["doc_id", "at"], first=first)
         .where(F.col("doc_id") != F.col("first.doc_id"))
-        .groupBy("doc_id", F.col("first.doc_id").alias("source_id"), F.col("at") - F.col("first.at"))
+        .groupBy("doc_id", F.col("first.doc_id").alias("source_id"), shift)
         .agg(
             F.min("at").alias("start"),
             (F.max("at") + syncmers.k).alias("end"),

@@ -88,7 +88,8 @@ class StreamingViterbi:
         score = start[_SCORE] + self._unknown_score
         if best is not None and (self._merges or best[_SCORE] >= score):
             return best
-        return [start[_POSITION] + 1, start, character, tuple(self._spell_unknown(character)), score]
+        ids = tuple(self._spell_unknown(character))
+        return [start[_POSITION] + 1, start, character, ids, score]
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of two neighbours gives just these two again."""

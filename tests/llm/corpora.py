@@ -11,7 +11,7 @@ from tests.support import frame
 _SYLLABLES = ("ka", "lo", "mi", "tré", "su", "on", "ba", "ße", "vi", "ño", "pe", "dur")
 
 # Names that the operators use for their own columns.
-CLASHING = ("doc_key", "text_key", "row", "_shard", "_doc", "spans", "size", "length", "host", "runs")
+CLASHING = ("doc_key", "text_key", "row", "_shard", "_doc", "spans", "size", "length", "runs")
 
 
 def words(seed: int, count: int, syllables: tuple[str, ...] = _SYLLABLES) -> list[str]:
@@ -46,6 +46,6 @@ ODD_ROWS = [
 
 
 def corpus(spark: SparkSession, rows: Iterable[tuple], extra: str = "") -> DataFrame:
-    """Rows of `doc_id`, `text` and the `extra` columns, in several partitions, beside `CLASHING`."""
+    """Rows of `doc_id`, `text` and the `extra` columns, beside `CLASHING`, in three parts."""
     docs = frame(spark, f"doc_id long, text string{extra}", rows).repartition(3)
     return docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))

@@ -18,10 +18,8 @@ def syllables(language: int) -> tuple[str, ...]:
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Eleven made-up languages, more than one byte of a slot holds; each text quotes the next."""
-    rows = [
-        (n, f"{prose(n, 400, syllables(n % 11))} {prose(n, 20, syllables((n + 1) % 11))}", f"l{n % 11}")
-        for n in range(56)
-    ]
+    quotes = [prose(n, 20, syllables((n + 1) % 11)) for n in range(56)]
+    rows = [(n, f"{prose(n, 400, syllables(n % 11))} {quotes[n]}", f"l{n % 11}") for n in range(56)]
     return corpus(spark, [*rows, (70, None, "l1"), (71, "123", "digits"), (72, "abc", None)], LANG)
 
 

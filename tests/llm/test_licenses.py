@@ -11,7 +11,8 @@ NOTHING = ([], None, None, None)
 def test_trivial_differences_are_ignored_and_changed_wording_is_not(spark):
     # The copyright holders are made up for the test.
     heading = "The MIT Licence\r\n\r\nCopyright © 2031 Ann Example.\r\nAll rights reserved.\r\n\r\n"
-    rewrapped = textwrap.fill(MIT.upper().replace('"', "“").replace("SUBLICENSE", "sub-licence"), 50)
+    respelled = MIT.upper().replace('"', "“").replace("SUBLICENSE", "sub-licence")
+    rewrapped = textwrap.fill(respelled, 50)
     commented = textwrap.indent(f"(c) 1999 Example & Co\n{rewrapped}", " * ")
     both = f"Released under the MIT License.\n{prose(1, 50)}\nlicensed under CC-BY-NC 4.0!"
     cases = {

@@ -51,7 +51,8 @@ def test_pieces_without_a_complement_are_packed_by_best_fit():
 
 @pytest.mark.parametrize("median", [40, 250, 600])
 def test_realistic_lengths_come_within_a_thousandth_of_the_lower_bound(median):
-    lengths = np.random.default_rng(1).lognormal(math.log(median), 1, 200_000).astype(int) % 2048 + 1
+    tokens = np.random.default_rng(1).lognormal(math.log(median), 1, 200_000)
+    lengths = tokens.astype(int) % 2048 + 1
     sequences = sum(pattern.count for pattern in plan_packing(Counter(lengths.tolist()), 2048))
     assert sequences <= 1.001 * lengths.sum() / 2048
 
@@ -78,7 +79,8 @@ def test_sequences_hold_exactly_the_tokens_of_the_documents(spark, name):
 
 
 def test_a_length_that_most_pieces_have_is_numbered_by_many_tasks(spark):
-    pieces = spark.range(90_000).selectExpr("if(id % 3 = 0, 7, 3) AS length", "1 AS rank", "2 AS row")
+    columns = ("if(id % 3 = 0, 7, 3) AS length", "1 AS rank", "2 AS row")
+    pieces = spark.range(90_000).selectExpr(*columns)
     with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
         packed = pack_pieces(pieces, 13).withColumn("task", F.spark_partition_id()).toPandas()
     assert packed.task.value_counts().max() < len(packed) / 4

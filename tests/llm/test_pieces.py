@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, frame
 
 # A made-up unigram vocabulary. It has no piece for "c" alone.
 SCORES = {"a": -2.1, "b": -2.3, "ab": -3.05, "ba": -3.9, "aba": -4.7, "bb": -4.95, "abca": -6.0}
-UNKNOWN_SCORE = -16.0
+STEP_SCORES = SCORES | {"c": -16.0}
+FRAGMENTS = [" ", "  ", "the", "ing", "aa", "===", "\n"]
 
 
 @pytest.fixture(scope="module")
@@ -34,9 +35,8 @@ def library(model_file):
 
 
 def best_score(text: str) -> float:
-    options = (SCORES | {"c": UNKNOWN_SCORE}).items()
-    rests = (score + best_score(text[len(piece) :]) for piece, score in options if text.startswith(piece))
-    return max(rests, default=0.0)
+    firsts = filter(text.startswith, STEP_SCORES)
+    return max((STEP_SCORES[piece] + best_score(text[len(piece) :]) for piece in firsts), default=0)
 
 
 @settings(max_examples=300)
@@ -46,11 +46,11 @@ def test_a_unigram_search_finds_the_best_of_all_segmentations(text):
     numbered = {piece: (pieces.index(piece), score) for piece, score in SCORES.items()}
     found = [pieces[n] for n in StreamingViterbi(numbered, lambda _: [-1], False).encode(text)]
     assert "".join(found) == text
-    assert sum(SCORES.get(piece, UNKNOWN_SCORE) for piece in found) == pytest.approx(best_score(text))
+    assert sum(STEP_SCORES[piece] for piece in found) == pytest.approx(best_score(text))
 
 
 @settings(max_examples=500)
-@given(st.lists(st.text(max_size=3) | st.sampled_from([" ", "  ", "the", "ing", "aa", "===", "\n"])))
+@given(st.lists(st.text(max_size=3) | st.sampled_from(FRAGMENTS)))
 def test_ids_equal_those_of_merging(codec, library, parts):
     text = "".join(parts)
     assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text)]
@@ -74,5 +74,6 @@ def test_documents_survive_the_round_trip(spark, model_file, library):
 
 def test_lossy_texts_are_flagged_and_odd_ids_are_decoded(spark, model_file):
     assert not encode_pieces(corpus(spark, [(1, "a▁b")]), model_file).first().round_trip
-    lists = frame(spark, "doc_id long, ids array<long>", [(1, None), (2, [1, 264, 2, None, 2**40, 200])])
+    rows = [(1, None), (2, [1, 264, 2, None, 2**40, 200])]
+    lists = frame(spark, "doc_id long, ids array<long>", rows)
     assert_same_rows(decode_pieces(lists, model_file), [(1, ""), (2, "a ⁇  ⁇ �")])

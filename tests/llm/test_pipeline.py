@@ -31,7 +31,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert kept == [[1, 1, 2, 3, 4, 6], [1, 1, 2, 4, 6], [1, 2, 6], [1, 2, 6]]
 
     final = {1: texts[1], 2: article, 6: f"{letter} [EMAIL]", **dict(ODD_ROWS[5:])}
-    assert_same_rows(docs, [(doc_id, text, None, None, len(text)) for doc_id, text in final.items()])
+    assert_same_rows(docs, [(n, text, None, None, len(text)) for n, text in final.items()])
     pieces = corpus_pipeline.pack_sequences(spark, docs, "")
     assert_same_rows(pieces.where("piece = 0").select("doc_id"), [(doc_id,) for doc_id in final])
 

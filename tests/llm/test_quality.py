@@ -44,8 +44,8 @@ def test_the_fitted_prior_is_the_one_that_made_the_hosts(spark):
     rows = [(str(h), ["symbols"] * (n < bad)) for h, bad in enumerate(failures) for n in range(10)]
     hosts = host_verdicts(frame(spark, "host string, failed_rules array<string>", rows))
     rates = rows_of(hosts.select(F.col("host").cast("int"), "host_failure_rate", "symbols_rate"))
-    posterior = [(bad + 2) / (10 + 10) for bad in failures]
-    assert [row[1] for row in rates] == [row[2] for row in rates] == pytest.approx(posterior, abs=0.02)
+    posterior = pytest.approx([(bad + 2) / (10 + 10) for bad in failures], abs=0.02)
+    assert [row[1] for row in rates] == [row[2] for row in rates] == posterior
 
 
 def test_no_documents_give_no_rows(spark):

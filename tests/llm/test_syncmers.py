@@ -45,7 +45,8 @@ def test_equal_texts_get_equal_fingerprints_whatever_their_neighbours(spark):
 
 def test_a_copied_passage_is_located_in_both_documents(spark):
     lead, passage, other_lead = prose(1, 50) + "|", prose(2, 200), prose(3, 120) + "/"
-    docs = [(1, lead + passage), *[(2, other_lead + passage + "?" + prose(4, 30))] * 2, *ODD_ROWS[:5]]
+    copier = (2, other_lead + passage + "?" + prose(4, 30))
+    docs = [(1, lead + passage), copier, copier, *ODD_ROWS[:5]]
     [(doc_id, start, end, source, source_start, _)] = rows_of(shared_passages(corpus(spark, docs)))
     assert (doc_id, source, start - source_start) == (2, 1, len(other_lead) - len(lead))
     assert 0 <= start - len(other_lead) < 20 and 0 <= len(other_lead + passage) - end < 20
