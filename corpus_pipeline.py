@@ -2,7 +2,7 @@
 
 A stage takes a session, the documents that the stage before it kept, and the input folder. All but
 the last return the five columns of `documents`, with `n_chars` counted anew where texts change;
-other input columns are dropped. Any column may be null, rows may repeat, and the table may be empty.
+other input columns are dropped. Any column may be null, rows may repeat, and there may be none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each family of near copies (5-word shingles, Jaccard 0.8), keep the one with the least id."""
+    """Keep the least id of each family of near copies (5-word shingles, Jaccard 0.8)."""
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
