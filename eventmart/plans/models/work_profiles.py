@@ -96,7 +96,8 @@ def _distances(profiles: DataFrame) -> DataFrame:
         F.sum(usual**2).alias("all_squares"), F.count("*").alias("n_groups")
     )
     unused = F.greatest(F.max("all_squares") - F.sum(usual**2), F.lit(0.0))
-    squares = F.sum((share - usual) ** 2) + or_zero(F.when(F.count("*") < F.max("n_groups"), unused))
+    lacks_groups = F.count("*") < F.max("n_groups")
+    squares = F.sum((share - usual) ** 2) + or_zero(F.when(lacks_groups, unused))
     return (
         sized_join(profiles, means, "entry")
         .join(F.broadcast(one_row_per_cluster), "cluster_no")

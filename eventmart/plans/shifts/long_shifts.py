@@ -171,7 +171,7 @@ def _any_hot(suspects: Measured) -> bool:
 
 
 def _each_copy(counted: DataFrame, suspects: Measured) -> DataFrame:
-    """A row per repeated entry. Only a hot badge can have more of them than one task should make."""
+    """A row per repeated entry. Only a hot badge can have too many of them for one task."""
     if _any_hot(suspects):
         return expand_copies(counted).drop("copy_no")
     return counted.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")

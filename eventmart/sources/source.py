@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from eventmart.sinks.tables import Table
 from eventmart.sources.schemas import (
@@ -100,20 +101,10 @@ class Source:
             self.read(spark, declared, table)
         if self.format not in ("parquet", "orc"):
             return reader.schema(declared).load(self.path).select(*declared.names)
-
-        marks = {column.name: _ABSENT[column.dataType] for column in declared}
-        filled = [
-            T.StructField(column.name, column.dataType, True, {"EXISTS_DEFAULT": marks[column.name]})
-            for column in declared
-        ]
-        lacking = F.concat_ws(", ", *(F.when(F.col(n) == F.expr(mark), n) for n, mark in marks.items()))
-        complaint = F.concat(F.lit(f"{table} lacks required columns: "), lacking)
-        rows = reader.schema(T.StructType(filled)).load(self.path)
-        checked = rows.where(F.assert_true(lacking == "", complaint).isNull())
-        return checked.select(*(F.col(name).alias(name, metadata={}) for name in declared.names))
+        return _refusing_absent_columns(reader, self.path, declared, table)
 
     def files(self, spark: SparkSession) -> DataFrame:
-        """The source's files in `FILE_SCHEMA`. A source without files always appears just changed."""
+        """The files in `FILE_SCHEMA`. A source that is not files always appears just changed."""
         if self.format not in _FILE_FORMATS:
             listing = spark.range(1).select(F.lit(self.format), "id", F.current_timestamp())
         else:
@@ -152,6 +143,20 @@ class Source:
         return reader.schema(declared).json(self.path)
 
 
+def _refusing_absent_columns(
+    reader: DataStreamReader, path: str, declared: T.StructType, table: str
+) -> DataFrame:
+    filled, absent = T.StructType(), []
+    for column in declared:
+        mark = _ABSENT[column.dataType]
+        filled.add(column.name, column.dataType, metadata={"EXISTS_DEFAULT": mark})
+        absent.append(F.when(F.col(column.name) == F.expr(mark), column.name))
+    lacking = F.concat_ws(", ", *absent)
+    complaint = F.concat(F.lit(f"{table} lacks required columns: "), lacking)
+    rows = reader.schema(filled).load(path).where(F.assert_true(lacking == "", complaint).isNull())
+    return rows.select(*(F.col(name).alias(name, metadata={}) for name in declared.names))
+
+
 def _json_fields(lines: DataFrame, wanted: list[str]) -> list[str]:
     """The wanted fields that some record has; all of them if there are no records.
 

@@ -225,7 +225,8 @@ class OfficePresence(ClockedJob):
         arrived = measure(_latest_events(gate_events(rows)))
         theirs = partial(sized_join, few=arrived, key="employee_id", how="left_semi")
         before = self.latest.read(only=theirs)
-        self.latest.apply(diff(before, _latest_events(stack(before, arrived.rows)), self.latest.key))
+        after = _latest_events(stack(before, arrived.rows))
+        self.latest.apply(diff(before, after, self.latest.key))
         stayed_long = is_long(hour_diff("dt", run_time), self.data.shift_rules)
         board = (
             self.latest.read(only=lambda events: events.where(F.col("is_in") == ENTRY))
@@ -245,4 +246,5 @@ class OfficePresence(ClockedJob):
 
 def _latest_events(events: DataFrame) -> DataFrame:
     latest = F.max(F.struct("dt", "is_in", or_zero("office_id").alias("office_id")))
-    return events.groupBy("employee_id").agg(latest.alias("latest")).select("employee_id", "latest.*")
+    per_employee = events.groupBy("employee_id").agg(latest.alias("latest"))
+    return per_employee.select("employee_id", "latest.*")

@@ -220,9 +220,8 @@ def test_only_keys_whose_rows_agree_reach_a_dictionary(spark, tmp_path):
     settings = storing(write_tables(tmp_path / "inputs", employees=sound + faulty), tmp_path)
     for _ in range(2):
         verdicts = refresh_dictionaries(spark, settings).drop("dictionary_name")
-    assert_same_rows(
-        verdicts, [(1, 2, "accepted"), (2, 2, "accepted"), (3, 3, "conflict"), (None, 1, "conflict")]
-    )
+    expected = [(1, 2, "accepted"), (2, 2, "accepted"), (3, 3, "conflict"), (None, 1, "conflict")]
+    assert_same_rows(verdicts, expected)
     for name, rows in [("employees", set(sound)), ("employees_quarantine", faulty)]:
         assert_same_rows(Table(spark, str(tmp_path / name), DICTIONARIES["employees"]).read(), rows)
 

@@ -322,7 +322,13 @@ def long_history(number: int) -> dict:
 
 @pytest.mark.parametrize(
     ("job", "files"),
-    [(OrderStages, 2), (OrderLogIngest, 1), (StartTimeouts, 1), (WorkBursts, 1), (ShiftSessions, 5)],
+    [
+        (OrderStages, 2),
+        (OrderLogIngest, 1),
+        (StartTimeouts, 1),
+        (WorkBursts, 1),
+        (ShiftSessions, 5),
+    ],
 )
 def test_a_small_batch_reads_only_a_few_files_of_a_long_history(feed, job, files):
     history = [long_history(number) for number in range(36_000)]

@@ -143,7 +143,7 @@ PRESENCE_TABLES = {
         (2, 3, at(30, 0, 45), 0),
         (2, None, at(30, 22), 1),
     ],
-    "operations": [(7, 1, 1004, at(30, 1)), *[(7, 1, 1004, at(30, 2))] * 2, (7, 9, 1004, at(30, 2))],
+    "operations": [(7, who, 1004, at(30, hour)) for who, hour in [(1, 1), (1, 2), (1, 2), (9, 2)]],
 }
 PRESENCE_RESULTS = {
     "presence_intervals": [

@@ -169,7 +169,8 @@ def test_roles_are_found_among_two_thousand_type_groups(spark, tmp_path):
     ]
     write_tables(tmp_path, operations=operations, prod_types=[(n, n) for n in range(2000)])
     result = checked_result(spark, "work_profile_clusters", tmp_path)
-    assert len(set(zip(result.employee_id % 6, result.cluster_no))) == result.cluster_no.nunique() == 6
+    pairings = set(zip(result.employee_id % 6, result.cluster_no))
+    assert len(pairings) == result.cluster_no.nunique() == 6
 
 
 def test_all_and_only_settled_shifts_are_learned_from(spark, tmp_path):
@@ -182,8 +183,8 @@ def test_all_and_only_settled_shifts_are_learned_from(spark, tmp_path):
 
 
 def test_two_examples_of_each_outcome_are_enough_to_rank_risks(spark, tmp_path):
-    changes = []
-    for position, (start, promised) in enumerate([(2, 2), (3, 3), (2, 9), (3, 11), (20, 20), (20, 28)]):
+    changes, days = [], [(2, 2), (3, 3), (2, 9), (3, 11), (20, 20), (20, 28)]
+    for position, (start, promised) in enumerate(days):
         changes.append((position, 1, 7, 18, jan(start), jan(promised).date(), 1))
         changes.append((position, 2, 7, 14, jan(start + 3), None, 1))
     write_tables(tmp_path, order_details=changes)

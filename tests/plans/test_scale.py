@@ -58,7 +58,7 @@ def test_a_hot_key_is_split_without_reading_a_log_more_than_twice(spark, skewed_
 
 
 @pytest.mark.parametrize(("name", "scans"), [("long_open_shifts", 2), ("long_shift_report", 3)])
-def test_long_shifts_read_the_turnstile_twice_and_the_operations_once(spark, skewed_dir, name, scans):
+def test_long_shifts_read_the_gates_twice_and_the_work_once(spark, skewed_dir, name, scans):
     with measured_work(spark) as work:
         rows = (REPORTS | JOBS)[name](spark, skewed_dir).toArrow()
     assert rows.num_rows and work.scanned < (scans + 0.2) * ROWS

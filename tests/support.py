@@ -103,7 +103,7 @@ def physical_plan(df: DataFrame) -> str:
 
 @dataclass
 class Work:
-    """The rows that tasks read from files and wrote to shuffles, and what each read of a shuffle."""
+    """The rows that tasks read from files and wrote to shuffles, and each task's shuffle input."""
 
     scanned: int = 0
     shuffled: int = 0
