@@ -6,7 +6,7 @@ so filters run on such groups and only the surviving pairs are expanded to membe
 (Bouros, Ge and Mamoulis, "Spatio-textual similarity joins", 2012).
 
 Pairs never become rows. Groups that share a prefix shingle meet in a *cell*, a task joins one
-bounded *tile* of a cell, and it reports only which members it found to be connected.
+bounded *tile* of a cell, and it reports one row per member.
 """
 
 import math
@@ -18,16 +18,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from eventmart.functions.ids import or_zero
 from eventmart.llm.arrays import mix, nest, offsets_of, owners, ranges, unnest
 from eventmart.llm.blocks import TextBlocks
 from eventmart.llm.documents import doc_key, store
 from eventmart.llm.expressions import indexes
 from eventmart.llm.grouping import shard_of, spread_join, with_totals
 from eventmart.operators.components import connected_components
-from eventmart.scratch import distill
+from eventmart.scratch import Measured, distill
 
 _SHINGLES_PER_SEAT = 500
 _LINKS_PER_TASK = 500_000
@@ -53,9 +54,7 @@ def jaccard_components(
     blank text is linked with nothing. Rows are separate documents even if they share an id. A null
     id comes after all others. Other input columns are ignored.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
-    bound = Fraction(threshold).limit_denominator(10_000)
+    bound = _bound(shingle_words, threshold)
     rows = distill(lambda: _labelled_rows(TextBlocks(docs), shingle_words, bound, tile_texts))
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
     totals = with_totals(rows, "component", ["row"], first=(F.min, order), n=(F.sum, F.lit(1)))
@@ -69,6 +68,31 @@ def jaccard_components(
     )
 
 
+def count_links(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_texts: int = 500
+) -> DataFrame:
+    """Per input row: `doc_id`, and `n_links`, the other rows that `jaccard_components` links to it.
+
+    Every candidate pair has to be verified for this, so a family of near copies costs the square of
+    its size, in bounded tiles. Exact copies cost nothing. Odd rows are treated as they are there.
+    """
+    bound = _bound(shingle_words, threshold)
+
+    def counted_rows() -> DataFrame:
+        blocks = TextBlocks(docs)
+        copies = blocks.rows.groupBy("text_key").agg(F.count("*").alias("copies"))
+        texts = store(_ordered_sets(blocks, shingle_words, bound).join(copies, "text_key")).rows
+        seats = _seats(texts, bound, tile_texts).rows.withColumn("settled", F.lit(False))
+        tiles = _tiles(_paired_strips(seats, tile_texts), texts)
+        links = tiles.applyInArrow(lambda rows: _Tile(rows, bound).counts(), "member long, n long")
+        totals = texts.join(links.groupBy("member").agg(F.sum("n").alias("n")), "member", "left")
+        n_links = F.when(F.col("size") > 0, or_zero("n") + F.col("copies") - 1).otherwise(0)
+        per_text = totals.select("text_key", n_links.alias("n_links"))
+        return blocks.per_row(per_text).select("doc_id", "n_links")
+
+    return distill(counted_rows)
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -87,17 +111,26 @@ def drop_near_duplicates(
     )
 
 
-def _labelled_rows(blocks: TextBlocks, words: int, bound: Fraction, tile_texts: int) -> DataFrame:
+def _bound(shingle_words: int, threshold: float) -> Fraction:
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _ordered_sets(blocks: TextBlocks, words: int, bound: Fraction) -> DataFrame:
+    """Per distinct text, the result of `_rarest_first`, a `member` number and its `group`."""
     ordered = blocks.map_with_counts(
         partial(_shingle_sets, width=words),
         partial(_rarest_first, bound=bound),
         "text_key binary, size long, shared array<long>, n_prefix long",
     )
-    numbered = ordered.withColumns(
-        {"member": F.monotonically_increasing_id(), "group": F.xxhash64("size", _prefix())}
-    )
-    texts = store(numbered).rows
-    links = store(_links(texts.where(F.col("n_prefix") > 0), bound, tile_texts))
+    names = {"member": F.monotonically_increasing_id(), "group": F.xxhash64("size", _prefix())}
+    return store(ordered.withColumns(names)).rows
+
+
+def _labelled_rows(blocks: TextBlocks, words: int, bound: Fraction, tile_texts: int) -> DataFrame:
+    texts = _ordered_sets(blocks, words, bound)
+    links = store(_spanning_links(texts, bound, tile_texts))
     tasks = max(math.ceil(links.count / _LINKS_PER_TASK), 1)
     labels = connected_components(links.rows.coalesce(tasks)).withColumnRenamed("node", "member")
     rows = blocks.per_row(texts.select("text_key", "size", "member").join(labels, "member", "left"))
@@ -115,12 +148,14 @@ def _enough(overlap, size, other_size, bound: Fraction):
     return overlap * bound.denominator >= (size + other_size - overlap) * bound.numerator
 
 
-def _seats(texts: DataFrame, bound: Fraction) -> DataFrame:
+def _seats(texts: DataFrame, bound: Fraction, tile_texts: int) -> Measured:
     """Seat every text in the cells of its prefix shingles, with their `positions` in the prefix.
 
     A shingle's cell is named after the group that has it earliest. Near copies agree on that group
-    for most of their shingles, so a text gets a few seats rather than one per shingle.
+    for most of their shingles, so a text gets a few seats rather than one per shingle. A seat also
+    tells its cell's `load`, the number of `strips` that this takes, and its `central` member.
     """
+    texts = texts.where(F.col("n_prefix") > 0)
     hidden = F.col("size") - F.size("shared")
     groups = texts.select("group", "size", hidden.alias("hidden"), _prefix().alias("prefix"))
     postings = groups.distinct().select(
@@ -140,10 +175,17 @@ def _seats(texts: DataFrame, bound: Fraction) -> DataFrame:
         .agg(F.collect_list("position").alias("positions"))
     )
     weight = F.ceil(F.size("shared") / _SHINGLES_PER_SEAT).alias("weight")
-    return spread_join(texts.select("member", "group", weight), routes, "group", ["member"])
+    members = texts.select("member", "group", weight)
+    seats = store(spread_join(members, routes, "group", ["member"])).rows
+    centre = (F.min, F.struct((F.col("group") != F.col("cell")).alias("outer"), "member"))
+    cells = with_totals(seats, "cell", ["member"], centre=centre, load=(F.sum, "weight"))
+    described = cells.where(F.col("load") > F.col("weight")).withColumns(
+        {"central": F.col("centre.member"), "strips": F.ceil(F.col("load") / tile_texts)}
+    )
+    return store(described.drop("group", "centre"), strips=F.max("strips"))
 
 
-def _links(texts: DataFrame, bound: Fraction, tile_texts: int) -> DataFrame:
+def _spanning_links(texts: DataFrame, bound: Fraction, tile_texts: int) -> DataFrame:
     """Edges `src`, `dst` between members that connect exactly what all similar pairs connect.
 
     A cell too large for one tile is first joined in strips that all hold its central text. What is
@@ -151,56 +193,45 @@ def _links(texts: DataFrame, bound: Fraction, tile_texts: int) -> DataFrame:
     one pass. Only the remainder is then compared with everyone in the cell.
     """
 
-    def join(seats: DataFrame, tiles: Column) -> DataFrame:
-        return (
-            seats.join(texts.select("member", "size", "shared"), "member")
-            .withColumn("tile", F.explode(tiles))
-            .select("cell", "tile", "central", "member", "group", "size", "positions", "shared")
-            .groupBy("cell", "tile")
-            .applyInArrow(lambda tile: _join_tile(tile, bound), "cell long, src long, dst long")
+    def connect(seats: DataFrame) -> DataFrame:
+        return _tiles(seats, texts).applyInArrow(
+            lambda rows: _Tile(rows, bound).forest(), "cell long, src long, dst long"
         )
 
-    central_first = F.struct((F.col("group") != F.col("cell")).alias("outer"), "member")
-    cells = with_totals(
-        store(_seats(texts, bound)).rows,
-        "cell",
-        ["member"],
-        centre=(F.min, central_first),
-        load=(F.sum, "weight"),
-    )
-    shared_cells = cells.where(F.col("load") > F.col("weight")).withColumns(
-        {"central": F.col("centre.member"), "strips": F.ceil(F.col("load") / tile_texts)}
-    )
-    seats = store(shared_cells, strips=F.max("strips"))
+    seats, strips = _seats(texts, bound, tile_texts), F.col("strips")
     is_central = F.col("member") == F.col("central")
-    strips = F.when(is_central, F.sequence(F.lit(0), F.col("strips") - 1))
-    links = join(seats.rows, strips.otherwise(F.array(shard_of(F.col("strips"), "member"))))
-
+    every_strip, own_strip = F.sequence(F.lit(0), strips - 1), F.array(shard_of(strips, "member"))
+    first_tiles = F.when(is_central, every_strip).otherwise(own_strip)
+    links = connect(seats.rows.withColumn("tiles", first_tiles))
     if (seats.figures["strips"] or 1) > 1:
         links = store(links).rows
-        reached = links.toDF("cell", "member", "central").withColumn("reached", F.lit(True))
-        large = seats.rows.where(F.col("strips") > 1)
-        marked = large.join(reached, ["cell", "member", "central"], "left")
-        marked = marked.withColumn("settled", is_central | F.isnotnull("reached"))
-        sized = with_totals(
-            store(marked).rows,
-            "cell",
-            ["member"],
-            open_load=(F.sum, F.when(F.col("settled"), 0).otherwise(F.col("weight"))),
-        )
-        links = links.unionByName(join(sized, _remaining_tiles(tile_texts)))
+        reached = links.toDF("cell", "member", "central").withColumn("settled", F.lit(True))
+        large = seats.rows.where(strips > 1).join(reached, ["cell", "member", "central"], "left")
+        marked = store(large.withColumn("settled", is_central | F.isnotnull("settled"))).rows
+        links = links.unionByName(connect(_paired_strips(marked, tile_texts)))
     return links.select("src", "dst")
 
 
-def _remaining_tiles(tile_texts: int) -> Column:
-    """The pairs of strips in which a seat takes part. Open seats fill the first strips."""
+def _paired_strips(seats: DataFrame, tile_texts: int) -> DataFrame:
+    """Give each seat a `strip`, and as `tiles` its pairs of strips that are not both `settled`."""
+    settled, own = F.col("settled"), F.col("strip")
+    open_load = (F.sum, F.when(settled, 0).otherwise(F.col("weight")))
     n_open = F.ceil(F.col("open_load") / tile_texts)
     n_settled = F.ceil((F.col("load") - F.col("open_load")) / tile_texts)
-    settled = F.col("settled")
-    own = F.when(settled, n_open + shard_of(n_settled, "member"))
-    own = own.otherwise(shard_of(F.greatest(n_open, F.lit(1)), "member"))
+    strip = F.when(settled, n_open + shard_of(n_settled, "member"))
     partners = indexes(0, F.when(settled, n_open).otherwise(n_open + n_settled) - 1)
-    return F.transform(partners, lambda other: F.array(F.least(own, other), F.greatest(own, other)))
+    return (
+        with_totals(seats, "cell", ["member"], open_load=open_load)
+        .withColumn("strip", strip.otherwise(shard_of(n_open, "member")))
+        .withColumn("tiles", F.transform(partners, lambda other: F.sort_array(F.array(own, other))))
+    )
+
+
+def _tiles(seats: DataFrame, texts: DataFrame) -> GroupedData:
+    """Send each seat, with its text's shingles, to each of its `tiles`."""
+    sets = texts.where(F.col("n_prefix") > 0).drop("text_key", "n_prefix")
+    placed = seats.join(sets, "member").withColumn("tile", F.explode("tiles"))
+    return placed.drop("tiles").groupBy("cell", "tile")
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> _Sets:
@@ -253,36 +284,61 @@ def _rarest_first(block: pa.Table, sets: _Sets, counts: np.ndarray, bound: Fract
     )
 
 
-def _join_tile(tile: pa.Table, bound: Fraction) -> pa.Table:
-    """Filter pairs of groups, verify their members, and link each member to its component's first.
-
-    The central text comes first. Members that are already connected are not compared.
-    """
-    member = tile["member"].to_numpy()
-    tile = tile.take(np.lexsort((member, member != tile["central"].to_numpy())))
-    member, size = tile["member"].to_numpy(), tile["size"].to_numpy()
-    _, leaders, group = np.unique(tile["group"].to_numpy(), return_index=True, return_inverse=True)
-    may_link = _filter_group_pairs(tile.take(leaders), bound)
-
-    shingles, n_shared = unnest(tile["shared"])
-    vocabulary, shingles = np.unique(shingles, return_inverse=True)
-    starts = offsets_of(n_shared)
-    in_probe = np.zeros(len(vocabulary), np.int32)
-    root = np.arange(len(tile))
-    for probe in range(len(tile) - 1):
-        others = np.flatnonzero(may_link[group[probe], group] & (root != root[probe]))
+class _Tile:
+    """The seats that one task joins: pairs of groups are filtered, then their members verified."""
+
+    def __init__(self, seats: pa.Table, bound: Fraction) -> None:
+        member = seats["member"].to_numpy()
+        central_first = np.lexsort((member, member != seats["central"].to_numpy()))
+        self._seats = seats = seats.take(central_first)
+        self._bound = bound
+        self._size = seats["size"].to_numpy()
+        _, leaders, self._group = np.unique(seats["group"], return_index=True, return_inverse=True)
+        self._may_link = _filter_group_pairs(seats.take(leaders), bound)
+        shingles, self._n_shared = unnest(seats["shared"])
+        vocabulary, self._shingles = np.unique(shingles, return_inverse=True)
+        self._starts = offsets_of(self._n_shared)
+        self._in_probe = np.zeros(len(vocabulary), bool)
+
+    def forest(self) -> pa.Table:
+        """Link each member to the first of its component. Connected members are not compared."""
+        root, member = np.arange(len(self._seats)), self._seats["member"].to_numpy()
+        for probe in range(len(root) - 1):
+            others, _ = self._matches(probe, root != root[probe])
+            joined = root[np.append(others, probe)]
+            root[np.isin(root, joined)] = joined.min()
+        links = pa.table({"cell": self._seats["cell"], "src": member, "dst": member[root]})
+        return links.filter(member != member[root])
+
+    def counts(self) -> pa.Table:
+        """The copies of each member's partners, for the pairs that no other tile counts.
+
+        A pair belongs to the cell of its rarest common shingle and to the tile of its two strips.
+        """
+        strip, copies = self._seats["strip"].to_numpy(), self._seats["copies"].to_numpy()
+        positions, sizes = unnest(self._seats["positions"])
+        of_this_cell = np.zeros_like(self._in_probe)
+        of_this_cell[self._shingles[self._starts[owners(sizes)] + positions]] = True
+        both_strips, total = sum(self._seats["tile"][0].as_py()), np.zeros_like(copies)
+        for probe in range(len(total) - 1):
+            others, rarest = self._matches(probe, strip + strip[probe] == both_strips)
+            others = others[of_this_cell[rarest]]
+            total[others] += copies[probe]
+            total[probe] += copies[others].sum()
+        return pa.table({"member": self._seats["member"], "n": total})
+
+    def _matches(self, probe: int, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The later eligible members similar to `probe`, and the rarest shingle each shares."""
+        others = np.flatnonzero(self._may_link[self._group[probe], self._group] & eligible)
         others = others[others > probe]
-        if not len(others):
-            continue
-        own = shingles[starts[probe] : starts[probe + 1]]
-        in_probe[own] = 1
-        hits = in_probe[shingles[ranges(starts[others], n_shared[others])]]
-        in_probe[own] = 0
-        overlap = np.add.reduceat(hits, offsets_of(n_shared[others])[:-1], dtype=np.int64)
-        joined = root[np.append(others[_enough(overlap, size[probe], size[others], bound)], probe)]
-        root[np.isin(root, joined)] = joined.min()
-    links = pa.table({"cell": tile["cell"], "src": member, "dst": member[root]})
-    return links.filter(member != member[root])
+        own = self._shingles[self._starts[probe] : self._starts[probe + 1]]
+        theirs = self._shingles[ranges(self._starts[others], self._n_shared[others])]
+        self._in_probe[own] = True
+        hits = np.flatnonzero(self._in_probe[theirs])
+        self._in_probe[own] = False
+        bounds = np.searchsorted(hits, offsets_of(self._n_shared[others]))
+        similar = _enough(np.diff(bounds), self._size[probe], self._size[others], self._bound)
+        return others[similar], theirs[hits[bounds[:-1][similar]]]
 
 
 def _filter_group_pairs(groups: pa.Table, bound: Fraction) -> np.ndarray:

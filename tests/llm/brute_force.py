@@ -15,19 +15,27 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def jaccard_components(docs: Documents, width: int, threshold: str) -> list[tuple]:
-    """`doc_id`, `n_shingles` and `component_id`, from all pairs."""
-    sets, bound = [], Fraction(threshold)
+def jaccard_links(docs: Documents, width: int, threshold: str) -> tuple[list[set], list[tuple]]:
+    """Each document's shingles, and the linked pairs of places in `docs`, from all pairs."""
+    sets, links, bound = [], [], Fraction(threshold)
     for _, text in docs:
         words = [word.encode().lower() for word in words_of(text)]
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets.append({tuple(words[start : start + width]) for start in starts})
-    label = list(range(len(docs)))
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
         overlap = len(a & b)
         if overlap and overlap >= bound * (len(a) + len(b) - overlap):
-            old, new = label[one], label[other]
-            label = [new if value == old else value for value in label]
+            links.append((one, other))
+    return sets, links
+
+
+def jaccard_components(docs: Documents, width: int, threshold: str) -> list[tuple]:
+    """`doc_id`, `n_shingles` and `component_id`."""
+    sets, links = jaccard_links(docs, width, threshold)
+    label = list(range(len(docs)))
+    for one, other in links:
+        old, new = label[one], label[other]
+        label = [new if value == old else value for value in label]
     ids = defaultdict(list)
     for (doc_id, _), value in zip(docs, label):
         ids[value] += [] if doc_id is None else [doc_id]

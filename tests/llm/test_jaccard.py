@@ -1,7 +1,9 @@
+from collections import Counter
+
 import pytest
 
 from eventmart.llm.blocks import BLOCK_BYTES
-from eventmart.llm.jaccard import drop_near_duplicates, jaccard_components
+from eventmart.llm.jaccard import count_links, drop_near_duplicates, jaccard_components
 from eventmart.session import session_conf
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, ODD_ROWS, corpus, edited, prose
@@ -32,6 +34,14 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold, tile_texts
     assert_same_rows(found.select(*RESULT), brute_force.jaccard_components(docs, width, threshold))
 
 
+def test_every_link_is_counted_once_however_many_tiles_see_it(spark):
+    docs = [*enumerate(families()), *ODD_ROWS, *ODD_ROWS[:4]]
+    _, links = brute_force.jaccard_links(docs, 5, "0.8")
+    ends = Counter(end for link in links for end in link)
+    expected = [(doc_id, ends[place]) for place, (doc_id, _) in enumerate(docs)]
+    assert_same_rows(count_links(corpus(spark, docs), tile_texts=20), expected)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_row_of_each_family_stays(spark):
     def numbered(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))
