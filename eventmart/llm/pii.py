@@ -21,6 +21,7 @@ from eventmart.llm.pii_candidates import FEATURES, KINDS, candidates, with_featu
 from eventmart.scratch import working_tables
 
 _HELD_OUT_ONE_IN = 4
+_TRAILING_SLACK = 2
 _EXAMPLES_PER_TASK = 20_000
 
 
@@ -46,10 +47,11 @@ def fit_pii_detector(
 ) -> PiiDetector:
     """Learn from up to `max_examples` rows of `text` and its true `spans` (`kind`, `start`, `end`).
 
-    A proposal is right if it equals a true span. A quarter of the texts is held out, and on them
-    each kind gets the threshold with the least cost, where a missed span costs `miss_cost` times a
-    false one. A kind without a right proposal there is left to the base rules. Without labels of
-    your own, use `invented_examples`.
+    A proposal is right if it equals a true span, or takes up to two more characters along, such as
+    the punctuation after a password. A quarter of the texts is held out, and on them each kind gets
+    the threshold with the least cost, where a missed span costs `miss_cost` times a false one. A
+    kind without a right proposal there is left to the base rules. Without labels of your own, use
+    `invented_examples`.
     """
     with working_tables():
         keyed = examples.select(text_key().alias("doc_key"), "text", "spans")
@@ -60,7 +62,7 @@ def fit_pii_detector(
             "spans",
             lambda true: (true["kind"] == F.col("kind"))
             & (true["start"] == F.col("start"))
-            & (true["end"] == F.col("end")),
+            & (F.col("end") - true["end"]).between(0, _TRAILING_SLACK),
         )
         labelled = store(
             with_features(proposals.join(sample.select("doc_key", "spans"), "doc_key")).select(

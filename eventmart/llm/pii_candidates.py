@@ -33,7 +33,8 @@ _LUHN = """aggregate(
     0, (total, d) -> total + d) % 10 = 0"""
 _OCTETS = r"forall(split(value, '\\.'), part -> coalesce(try_cast(part AS DOUBLE) <= 255, false))"
 
-_DIGIT, _AT, _COLON = "[0-9]", r"[@\[(]", ":"
+_DIGIT, _AT, _ASSIGNMENT, _ACCESS_KEY = "[0-9]", r"[@\[(]", "[=:]", "A[KS]IA"
+_CREDENTIAL = "password|passwd|pwd|secret|token|key"
 _LOCAL = "[A-Za-z0-9._%+-]"
 _LABEL = r"[\p{L}\p{N}_%+-]++"
 _DOT = r"(?:\.| ?[\[(](?i:dot)[\])] ?)"
@@ -62,15 +63,28 @@ GENERATORS = (
         rf"{_LABEL}(?:{_DOT}{_LABEL})*+",
     ),
     Generator("ip", _DIGIT, r"(?<!\d)\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3}(?!\d)"),
-    Generator("ip", _COLON, r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
-    Generator("card", _DIGIT, r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ .-]\d{4,6}){2,3})(?!\d)"),
+    Generator("ip", _ASSIGNMENT, r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
+    Generator(
+        "card",
+        _DIGIT,
+        r"(?<!\d)(?:\d{13,19}|\d{4}([ .-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))(?!\d)",
+    ),
     Generator(
         "phone", _DIGIT, r"(?<!\d)(?:\+?1[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
     ),
-    Generator("phone", _DIGIT, r"(?<!\d)[+(]?\d(?:[ ().\-/]{0,2}\d){7,14}(?!\d)"),
+    Generator(
+        "phone", _DIGIT, r"(?<!\d)[+(]?\d(?:(?:[ ()/-]{0,2}\d){7,14}|\d(?:\.\d\d){4})(?!\.?\d)"
+    ),
     Generator("ssn", _DIGIT, r"(?<!\d)\d{3}[ -]?\d{2}[ -]?\d{4}(?!\d)"),
     Generator("iban", _DIGIT, r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
-    Generator("secret", _DIGIT, r"(?<![\w+-])(?=[A-Za-z_+-]*+\d)[\w+-]{20,}+"),
+    Generator("secret", _DIGIT, r"(?<![\w+-])(?=[A-Za-z_+-]*+\d)(?=[\d_+-]*+[A-Za-z])[\w+-]{16,}+"),
+    Generator("secret", _ACCESS_KEY, rf"{_ACCESS_KEY}[A-Z0-9]{{16}}\b"),
+    Generator(
+        "secret",
+        _ASSIGNMENT,
+        rf"""(?<=[=: "'])(?<=(?i:{_CREDENTIAL})["']? ?[=:] ?["']?)"""
+        r"""(?:(?!!{2,9}(?!\S))[^\s"',;)]){6,}(?<!\.)""",
+    ),
 )
 
 # Words that announce each kind of personal data, and words that announce other codes and numbers.
@@ -81,7 +95,7 @@ _CUES = {
     "phone": "tel|phone|call|mobile|fax",
     "ssn": "ssn|social",
     "iban": "iban|account|bank",
-    "secret": "token|key|secret|passw|bearer",
+    "secret": f"{_CREDENTIAL}|apikey|bearer",
 }
 _OTHER_CUES = (
     "(order|invoice|isbn|version|release|commit|sha|hash|checksum|tracking|serial|part"
@@ -115,11 +129,12 @@ FEATURES = {
     "passes_luhn": f"IF(length(digits) BETWEEN 13 AND 19, {_LUHN}, false)",
     "has_octets": _OCTETS.replace("value", "translate(value, '[]', '')"),
     "ends_in_domain": r"right(value, 16) RLIKE '[.\\])] ?[A-Za-z]{2,}$'",
+    "vendor_prefix": f"value RLIKE '^({_ACCESS_KEY}|AIza|gh[opsu]_|[sr]k[-_]|xox[abp]-|eyJ)'",
     "announced": "CASE kind "
     + " ".join(f"WHEN '{kind}' THEN {_announced_by(words)}" for kind, words in _CUES.items())
     + " END",
     "announced_as_other": _announced_by(_OTHER_CUES),
-    "assigned": r"""before RLIKE '[=:] ?["\']?$'""",
+    "assigned": r"""before RLIKE '(= ?["\']?|: ?["\'])\\z'""",
     "continues_left": r"before RLIKE '([\\p{L}\\p{N}/_+]|[\\p{L}\\p{N}][-.,])\\z'",
     "continues_right": r"after RLIKE '^([\\p{L}\\p{N}_]|[-.,:/][0-9])'",
     "number_before": r"before RLIKE '[0-9)] \\z'",
@@ -138,7 +153,8 @@ def candidates(docs: DataFrame, key: Column) -> DataFrame:
         F.when(text.rlike(trigger), F.concat(*_matches(text, trigger)))
         for trigger in dict.fromkeys(generator.trigger for generator in GENERATORS)
     ]
-    found = docs.select(key, F.explode_outer(F.array(*triggered)).alias("matches"))
+    listed = docs.select(key, F.array(*triggered).alias("matches"))
+    found = listed.withColumn("matches", F.explode_outer("matches"))
     matches = found.select("doc_key", F.inline("matches")).distinct().repartition("doc_key")
 
     earlier = Window.partitionBy("doc_key", "generator").orderBy("number")

@@ -55,6 +55,7 @@ _FAMILIES = (
         (
             "(###) ###-####", "###-###-####", "###.###.####", "+1 (###) ###-####", "1-###-###-####",
             "0# ## ## ## ##", "+## ## #### ####", "+# ### ### ####", "0### ### ####", "0##/#######",
+            "0#.##.##.##.##",
         ),
     ),
     ("phone", ("phone ", "mobile: ", "fax "), ("#" * 10, "#### ####", "0" + "#" * 10)),
@@ -78,9 +79,20 @@ _FAMILIES = (
     (
         "secret",
         ('token = "', "api_key: ", "SECRET=", 'password = "', "Bearer "),
-        ("%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 40),
+        ("%" * 20, "%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 40),
     ),
-    ("secret", ("", "key "), ("~~_" + "*" * 32, "~~~-" + "*" * 44)),
+    (
+        "secret",
+        ("password=", "PASSWORD: ", '"pwd": "', "db_passwd = '"),
+        ("^~~~~~##!", "~~~~~~#", "*" * 12, "%" * 16, "~~~$***_##", "*" * 21 + "/=="),
+    ),
+    ("", ("password: ", "Key: ", "token: "), ("~~~~~~~~", "^~~~~~.", "~~~~~~~~~~~~")),
+    (
+        "secret",
+        ("", "", "key "),
+        ("AKIA" + "^" * 16, "AKIA" + "^^#^" * 4, "ghp_" + "*" * 36, "sk-" + "*" * 44),
+    ),
+    ("secret", ("", "use "), ("sk_live_" + "*" * 24, "AIza" + "*" * 35, "xoxb-####-" + "*" * 24)),
     ("", ("", "commit ", "sha256: ", 'checksum = "'), ("%" * 32, "%" * 40, "%" * 64)),
     (
         "",
