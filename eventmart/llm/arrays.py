@@ -7,22 +7,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def in_chunks(
-    batches: Iterable[pa.RecordBatch], chunk_bytes: int, column: str = "text"
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into pieces with about `chunk_bytes` of text, to bound memory."""
+def in_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into pieces with about `chunk_bytes` of `text`, to bound memory."""
     for batch in batches:
-        for first, count in chunk_bounds(batch[column], chunk_bytes):
-            yield batch.slice(first, count)
-
-
-def chunk_bounds(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
-    """The first row and the row count of each piece with about `chunk_bytes` of text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    _, firsts, counts = np.unique(
-        offsets_of(sizes)[:-1] // chunk_bytes, return_index=True, return_counts=True
-    )
-    return zip(firsts.tolist(), counts.tolist())
+        starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        _, firsts, counts = np.unique(starts // chunk_bytes, return_index=True, return_counts=True)
+        yield from map(batch.slice, firsts.tolist(), counts.tolist())
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

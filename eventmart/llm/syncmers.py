@@ -8,26 +8,20 @@ whatever surrounds it, and anchors are never more than k - s characters apart.
 
 import base64
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from eventmart.llm.arrays import (
-    chunk_bounds,
-    code_points,
-    gram_hashes,
-    in_chunks,
-    mix,
-    offsets_of,
-    sliding_min,
-)
+from eventmart.llm.arrays import code_points, gram_hashes, in_chunks, mix, offsets_of, sliding_min
 from eventmart.llm.documents import store
 from eventmart.llm.expressions import text_or_empty
 from eventmart.llm.grouping import with_totals
+from eventmart.sources.schemas import DOUBLE, STRING, schema
 
 _CHUNK_BYTES = 1 << 18
 _STEP_BITS = 8
@@ -58,35 +52,50 @@ class Syncmers:
             hashes = mix(hashes + inner[at + shift])
         return text, at - offsets[text], hashes
 
-    def fingerprints(self, texts: pa.Array) -> list[str]:
+    def fingerprints(self, texts: list[str]) -> list[str]:
         """Base64 of four bytes per anchor and a checksum of the whole text.
 
         An anchor has 24 bits of its hash and its distance from the one before.
         """
-        encoded = []
-        for first, count in chunk_bounds(texts, _CHUNK_BYTES):
-            some = texts.slice(first, count).to_pylist()
-            text, position, hashes = self.anchors(some)
-            step = np.where(np.diff(text, prepend=-1) > 0, position, np.diff(position, prepend=0))
-            records = (hashes << _STEP_BITS | step.astype(np.uint64)).astype("<u4")
-            bounds = offsets_of(np.bincount(text, minlength=count)).tolist()
-            for whole, start, end in zip(some, bounds, bounds[1:]):
-                checksum = zlib.crc32(whole.encode()).to_bytes(4, "little")
-                encoded.append(base64.b64encode(records[start:end].tobytes() + checksum).decode())
-        return encoded
-
-
-def fingerprint(text: Column | str, syncmers: Syncmers = Syncmers()) -> Column:
-    """The fingerprint of a whole text, as a string. Null is empty; equal texts get equal strings.
-
-    A text too short for an anchor has only its checksum, and is like nothing but itself.
-    """
+        text, position, hashes = self.anchors(texts)
+        step = np.where(np.diff(text, prepend=-1) > 0, position, np.diff(position, prepend=0))
+        records = (hashes << _STEP_BITS | step.astype(np.uint64)).astype("<u4")
+        bounds = offsets_of(np.bincount(text, minlength=len(texts))).tolist()
+        checksums = (zlib.crc32(whole.encode()).to_bytes(4, "little") for whole in texts)
+        return [
+            base64.b64encode(records[start:end].tobytes() + checksum).decode()
+            for start, end, checksum in zip(bounds, bounds[1:], checksums)
+        ]
+
+
+def fingerprint_texts(
+    docs: DataFrame, against: Sequence[str] = (), syncmers: Syncmers = Syncmers()
+) -> DataFrame:
+    """Replace the column `text` by the `fingerprint` of the whole text, a string.
 
-    @F.arrow_udf("string")
-    def syncmer_fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array(syncmers.fingerprints(texts), pa.string())
+    Each further text column that `against` names is replaced by `<name>_fingerprint`, and by
+    `near_<name>`, its `likeness` to `text`. Other columns stay unless they have one of these names.
 
-    return syncmer_fingerprint(F.make_valid_utf8(text_or_empty(text)))
+    A null text is empty, and equal texts get equal fingerprints. A text too short for an anchor has
+    only its checksum, and is like nothing but itself. Rows may repeat, and need no id.
+    """
+    texts = ["text", *against]
+    prints = ["fingerprint", *(f"{name}_fingerprint" for name in against)]
+    nearness = [f"near_{name}" for name in against]
+    docs = docs.drop(*prints, *nearness)
+    added = schema(**dict.fromkeys(prints, STRING), **dict.fromkeys(nearness, DOUBLE))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, _CHUNK_BYTES):
+            own, *others = (syncmers.fingerprints(chunk[name].to_pylist()) for name in texts)
+            columns = [own, *others, *(list(map(compare, own, other)) for other in others)]
+            result = chunk.drop_columns(texts)
+            for name, values in zip(added.names, columns):
+                result = result.append_column(name, pa.array(values))
+            yield result
+
+    valid = docs.withColumns({name: F.make_valid_utf8(text_or_empty(name)) for name in texts})
+    return valid.mapInArrow(convert, T.StructType([*docs.drop(*texts).schema, *added]))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

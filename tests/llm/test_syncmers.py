@@ -1,16 +1,15 @@
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from eventmart.llm.arrays import code_points, gram_hashes
-from eventmart.llm.syncmers import Syncmers, compare, fingerprint, likeness, shared_passages
-from tests.llm.corpora import ODD_ROWS, corpus, prose
+from eventmart.llm.syncmers import Syncmers, compare, fingerprint_texts, likeness, shared_passages
+from tests.llm.corpora import CLASHING, ODD_ROWS, corpus, prose
 from tests.support import rows_of
 
 
 def alike(one: str, other: str) -> float:
-    return compare(*Syncmers().fingerprints(pa.array([one, other])))
+    return compare(*Syncmers().fingerprints([one, other]))
 
 
 def test_anchors_are_the_kmers_whose_least_smer_lies_at_an_edge():
@@ -35,12 +34,15 @@ def test_likeness_follows_the_shared_share_wherever_it_lies():
 
 
 def test_equal_texts_get_equal_fingerprints_whatever_their_neighbours(spark):
-    docs = corpus(spark, [*ODD_ROWS, *reversed(ODD_ROWS)]).withColumn("print", fingerprint("text"))
-    unknown = F.lit(None).cast("string")
-    found = docs.select("text", "print", likeness("print", "print"), likeness("print", unknown))
-    for text, *rest in rows_of(found):
-        assert rest == [*Syncmers().fingerprints(pa.array([text or ""])), 1.0, None]
-    assert corpus(spark, []).select(fingerprint("text")).collect() == []
+    docs = corpus(spark, [*ODD_ROWS, *reversed(ODD_ROWS)])
+    docs = docs.withColumns(dict.fromkeys(("twin", "original", "fingerprint"), F.col("text")))
+    found = fingerprint_texts(docs, against=["twin"])
+    added = ["fingerprint", "twin_fingerprint", "near_twin"]
+    assert found.columns == ["doc_id", *CLASHING, "original", *added]
+    stored = [likeness("fingerprint", other) for other in (added[1], F.lit(None).cast("string"))]
+    for text, *rest in rows_of(found.select("original", *added, *stored)):
+        assert rest == [*Syncmers().fingerprints([text or ""] * 2), 1.0, 1.0, None]
+    assert fingerprint_texts(corpus(spark, [])).collect() == []
 
 
 def test_a_copied_passage_is_located_in_both_documents(spark):
