@@ -46,7 +46,7 @@ class LongShiftMonitor(StreamJob):
 
     Every trigger has its own run time, at least a second after the one before. A configured run
     time goes to the trigger that completes the backlog; the others precede it by a second for each
-    file still to come.
+    file still to come, and one that brings no read is passed over.
 
     Args:
         clock: Gives a batch its run time, in place of the configured time or the wall clock.
@@ -73,6 +73,8 @@ class LongShiftMonitor(StreamJob):
         return turnstile.withColumn("file", F.input_file_name())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.data.settings.as_of and batch.isEmpty():
+            return
         run_time = self._land(batch, batch_id)
         staff = StaffTables.read(self.current_inputs(), run_time)
         rows = snapshots(self.reads.read(), staff, Ticks(run_time), self.data.shift_rules)

@@ -220,9 +220,9 @@ def test_a_replayed_trigger_keeps_its_run_time_and_counts_its_reads_once(feed):
 
 def test_every_trigger_of_the_monitor_has_a_run_time_of_its_own(feed):
     one_by_one = Source(path=str(feed.folder / "turnstile"), options={"maxFilesPerTrigger": "1"})
-    (feed.folder / "turnstile" / "4.parquet").unlink()
     feed.settings = replace(feed.settings, streams={"turnstile": one_by_one})
     feed.land(turnstile=[(1, 3, jan(29), 1)])
+    feed.land(turnstile=[])
     for employee in (2, 3):
         feed.deliver(LongShiftMonitor, turnstile=[(employee, 3, jan(29), 1)])
     snapshots = LongShiftMonitor(feed.spark, feed.settings).snapshots
