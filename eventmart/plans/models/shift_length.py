@@ -35,7 +35,9 @@ def predict(
     events = recent_events(turnstile, as_of, rules)
     sequencer = Sequencer.fit(events, ["employee_id"], "dt")
     history = measure(settled_shifts(events, cutoff, rules, sequencer), minutes=F.median("minutes"))
-    by_employee = history.rows.groupBy("employee_id").agg(F.median("minutes").alias("own"))
+    # An employee has few shifts and missed reads mostly lengthen them, hence the lower median.
+    lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY minutes)")
+    by_employee = history.rows.groupBy("employee_id").agg(lower_median.alias("own"))
     by_hour = history.rows.groupBy("start_hour").agg(F.median("minutes").alias("peers"))
     overall = history.figures["minutes"] or _STANDARD_SHIFT_MINUTES
 
