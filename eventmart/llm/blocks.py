@@ -1,13 +1,7 @@
-"""A corpus as blocks of distinct texts, and corpus-wide counts of their features.
-
-A text has about as many features (shingles, anchors) as words, which is too many for one row each.
-So every block sends its features as one array per range of hashes, four bytes apiece, and hears
-back only about those that occur more than once.
-"""
+"""A corpus as blocks of distinct texts, each processed with corpus-wide counts of its features."""
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
 from typing import Protocol, TypeVar
 
 import numpy as np
@@ -16,16 +10,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.arrays import nest, owners, unnest
+from eventmart.llm.counting import Counting, RelayedCounting
 from eventmart.llm.documents import store, text_key
 from eventmart.llm.expressions import text_or_empty
 from eventmart.llm.grouping import shard_of, spread_join
 
 BLOCK_BYTES = "spark.eventmart.llm.blockBytes"
+MAX_DIRECT_BLOCKS = "spark.eventmart.llm.maxDirectBlocks"
 
 _DEFAULT_BLOCK_BYTES = 8 << 20
-_MESSAGE = "block int, bucket int, keys array<int>, counts array<int>"
-_MAX_COUNT = 2**31 - 1
+_DEFAULT_MAX_DIRECT_BLOCKS = 16_384
 
 
 class HasHashes(Protocol):
@@ -54,12 +48,14 @@ class TextBlocks:
         stored = store(numbered, n_bytes=F.sum("n_bytes"))
         block_bytes = int(spark.conf.get(BLOCK_BYTES, str(_DEFAULT_BLOCK_BYTES)))
         needed = math.ceil((stored.figures["n_bytes"] or 0) / block_bytes)
+        count = max(needed, spark.sparkContext.defaultParallelism)
+        max_direct = int(spark.conf.get(MAX_DIRECT_BLOCKS, str(_DEFAULT_MAX_DIRECT_BLOCKS)))
         self.rows = stored.rows
-        self._count = max(needed, spark.sparkContext.defaultParallelism)
+        self._counting = Counting(count) if count <= max_direct else RelayedCounting(count)
         self._texts = (
             docs.select(text_key(), text_or_empty().alias("text"))
             .mapInArrow(_without_copies, "text_key binary, text string")
-            .withColumn("block", shard_of(self._count, "text_key"))
+            .withColumn("block", shard_of(count, "text_key"))
             .repartition("block")
             .distinct()
         )
@@ -75,20 +71,21 @@ class TextBlocks:
         A count is never too low. About one in 3,000 is too high, because two hashes agree in the
         bits that are sent.
         """
-        buckets = self._count
+        counting = self._counting
 
         def ask(block: pa.Table) -> pa.Table:
             features = extract(block["text"].combine_chunks())
-            return _requests(block["block"][0].as_py(), _slots(features.hashes, buckets))
+            slots, counts = np.unique(counting.slots(features.hashes), return_counts=True)
+            return counting.requests(block["block"][0].as_py(), slots, counts)
 
         def hear(block: pa.Table, replies: pa.Table) -> pa.Table:
             features = extract(block["text"].combine_chunks())
-            return finish(block, features, _counts(_slots(features.hashes, buckets), replies))
+            totals = counting.totals(counting.slots(features.hashes), replies)
+            return finish(block, features, totals)
 
         blocks = self._texts.groupBy("block")
-        requests = blocks.applyInArrow(ask, _MESSAGE)
-        replies = requests.groupBy("bucket").applyInArrow(_replies, _MESSAGE)
-        return blocks.cogroup(replies.groupBy("block")).applyInArrow(hear, schema)
+        replies = counting.answer(blocks.applyInArrow(ask, counting.schema))
+        return blocks.cogroup(replies.groupBy("sender")).applyInArrow(hear, schema)
 
     def per_row(self, per_text: DataFrame) -> DataFrame:
         """Join results by `text_key` to all rows that have the text."""
@@ -100,46 +97,3 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         keys = batch["text_key"]
         yield batch.take(pc.index_in(pc.unique(keys), keys))
-
-
-def _slots(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket in the upper half, and the bits that are sent to it in the lower."""
-    bucket = ((hashes >> 32) * np.uint64(buckets)) >> 32
-    return ((bucket << 32) | (hashes & 0xFFFFFFFF)).view(np.int64)
-
-
-def _requests(block: int, slots: np.ndarray) -> pa.Table:
-    slots, counts = np.unique(slots, return_counts=True)
-    buckets, sizes = np.unique((slots >> 32).astype(np.int32), return_counts=True)
-    return pa.table(
-        {
-            "block": np.full(len(buckets), block, np.int32),
-            "bucket": buckets,
-            "keys": nest(slots.astype(np.int32), sizes),
-            "counts": nest(counts.astype(np.int32), sizes),
-        }
-    )
-
-
-def _replies(requests: pa.Table) -> pa.Table:
-    keys, sizes = unnest(requests["keys"])
-    same = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(same, unnest(requests["counts"])[0])[same]
-    repeated = totals > 1
-    reply = partial(nest, sizes=np.bincount(owners(sizes)[repeated], minlength=len(sizes)))
-    return pa.table(
-        {
-            "block": requests["block"],
-            "bucket": requests["bucket"],
-            "keys": reply(keys[repeated]),
-            "counts": reply(np.minimum(totals[repeated], _MAX_COUNT).astype(np.int32)),
-        }
-    )
-
-
-def _counts(slots: np.ndarray, replies: pa.Table) -> np.ndarray:
-    keys, sizes = unnest(replies["keys"])
-    buckets = np.repeat(np.asarray(replies["bucket"], np.int64), sizes)
-    repeated = buckets << 32 | keys.view(np.uint32)
-    found = pc.index_in(pa.array(slots), pa.array(repeated)).fill_null(len(repeated))
-    return np.append(unnest(replies["counts"])[0], np.int32(1))[found.to_numpy()]

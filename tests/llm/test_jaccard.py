@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from eventmart.llm.blocks import BLOCK_BYTES
+from eventmart.llm.blocks import BLOCK_BYTES, MAX_DIRECT_BLOCKS
 from eventmart.llm.jaccard import count_links, drop_near_duplicates, jaccard_components
 from eventmart.session import session_conf
 from tests.llm import brute_force
@@ -34,6 +34,13 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold, tile_texts
     assert_same_rows(found.select(*RESULT), brute_force.jaccard_components(docs, width, threshold))
 
 
+def test_counting_through_relays_finds_the_same_components(spark):
+    docs = [*enumerate(families()), *ODD_ROWS]
+    with session_conf(spark, {BLOCK_BYTES: "20000", MAX_DIRECT_BLOCKS: "0"}):
+        found = jaccard_components(corpus(spark, docs))
+    assert_same_rows(found.select(*RESULT), brute_force.jaccard_components(docs, 5, "0.8"))
+
+
 def test_every_link_is_counted_once_however_many_tiles_see_it(spark):
     docs = [*enumerate(families()), *ODD_ROWS, *ODD_ROWS[:4]]
     _, links = brute_force.jaccard_links(docs, 5, "0.8")
