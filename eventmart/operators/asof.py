@@ -60,7 +60,7 @@ def asof_join(
     rows = stack(probes, *(_offers(side, by, f"{name}_offer") for name, side in matches.items()))
 
     looks = {name: nearest(F.col(f"{name}_offer")) for name in matches}
-    swept = Sequencer.fit(rows, by, _AT).scan(rows, **looks)
+    swept = Sequencer.fit(rows, by, _AT).ignoring_null_keys().scan(rows, **looks)
     for name in matches:
         swept = swept.where(F.col(f"{name}_offer").isNull())
         if how == "inner":

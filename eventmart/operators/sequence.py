@@ -9,6 +9,7 @@ for the sample and for the shuffle. Without hot keys the plan is the plain windo
 """
 
 import itertools
+import operator
 import uuid
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
@@ -21,9 +22,11 @@ from pyspark.sql import types as T
 from eventmart.functions.ids import or_zero
 from eventmart.operators.sets import expand_copies, stack
 from eventmart.operators.skew import HotKeys, key_hash, sample_hot_rows
+from eventmart.scratch import measure
 
 _LEAST_LONG = -(2**63)
 _CARRIED = "_carried"
+_MAX_BROADCAST_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -133,6 +136,7 @@ class Sequencer:
         cuts: Sorted `(key hash, order value)` pairs at which hot keys are sliced.
         tied_slices: The slices that consist of one very frequent order value.
         variants: Further columns that subdivide each key.
+        null_is_key: Whether the rows with a null key form a sequence too.
     """
 
     keys: tuple[str, ...]
@@ -140,6 +144,7 @@ class Sequencer:
     cuts: tuple[tuple[int, int], ...] = ()
     tied_slices: tuple[int, ...] = ()
     variants: tuple[str, ...] = ()
+    null_is_key: bool = True
     slice_column: str = field(default_factory=lambda: f"_slice_{uuid.uuid4().hex[:8]}")
 
     @classmethod
@@ -164,6 +169,13 @@ class Sequencer:
         """The same sequencer with each key subdivided by columns that have a few fixed values."""
         return replace(self, variants=variants)
 
+    def ignoring_null_keys(self) -> "Sequencer":
+        """The sequencer for a caller whose rows with a null key contribute nothing to any look.
+
+        Values of unbounded size, such as strings, then cross the cuts without a further shuffle.
+        """
+        return replace(self, null_is_key=False)
+
     def sparse(self) -> "Sequencer":
         """The sequencer for a selection in which even a hot key has few distinct order values."""
         return self if self.tied_slices else replace(self, cuts=())
@@ -267,18 +279,20 @@ class Sequencer:
         if not self.cuts:
             return seen
         carried = F.col(_CARRIED)
-        same_slice = [F.col(name).eqNullSafe(carried[name]) for name in self._partition]
+        equal = F.equal_null if self.null_is_key else operator.eq
+        same_slice = [equal(F.col(name), carried[name]) for name in self._partition]
         merged = {name: look.merge(F.col(name), carried[name]) for name, look in looks.items()}
-        joined = seen.join(F.broadcast(self._carried(rows, order, looks)), same_slice, "left")
+        joined = seen.join(self._carried(rows, order, looks), same_slice, "left")
         return joined.withColumns(merged).drop(_CARRIED)
 
     def _carried(
         self, rows: DataFrame, order: Sequence[Column], looks: Mapping[str, Look]
     ) -> DataFrame:
-        """What each slice of a hot key learns from the key's other slices.
+        """What each slice of a hot key learns from the key's other slices, with a join hint.
 
-        This is at most two rows per cut and variant, however large the data. Heavy ties bypass the
-        shuffle, so with them there is none to share and the rows are computed at once.
+        This is at most two rows per cut and variant, however large the data. They are broadcast if
+        their types bound their size, and otherwise sent to the tasks that hold their slices. Heavy
+        ties bypass the shuffle, so with them the rows are computed at once and can be measured.
         """
         place = F.struct(*order)
         summaries = (
@@ -289,11 +303,19 @@ class Sequencer:
         slices = _Windows.over(self._groups, [F.col(self.slice_column)], ties=False)
         learned = (look.window(F.col(name), slices).alias(name) for name, look in looks.items())
         carried = summaries.select(F.struct(*self._partition, *learned).alias(_CARRIED))
-        if not self.tied_slices:
-            return carried
-        nullable = carried.schema[_CARRIED].dataType.toNullable()
-        table = carried.select(F.col(_CARRIED).cast(nullable)).toArrow()
-        return rows.sparkSession.createDataFrame(table)
+        if self.tied_slices:
+            size = or_zero(F.sum(F.octet_length(F.col(_CARRIED).cast("string"))))
+            stored = measure(carried, size=size)
+            carried, is_small = stored.rows, stored.figures["size"] <= _MAX_BROADCAST_BYTES
+        else:
+            is_small = _has_fixed_width(carried.schema)
+        return carried.hint("broadcast" if is_small else "shuffle_hash")
+
+
+def _has_fixed_width(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_has_fixed_width(part.dataType) for part in kind)
+    return isinstance(kind, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType))
 
 
 def _shuffled_once(df: DataFrame, partition: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventmart.operators.asof import Candidates, asof_join
 from eventmart.operators.runs import label_chains, value_runs
 from eventmart.operators.sequence import (
     Sequencer,
@@ -100,6 +101,29 @@ def test_heavy_ties_add_no_shuffle_to_successive_scans(spark, as_if_huge):
     assert physical_plan(twice).count("Exchange hashpartitioning") == 1
 
 
+def test_strings_cross_the_cuts_without_a_broadcast_or_a_second_shuffle(spark, as_if_huge):
+    probes = spark.range(20_000).selectExpr("nullif(id % 2, 0) AS k", "id AS t")
+    notes = spark.range(1, 20_000, 5000).selectExpr("id % 2 AS k", "id AS at", "string(id) AS note")
+    joined = asof_join(probes, Candidates(notes, "at"), by=["k"], time="t", strict=False)
+    with measured_work(spark) as work:
+        found = joined.select("t", "note").toArrow()
+    assert_same_rows(found, [(t, str(t - t % 5000 + 1) if t % 2 else None) for t in range(20_000)])
+    assert "ShuffledHashJoin" in physical_plan(joined) and "Broadcast" not in physical_plan(joined)
+    assert work.shuffled < 21_000
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(100, False), (1_000_000, True)])
+def test_heavy_ties_get_a_broadcast_only_if_it_measures_small(
+    spark, as_if_huge, monkeypatch, limit, is_broadcast
+):
+    monkeypatch.setattr("eventmart.operators.sequence._MAX_BROADCAST_BYTES", limit)
+    df = spark.range(500).selectExpr("nullif(id % 2, 0) AS k", "greatest(id, 300) AS t")
+    scanned = Sequencer.fit(df, ["k"], "t").scan(df, seen=max_before(F.col("t").cast("string")))
+    assert ("Broadcast" in physical_plan(scanned)) == is_broadcast
+    later = [(t, str(max(t - 2, 300))) for t in range(301, 500)]
+    assert_same_rows(scanned.select("t", "seen"), [(300, None)] * 301 + later)
+
+
 def test_without_hot_keys_the_plan_is_a_plain_window(spark):
     df = spark.range(100_000).selectExpr("id % 1000 AS k", "id AS t")
     scanned = Sequencer.fit(df, ["k"], "t").scan(df, seen=max_before(F.col("t")))
