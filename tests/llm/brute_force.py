@@ -1,10 +1,15 @@
 """What the corpus operators must return, computed the slow and obvious way."""
 
 import re
+import struct
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
+
+from tokenizers import Tokenizer
 
 Documents = Sequence[tuple[int | None, str | None]]
 
@@ -88,3 +93,43 @@ def without_repeated_substrings(docs: Documents, width: int) -> list[tuple]:
         kept = bytes(byte for byte, gone in zip(raw, covered) if not gone)
         result.append((doc_id, len(raw), spans, kept))
     return result
+
+
+def token_pieces(docs: Documents, tokenizer_file: Path, capacity: int) -> list[tuple]:
+    """`doc_id`, `piece`, `start`, `length`, `ids_crc32` and `ids`, tokenizing whole texts."""
+    tokenizer, pieces = Tokenizer.from_file(str(tokenizer_file)), []
+    for doc_id, text in docs:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        for number, start in enumerate(range(0, len(ids), capacity)):
+            piece = ids[start : start + capacity]
+            checksum = zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))
+            pieces.append((doc_id, number, start, len(piece), checksum, piece))
+    return pieces
+
+
+def digits_of(value: str) -> list[int]:
+    return [int(digit) for digit in re.findall("[0-9]", value)]
+
+
+def is_card(value: str) -> bool:
+    digits = digits_of(value)[::-1]
+    total = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return 14 <= len(digits) <= 19 and total % 10 == 0
+
+
+BASE_RULES = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
+    "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 10 <= len(digits_of(value)) <= 15),
+}
+
+
+def base_spans(text: str) -> list[dict]:
+    found = [
+        {"kind": kind, "start": match.start(), "end": match.end()}
+        for kind, (pattern, is_valid) in BASE_RULES.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
+    return sorted(found, key=lambda span: span["start"])

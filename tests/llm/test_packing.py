@@ -1,6 +1,4 @@
 import math
-import struct
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,13 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from eventmart.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from eventmart.llm.packing_plan import Pattern, plan_packing
 from eventmart.llm.queries import PACKING_TOKENIZER
 from eventmart.llm.segments import vocabulary_file
 from eventmart.session import session_conf
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -61,13 +59,7 @@ def test_realistic_lengths_come_within_a_thousandth_of_the_lower_bound(median):
 def test_sequences_hold_exactly_the_tokens_of_the_documents(spark, name):
     texts = [*TRICKY, *(prose(n, n) + "." for n in range(60))]
     docs = [*enumerate(texts), *ODD_ROWS, *ODD_ROWS[:5]]
-    tokenizer, expected = Tokenizer.from_file(str(vocabulary_file(name))), []
-    for doc_id, text in docs:
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
-        for number, start in enumerate(range(0, len(ids), 64)):
-            piece = ids[start : start + 64]
-            checksum = zlib.crc32(struct.pack(f"<{len(piece)}I", *piece))
-            expected.append((doc_id, number, start, len(piece), checksum, piece))
+    expected = brute_force.token_pieces(docs, vocabulary_file(name), 64)
     packed = pack_pieces(cut_pieces(corpus(spark, docs), vocabulary_file(name), 64), 64)
     assert_same_rows(packed.drop("sequence_id", "offset"), expected)
 
