@@ -3,19 +3,27 @@
 The least line hash of every window of lines is a fingerprint. Equal runs of a window's length
 choose the same line, so they are certain to meet when fingerprints are joined (Schleimer, Wilkerson
 and Aiken, "Winnowing: local algorithms for document fingerprinting", 2003).
+
+Winnowing promises nothing for runs shorter than its window, though one line may be a whole
+paragraph. So each of those runs, here called a passage, is looked up by its own digest.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.documents import attach, doc_key, store
-from eventmart.llm.expressions import indexes, let, trimmed
-from eventmart.llm.grouping import with_totals
+from eventmart.llm.expressions import BLANKS, digest, indexes, let, trimmed
+from eventmart.llm.grouping import spread_join, with_totals
 from eventmart.scratch import distill
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every run of at least `min_lines` lines that also starts at an earlier place.
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 20, min_docs: int = 10
+) -> DataFrame:
+    """Delete every long or widely shared run of lines that also starts at an earlier place.
+
+    A run is long with at least `min_lines` lines or at least `min_words` words, and widely shared
+    if at least `min_docs` documents hold it. A single line is a run too.
 
     Earlier means in a document with a smaller id, or higher up in the same one. Runs are judged on
     the input. Lines end at `\\n` and are compared without their outer white space. Blank lines do
@@ -28,7 +36,14 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     if min_lines < 1:
         raise ValueError("a run has at least one line")
-    runs = distill(lambda: _repeated_runs(store(_fingerprints(docs, min_lines)).rows, min_lines))
+
+    def find_runs() -> DataFrame:
+        winnowed = _repeated_runs(store(_fingerprints(docs, min_lines)).rows, min_lines)
+        passages = store(_passages(docs, min_lines - 1, min_words)).rows
+        both = winnowed.unionByName(_repeated_passages(passages, min_docs))
+        return both.groupBy("doc_key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+
+    runs = distill(find_runs)
     result = "n_lines_removed"
     found = attach(docs, runs.withColumnRenamed("runs", result))
     cut = found.withColumn(result, F.when(F.isnotnull(result), _without_runs(F.col(result))))
@@ -58,9 +73,8 @@ def _fingerprints(docs: DataFrame, window: int) -> DataFrame:
             F.slice(after, 1, _leading(F.transform(after, lambda h: h >= own))).alias("after"),
         )
 
-    lines = F.filter(F.transform(F.split("text", "\n"), trimmed), lambda line: line != "")
     every_line = let(
-        F.transform(lines, lambda line: F.xxhash64(line)),
+        F.transform(_counted_lines(), lambda line: F.xxhash64(line)),
         lambda hashes: F.transform(hashes, lambda own, line: surroundings(hashes, own, line)),
     )
     row = F.monotonically_increasing_id().alias("row")
@@ -72,7 +86,7 @@ def _fingerprints(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_runs(fingerprints: DataFrame, window: int) -> DataFrame:
-    """Per document, the `first` and `last` line of runs that cover all its later repeats.
+    """The `doc_key`, `first` and `last` line of runs that cover all later repeats of a window.
 
     Each fingerprint is joined to its earliest position alone, and the match is extended both ways.
     A window that the match leaves uncovered can only equal other such windows, so those are
@@ -115,8 +129,65 @@ def _repeated_runs(fingerprints: DataFrame, window: int) -> DataFrame:
         .where(place != F.col("earliest"))
         .select("doc_key", (line - above).alias("first"), (line + below).alias("last"))
     )
-    runs = F.collect_set(F.struct("first", "last")).alias("runs")
-    return extended.unionByName(rest).groupBy("doc_key").agg(runs)
+    return extended.unionByName(rest)
+
+
+def _passages(docs: DataFrame, max_lines: int, min_words: int) -> DataFrame:
+    """Every run of at most `max_lines` lines, its digest, and whether it has `min_words` words."""
+
+    def described(text: Column, first: Column, size: Column) -> Column:
+        # Splitting stops as soon as there are enough words.
+        words = F.split(text, f"[{BLANKS}]+", min_words)
+        return F.struct(
+            digest(text).alias("passage"),
+            first.alias("first"),
+            (first + size - 1).alias("last"),
+            (F.size(words) >= min_words).alias("is_long"),
+        )
+
+    def of_size(lines: Column, size: Column) -> Column:
+        texts = F.transform(
+            indexes(1, F.size(lines) - size + 1),
+            lambda start: F.array_join(F.slice(lines, start, size), "\n"),
+        )
+        return F.transform(texts, lambda text, first: described(text, first, size))
+
+    passages = let(
+        _counted_lines(),
+        lambda lines: F.flatten(F.transform(indexes(1, max_lines), lambda n: of_size(lines, n))),
+    )
+    row = F.monotonically_increasing_id().alias("row")
+    return (
+        docs.select("doc_id", doc_key(), row, passages.alias("passages"))
+        .select("doc_id", "doc_key", "row", F.inline_outer("passages"))
+        .where(F.isnotnull("passage"))
+    )
+
+
+def _repeated_passages(passages: DataFrame, min_docs: int) -> DataFrame:
+    """The `doc_key`, `first` and `last` line of later copies of long or widely shared passages."""
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "doc_key", "first")
+    per_document = passages.groupBy("passage", "is_long", "doc_key").agg(
+        F.min(place).alias("earliest"), F.count("*").alias("copies")
+    )
+    repeated = (
+        per_document.groupBy("passage", "is_long")
+        .agg(
+            F.min("earliest").alias("earliest"),
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("n_docs"),
+        )
+        .where((F.col("copies") > 1) & (F.col("is_long") | (F.col("n_docs") >= min_docs)))
+        .select("passage", "earliest")
+    )
+    # Both results are small, and storing them frees the large shuffles behind them.
+    copies = spread_join(passages, store(repeated).rows, "passage", ["row", "first"])
+    return store(copies.where(place != F.col("earliest")).select("doc_key", "first", "last")).rows
+
+
+def _counted_lines() -> Column:
+    """The lines of `text` that are not blank, without their outer white space."""
+    return F.filter(F.transform(F.split("text", "\n"), trimmed), lambda line: line != "")
 
 
 def _leading(flags: Column) -> Column:

@@ -27,7 +27,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text without the runs of three or more lines that the corpus has had before."""
+    """Each text without the long or widely shared runs of lines that the corpus has had before."""
     return drop_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
 
 

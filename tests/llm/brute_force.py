@@ -4,7 +4,7 @@ import re
 import struct
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import combinations
 from pathlib import Path
@@ -50,19 +50,29 @@ def jaccard_components(docs: Documents, width: int, threshold: str) -> list[tupl
     ]
 
 
-def without_repeated_lines(docs: Documents, min_lines: int) -> list[tuple]:
+def without_repeated_lines(
+    docs: Documents, min_lines: int, min_words: int = 20, min_docs: int = 10
+) -> list[tuple]:
     """`doc_id`, `text` and `n_lines_removed`, for documents with distinct ids."""
+
+    def runs_of(text: str | None) -> Iterator[tuple[list[int], tuple[str, ...]]]:
+        lines = [line.strip(BLANKS) for line in (text or "").split("\n")]
+        counted = [number for number, line in enumerate(lines) if line]
+        for size in range(1, min_lines + 1):
+            for first in range(len(counted) - size + 1):
+                numbers = counted[first : first + size]
+                yield numbers, tuple(lines[number] for number in numbers)
+
+    n_docs = Counter(run for _, text in set(docs) for run in {run for _, run in runs_of(text)})
     seen, result = set(), []
     for doc_id, text in sorted(docs, key=lambda doc: (doc[0] is None, doc[0])):
         lines = (text or "").split("\n")
-        counted = [number for number, line in enumerate(lines) if line.strip(BLANKS)]
         removed = set()
-        for first in range(len(counted) - min_lines + 1):
-            numbers = counted[first : first + min_lines]
-            window = tuple(lines[number].strip(BLANKS) for number in numbers)
-            if window in seen:
+        for numbers, run in runs_of(text):
+            is_long = len(run) == min_lines or len(words_of(" ".join(run))) >= min_words
+            if run in seen and (is_long or n_docs[run] >= min_docs):
                 removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(window)
+            seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         result.append((doc_id, None if text is None else kept, len(removed)))
     return result

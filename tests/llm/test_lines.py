@@ -4,7 +4,7 @@ import pytest
 
 from eventmart.llm.lines import drop_repeated_lines
 from tests.llm import brute_force
-from tests.llm.corpora import CLASHING, ODD_ROWS, corpus
+from tests.llm.corpora import CLASHING, ODD_ROWS, corpus, prose
 from tests.support import assert_same_rows
 
 RESULT = ("doc_id", "text", "n_lines_removed")
@@ -19,6 +19,53 @@ def test_exactly_the_later_repeated_runs_go(spark, min_lines):
     found = drop_repeated_lines(corpus(spark, docs), min_lines)
     assert_same_rows(found.select(*RESULT), brute_force.without_repeated_lines(docs, min_lines))
 
+    # These few lines are all widely shared, which would hide a run that winnowing missed.
+    by_lines_alone = {"min_lines": min_lines, "min_words": 10**9, "min_docs": 10**9}
+    found = drop_repeated_lines(corpus(spark, docs), **by_lines_alone).select(*RESULT)
+    assert_same_rows(found, brute_force.without_repeated_lines(docs, **by_lines_alone))
+
+
+def test_a_long_passage_of_one_or_two_lines_goes(spark):
+    line, pair = prose(1, 60), f"{prose(2, 12)}\n\n{prose(3, 8)}"
+    too_short = f"{prose(4, 12)}\n{prose(5, 7)}".replace(" ", " \t ")
+    twice = prose(6, 20)
+    docs = [
+        (1, f"one\n{line}\ntwo\n{pair}\nthree\n{too_short}"),
+        (2, f"four\n {line}\r\nfive"),
+        (3, f"six\n{pair}\nseven\n{too_short}"),
+        (4, f"{twice}\neight\n{twice}"),
+        (None, line),
+    ]
+    assert_same_rows(
+        drop_repeated_lines(corpus(spark, [*docs, docs[0]])).select(*RESULT),
+        [
+            *[(*docs[0], 0)] * 2,
+            (2, "four\nfive", 1),
+            (3, f"six\nseven\n{too_short}", 3),
+            (4, f"{twice}\neight", 1),
+            (None, "", 1),
+        ],
+    )
+
+
+def test_a_short_line_goes_once_ten_documents_share_it(spark, as_if_huge):
+    ten = [(n, f"Subscribe\npage {n}") for n in range(10)]
+    nine = [(n, f"Thanks\npage {n}\nThanks") for n in range(10, 19)] * 2
+    assert_same_rows(
+        drop_repeated_lines(corpus(spark, ten + nine)).select(*RESULT),
+        [(*doc, 0) for doc in (ten[0], *nine)] + [(n, f"page {n}", 1) for n in range(1, 10)],
+    )
+
+
+@pytest.mark.parametrize("limits", [(3, 20, 10), (5, 30, 40)])
+def test_lines_words_and_documents_are_judged_together(spark, limits):
+    chance = random.Random(0)
+    lines = [prose(seed, chance.choice([0, 1, 3, 9, 11, 19, 20, 35])) for seed in range(600)]
+    starts = [chance.randrange(chance.choice([30, 600])) for _ in range(300)]
+    docs = [(n, "\n".join(lines[at : at + chance.randrange(7)])) for n, at in enumerate(starts)]
+    found = drop_repeated_lines(corpus(spark, docs), *limits)
+    assert_same_rows(found.select(*RESULT), brute_force.without_repeated_lines(docs, *limits))
+
 
 def test_the_first_occurrence_stays_and_a_repeated_row_is_one_document(spark, as_if_huge):
     first, second = (1, "menu\nabout\ncontact\nhello"), (2, "bye\nmenu\n\nabout\ncontact\n")
