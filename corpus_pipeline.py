@@ -27,7 +27,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later runs of repeated lines, and the documents that consisted of nothing else."""
+    """Delete later copies of long or widely shared runs of lines, and documents emptied by it."""
     shortened = drop_repeated_lines(docs.select(*COLUMNS))
     return _recounted(shortened.where((F.col("n_lines_removed") == 0) | (trimmed("text") != "")))
 

@@ -36,6 +36,19 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert_same_rows(pieces.where("piece = 0").select("doc_id"), [(doc_id,) for doc_id in final])
 
 
+def test_long_or_widely_shared_passages_of_one_or_two_lines_are_kept_once(spark):
+    line, pair, banner = prose(21, 60), f"{prose(22, 15)}\n{prose(23, 15)}", prose(24, 5)
+    shared = [line] * 2 + [pair] * 2 + [banner] * 10
+    texts = {n: f"{prose(n, 80)}\n{passage}" for n, passage in enumerate(shared)}
+    rows = [(n, text, None, None, None) for n, text in {**texts, 99: line}.items()]
+    docs = corpus(spark, rows, OTHER_COLUMNS)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = materialize(stage(spark, docs, ""))
+
+    final = {n: text if n in (0, 2, 4) else prose(n, 80) for n, text in texts.items()}
+    assert_same_rows(docs, [(n, text, None, None, len(text)) for n, text in final.items()])
+
+
 def test_an_empty_corpus_runs_through_and_only_the_result_is_left_on_disk(spark, tmp_path):
     corpus(spark, [], OTHER_COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     shared = Path(shared_folder(spark).removeprefix("file:"))
