@@ -163,7 +163,9 @@ def _anchored_runs(texts: pa.Array, width: int) -> _Runs:
     changes, anchors = np.concatenate(changes), np.concatenate(anchors)
 
     past_last_window = np.maximum(offsets[1:] - width + 1, offsets[:-1])
-    cuts = np.unique(np.concatenate([changes, offsets, past_last_window]))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[np.concatenate([changes, offsets, past_last_window])] = True
+    cuts = np.flatnonzero(is_cut)
     inside = cuts[:-1] < past_last_window[_piece_at(offsets, cuts[:-1])]
     start, end = cuts[:-1][inside], cuts[1:][inside] + width - 1
     anchors = anchors[_piece_at(changes, start)]

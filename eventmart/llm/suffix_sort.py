@@ -4,6 +4,9 @@ Multikey quicksort is fast while suffixes differ early, and slow on long common
 stops at a shallow depth, and each group that is still tied goes into a blind trie, which reads a
 suffix in full only once (Manzini and Ferragina, "Engineering a lightweight suffix array
 construction algorithm", 2004). Every step works on all groups at once.
+
+The trie of near copies is as deep as they are many, and it is filled one suffix at a time. So, as
+in the paper, only small groups get one, and large groups are sorted by comparing whole suffixes.
 """
 
 import numpy as np
@@ -13,6 +16,7 @@ from eventmart.llm.arrays import owners, ranges, words_at
 
 _WORD = 8
 _SHALLOW_DEPTH = 24
+_MAX_TRIE_LEAVES = 16
 
 
 def sort_suffixes(
@@ -29,7 +33,11 @@ def sort_suffixes(
     shallow = min(_SHALLOW_DEPTH, depth - depth % _WORD)
     first, size = _multikey_quicksort(words_at(data), suffixes, first, size, shallow)
 
-    rank = np.arange(len(suffixes))
+    rank, large = np.arange(len(suffixes)), size > _MAX_TRIE_LEAVES
+    prefixes = sliding_window_view(data, depth)
+    for start, end in zip(first[large].tolist(), (first + size)[large].tolist()):
+        rank[start:end] = start + _ranks_by_comparison(prefixes[suffixes[start:end]])
+    first, size = first[~large], size[~large]
     rank[ranges(first, size)] = _BlindTries(data, suffixes, depth).ranks(first, size)
     order = np.argsort(rank, kind="stable")
     return suffixes[order], np.diff(rank[order], prepend=-1) == 0
@@ -57,6 +65,12 @@ def _multikey_quicksort(
         size, depth = thirds.ravel(), (depth[:, None] + [0, _WORD, 0]).ravel()
 
 
+def _ranks_by_comparison(rows: np.ndarray) -> np.ndarray:
+    """For each row of bytes, the number of rows that are less."""
+    strings = rows.view(f"V{rows.shape[1]}").ravel()
+    return np.searchsorted(strings, strings, sorter=np.argsort(strings, kind="stable"))
+
+
 class _BlindTries:
     """One binary trie per group, whose nodes hold only the bit at which their two sides differ.
 

@@ -1,4 +1,5 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.llm.blocks import BLOCK_BYTES
 from eventmart.llm.substrings import remove_repeated_substrings
-from eventmart.llm.suffix_sort import sort_suffixes
+from eventmart.llm.suffix_sort import _BlindTries, sort_suffixes
 from eventmart.session import session_conf
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, corpus, edited, prose
@@ -24,6 +25,21 @@ def test_deep_shallow_sorting_equals_sorting_the_strings(depth):
     assert list(ties) == [False, *(one == other for one, other in zip(found, found[1:]))]
 
 
+def test_a_large_group_of_near_copies_is_sorted_in_fewer_trie_steps_than_it_has_members():
+    chance, depth = random.Random(1), 400
+    base = chance.randbytes(depth)
+    places = chance.choices(range(30, depth), k=600)
+    raw = b"".join(base[:at] + chance.choice([b"\x00", b"\xff"]) + base[at + 1 :] for at in places)
+    starts = np.arange(0, len(raw), depth)
+    buckets = starts // (595 * depth)
+    with patch.object(_BlindTries, "_side", autospec=True, side_effect=_BlindTries._side) as steps:
+        suffixes, ties = sort_suffixes(np.frombuffer(raw, np.uint8), starts, buckets, depth)
+    assert 0 < steps.call_count < len(starts)
+    found = [(buckets[start // depth], raw[start : start + depth]) for start in suffixes]
+    assert sorted(suffixes) == list(starts) and found == sorted(found)
+    assert list(ties) == [False, *(one == other for one, other in zip(found, found[1:]))]
+
+
 @pytest.mark.parametrize(("width", "max_crowd"), [(400, 2000), (50, 3), (9, 2000)])
 def test_exactly_the_bytes_under_repeats_go(spark, width, max_crowd):
     base, passage, exact = prose(1, 300), prose(2, 90), prose(3, 400, tuple("xyzw"))
