@@ -1,12 +1,13 @@
 """The department hierarchy, and the work that flows through it."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.aggregates import total
-from eventmart.functions.ids import has_item, real_item
+from eventmart.functions.ids import has_item
 from eventmart.functions.times import happened_by, seconds_between
 from eventmart.operators.graphs import ancestor_closure
 from eventmart.operators.joins import lookup, lookup_chain
@@ -17,6 +18,8 @@ from eventmart.scratch import measure
 
 DEPARTMENT_LEVELS = ("dept_id", "parent_dept_id", "parent2_dept_id")
 
+_ITEM_PAIRS_PER_TASK = 4_000_000
+
 
 def with_departments(df: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Add the employee's department, its parent and its grandparent, each 0 if unknown."""
@@ -44,27 +47,39 @@ def subtree_workload(
 ) -> DataFrame:
     """The departments, staff, operations and distinct items under each department.
 
-    Distinct items cannot be added up from below, so one row per department and item travels to
-    each ancestor, rather than one per operation.
+    Distinct items cannot be added up from below. So all departments of an item meet in one task,
+    which pairs the item with their ancestors and passes on only counts. There are enough tasks for
+    each to hold a bounded number of such pairs, however long the log and deep the hierarchy.
     """
-    work = (
-        dictionary_join(operations.drop("prodtype_id", "dt"), employees, "employee_id", "inner")
-        .groupBy("department_id", real_item().alias("item_id"))
-        .agg(F.count("*").alias("qty_opers"))
+    listed = departments.select(F.col("department_id").alias("ancestor_id"))
+    above = measure(
+        ancestors(departments).drop("is_top").join(listed, "ancestor_id", "left_semi"),
+        levels=F.max("distance") + 1,
+    )
+    work = dictionary_join(operations.drop("prodtype_id", "dt"), employees, "employee_id", "inner")
+    booked = measure(
+        work.groupBy("department_id").agg(F.count("*").alias("qty_opers")), all=total("qty_opers")
     )
+    most_pairs = booked.figures["all"] * (above.figures["levels"] or 0)
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    handled = (
+        work.where(has_item())
+        .select("department_id", "item_id")
+        .distinct()
+        .repartition(max(math.ceil(most_pairs / _ITEM_PAIRS_PER_TASK), cores), "item_id")
+    )
+    items = sized_join(handled, above, "department_id").select("ancestor_id", "item_id").distinct()
     own = stack(
         departments.select("department_id", F.lit(1).alias("n_departments")),
         employees.groupBy("department_id").agg(F.count("*").alias("n_employees")),
-        work,
+        booked.rows,
     )
-    listed = departments.select(F.col("department_id").alias("ancestor_id"))
-    above = ancestors(departments).join(listed, "ancestor_id", "left_semi")
     return (
-        sized_join(own, measure(above.select("department_id", "ancestor_id")), "department_id")
+        stack(sized_join(own, above, "department_id"), items)
         .groupBy(F.col("ancestor_id").alias("department_id"))
         .agg(
             *(total(name).alias(name) for name in ("n_departments", "n_employees", "qty_opers")),
-            F.count_distinct("item_id").alias("n_items"),
+            F.count("item_id").alias("n_items"),
         )
     )
 

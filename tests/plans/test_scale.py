@@ -64,6 +64,20 @@ def test_long_shifts_read_the_gates_twice_and_the_work_once(spark, skewed_dir, n
     assert rows.num_rows and work.scanned < (scans + 0.2) * ROWS
 
 
+def test_items_are_not_shuffled_once_per_level_of_a_deep_hierarchy(spark, tmp_path):
+    name, levels = "department_subtree_workload", range(1, 31)
+    write_tables(
+        tmp_path,
+        departments=[(level, level - 1) for level in levels],
+        employees=[(level, level) for level in levels],
+        operations=[(n // 2, 30 - n % 7, 1004, jan(17)) for n in range(ROWS)],
+    )
+    with measured_work(spark) as work:
+        rows = REPORTS[name](spark, tmp_path).toArrow()
+    assert work.shuffled < 2.5 * ROWS
+    assert_matches_sql(rows, tmp_path, plain_sql(name))
+
+
 def test_stages_are_not_shuffled_by_place_when_the_dictionary_is_large(spark, awkward_dir):
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(build_mart(StageInputs.read(Warehouse(spark, awkward_dir))))
