@@ -103,11 +103,15 @@ def physical_plan(df: DataFrame) -> str:
 
 @dataclass
 class Work:
-    """The rows that tasks read from files and wrote to shuffles, and each task's shuffle input."""
+    """The rows that tasks read from files and wrote to shuffles, and each task's shuffle input.
+
+    `replies` has the bytes that each task sent to the process that runs the job.
+    """
 
     scanned: int = 0
     shuffled: int = 0
     loads: list[int] = field(default_factory=list)
+    replies: list[int] = field(default_factory=list)
 
 
 @contextmanager
@@ -127,6 +131,7 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
                 work.scanned += metrics["Input Metrics"]["Records Read"]
                 work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work.loads.append(metrics["Shuffle Read Metrics"]["Total Records Read"])
+                work.replies.append(metrics["Result Size"])
 
 
 def _sort_key(value) -> tuple:
