@@ -32,6 +32,8 @@ from eventmart.scratch import Measured, distill
 
 _SHINGLES_PER_SEAT = 500
 _LINKS_PER_TASK = 500_000
+_COMMON_SHARE = 1 / 32
+_MATRIX_COLUMNS = 4096
 
 
 @dataclass(frozen=True)
@@ -145,15 +147,17 @@ def _prefix() -> Column:
 
 def _enough(overlap, size, other_size, bound: Fraction):
     """Whether an overlap makes two sets similar; for columns and arrays alike."""
-    return overlap * bound.denominator >= (size + other_size - overlap) * bound.numerator
+    part, whole = bound.as_integer_ratio()
+    return overlap * (part + whole) - size * part >= other_size * part
 
 
 def _seats(texts: DataFrame, bound: Fraction, tile_texts: int) -> Measured:
     """Seat every text in the cells of its prefix shingles, with their `positions` in the prefix.
 
-    A shingle's cell is named after the group that has it earliest. Near copies agree on that group
-    for most of their shingles, so a text gets a few seats rather than one per shingle. A seat also
-    tells its cell's `load`, the number of `strips` that this takes, and its `central` member.
+    A shingle's cell is named after the least of the groups that have it. Groups are hashes, so
+    shingles with much the same holders mostly agree on it, and a text gets a few seats rather than
+    one per near copy. A seat also tells its cell's `load`, the number of `strips` that this takes,
+    and its `central` member, the one that has a shingle of the cell earliest.
     """
     texts = texts.where(F.col("n_prefix") > 0)
     hidden = F.col("size") - F.size("shared")
@@ -164,25 +168,21 @@ def _seats(texts: DataFrame, bound: Fraction, tile_texts: int) -> Measured:
     rank = F.col("hidden") + F.col("position")
     routes = (
         with_totals(
-            postings,
-            "shingle",
-            ["group"],
-            earliest=(F.min, F.struct(rank.alias("rank"), "group")),
-            least_size=(F.min, "size"),
+            postings, "shingle", ["group"], cell=(F.min, "group"), least_size=(F.min, "size")
         )
         .where(_enough(F.col("size") - rank, F.col("size"), F.col("least_size"), bound))
-        .groupBy("group", F.col("earliest.group").alias("cell"))
-        .agg(F.collect_list("position").alias("positions"))
+        .groupBy("group", "cell")
+        .agg(F.collect_list("position").alias("positions"), F.min(rank).alias("rank"))
     )
     weight = F.ceil(F.size("shared") / _SHINGLES_PER_SEAT).alias("weight")
     members = texts.select("member", "group", weight)
     seats = store(spread_join(members, routes, "group", ["member"])).rows
-    centre = (F.min, F.struct((F.col("group") != F.col("cell")).alias("outer"), "member"))
+    centre = (F.min, F.struct("rank", "member"))
     cells = with_totals(seats, "cell", ["member"], centre=centre, load=(F.sum, "weight"))
     described = cells.where(F.col("load") > F.col("weight")).withColumns(
         {"central": F.col("centre.member"), "strips": F.ceil(F.col("load") / tile_texts)}
     )
-    return store(described.drop("group", "centre"), strips=F.max("strips"))
+    return store(described.drop("group", "rank", "centre"), strips=F.max("strips"))
 
 
 def _spanning_links(texts: DataFrame, bound: Fraction, tile_texts: int) -> DataFrame:
@@ -291,22 +291,25 @@ class _Tile:
         member = seats["member"].to_numpy()
         central_first = np.lexsort((member, member != seats["central"].to_numpy()))
         self._seats = seats = seats.take(central_first)
-        self._bound = bound
-        self._size = seats["size"].to_numpy()
-        _, leaders, self._group = np.unique(seats["group"], return_index=True, return_inverse=True)
-        self._may_link = _filter_group_pairs(seats.take(leaders), bound)
-        shingles, self._n_shared = unnest(seats["shared"])
-        vocabulary, self._shingles = np.unique(shingles, return_inverse=True)
-        self._starts = offsets_of(self._n_shared)
-        self._in_probe = np.zeros(len(vocabulary), bool)
+        _, leaders, group = np.unique(seats["group"], return_index=True, return_inverse=True)
+        self._similar = _filter_group_pairs(seats.take(leaders), bound)[group][:, group]
+        np.fill_diagonal(self._similar, False)
+
+        shingles, n_shared = unnest(seats["shared"])
+        is_candidate, size = self._similar.any(axis=1), seats["size"].to_numpy()
+        overlap = _overlaps(shingles[np.repeat(is_candidate, n_shared)], n_shared * is_candidate)
+        self._similar &= _enough(overlap, size[:, None], size, bound)
 
     def forest(self) -> pa.Table:
-        """Link each member to the first of its component. Connected members are not compared."""
+        """Link each member to the first of its component."""
         root, member = np.arange(len(self._seats)), self._seats["member"].to_numpy()
-        for probe in range(len(root) - 1):
-            others, _ = self._matches(probe, root != root[probe])
-            joined = root[np.append(others, probe)]
-            root[np.isin(root, joined)] = joined.min()
+        waiting = self._similar.any(axis=1)
+        while waiting.any():
+            first = waiting.argmax()
+            reached = [first]
+            while len(reached):
+                root[reached], waiting[reached] = first, False
+                reached = np.flatnonzero(self._similar[reached].any(axis=0) & waiting)
         links = pa.table({"cell": self._seats["cell"], "src": member, "dst": member[root]})
         return links.filter(member != member[root])
 
@@ -316,46 +319,62 @@ class _Tile:
         A pair belongs to the cell of its rarest common shingle and to the tile of its two strips.
         """
         strip, copies = self._seats["strip"].to_numpy(), self._seats["copies"].to_numpy()
-        positions, sizes = unnest(self._seats["positions"])
-        of_this_cell = np.zeros_like(self._in_probe)
-        of_this_cell[self._shingles[self._starts[owners(sizes)] + positions]] = True
+        hashes, n_shared = unnest(self._seats["shared"])
+        vocabulary, shingles = np.unique(hashes, return_inverse=True)
+        starts, (positions, sizes) = offsets_of(n_shared), unnest(self._seats["positions"])
+        of_this_cell, in_probe = np.zeros((2, len(vocabulary)), bool)
+        of_this_cell[shingles[starts[owners(sizes)] + positions]] = True
         both_strips, total = sum(self._seats["tile"][0].as_py()), np.zeros_like(copies)
-        for probe in range(len(total) - 1):
-            others, rarest = self._matches(probe, strip + strip[probe] == both_strips)
+        pairs = np.triu(self._similar & (strip[:, None] + strip == both_strips))
+        for probe in np.flatnonzero(pairs.any(axis=1)):
+            own, others = shingles[starts[probe] : starts[probe + 1]], np.flatnonzero(pairs[probe])
+            theirs = shingles[ranges(starts[others], n_shared[others])]
+            in_probe[own] = True
+            hits = np.flatnonzero(in_probe[theirs])
+            in_probe[own] = False
+            rarest = theirs[hits[np.searchsorted(hits, offsets_of(n_shared[others])[:-1])]]
             others = others[of_this_cell[rarest]]
             total[others] += copies[probe]
             total[probe] += copies[others].sum()
         return pa.table({"member": self._seats["member"], "n": total})
 
-    def _matches(self, probe: int, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The later eligible members similar to `probe`, and the rarest shingle each shares."""
-        others = np.flatnonzero(self._may_link[self._group[probe], self._group] & eligible)
-        others = others[others > probe]
-        own = self._shingles[self._starts[probe] : self._starts[probe + 1]]
-        theirs = self._shingles[ranges(self._starts[others], self._n_shared[others])]
-        self._in_probe[own] = True
-        hits = np.flatnonzero(self._in_probe[theirs])
-        self._in_probe[own] = False
-        bounds = np.searchsorted(hits, offsets_of(self._n_shared[others]))
-        similar = _enough(np.diff(bounds), self._size[probe], self._size[others], self._bound)
-        return others[similar], theirs[hits[bounds[:-1][similar]]]
-
 
 def _filter_group_pairs(groups: pa.Table, bound: Fraction) -> np.ndarray:
-    """Which groups share a prefix shingle with enough shingles left after it in both."""
+    """Which groups share a prefix shingle, and both have enough left from their first one on."""
     shingles, n_shared = unnest(groups["shared"])
     position, n_positions = unnest(groups["positions"])
-    group = owners(n_positions)
-    shingle = shingles[offsets_of(n_shared)[group] + position]
-    order = np.argsort(shingle, kind="stable")
-    shingle, group, left = shingle[order], group[order], (n_shared[group] - position)[order]
-    size = groups["size"].to_numpy()[group]
-
-    may_link = np.eye(len(groups), dtype=bool)
-    one = other = np.arange(len(shingle))
-    continues = np.append(shingle[1:] == shingle[:-1], False)
+    prefixes = shingles[offsets_of(n_shared)[owners(n_positions)] + position]
+    left = n_shared - np.minimum.reduceat(position, offsets_of(n_positions)[:-1])
+    size = groups["size"].to_numpy()
+    has_room = _enough(left[:, None], size[:, None], size, bound)
+    may_link = has_room & has_room.T & (_overlaps(prefixes, n_positions) > 0)
+    return may_link | np.eye(len(groups), dtype=bool)
+
+
+def _overlaps(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many elements each of some consecutive sets shares with each other one.
+
+    Near copies have most elements in common. Those that many sets have are counted for all pairs at
+    once, as a product of 0/1 matrices, and only the rare ones pair by pair.
+    """
+    count, order = len(sizes), np.argsort(elements)
+    elements, holder = elements[order], owners(sizes)[order]
+    firsts = np.flatnonzero(np.append(True, elements[1:] != elements[:-1]))
+    n_holders = np.diff(firsts, append=len(elements))
+    is_common = n_holders > max(count * _COMMON_SHARE, 1)
+
+    one_way = np.zeros(count * count, np.int64)
+    one = other = ranges(firsts[~is_common], n_holders[~is_common])
+    continues = np.append(elements[1:] == elements[:-1], False)
     while len(one):
         one, other = one[continues[other]], other[continues[other]] + 1
-        passes = _enough(np.minimum(left[one], left[other]), size[one], size[other], bound)
-        may_link[group[one[passes]], group[other[passes]]] = True
-    return may_link | may_link.T
+        np.add.at(one_way, holder[one] * count + holder[other], 1)
+    overlaps = one_way.reshape(count, count) + one_way.reshape(count, count).T
+
+    common = np.flatnonzero(is_common)
+    for first in range(0, len(common), _MATRIX_COLUMNS):
+        columns = common[first : first + _MATRIX_COLUMNS]
+        holds = np.zeros((count, len(columns)), np.float32)
+        holds[holder[ranges(firsts[columns], n_holders[columns])], owners(n_holders[columns])] = 1
+        overlaps += (holds @ holds.T).astype(np.int32)
+    return overlaps

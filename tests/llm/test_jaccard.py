@@ -1,8 +1,14 @@
+import random
 from collections import Counter
+from fractions import Fraction
+from itertools import combinations
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
-from eventmart.llm.blocks import BLOCK_BYTES, MAX_DIRECT_BLOCKS
+from eventmart.llm import jaccard
+from eventmart.llm.blocks import BLOCK_BYTES, MAX_DIRECT_BLOCKS, TextBlocks
 from eventmart.llm.jaccard import count_links, drop_near_duplicates, jaccard_components
 from eventmart.session import session_conf
 from tests.llm import brute_force
@@ -61,5 +67,35 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_row_of_each_family_st
     assert_same_rows(kept.select("doc_id", "doc_key"), [(n, "mine") for n in (None, 3, 5, 6, 7, 8)])
 
 
+def test_a_family_of_near_misses_is_verified_without_reading_each_set_once_per_partner():
+    chance = random.Random(1)
+    sets = [set(chance.sample(range(200), 170)) | {1000 + n // 2} for n in range(400)]
+    seats = [
+        {"cell": 0, "central": 0, "member": n, "group": n, "size": 171, "shared": sorted(own)}
+        for n, own in enumerate(sets)
+    ]
+    tile = pa.Table.from_pylist([seat | {"positions": list(range(35))} for seat in seats])
+    with patch.object(jaccard, "ranges", wraps=jaccard.ranges) as reads:
+        links = jaccard._Tile(tile, Fraction(4, 5)).forest()
+    assert sum(call.args[1].sum() for call in reads.call_args_list) < 3 * sum(map(len, sets))
+
+    roots = list(range(len(sets)))
+    for one, other in combinations(range(len(sets)), 2):
+        if 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other]):
+            joined = (roots[one], roots[other])
+            roots = [min(joined) if root in joined else root for root in roots]
+    expected = [(0, member, root) for member, root in enumerate(roots) if member != root]
+    assert 0 < len(expected) < len(sets) / 2
+    assert_same_rows(links, expected)
+
+
+def test_copies_that_each_lack_other_parts_of_a_long_text_meet_in_few_cells(spark):
+    chance, bound = random.Random(2), Fraction(4, 5)
+    pool = [f"word{number}" for number in range(2000)]
+    texts = [" ".join(chance.sample(pool[10 * n :], 1800 - 9 * n)) for n in range(100)]
+    sets = jaccard._ordered_sets(TextBlocks(corpus(spark, enumerate(texts))), 1, bound)
+    assert jaccard._seats(sets, bound, 500).count < 8 * len(texts)
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(corpus(spark, [])).collect() == []
