@@ -67,16 +67,27 @@ def detected_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each text lies in repeats of 400 bytes or more, and a digest of the rest."""
-    removed = F.aggregate(
-        "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
-    )
-    return remove_repeated_substrings(read_documents(spark, folder), min_bytes=400).select(
+    """How much of each text lies in repeats of 400 bytes or more, and a digest of the rest.
+
+    Then how much lies in repeated passages of over 50 words, however few bytes they take, and a
+    digest of the text without both kinds of repeat.
+    """
+    found = remove_repeated_substrings(read_documents(spark, folder), min_bytes=400, min_words=51)
+
+    def bytes_in(spans: str) -> Column:
+        return F.aggregate(
+            spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+        )
+
+    return found.select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        bytes_in("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        bytes_in("passages").alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
+        F.sha2("cleaned", 256).alias("cleaned_sha256"),
     )
 
 

@@ -5,19 +5,32 @@ by each window's *anchor*, a stretch of half its length that the window's conten
 equal windows fall into one bucket. Consecutive windows mostly share their anchor and travel
 together as a *run*, with one copy of the bytes under them. A bucket of one run has nothing to be
 compared with and is never sent. The others are sorted, and equal neighbours are the repeats.
+
+Repeated passages of words are found in the same way, with each word's hash in the place of a byte.
+Positions and lengths count such *symbols* until the repeats are cut out of the texts.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.arrays import bytes_of, in_chunks, mix, ranges, sliding_min, words_at
+from eventmart.llm.arrays import (
+    bytes_of,
+    cut_bytes,
+    in_chunks,
+    mix,
+    offsets_of,
+    ranges,
+    sliding_min,
+    words_at,
+)
 from eventmart.llm.blocks import TextBlocks
 from eventmart.llm.documents import attach, doc_key, store
 from eventmart.llm.expressions import digest, text_or_empty
@@ -29,18 +42,31 @@ from eventmart.scratch import distill
 _SPAN = "text_key binary, start long, end long"
 _RUN = f"{_SPAN}, anchor long, lead long, crowd long, context binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_WITH_PASSAGES = f"{_RESULT}, passages array<struct<start: long, end: long>>, cleaned binary"
 
 _SCAN_BYTES = 1 << 16
+_SPLIT_BYTES = 1 << 20
 _POSITION_MASK = (1 << 24) - 1
 _RUNS_PER_SORT = 4_000
 _FINER_STRIDES = (16, 1)
 _CHUNK_BYTES = 8 << 20
 
 
+@dataclass(frozen=True)
+class _Window:
+    """`width` symbols of `unit` bytes each. `encode` gives texts' symbols and their offsets."""
+
+    width: int
+    unit: int
+    encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+
 @dataclass(frozen=True)
 class _Runs:
-    """Byte ranges in a block. `lead` is the anchor's offset in the first window of each."""
+    """Ranges of a block's symbols. `lead` is the anchor's offset in the first window of each."""
 
+    symbols: np.ndarray
+    offsets: np.ndarray
     hashes: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -48,7 +74,7 @@ class _Runs:
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 400, max_crowd: int = 2_000
+    docs: DataFrame, min_bytes: int = 400, max_crowd: int = 2_000, min_words: int | None = None
 ) -> DataFrame:
     """Remove each UTF-8 byte under a string of `min_bytes` that also starts anywhere else.
 
@@ -58,21 +84,43 @@ def remove_repeated_substrings(
     Returns per input row `doc_id`, `n_bytes`, the removed `spans` (maximal, end exclusive) and the
     `kept` bytes, in which a character may have been cut. A null text is empty. A repeated row is
     another occurrence. Ids may be null or repeated, and other input columns are ignored.
+
+    A passage of many short words can stay under `min_bytes`. With `min_words`, two columns follow:
+    `passages`, the maximal byte ranges under that many consecutive words that also start anywhere
+    else, and `cleaned`, the bytes in neither `spans` nor `passages`. Any ASCII white space parts
+    words alike, and they are compared as 64-bit hashes.
     """
     if not 8 <= min_bytes <= _POSITION_MASK - _SCAN_BYTES:
         raise ValueError("min_bytes must be between 8 and about 16 million")
+    windows = {"spans": _Window(min_bytes, 1, bytes_of)}
+    if min_words is not None:
+        if not 2 <= min_words <= _POSITION_MASK - _SCAN_BYTES:
+            raise ValueError("min_words must be between 2 and about 16 million")
+        windows["passages"] = _Window(min_words, 8, _word_hashes)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    repeats = distill(lambda: _repeats(TextBlocks(texts), min_bytes, max_crowd))
+    repeats = distill(lambda: _repeats(TextBlocks(texts), windows, max_crowd))
     marked = attach(texts, repeats).withColumn("text", F.col("text").cast("binary"))
-    return marked.mapInArrow(_cut_out, _RESULT)
+    schema = _RESULT if min_words is None else _WITH_PASSAGES
+    return marked.mapInArrow(partial(_cut_out, min_words=min_words), schema)
+
+
+def _repeats(blocks: TextBlocks, windows: dict[str, _Window], max_crowd: int) -> DataFrame:
+    """Per `doc_key`, a list of repeated ranges under the name of each window."""
+    found, lists = [], []
+    for name, window in windows.items():
+        found.append(_repeated_ranges(blocks, window, max_crowd).withColumn("kind", F.lit(name)))
+        span = F.when(F.col("kind") == name, F.array("start", "end"))
+        lists.append(F.collect_list(span).alias(name))
+    per_text = store(stack(*found).groupBy("text_key").agg(*lists)).rows
+    return blocks.per_row(per_text).select(doc_key(F.col("text_key")), *windows).distinct()
 
 
-def _repeats(blocks: TextBlocks, width: int, max_crowd: int) -> DataFrame:
-    """Per `doc_key`, repeated byte ranges that may overlap."""
+def _repeated_ranges(blocks: TextBlocks, window: _Window, max_crowd: int) -> DataFrame:
+    """The texts' repeated ranges of symbols, which may overlap."""
     crowd = F.col("crowd")
-    runs = blocks.map_with_counts(partial(_anchored_runs, width=width), _shared_runs, _RUN)
+    runs = blocks.map_with_counts(partial(_anchored_runs, window=window), _shared_runs, _RUN)
     runs = store(runs, crowd=F.max(crowd))
-    known = [_copied_texts(blocks.rows, width), runs.rows.where(F.isnull("context"))]
+    known = [_copied_texts(blocks.rows, window.width), runs.rows.where(F.isnull("context"))]
     sortable, n_runs = [runs.rows.where(F.isnotnull("context"))], runs.count
     for stride in (*_FINER_STRIDES, None):
         if (runs.figures["crowd"] or 0) <= max_crowd:
@@ -80,7 +128,7 @@ def _repeats(blocks: TextBlocks, width: int, max_crowd: int) -> DataFrame:
         crowded = _with_twins(sortable[-1].where(crowd > max_crowd))
         known.append(crowded.where(F.col("twins") > 1))
         if stride:
-            runs = store(_divide(crowded.where("speaks"), width, stride), crowd=F.max(crowd))
+            runs = store(_divide(crowded.where("speaks"), window, stride), crowd=F.max(crowd))
             sortable.append(runs.rows)
             n_runs += runs.count
 
@@ -90,16 +138,16 @@ def _repeats(blocks: TextBlocks, width: int, max_crowd: int) -> DataFrame:
         .where(crowd.between(2, max_crowd))
         .withColumn("sort", shard_of(sorts, "anchor"))
         .groupBy("sort")
-        .applyInArrow(lambda runs: _equal_neighbours(runs, width), _SPAN)
+        .applyInArrow(lambda runs: _equal_neighbours(runs, window), _SPAN)
     )
-    spans = stack(*(part.select("text_key", "start", "end") for part in (found, *known)))
-    per_text = spans.groupBy("text_key").agg(F.collect_list(F.array("start", "end")).alias("spans"))
-    documents = blocks.per_row(store(per_text).rows).select(doc_key(F.col("text_key")), "spans")
-    return documents.distinct()
+    return stack(*(part.select("text_key", "start", "end") for part in (found, *known)))
 
 
 def _copied_texts(rows: DataFrame, width: int) -> DataFrame:
-    """A text that several rows have is sorted once, and is a repeat from end to end."""
+    """A text that several rows have is sorted once, and is a repeat from end to end.
+
+    Its length in bytes stands for its end, since no text has more words than that.
+    """
     copies = rows.where(F.col("n_bytes") >= width).groupBy("text_key", "n_bytes").count()
     whole = {"start": F.lit(0), "end": F.col("n_bytes")}
     return copies.where(F.col("count") > 1).withColumns(whole)
@@ -120,19 +168,23 @@ def _with_twins(runs: DataFrame) -> DataFrame:
     return store(marked.drop("content", "speaker")).rows
 
 
-def _divide(runs: DataFrame, width: int, stride: int) -> DataFrame:
+def _divide(runs: DataFrame, window: _Window, stride: int) -> DataFrame:
     """Cut runs wherever the anchor's offset passes a multiple of `stride`.
 
-    All windows of such a part cover one core of `width - stride + 1` bytes, which becomes its
+    All windows of such a part cover one core of `width - stride + 1` symbols, which becomes its
     anchor. With a stride of 1 the core is the window, so a bucket still crowded holds only twins.
     """
-    lead, band = F.col("lead"), F.col("band")
+    lead, band, width, unit = F.col("lead"), F.col("band"), window.width, window.unit
+
+    def symbols(first: Column, count: Column) -> Column:
+        return F.substring("context", (first * unit + 1).cast("int"), (count * unit).cast("int"))
+
     last_lead = lead - (F.col("end") - F.col("start") - width)
     highest = F.least(lead, band * stride + stride - 1)
     length = highest - F.greatest(last_lead, band * stride) + width
     start = F.col("start") + lead - highest
-    context = F.substring("context", (lead - highest + 1).cast("int"), length.cast("int"))
-    core = F.substring("context", (lead - band * stride + 1).cast("int"), width - stride + 1)
+    context = symbols(lead - highest, length)
+    core = symbols(lead - band * stride, F.lit(width - stride + 1))
     bands = F.sequence(F.floor(last_lead / stride), F.floor(lead / stride))
     parts = runs.withColumn("band", F.explode(bands)).select(
         "text_key",
@@ -145,12 +197,37 @@ def _divide(runs: DataFrame, width: int, stride: int) -> DataFrame:
     return with_totals(parts, "anchor", ["text_key", "start"], crowd=(F.sum, F.lit(1)))
 
 
-def _anchored_runs(texts: pa.Array, width: int) -> _Runs:
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row for every word of consecutive texts, with the bytes at which it starts and ends."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[offsets] = False
+    first, last = in_word & ~continues[:-1], in_word & ~continues[1:]
+    return np.column_stack([np.flatnonzero(first), np.flatnonzero(last) + 1])
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, and the offsets of the texts in them."""
+    hashes, n_words = [], []
+    for chunk in in_chunks([pa.record_batch({"text": texts})], _SPLIT_BYTES):
+        data, offsets = bytes_of(chunk["text"])
+        bounds = _word_bounds(data, offsets)
+        words_and_gaps = cut_bytes(data, np.append(bounds, len(data)))
+        coded = words_and_gaps.take(np.arange(0, bounds.size, 2)).dictionary_encode()
+        spellings = coded.dictionary.to_numpy(zero_copy_only=False)
+        hashes.append(pd.util.hash_array(spellings, categorize=False)[coded.indices.to_numpy()])
+        n_words.append(np.diff(np.searchsorted(bounds[:, 0], offsets)))
+    return np.concatenate(hashes), offsets_of(np.concatenate(n_words))
+
+
+def _anchored_runs(texts: pa.Array, window: _Window) -> _Runs:
     """Cut all windows into runs. An anchor starts at the window's least hashed eight bytes."""
-    data, offsets = bytes_of(texts)
-    words = words_at(data).view("<u8")
-    anchor_bytes = max(width // 16, 1) * 8
-    choices = width - anchor_bytes + 1
+    data, offsets = window.encode(texts)
+    width, step = window.width, 8 // window.unit
+    words = words_at(data.view(np.uint8)).view("<u8")[:: window.unit]
+    anchor_size = max(width // (2 * step), 1) * step
+    choices = width - anchor_size + 1
     n_windows = max(len(data) - width + 1, 0)
     changes, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for first in range(0, n_windows, _SCAN_BYTES):
@@ -170,21 +247,22 @@ def _anchored_runs(texts: pa.Array, width: int) -> _Runs:
     start, end = cuts[:-1][inside], cuts[1:][inside] + width - 1
     anchors = anchors[_piece_at(changes, start)]
     hashes = np.zeros(len(start), np.uint64)
-    for shift in range(0, anchor_bytes, 8):
+    for shift in range(0, anchor_size, step):
         hashes = mix(hashes + words[anchors + shift])
-    return _Runs(hashes, start, end, anchors - start)
+    return _Runs(data, offsets, hashes, start, end, anchors - start)
 
 
 def _shared_runs(block: pa.Table, runs: _Runs, crowds: np.ndarray) -> pa.Table:
-    """The runs whose anchor occurs again, each with the bytes under it as `context`.
+    """The runs whose anchor occurs again, each with the symbols under it as `context`.
 
     Equal runs of a block are sent once. Being repeats already, they also give rows without context.
     """
-    data, offsets = bytes_of(block["text"].combine_chunks())
+    offsets, unit = runs.offsets, runs.symbols.itemsize
     shared = np.flatnonzero(crowds > 1)
-    start, end, raw = runs.start[shared], runs.end[shared], data.tobytes()
+    start, end, raw = runs.start[shared], runs.end[shared], runs.symbols.tobytes()
     contexts: dict[bytes, int] = {}
-    numbers = (contexts.setdefault(raw[a:b], len(contexts)) for a, b in zip(start, end))
+    in_bytes = zip(start * unit, end * unit)
+    numbers = (contexts.setdefault(raw[a:b], len(contexts)) for a, b in in_bytes)
     same = np.fromiter(numbers, int)
     _, sent, copies = np.unique(same, return_index=True, return_counts=True)
 
@@ -208,21 +286,23 @@ def _shared_runs(block: pa.Table, runs: _Runs, crowds: np.ndarray) -> pa.Table:
     return pa.concat_tables([to_sort, repeats], promote_options="default")
 
 
-def _equal_neighbours(runs: pa.Table, width: int) -> pa.Table:
+def _equal_neighbours(runs: pa.Table, window: _Window) -> pa.Table:
     """Sort the windows of some buckets, and return the ranges under those that tie."""
+    width, unit = window.width, window.unit
     coded = runs["context"].combine_chunks().dictionary_encode()
     context = coded.indices.to_numpy()
     _, run, copies = np.unique(context, return_index=True, return_counts=True)
     data, offsets = bytes_of(coded.dictionary)
+    offsets = offsets // unit
     n_windows = np.diff(offsets) - width + 1
     starts = ranges(offsets[:-1], n_windows)
     anchor = np.unique(runs["anchor"].to_numpy()[run], return_inverse=True)[1]
     anchor_at = offsets[:-1] + runs["lead"].to_numpy()[run]
     buckets = np.repeat(anchor * width - anchor_at, n_windows) + starts
 
-    suffixes, ties = sort_suffixes(data, starts, buckets, width)
-    repeated = np.zeros(len(data) + 1, bool)
-    repeated[suffixes[ties | np.roll(ties, -1)] + 1] = True
+    suffixes, ties = sort_suffixes(data, starts * unit, buckets, width * unit)
+    repeated = np.zeros(offsets[-1] + 1, bool)
+    repeated[suffixes[ties | np.roll(ties, -1)] // unit + 1] = True
     first, past = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2).T
     owner = _piece_at(offsets, first)
     shift = runs["start"].to_numpy()[run[owner]] - offsets[owner]
@@ -232,24 +312,46 @@ def _equal_neighbours(runs: pa.Table, width: int) -> pa.Table:
     return pa.concat_tables([tied.filter(copies[owner] == 1), twins.cast(tied.schema)])
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Iterator[pa.RecordBatch], min_words: int | None) -> Iterator[pa.RecordBatch]:
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for chunk in in_chunks(batches, _CHUNK_BYTES):
-        texts, removed, kept = chunk["text"].to_pylist(), [], []
-        for text, found in zip(texts, chunk["spans"].to_pylist()):
-            starts = ends = ()
-            if found:
-                starts, ends, _ = _merge(*np.array(sorted(found)).T, np.zeros(len(found)))
-            removed.append(list(zip(starts, ends)))
-            kept.append(b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])))
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_bytes": pa.array(map(len, texts), pa.int64()),
-                "spans": pa.array(removed, span_type),
-                "kept": pa.array(kept, pa.binary()),
-            }
-        )
+        texts = chunk["text"].to_pylist()
+        spans = [_maximal(found) for found in chunk["spans"].to_pylist()]
+        columns = {
+            "doc_id": chunk["doc_id"],
+            "n_bytes": pa.array(map(len, texts), pa.int64()),
+            "spans": pa.array(spans, span_type),
+            "kept": pa.array(map(_without, texts, spans), pa.binary()),
+        }
+        if min_words is not None:
+            in_words = zip(texts, chunk["passages"].to_pylist())
+            passages = [_passages(text, found, min_words) for text, found in in_words]
+            both = [_maximal(one + other) for one, other in zip(spans, passages)]
+            columns["passages"] = pa.array(passages, span_type)
+            columns["cleaned"] = pa.array(map(_without, texts, both), pa.binary())
+        yield pa.record_batch(columns)
+
+
+def _passages(text: bytes, found: list | None, min_words: int) -> list[tuple[int, int]]:
+    """Ranges of words as maximal byte ranges. That of a copied text may pass its last word."""
+    if not found:
+        return []
+    starts, ends = _word_bounds(np.frombuffer(text, np.uint8), np.array([0])).T
+    if len(starts) < min_words:
+        return []
+    return [(starts[first], ends[min(past, len(ends)) - 1]) for first, past in _maximal(found)]
+
+
+def _maximal(found: list | None) -> list[tuple[int, int]]:
+    if not found:
+        return []
+    starts, ends, _ = _merge(*np.array(sorted(found)).T, np.zeros(len(found)))
+    return list(zip(starts, ends))
+
+
+def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    cuts = [0, *(at for span in spans for at in span), len(text)]
+    return b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
 
 
 def _merge(start: np.ndarray, end: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:

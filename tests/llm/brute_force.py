@@ -105,6 +105,28 @@ def without_repeated_substrings(docs: Documents, width: int) -> list[tuple]:
     return result
 
 
+def without_repeated_passages(docs: Documents, min_bytes: int, min_words: int) -> list[tuple]:
+    """The same, followed by the byte ranges of repeated words and the bytes in neither kind."""
+    texts = [(text or "").encode() for _, text in docs]
+    windows = [
+        [b" ".join(words[at : at + min_words]) for at in range(len(words) - min_words + 1)]
+        for words in map(bytes.split, texts)
+    ]
+    counts, result = Counter(window for own in windows for window in own), []
+    for row, raw, own in zip(without_repeated_substrings(docs, min_bytes), texts, windows):
+        words = list(re.finditer(rb"[^\x20\x09-\x0D]+", raw))
+        covered = bytearray(len(words))
+        for at, window in enumerate(own):
+            if counts[window] > 1:
+                covered[at : at + min_words] = b"x" * min_words
+        runs = [found.span() for found in re.finditer(b"x+", covered)]
+        passages = [(words[first].start(), words[past - 1].end()) for first, past in runs]
+        gone = {at for span in (*row[2], *passages) for at in range(*span)}
+        cleaned = bytes(byte for at, byte in enumerate(raw) if at not in gone)
+        result.append((*row, passages, cleaned))
+    return result
+
+
 def token_pieces(docs: Documents, tokenizer_file: Path, capacity: int) -> list[tuple]:
     """`doc_id`, `piece`, `start`, `length`, `ids_crc32` and `ids`, tokenizing whole texts."""
     tokenizer, pieces = Tokenizer.from_file(str(tokenizer_file)), []

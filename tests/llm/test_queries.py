@@ -62,13 +62,29 @@ def test_detected_licenses(spark, docs, folder):
 
 
 def test_repeated_substrings(spark, docs, folder):
+    repeats = brute_force.without_repeated_passages(docs, 400, 51)
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force.without_repeated_substrings(docs, 400)
+        + (sum(end - start for start, end in passages), len(passages), sha256(cleaned).hexdigest())
+        for doc_id, size, spans, kept, passages, cleaned in repeats
     ]
     assert_same_rows(queries.repeated_substrings(spark, folder), expected)
 
 
+def test_a_shared_passage_of_over_50_words_is_caught_although_under_400_bytes(spark, tmp_path):
+    long, short = (" ".join(f"{size}w{n}" for n in range(size)) for size in (51, 50))
+    texts = [f"a {long} b", f"c {long} d", f"e {short} f", f"g {short} h"]
+    folder = write_documents(corpus(spark, enumerate(texts)), tmp_path)
+    found = queries.repeated_substrings(spark, folder)
+    assert_same_rows(
+        found.select("doc_id", "n_removed", "n_passage_bytes", "cleaned_sha256"),
+        [
+            (doc_id, 0, len(texts[doc_id]) - len(rest), sha256(rest.encode()).hexdigest())
+            for doc_id, rest in enumerate(["a  b", "c  d", *texts[2:]])
+        ],
+    )
+
+
 def test_personal_data(spark, docs, folder):
     def described(spans):
         counts = (sum(span["kind"] == kind for span in spans) for kind in brute_force.BASE_RULES)

@@ -60,5 +60,34 @@ def test_exactly_the_bytes_under_repeats_go(spark, width, max_crowd):
     )
 
 
+@pytest.mark.parametrize(("width", "max_crowd"), [(51, 2000), (51, 3), (2, 3)])
+def test_exactly_the_words_under_repeated_passages_go(spark, width, max_crowd):
+    base, passage, exact = prose(1, 300), prose(2, 55, tuple("aéi")), prose(3, width, tuple("xyz"))
+    too_short, halves = prose(4, width - 1), prose(5, width).split(" ", 1)
+    texts = [
+        *(edited(base, seed, seed % 4) for seed in range(25)),
+        *(f"{prose(10 + n, n)} {passage} {prose(90 + n, n % 5)}" for n in range(40)),
+        *(exact, f"\n{exact.replace(' ', brute_force.BLANKS)} ", exact.upper(), f"{exact}s"),
+        *(too_short, too_short, *halves, " ".join(halves), *[f" {prose(6, width)}\n"] * 2),
+        *("z " * width, "y " * (width + 1), "a b c " * 1000, f"{prose(7, 100)} " * 2),
+    ]
+    docs = [*enumerate(texts), *ODD_ROWS, *ODD_ROWS[:5], *ODD_ROWS[-3:], (3, prose(8, 100))]
+    with session_conf(spark, {BLOCK_BYTES: "20000"}):
+        found = remove_repeated_substrings(corpus(spark, docs), 400, max_crowd, min_words=width)
+    assert_same_rows(
+        [
+            (doc_id, size, list(map(tuple, spans)), kept, list(map(tuple, passages)), cleaned)
+            for doc_id, size, spans, kept, passages, cleaned in found.collect()
+        ],
+        brute_force.without_repeated_passages(docs, 400, width),
+    )
+
+
+@pytest.mark.parametrize("docs", [[], [(1, None)], [(1, " " * 60), (2, " " * 60)]])
+def test_a_corpus_without_words_has_no_passages(spark, docs):
+    found = remove_repeated_substrings(corpus(spark, docs), min_words=51)
+    assert_same_rows(found, brute_force.without_repeated_passages(docs, 400, 51))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_substrings(corpus(spark, [])).collect() == []
