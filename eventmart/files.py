log_copy_reconciliation: write all reloaded days in one pass

Symptom: Storing days of a log's copy wrote every row to a working table, then read and wrote it again in one Spark job per day.
Evidence: On 3.9 million operations the run had 417 stages, 404 of them scans; it read 35.6 million rows, wrote 8.6 million and took 1156 CPU seconds a GB.
Fix: Write the days once, partitioned, inside the table's folder, and move each into its part with the success marker last. A stopped run still resumes day by day, and `obsolete` lists the staging folder of a killed one.
Effect: at 1 GB of input CPU 918 -> 570 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.60 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 2789 -> 1862 s, shuffle 9.66 -> 9.73 GB, spill 2.55 -> 0.71 GB, read 18.11 -> 15.46 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 940 -> 885 MB; with hot keys, at 1 GB of input CPU 958 -> 483 s, shuffle 1.57 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.56 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 772 -> 738 MB.

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from os import PathLike, fspath
 from pathlib import Path
 from urllib.parse import urlparse
@@ -15,6 +16,13 @@ PARQUET_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 SUCCESS_MARKER = "_SUCCESS"
 
 
+@dataclass(frozen=True)
+class Staged:
+    """One partition of a `NewFolder`, whose files can be moved into place instead of rewritten."""
+
+    path: str
+
+
 class NewFolder:
     """A uniquely named Parquet folder of this run. Nothing else is ever deleted by the library."""
 
@@ -32,6 +40,24 @@ class NewFolder:
             self.delete()
             raise
 
+    def partitions(self) -> dict[str, Staged]:
+        """What a write partitioned by one column made, by the value in each subfolder's name."""
+        paths = glob_descending(self._spark, f"{self.path}/*=*")
+        return {path.rpartition("=")[2]: Staged(path) for path in paths}
+
+    def move_in(self, staged: Staged) -> None:
+        """Create the folder from files on the same file system, ending with its success marker."""
+        file_system, folder = _open(self._spark, self.path)
+        _, files = _open(self._spark, staged.path)
+        _, marker = _open(self._spark, f"{self.path}/{SUCCESS_MARKER}")
+        try:
+            if not file_system.rename(files, folder):
+                raise OSError(f"cannot move {staged.path} to {self.path}")
+            file_system.create(marker).close()
+        except Exception:
+            self.delete()
+            raise
+
     def delete(self) -> None:
         """Take the folder away again."""
         file_system, folder = _open(self._spark, self.path)

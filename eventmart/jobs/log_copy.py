@@ -81,7 +81,4 @@ def compare_days(source: DataFrame, copy: DataFrame) -> DataFrame:
 def store_days(copy: History, log: DataFrame, days: DataFrame) -> None:
     """Replace each `event_day` of `days` by the log's rows of that day, reading the log once."""
     chosen = sorted(day for (day,) in days.select("event_day").collect())
-    rows = log.select("*", event_day()).where(F.col("event_day").isin(chosen))
-    by_day = materialize(rows, partition_by=["event_day"])
-    for day in chosen:
-        copy.put(f"{day:%Y%m%d}", by_day.where(F.col("event_day") == day))
+    copy.put_days(chosen, log, event_day())

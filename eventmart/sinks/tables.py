@@ -2,11 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventmart.files import Staged
 from eventmart.operators.sets import stack
 from eventmart.operators.snapshots import latest_by
 from eventmart.sinks.versions import Kind, Version, VersionFolder
@@ -204,9 +206,22 @@ class History(StoredTable):
         """The names of the parts that have been written."""
         return {version.label for version in self._folder.live() if version.kind == Kind.PART}
 
-    def put(self, part: str, df: DataFrame) -> None:
+    def put(self, part: str, df: DataFrame | Staged) -> None:
         """Add a part, or replace it if it is there."""
-        self._folder.publish(self._arranged(df), Kind.PART, part)
+        self._folder.publish(df if isinstance(df, Staged) else self._arranged(df), Kind.PART, part)
+
+    def put_days(self, days: Sequence[date], df: DataFrame, day_of_row: Column) -> None:
+        """Put a part named `YYYYMMDD` for each of some distinct days, with one write for all.
+
+        The parts become visible one after another. A day without rows gets an empty part.
+        """
+        if not days:
+            return
+        dated = self._arranged(df.where(day_of_row.isin(*days))).withColumn("_day", day_of_row)
+        rows, no_rows = dated.sortWithinPartitions("_day", *self._sort_by), df.limit(0)
+        with self._folder.staging(rows, "_day", len(days)) as staged:
+            for day in days:
+                self.put(f"{day:%Y%m%d}", staged.get(day.isoformat(), no_rows))
 
     def register(self, name: str) -> None:
         """Each part becomes a partition. The catalog remembers how far it has been brought."""

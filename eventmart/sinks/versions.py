@@ -1,23 +1,25 @@
 """Publishing Parquet folders without overwriting any.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, so a failed job loses
-the table. Here each write goes to a new numbered subfolder, which counts as published once Spark
-has put its success marker there. A `full` write supersedes all before it, `changes` apply on top of
-them, and a `part` supersedes the earlier part with the same label.
+the table. Here each write goes to a new numbered subfolder, which counts as published once its
+success marker is there. A `full` write supersedes all before it, `changes` apply on top of them,
+and a `part` supersedes the earlier part with the same label.
 """
 
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.files import SUCCESS_MARKER, NewFolder, glob_descending
+from eventmart.files import SUCCESS_MARKER, NewFolder, Staged, glob_descending
 
 _LABEL = r"[\w-]*"
 _FOLDER_NAME = re.compile(rf"v(\d+)\.(full|changes|part)-?({_LABEL})\.[0-9a-f]+")
+_STAGING_NAME = re.compile(r"_staging-(\d+)\.[0-9a-f]+")
 
 
 class Kind(StrEnum):
@@ -57,20 +59,44 @@ class VersionFolder:
         live = set(self.live())
         newest = max((version.number for version in live), default=0)
         overtaken = {version for version in self._attempted() if version.number < newest}
-        return [version.path for version in sorted(overtaken - live)]
+        names = map(basename, glob_descending(self._spark, f"{self._path}/_staging-*"))
+        abandoned = [
+            f"{self._path}/{match[0]}"
+            for match in map(_STAGING_NAME.fullmatch, names)
+            if match and int(match[1]) <= newest
+        ]
+        return [version.path for version in sorted(overtaken - live)] + abandoned
+
+    @contextmanager
+    def staging(self, df: DataFrame, by: str, versions: int) -> Iterator[dict[str, Staged]]:
+        """Write the rows of the next `versions` versions in one pass, split by a column.
+
+        The files stay unseen until they are published, and the rest go when the block ends. The
+        folder bears the last of those numbers, so that `obsolete` can tell when it is out of use.
+        """
+        last = self._last_number() + versions
+        folder = NewFolder(self._spark, f"{self._path}/_staging-{last:08d}")
+        folder.write(df, [by])
+        try:
+            yield folder.partitions()
+        finally:
+            folder.delete()
 
-    def publish(self, df: DataFrame, kind: Kind, label: str = "") -> None:
-        """Write a frame as the next version.
+    def publish(self, rows: DataFrame | Staged, kind: Kind, label: str = "") -> None:
+        """Write a frame, or move staged files into place, as the next version.
 
         Superseded folders are deleted only if this very object wrote them, and only one write
         later, so that a reader under way can finish.
         """
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label has only letters, digits, '_' and '-', got {label!r}")
-        number = next((version.number for version in self._attempted()), 0) + 1
+        number = self._last_number() + 1
         name = f"v{number:08d}.{kind}-{label}".removesuffix("-")
         folder = NewFolder(self._spark, f"{self._path}/{name}")
-        folder.write(df)
+        if isinstance(rows, Staged):
+            folder.move_in(rows)
+        else:
+            folder.write(rows)
         self.free_own_superseded()
         self._written_here[Version(number, kind, label, folder.path)] = folder
 
@@ -79,6 +105,9 @@ class VersionFolder:
         for spent in self._written_here.keys() - _not_superseded(reversed(self._written_here)):
             self._written_here.pop(spent).delete()
 
+    def _last_number(self) -> int:
+        return next((version.number for version in self._attempted()), 0)
+
     def _attempted(self) -> Iterator[Version]:
         return self._versions(glob_descending(self._spark, f"{self._path}/v*"))
 
