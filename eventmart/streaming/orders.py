stream_start_timeouts: compute each input of a batch only once

Symptom: Every step of a batch read the arrived files again, and both sides of the as-of join were built twice, for its hot-item sample and for the join.
Evidence: On 5.4 million log rows each batch's files were scanned five or six times; the run read 47.1 million rows, shuffled 78 MB and took 370 CPU seconds a GB.
Fix: Keep the batch's starts and serving operations in a working table, taking the time bounds in the same pass. Build the examined starts, and the operations on their items, once before the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 665 -> 456 s, shuffle 1.46 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 2.43 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 271 -> 228 MB; at 6 GB of input CPU 1853 -> 1278 s, shuffle 9.23 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 34.94 -> 13.88 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 201 MB; with hot keys, at 1 GB of input CPU 632 -> 577 s, shuffle 1.47 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 2.36 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 182 -> 319 MB.

@@ -14,7 +14,7 @@ from eventmart.plans.items.logs import dated_values
 from eventmart.plans.orders.positions import start_rows
 from eventmart.rules import Evidence
 from eventmart.scratch import materialize, measure
-from eventmart.sinks.tables import History, Table
+from eventmart.sinks.tables import History, Narrowing, Table
 from eventmart.sources.schemas import BIGINT, LOGS, TIMESTAMP, schema
 from eventmart.streaming.job import BATCHES_PER_TRIM, StreamJob, batch_label
 from eventmart.warehouse import SettingsOrFolder
@@ -101,35 +101,34 @@ class StartTimeouts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         part, is_start = batch_label(batch_id), F.col("dt_start").isNotNull()
-        self.operations.trim(BATCHES_PER_TRIM)
-        self.operations.put(part, batch.where(~is_start))
-        spans = {
-            "first_start": (F.min, "dt_start"),
-            "last_start": (F.max, "dt_start"),
-            "first_work": (F.min, "dt"),
-            "last_work": (F.max, "dt"),
-        }
-        per_item = (fold(F.unix_micros(time)).alias(name) for name, (fold, time) in spans.items())
-        touched = measure(
-            batch.groupBy("item_id").agg(*per_item),
-            **{name: fold(name) for name, (fold, _) in spans.items()},
+        # Every use of `batch` would read its files again, and few of their rows matter here.
+        new = measure(
+            batch,
+            first_start=F.min(F.unix_micros("dt_start")),
+            last_start=F.max(F.unix_micros("dt_start")),
+            first_work=F.min(F.unix_micros("dt")),
+            last_work=F.max(F.unix_micros("dt")),
         )
+        self.operations.trim(BATCHES_PER_TRIM)
+        self.operations.put(part, new.rows.where(~is_start))
 
         # Stored starts and stored operations have met before, so each only meets the new ones.
         may_serve = F.col("dt").between(
-            touched.time("first_start"), time_after(touched.time("last_start"), self.allowance)
+            new.time("first_start"), time_after(new.time("last_start"), self.allowance)
         )
         may_be_served = F.col("dt_start").between(
-            time_after(touched.time("first_work"), -self.allowance), touched.time("last_work")
+            time_after(new.time("first_work"), -self.allowance), new.time("last_work")
         )
-        of_touched = partial(sized_join, few=touched, key="item_id", how="left_semi")
+        of_touched = _on_items_of(new.rows)
         operations = stack(
             self.operations.read_part(part), self.operations.read(excluding=part).where(may_serve)
         )
         before = materialize(self.unserved.read(lambda df: of_touched(df.where(may_be_served))))
+        # The as-of join reads each side twice, once for its sample of hot items.
+        starts = materialize(stack(before, new.rows.where(is_start).drop("dt")).distinct())
         examined = asof_join(
-            stack(before, batch.where(is_start).drop("dt")).distinct(),
-            Candidates(of_touched(operations), "dt"),
+            starts,
+            Candidates(materialize(_on_items_of(starts)(operations)), "dt"),
             by=["item_id"],
             time="dt_start",
             direction="forward",
@@ -141,3 +140,9 @@ class StartTimeouts(StreamJob):
     def read(self) -> DataFrame:
         due = self.unserved.read().withColumn("dt_deadline", time_after("dt_start", self.allowance))
         return due.where(F.col("dt_deadline") <= self.data.now())
+
+
+def _on_items_of(rows: DataFrame) -> Narrowing:
+    """Narrows a frame to the items that occur in `rows`."""
+    items = measure(rows.select("item_id").distinct())
+    return partial(sized_join, few=items, key="item_id", how="left_semi")

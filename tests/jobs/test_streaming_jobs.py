@@ -146,6 +146,28 @@ def test_an_alert_is_withdrawn_by_a_late_operation_and_prevented_by_an_early_one
     assert_same_rows(alerts, [(item, 1, item, jan(1), jan(3)) for item in (2, 3)])
 
 
+def test_timeouts_read_the_files_of_a_batch_only_once(feed):
+    rows = 5_000
+    changes = [change(n, 1, n, 18 if n <= 2 else 4, jan(1)) for n in range(1, rows + 1)]
+    work_done = [(n, 1, 1004 if n == 1 else 16021, jan(2)) for n in range(1, rows + 1)]
+    with measured_work(feed.spark) as work:
+        alerts = feed.deliver(StartTimeouts, order_details=changes, operations=work_done)
+    assert work.scanned < 1.1 * 2 * rows
+    assert_same_rows(alerts, [(2, 1, 2, jan(1), jan(3))])
+
+
+def test_timeouts_ignore_incomplete_rows_and_count_a_repeated_start_once(feed, as_if_huge):
+    assert feed.deliver(StartTimeouts).isEmpty()
+    starts = [change(item, 1, item, 18, jan(1)) for item in (1, 1, 2, 3)]
+    no_starts = [change(7, 1, None, 18, jan(1)), change(8, 1, 0, 18, jan(1))]
+    undated = [change(9, 1, 9, 18, dt) for dt in (None, datetime(1970, 1, 1, tzinfo=UTC))]
+    no_work = [(None, 1, 1004, jan(2)), (1, 1, None, jan(2)), (1, 1, 1004, None)]
+    feed.deliver(StartTimeouts, order_details=starts + no_starts + undated, operations=no_work)
+    feed.deliver(StartTimeouts, operations=[(2, None, 1004, jan(2))] * 2)
+    alerts = feed.deliver(StartTimeouts, order_details=starts)
+    assert_same_rows(alerts, [(item, 1, item, jan(1), jan(3)) for item in (1, 3)])
+
+
 def test_an_older_or_cancelled_scan_does_not_move_an_item(feed):
     feed.deliver(ItemLocations, item_locations=[(1, 5, jan(2), 0), (2, 5, jan(2), 0)])
     scans = [(1, 6, jan(1), 0), (1, 6, jan(3), 1), (1, 6, None, 0), (2, 6, jan(2), 0)]
